@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,8 +132,9 @@ RULES: dict[Feed, dict[str, Callable[[Column], Column]]] = {
 }
 
 
+@cache
 def clean_value(feed: Feed, column: str) -> Column:
-    """The clean value of one raw column."""
+    """The expression for one raw column's clean value. It takes many JVM calls, so it is built once."""
     return RULES[feed][column](F.col(column))
 
 

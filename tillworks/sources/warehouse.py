@@ -88,6 +88,12 @@ class Warehouse:
         log.info("%s: %d rows written", self.name(table), count)
         return count
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to an unpartitioned table, which is created if missing."""
+        rows.write.parquet(self.path(table), "append")
+        if self.spark.catalog.tableExists(self.name(table)):
+            self.spark.catalog.refreshTable(self.name(table))
+
     def rewrite(self, table: str, rows: DataFrame) -> int:
         """Replace a table by rows that are computed from it. No file of the old version remains."""
         with staged(self.spark, rows) as copy:
