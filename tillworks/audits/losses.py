@@ -36,7 +36,7 @@ def dropped_rows(raw: DataFrame, feed: Feed, silver: Silver) -> DataFrame:
     id instead would send every copy of a hot row through one task.
     """
     numbered = materialize(raw.withColumn("row_no", F.monotonically_increasing_id()))
-    judged = with_parent_flags(standardized_survivors(numbered, feed), feed, silver)
+    judged = with_parent_flags(standardized_survivors(numbered, feed), feed, silver.of)
     verdicts = judged.select("row_no", first_label(faults(feed), "kept").alias("verdict"))
     outcome = F.coalesce("verdict", first_label({"null_key": F.isnull(feed.key)}, "duplicate"))
     outcomes = numbered.join(verdicts, "row_no", "left").select(*raw.columns, outcome.alias("outcome"))

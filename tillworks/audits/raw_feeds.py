@@ -5,12 +5,12 @@ Values are counted before they are examined, so a rule runs once per distinct va
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PRODUCTS, FeedTables
+from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PRODUCTS, Feed
 from tillworks.functions.dates import has_layout, read_date
 from tillworks.functions.numbers import read_decimal, read_integer
 from tillworks.functions.text import all_labels, first_label
@@ -97,19 +97,20 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled({feed.raw_table: repeated_keys(raw.of(feed), feed.key) for feed in FEEDS}, "table_name")
 
 
-def label_mappings(raw: FeedTables) -> DataFrame:
+def label_mappings(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per label column and raw spelling: its clean_value and row_count."""
     mappings = []
     for feed, columns in LABEL_COLUMNS.items():
         cleaned = [F.when(F.col("column_name") == name, rules.RULES[feed][name](F.col("raw_value"))) for name in columns]
-        spellings = value_counts(raw.of(feed), columns).where(F.isnotnull("raw_value"))
+        spellings = value_counts(raw[feed], columns).where(F.isnotnull("raw_value"))
         mappings.append(spellings.withColumn("clean_value", F.coalesce(*cleaned)))
     return union_all(mappings).select("column_name", "raw_value", "clean_value", "row_count")
 
 
 def label_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each spelling of a place, category, status or payment method becomes, and how many share that."""
-    mappings = materialize(label_mappings(Dataset(spark, data_dir).feeds()))
+    dataset = Dataset(spark, data_dir)
+    mappings = materialize(label_mappings({feed: dataset.feed(feed) for feed in LABEL_COLUMNS}))
     label = ["column_name", "clean_value"]
     return lookup(mappings, mappings.groupBy(*label).agg(F.count("*").alias("spellings")), label, nulls_match=True)
 
@@ -142,12 +143,12 @@ def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return signups.unionByName(date_layouts(dataset.feed(ORDERS), "order_date", rules.ORDER_DATE_LAYOUTS))
 
 
-def number_outcomes(raw: FeedTables) -> DataFrame:
+def number_outcomes(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per numeric column and outcome of reading it, before any range rule: the rows and their range."""
     read = []
     for feed, readers in NUMBER_READERS.items():
         numbers = [F.when(F.col("column_name") == name, reader(F.col("raw_value"))) for name, reader in readers.items()]
-        read.append(value_counts(raw.of(feed), list(readers)).withColumn("number", F.coalesce(*numbers).cast("double")))
+        read.append(value_counts(raw[feed], list(readers)).withColumn("number", F.coalesce(*numbers).cast("double")))
     number = F.col("number")
     outcome = first_label(
         {
@@ -168,4 +169,5 @@ def number_outcomes(raw: FeedTables) -> DataFrame:
 
 def number_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, unreadable, negative, zero and impossible values in the feeds' numeric columns."""
-    return number_outcomes(Dataset(spark, data_dir).feeds())
+    dataset = Dataset(spark, data_dir)
+    return number_outcomes({feed: dataset.feed(feed) for feed in NUMBER_READERS})

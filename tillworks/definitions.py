@@ -9,17 +9,16 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 
-def definition(name: str) -> str:
-    """Return the self-contained statement that computes `name` from the input tables."""
-    for path in _PACKAGE.glob(f"*/sql/{name}.sql"):
-        return expand(path.read_text(encoding="utf-8"))
-    raise KeyError(f"no SQL definition of {name}")
-
+def definition(name: str, *further_roots: Path) -> str:
+    """Return the self-contained statement that computes `name` from the input tables.
 
-def expand(sql: str) -> str:
-    """Replace every `${name}` by that definition as a subquery."""
-    return _INCLUDE.sub(lambda match: f"(\n{definition(match[1])})", sql)
+    It is looked up in this library's packages and then in those under `further_roots`.
+    """
+    for root in (Path(__file__).parent, *further_roots):
+        for path in root.glob(f"*/sql/{name}.sql"):
+            text = path.read_text(encoding="utf-8")
+            return _INCLUDE.sub(lambda match: f"(\n{definition(match[1], *further_roots)})", text)
+    raise KeyError(f"no SQL definition of {name}")

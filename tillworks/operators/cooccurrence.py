@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.combinations import combinations
 from tillworks.operators.joins import lookup
 from tillworks.operators.tables import union_all
 from tillworks.sources.scratch import materialize, materialize_counted
@@ -33,7 +34,7 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int | None = N
     )
     levels = []
     while True:
-        grown = _combinations(materialize(occurrences), ["basket", "prefix"]).select(
+        grown = combinations(materialize(occurrences), ["basket", "prefix"], F.struct("item", "bits")).select(
             "basket",
             F.array_append("prefix", F.col("low.item")).alias("prefix"),
             "high.item",
@@ -64,7 +65,7 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
     in_large_baskets = items.select("item", others.alias("found"))
 
     elsewhere = (
-        _combinations(lookup(marked.where("bit = 0"), items, "item"), ["basket"])
+        combinations(lookup(marked.where("bit = 0"), items, "item"), ["basket"], F.struct("item", "bits"))
         .where("low.bits & high.bits = 0")
         .select(F.col("low.item").alias("a"), F.col("high.item").alias("b"))
         .distinct()
@@ -113,32 +114,3 @@ def _with_basket_bit(members: DataFrame, largest: int) -> DataFrame:
     position = F.array_position(F.lit(chosen), F.col("basket")).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position - 1)
     return members.withColumn("bit", F.when(F.col("basket").isin(chosen), bit).otherwise(0))
-
-
-def _combinations(rows: DataFrame, group_by: list[str], chunk_size: int = 64) -> DataFrame:
-    """Each two entries of a group, as structs `low` and `high` of `item` and `bits`.
-
-    A large group is hashed into chunks and every two chunks meet in a tile of their own, so no task
-    holds or expands more than about two chunks at once.
-    """
-    large = rows.groupBy(*group_by).agg(F.ceil(F.count("*") / chunk_size).alias("chunks")).where("chunks > 1")
-    placed = (
-        lookup(rows, large, group_by, "left")
-        .fillna({"chunks": 1})
-        .selectExpr(
-            *group_by,
-            "struct(item, bits) AS entry",
-            "pmod(xxhash64(item), chunks) AS own",
-            "explode(sequence(0, chunks - 1)) AS other",
-        )
-    )
-    tiles = placed.groupBy(*group_by, F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")).agg(
-        F.expr("collect_list(entry) FILTER (WHERE own <= other) AS xs"),
-        F.expr("collect_list(entry) FILTER (WHERE own > other) AS ys"),
-    )
-    return (
-        tiles.selectExpr(*group_by, "x = y AS diagonal", "if(x = y, xs, ys) AS ys", "explode(xs) AS a")
-        .selectExpr(*group_by, "diagonal", "a", "explode(ys) AS b")
-        .where("NOT diagonal OR a.item < b.item")
-        .selectExpr(*group_by, "if(a.item < b.item, a, b) AS low", "if(a.item < b.item, b, a) AS high")
-    )

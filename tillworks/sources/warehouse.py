@@ -52,13 +52,16 @@ class Warehouse:
         return Folder(self.spark, self.location).holds(table)
 
     def read(self, table: str) -> DataFrame:
+        """The table as it is now, also if a stream or another session has just written to it."""
         catalog, name = self.spark.catalog, self.name(table)
-        if not catalog.tableExists(name):
-            if not self.holds(table):
-                raise FileNotFoundError(f"{name} has not been stored yet")
+        if catalog.tableExists(name):
+            catalog.refreshTable(name)
+        elif self.holds(table):
             catalog.createTable(name, self.path(table), "parquet")
             if any(column.isPartition for column in catalog.listColumns(name)):
                 catalog.recoverPartitions(name)
+        else:
+            raise FileNotFoundError(f"{name} has not been stored yet")
         return self.spark.table(name)
 
     def declare(self, table: str, schema: str, partition_by: str) -> None:
@@ -91,8 +94,6 @@ class Warehouse:
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table, which is created if missing."""
         rows.write.parquet(self.path(table), "append")
-        if self.spark.catalog.tableExists(self.name(table)):
-            self.spark.catalog.refreshTable(self.name(table))
 
     def rewrite(self, table: str, rows: DataFrame) -> int:
         """Replace a table by rows that are computed from it. No file of the old version remains."""
@@ -113,7 +114,7 @@ class Warehouse:
         observed.write.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite", partition_by)
         names = {_NULL_PARTITION if value is None else str(value) for value in values}
         for emptied in names.difference(written.get["filled"]):
-            nothing = self.spark.createDataFrame([], rows.drop(partition_by).schema).limit(0)
+            nothing = rows.drop(partition_by).limit(0)
             nothing.write.parquet(f"{self.path(table)}/{partition_by}={emptied}", "overwrite")
         self.spark.catalog.recoverPartitions(self.name(table))
         log.info("%s: %d partitions rewritten", self.name(table), len(values))
@@ -122,7 +123,6 @@ class Warehouse:
         """Store rows as one numbered partition. Writing the same number again adds nothing."""
         rows.write.parquet(f"{self.path(table)}/{partition_by}={value}", "overwrite")
         self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({partition_by} = {value})")
-        self.spark.catalog.refreshTable(self.name(table))
 
     def merge(self, table: str, changes: DataFrame, keys: Sequence[str], partition_by: str | None = None) -> None:
         """Insert, update and delete rows by key. Merging the same changes again has no effect.
