@@ -17,8 +17,18 @@ def definition(name: str, *further_roots: Path) -> str:
 
     It is looked up in this library's packages and then in those under `further_roots`.
     """
-    for root in (Path(__file__).parent, *further_roots):
-        for path in root.glob(f"*/sql/{name}.sql"):
-            text = path.read_text(encoding="utf-8")
-            return _INCLUDE.sub(lambda match: f"(\n{definition(match[1], *further_roots)})", text)
-    raise KeyError(f"no SQL definition of {name}")
+    path = _find(name, further_roots)
+    if path is None:
+        raise KeyError(f"no SQL definition of {name}")
+    text = path.read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda match: f"(\n{definition(match[1], *further_roots)})", text)
+
+
+def has_definition(name: str, *further_roots: Path) -> bool:
+    """Whether SQL states the result `name`. Estimates and models have no definition."""
+    return _find(name, further_roots) is not None
+
+
+def _find(name: str, further_roots: tuple[Path, ...]) -> Path | None:
+    roots = (Path(__file__).parent, *further_roots)
+    return next((path for root in roots for path in root.glob(f"*/sql/{name}.sql")), None)
