@@ -16,7 +16,7 @@ from tillworks.operators.running import exact_quantiles
 from tillworks.operators.tables import union_all, union_labelled
 from tillworks.plans import rules
 from tillworks.plans.gold import CUSTOMER_SALES, DAILY_SALES, GOLD_TABLES, PRODUCT_SALES, run_gold, sold_orders
-from tillworks.plans.silver import Silver, load_silver, store_silver
+from tillworks.plans.silver import Silver, load_silver, store_silver, stored_silver
 from tillworks.session import run_together
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.scratch import materialize
@@ -39,7 +39,7 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
         )
         for table, (units, value) in UNITS_AND_MONEY.items()
     }
-    silver, undated = Silver.stored(warehouse), ~rules.is_dated()
+    silver, undated = stored_silver(warehouse), ~rules.is_dated()
     sold = sold_orders(silver.orders, silver.order_items).agg(
         F.zeroifnull(F.sum(F.when(undated, F.col("quantity")))).alias("undated_units"),
         money.rounded_total(F.when(undated, F.col("amount"))).alias("undated_revenue"),
@@ -65,10 +65,15 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the summaries and prove that they agree with the clean items, undated orders aside."""
+    """Prove that the stored summaries agree with the stored clean items, undated orders aside.
+
+    Tables that the environment lacks are first made from the feeds.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    store_silver(warehouse, Dataset(spark, data_dir).feeds(), [feed.silver_table for feed in FEEDS])
-    run_together(spark, [partial(run_gold, warehouse, table) for table in GOLD_TABLES])
+    clean_tables = [feed.silver_table for feed in FEEDS]
+    if not all(map(warehouse.holds, clean_tables)):
+        store_silver(warehouse, Dataset(spark, data_dir).feeds(), clean_tables)
+    run_together(spark, [partial(run_gold, warehouse, table) for table in GOLD_TABLES if not warehouse.holds(table)])
     return reconcile(warehouse)
 
 

@@ -7,16 +7,27 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed, FeedTables
+from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PRODUCTS, Feed, FeedTables
+from tillworks.functions import money
+from tillworks.functions.dates import read_date
 from tillworks.functions.text import first_label
-from tillworks.operators.dedupe import require_keys
+from tillworks.operators.dedupe import require_keys, survivors
 from tillworks.operators.joins import lookup, with_parent, without_parent
 from tillworks.operators.tables import union_all, union_labelled
 from tillworks.plans import rules
 from tillworks.plans.faults import faults, with_parent_flags
-from tillworks.plans.gold import distinct_orders, revenue, units_sold
+from tillworks.plans.gold import distinct_orders, revenue, sold_orders, units_sold
 from tillworks.plans.lines import sales_lines
-from tillworks.plans.silver import FOREIGN_KEYS, ITEM_ORDER, ITEM_PRODUCT, Silver, quarantine, standardized_survivors
+from tillworks.plans.silver import (
+    FOREIGN_KEYS,
+    ITEM_ORDER,
+    ITEM_PRODUCT,
+    CleanedFeeds,
+    clean_ids,
+    clean_orders,
+    quarantine,
+    standardized_survivors,
+)
 from tillworks.session import run_together
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.scratch import materialize
@@ -24,19 +35,22 @@ from tillworks.sources.warehouse import Warehouse
 
 ENTITIES = {CUSTOMERS: "customer", ORDERS: "order", PRODUCTS: "product"}
 
+# Slashes put the day first only where the month cannot come first.
+LENIENT_LAYOUTS = ("yyyy-M-d", "yyyy/M/d", "M/d/yyyy", "d/M/yyyy", "M/d/yy", "d.M.yyyy", "d-MMM-yyyy")
+
 
 def dropped_table(feed: Feed) -> str:
     return f"dropped_{feed.name}"
 
 
-def dropped_rows(raw: DataFrame, feed: Feed, silver: Silver) -> DataFrame:
+def dropped_rows(raw: DataFrame, feed: Feed, parents: FeedTables) -> DataFrame:
     """Every raw row that does not reach the clean table, with the first reason as `outcome`.
 
     Rows are numbered, and the survivors' verdicts are joined back by number. Ranking all rows of an
     id instead would send every copy of a hot row through one task.
     """
     numbered = materialize(raw.withColumn("row_no", F.monotonically_increasing_id()))
-    judged = with_parent_flags(standardized_survivors(numbered, feed), feed, silver.of)
+    judged = with_parent_flags(standardized_survivors(numbered, feed), feed, parents)
     verdicts = judged.select("row_no", first_label(faults(feed), "kept").alias("verdict"))
     outcome = F.coalesce("verdict", first_label({"null_key": F.isnull(feed.key)}, "duplicate"))
     outcomes = numbered.join(verdicts, "row_no", "left").select(*raw.columns, outcome.alias("outcome"))
@@ -45,10 +59,10 @@ def dropped_rows(raw: DataFrame, feed: Feed, silver: Silver) -> DataFrame:
 
 def account_for_rows(warehouse: Warehouse, raw: FeedTables) -> DataFrame:
     """Store each feed's dropped rows, and count its rows by outcome."""
-    silver = Silver.from_raw(raw)
+    parents = clean_ids(raw)
 
     def account(feed: Feed) -> DataFrame:
-        dropped = warehouse.replace(dropped_table(feed), dropped_rows(raw.of(feed), feed, silver))
+        dropped = warehouse.replace(dropped_table(feed), dropped_rows(raw.of(feed), feed, parents))
         kept = raw.of(feed).agg(F.lit("kept").alias("outcome"), (F.count("*") - dropped).alias("row_count"))
         lost = warehouse.read(dropped_table(feed)).groupBy("outcome").agg(F.count("*").alias("row_count"))
         return lost.unionByName(kept.where(F.col("row_count") > 0))
@@ -62,16 +76,61 @@ def row_loss_ledger(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     return account_for_rows(warehouse or Warehouse.scratch(spark), Dataset(spark, data_dir).feeds())
 
 
+def lost_to_survivor(raw: DataFrame, feed: Feed, parents: FeedTables) -> DataFrame:
+    """The ids whose surviving row is rejected although others of their rows would pass."""
+    repeated = raw.groupBy(feed.key).count().where("count > 1")
+    variants = with_parent(raw, repeated, feed.key).groupBy(*feed.columns).agg(F.count("*").alias("copies"))
+    rows = union_labelled({"survivor": survivors(variants, feed.key), "any": variants}, "role")
+    fault, role = first_label(faults(feed)), F.col("role")
+    return (
+        with_parent_flags(rules.standardize(rows, feed), feed, parents)
+        .groupBy(F.col(feed.key).alias("record_id"))
+        .agg(
+            F.max(F.when(role == "survivor", fault)).alias("survivor_fault"),
+            F.sum(F.when((role == "any") & fault.isNull(), F.col("copies"))).alias("valid_rows"),
+        )
+        .dropna()
+    )
+
+
+def dedupe_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that are lost only because deduplication kept a bad row of theirs and discarded a good one."""
+    raw = Dataset(spark, data_dir).feeds()
+    parents = clean_ids(raw)
+    lost = {feed.raw_table: lost_to_survivor(raw.of(feed), feed, parents) for feed in (PRODUCTS, ORDERS, ITEMS)}
+    return union_labelled(lost, "table_name")
+
+
+def lenient_date(written: Column) -> Column:
+    """What a person would read: padding and a time of day are ignored, and more layouts are tried."""
+    return read_date(F.regexp_replace(written, r"[ T]\d\d?:\d\d.*|[\s\xa0]", ""), LENIENT_LAYOUTS)
+
+
+def undated_sales(raw: FeedTables) -> DataFrame:
+    orders = clean_orders(raw.orders.withColumn("written_date", F.col("order_date")), clean_ids(raw).customers)
+    return sold_orders(orders.where(~rules.is_dated()), CleanedFeeds(raw).items_before_order_check).select(
+        "order_id",
+        "written_date",
+        lenient_date(F.col("written_date")).alias("proposed_date"),
+        money.rounded("amount").alias("revenue"),
+    )
+
+
+def undated_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the daily summary misses for want of a date, each with the date that was likely meant."""
+    return undated_sales(Dataset(spark, data_dir).feeds())
+
+
 def rejected_products(raw_products: DataFrame) -> DataFrame:
     """The listed products that cleaning drops, with their first `fault`."""
     judged = standardized_survivors(raw_products, PRODUCTS).where(~(rules.has_price() & rules.has_category()))
     return judged.select("product_id", first_label(faults(PRODUCTS)).alias("fault"))
 
 
-def broken_links(raw: FeedTables, silver: Silver) -> DataFrame:
+def broken_links(raw: FeedTables) -> DataFrame:
     """The quarantine summed per reason and missing parent: its entries and their distinct records."""
     return (
-        quarantine(raw, silver.customers, silver.products, silver.orders)
+        quarantine(raw)
         .groupBy("rejection_reason", "related_id")
         .agg(F.count("*").alias("entries"), F.count_distinct("record_id").alias("records"))
     )
@@ -89,7 +148,7 @@ def root_causes(raw: FeedTables) -> DataFrame:
         "rejection_reason",
     )
     cause = F.coalesce("cascade", first_label({"null_reference": F.isnull("related_id")}, "unknown_parent"))
-    traced = broken_links(raw, Silver.from_raw(raw)).join(cascades, ["rejection_reason", "related_id"], "left")
+    traced = broken_links(raw).join(cascades, ["rejection_reason", "related_id"], "left")
     return traced.select("rejection_reason", "related_id", cause.alias("root_cause"), "entries", "records")
 
 
@@ -104,15 +163,15 @@ def mistyped_links(raw: FeedTables) -> DataFrame:
     def folded(column: str) -> Column:
         return F.upper(F.regexp_replace(column, r"(?U)\s", "")).alias("folded_id")
 
-    silver = Silver.from_raw(raw)
-    ids = {link.reason: silver.of(link.parent).select(F.col(link.parent.key).alias("id")) for link in FOREIGN_KEYS}
+    parents = clean_ids(raw)
+    ids = {link.reason: parents.of(link.parent).toDF("id") for link in FOREIGN_KEYS}
     unambiguous = (
         union_labelled(ids, "rejection_reason")
         .groupBy("rejection_reason", folded("id"))
         .agg(F.min("id").alias("suggested_id"), F.count("*").alias("ids"))
         .where(F.col("ids") == 1)
     )
-    broken = broken_links(raw, silver).select("*", folded("related_id"))
+    broken = broken_links(raw).select("*", folded("related_id"))
     repairs = lookup(broken, unambiguous, ["rejection_reason", "folded_id"])
     return repairs.select("rejection_reason", "related_id", "suggested_id", "entries", "records")
 
@@ -123,7 +182,7 @@ def quarantine_repair_hints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocked_revenue(raw: FeedTables) -> DataFrame:
-    silver = Silver.from_raw(raw)
+    silver = CleanedFeeds(raw)
     naming_a_product = require_keys(silver.items_before_both_checks, ["product_id"])
     blocked = with_parent(without_parent(naming_a_product, silver.products, "product_id"), silver.orders, "order_id")
     sums = blocked.groupBy("product_id").agg(
@@ -145,7 +204,7 @@ def blocked_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unsold_records(raw: FeedTables) -> DataFrame:
     """Stack all mentions of each record and sum them, in place of two joins per kind of record."""
-    silver = Silver.from_raw(raw)
+    silver = CleanedFeeds(raw)
 
     def mention(feed: Feed) -> Column:
         return F.struct(F.lit(ENTITIES[feed]).alias("entity"), F.col(feed.key).alias("record_id"))

@@ -101,7 +101,8 @@ def label_mappings(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per label column and raw spelling: its clean_value and row_count."""
     mappings = []
     for feed, columns in LABEL_COLUMNS.items():
-        cleaned = [F.when(F.col("column_name") == name, rules.RULES[feed][name](F.col("raw_value"))) for name in columns]
+        rule = rules.RULES[feed]
+        cleaned = [F.when(F.col("column_name") == name, rule[name](F.col("raw_value"))) for name in columns]
         spellings = value_counts(raw[feed], columns).where(F.isnotnull("raw_value"))
         mappings.append(spellings.withColumn("clean_value", F.coalesce(*cleaned)))
     return union_all(mappings).select("column_name", "raw_value", "clean_value", "row_count")

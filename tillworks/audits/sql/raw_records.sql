@@ -2,7 +2,10 @@
 WITH
     layouts (table_name, column_names) AS (
         VALUES
-            ('raw_customers', ['customer_id', 'customer_name', 'email', 'phone', 'city', 'country', 'signup_date', 'age']),
+            (
+                'raw_customers',
+                ['customer_id', 'customer_name', 'email', 'phone', 'city', 'country', 'signup_date', 'age']
+            ),
             ('raw_products', ['product_id', 'product_name', 'category', 'price', 'stock_quantity']),
             ('raw_orders', ['order_id', 'customer_id', 'order_date', 'status', 'payment_method', 'shipping_city']),
             ('raw_order_items', ['order_item_id', 'order_id', 'product_id', 'quantity', 'unit_price'])
@@ -13,7 +16,8 @@ WITH
         UNION ALL
         SELECT 'raw_products', [product_id, product_name, category, price, stock_quantity], 1 FROM raw_products
         UNION ALL
-        SELECT 'raw_orders', [order_id, customer_id, order_date, status, payment_method, shipping_city], 1 FROM raw_orders
+        SELECT 'raw_orders', [order_id, customer_id, order_date, status, payment_method, shipping_city], 1
+        FROM raw_orders
         UNION ALL
         SELECT 'raw_order_items', [order_item_id, order_id, product_id, quantity::VARCHAR, unit_price], 1
         FROM raw_order_items

@@ -1,35 +1,15 @@
-WITH outcomes (table_name, outcome) AS (
-    SELECT table_name, CASE WHEN cells[1] IS NULL THEN 'null_key' ELSE 'duplicate' END
-    FROM ${raw_records}
-    WHERE weight = 1
-    QUALIFY row_number() OVER (PARTITION BY table_name, cells[1]) > 1 OR cells[1] IS NULL
-    UNION ALL
-    SELECT 'raw_customers', 'kept' FROM ${silver_customers}
-    UNION ALL
-    SELECT
-        'raw_products',
-        CASE
-            WHEN coalesce(price, 0) <= 0 THEN 'bad_price'
-            WHEN coalesce(category, '') = '' THEN 'no_category'
-            ELSE 'kept'
-        END
-    FROM ${surviving_products}
-    UNION ALL
-    SELECT
-        'raw_orders',
-        CASE WHEN customer_id IN (SELECT customer_id FROM raw_customers) THEN 'kept' ELSE 'invalid_customer_id' END
-    FROM ${surviving_orders}
-    UNION ALL
-    SELECT
-        'raw_order_items',
-        CASE
-            WHEN order_id IS NULL OR product_id IS NULL THEN 'null_reference'
-            WHEN order_id NOT IN (SELECT order_id FROM ${silver_orders}) THEN 'invalid_order_id'
-            WHEN product_id NOT IN (SELECT product_id FROM ${silver_products}) THEN 'invalid_product_id'
-            WHEN coalesce(quantity, 0) <= 0 THEN 'bad_quantity'
-            WHEN unit_price IS NULL THEN 'bad_unit_price'
-            ELSE 'kept'
-        END
-    FROM ${surviving_items}
-)
+WITH
+    products AS ${surviving_products},
+    placed AS ${surviving_orders},
+    items AS ${surviving_items},
+    outcomes (table_name, outcome) AS (
+        SELECT table_name, CASE WHEN cells[1] IS NULL THEN 'null_key' ELSE 'duplicate' END
+        FROM ${raw_records}
+        WHERE weight = 1
+        QUALIFY row_number() OVER (PARTITION BY table_name, cells[1]) > 1 OR cells[1] IS NULL
+        UNION ALL
+        SELECT 'raw_customers', 'kept' FROM ${silver_customers}
+        UNION ALL
+        SELECT table_name, coalesce(fault, 'kept') FROM ${first_faults}
+    )
 SELECT *, count(*) AS row_count FROM outcomes GROUP BY ALL

@@ -1 +1,5 @@
-"""Jobs on the changes that arrive after a full delivery: inserts, corrections and deletions."""
+"""Jobs on the changes that arrive after a full delivery: inserts, corrections and deletions.
+
+Those that maintain a stored table work on it as they find it. Only if the environment lacks the
+table do they first make it from the full feeds.
+"""

@@ -7,13 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.changes.history import CUSTOMER_HISTORY
 from tillworks.changes.upsert import winning_updates
 from tillworks.feeds import CUSTOMERS, PERSONAL_COLUMNS
+from tillworks.matching.customers import ACCOUNT_PERSONS, store_best_records
 from tillworks.operators.joins import flag_parent
 from tillworks.operators.tables import audit_stamp, union_labelled
 from tillworks.plans.bronze import INGESTION_STAMP
-from tillworks.plans.gold import CUSTOMER_SALES, write_gold
-from tillworks.plans.silver import Silver, write_silver
+from tillworks.plans.gold import CUSTOMER_SALES, summarize_feeds, write_gold
+from tillworks.plans.silver import clean_customers, write_silver
 from tillworks.session import run_together
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.scratch import materialize
@@ -27,37 +29,44 @@ def deleted_accounts(customer_updates: DataFrame) -> DataFrame:
     return materialize(winning_updates(customer_updates, CUSTOMERS).where("is_deleted").select(CUSTOMERS.key))
 
 
-def erase_accounts(warehouse: Warehouse, accounts: DataFrame, tables: tuple[str, ...] = CUSTOMER_TABLES) -> None:
-    """Null the name, email and phone on every row of the accounts. Rows and sales figures stay.
+def erase_accounts(warehouse: Warehouse, accounts: DataFrame) -> None:
+    """Null the name, email and phone on every stored row of the accounts. Rows and sales figures stay.
 
-    Each table is rewritten and its old files go, so the details do not linger in storage. Landed CSV
-    files are not the warehouse's to change: the next delivery must leave the details out as well.
+    A table that holds such details is rewritten and its old files go, so they do not linger in storage.
+    Landed CSV files are not the warehouse's to change: the next delivery must leave the details out too.
     """
 
     def erase(table: str) -> None:
-        stored = warehouse.read(table)
-        blanked = {name: F.when(~F.col("erased"), F.col(name)) for name in PERSONAL_COLUMNS if name in stored.columns}
-        marked = flag_parent(stored, accounts, CUSTOMERS.key, "erased")
+        marked = flag_parent(warehouse.read(table), accounts, CUSTOMERS.key, "erased")
+        blanked = {name: F.when(~F.col("erased"), F.col(name)) for name in PERSONAL_COLUMNS if name in marked.columns}
         warehouse.rewrite(table, marked.withColumns(blanked).drop("erased"))
 
+    tables = [table for table in (*CUSTOMER_TABLES, CUSTOMER_HISTORY, ACCOUNT_PERSONS) if warehouse.holds(table)]
     run_together(warehouse.spark, [partial(erase, table) for table in tables])
+    if ACCOUNT_PERSONS in tables:
+        store_best_records(warehouse)
+
+
+def store_missing_tables(warehouse: Warehouse, dataset: Dataset) -> None:
+    def bronze() -> None:
+        warehouse.replace(CUSTOMERS.bronze_table, audit_stamp(dataset.feed(CUSTOMERS), INGESTION_STAMP))
+
+    def silver() -> None:
+        write_silver(warehouse, CUSTOMERS, clean_customers(dataset.feed(CUSTOMERS)))
+
+    def gold() -> None:
+        write_gold(warehouse, CUSTOMER_SALES, summarize_feeds(CUSTOMER_SALES, dataset.feeds()))
+
+    writes = zip(CUSTOMER_TABLES, (bronze, silver, gold))
+    run_together(warehouse.spark, [write for table, write in writes if not warehouse.holds(table)])
 
 
 def customer_erasure(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the customer tables of all layers, erase the deleted accounts and list the details that remain."""
+    """Erase deleted accounts' details from every stored table, and list what the three layers still hold."""
     warehouse = warehouse or Warehouse.scratch(spark)
     dataset = Dataset(spark, data_dir)
-    raw = dataset.feeds()
-    silver = Silver.from_raw(raw)
-    accounts, *_ = run_together(
-        spark,
-        [
-            partial(deleted_accounts, dataset.updates(CUSTOMERS)),
-            partial(warehouse.replace, CUSTOMERS.bronze_table, audit_stamp(raw.customers, INGESTION_STAMP)),
-            partial(write_silver, warehouse, CUSTOMERS, silver.customers),
-            partial(write_gold, warehouse, CUSTOMER_SALES, silver),
-        ],
-    )
+    store_missing_tables(warehouse, dataset)
+    accounts = deleted_accounts(dataset.updates(CUSTOMERS))
     erase_accounts(warehouse, accounts)
     remaining = union_labelled({table: warehouse.read(table) for table in CUSTOMER_TABLES}, "table_name")
     details = remaining.select("table_name", CUSTOMERS.key, *PERSONAL_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.changes.upsert import apply_updates, next_delivery
-from tillworks.feeds import PRODUCTS
+from tillworks.feeds import PRODUCTS, FeedTables
 from tillworks.operators.diff import compare_versions, only_changes
 from tillworks.operators.joins import lookup
 from tillworks.operators.tables import union_all, union_labelled
@@ -14,10 +14,10 @@ from tillworks.plans.silver import (
     FOREIGN_KEYS,
     QUARANTINE,
     QUARANTINE_COLUMNS,
-    Silver,
+    clean_ids,
     clean_products,
     read_silver,
-    store_quarantine,
+    store_silver,
     write_silver,
 )
 from tillworks.sources.dataset import Dataset
@@ -45,11 +45,12 @@ def catalog_changes(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     warehouse = warehouse or Warehouse.scratch(spark)
     dataset = Dataset(spark, data_dir)
     raw = dataset.feed(PRODUCTS)
-    write_silver(warehouse, PRODUCTS, clean_products(raw))
+    if not warehouse.holds(PRODUCTS.silver_table):
+        write_silver(warehouse, PRODUCTS, clean_products(raw))
     return replace_catalog(warehouse, apply_updates(raw, dataset.updates(PRODUCTS), PRODUCTS))
 
 
-def replay_quarantine(warehouse: Warehouse, parents: Silver) -> None:
+def replay_quarantine(warehouse: Warehouse, parents: FeedTables) -> None:
     """Move the entries whose parent now exists from the stored quarantine to the table of released ones.
 
     Entries are released before they are removed, and only if they are not there yet, so a replay that
@@ -79,11 +80,12 @@ def replay_outcome(warehouse: Warehouse) -> DataFrame:
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the quarantine, recheck it against the updated parents and show which entries are released."""
+    """Recheck the stored quarantine against the updated parents and show which entries are released."""
     warehouse = warehouse or Warehouse.scratch(spark)
     dataset = Dataset(spark, data_dir)
     raw = dataset.feeds()
-    store_quarantine(warehouse, raw)
+    if not warehouse.holds(QUARANTINE):
+        store_silver(warehouse, raw, [QUARANTINE])
     updates = {link.parent: dataset.updates(link.parent) for link in FOREIGN_KEYS}
-    replay_quarantine(warehouse, Silver.from_raw(next_delivery(raw, updates)))
+    replay_quarantine(warehouse, clean_ids(next_delivery(raw, updates)))
     return replay_outcome(warehouse)

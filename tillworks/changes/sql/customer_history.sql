@@ -8,7 +8,9 @@ WITH
         FROM ${standardized_customers}
     ),
     states AS (
-        SELECT *, CASE WHEN NOT is_deleted THEN (customer_name, email, phone, city, country, signup_date, age) END AS state
+        SELECT
+            *,
+            CASE WHEN NOT is_deleted THEN (customer_name, email, phone, city, country, signup_date, age) END AS state
         FROM (SELECT *, false AS is_deleted FROM ${silver_customers} UNION ALL BY NAME FROM changes)
     ),
     real_changes AS (

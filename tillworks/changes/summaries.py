@@ -16,21 +16,30 @@ from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PRODUCTS, Feed, Fee
 from tillworks.operators.diff import compare_versions, only_changes
 from tillworks.operators.joins import with_parent, without_parent
 from tillworks.operators.tables import audit_stamp, union_all
-from tillworks.plans.gold import CUSTOMER_SALES, DAILY_SALES, GOLD_STAMP, customer_sales, daily_sales, summarize, write_gold
+from tillworks.plans.gold import (
+    CUSTOMER_SALES,
+    DAILY_SALES,
+    GOLD_STAMP,
+    customer_sales,
+    daily_sales,
+    summarize_feeds,
+    write_gold,
+)
 from tillworks.plans.lines import with_month
 from tillworks.plans.rules import clean_value
-from tillworks.plans.silver import Silver, clean_customers, clean_orders, clean_products, countable_items
+from tillworks.plans.silver import clean_customers, clean_ids, clean_orders, clean_products, countable_items
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Warehouse
 
-DAILY_SALES_BY_MONTH = "gold_daily_sales_by_month"
 
-
-def store_daily_sales(warehouse: Warehouse, raw: FeedTables) -> None:
-    """Store the daily summary in one partition per month, so that a month can be restated alone."""
-    summary = with_month(summarize(DAILY_SALES, Silver.from_raw(raw)))
-    warehouse.replace(DAILY_SALES_BY_MONTH, summary, partition_by="order_month")
+def store_daily_sales_by_month(warehouse: Warehouse, raw: FeedTables) -> None:
+    """See to it that the daily summary is stored in one partition per month, which can be restated alone."""
+    if not warehouse.holds(DAILY_SALES):
+        summary = audit_stamp(summarize_feeds(DAILY_SALES, raw), GOLD_STAMP)
+        warehouse.replace(DAILY_SALES, with_month(summary), "order_month")
+    elif "order_month" not in (stored := warehouse.read(DAILY_SALES)).columns:
+        warehouse.rewrite(DAILY_SALES, with_month(stored), "order_month")
 
 
 def restate_daily_sales(warehouse: Warehouse, raw: FeedTables, orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -46,24 +55,24 @@ def restate_daily_sales(warehouse: Warehouse, raw: FeedTables, orders: DataFrame
     # Raw dates are matched by their spellings, which are few, so that no order is parsed twice.
     spellings = merged.orders.select("order_date").distinct().withColumn("day", clean_value(ORDERS, "order_date"))
     touched_spellings = with_parent(spellings, days.toDF("day"), "day").select("order_date")
-    candidates = clean_orders(records_naming(merged.orders, ORDERS, touched_spellings), ids_in(CUSTOMERS, raw.customers))
+    candidates = clean_orders(records_naming(merged.orders, ORDERS, touched_spellings), clean_ids(raw).customers)
     their_orders = materialize(with_parent(candidates, days, "order_date").select("order_id", "order_date"))
 
     new = daily_sales(their_orders, _items_of(their_orders, merged, clean_products(raw.products)))
-    old = with_parent(warehouse.read(DAILY_SALES_BY_MONTH), days, "order_date")
+    old = with_parent(warehouse.read(DAILY_SALES), days, "order_date")
     changes = _changes(old, new, "order_date")
-    warehouse.merge(DAILY_SALES_BY_MONTH, with_month(_for_merge(changes)), ["order_date"], "order_month")
+    warehouse.merge(DAILY_SALES, with_month(_for_merge(changes)), ["order_date"], "order_month")
     return changes
 
 
 def daily_sales_restatement(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the daily summary, restate it for late and corrected orders and items, and mark every day."""
+    """Restate the stored daily summary for late and corrected orders and items, and mark every day."""
     warehouse = warehouse or Warehouse.scratch(spark)
     dataset = Dataset(spark, data_dir)
     raw = dataset.feeds()
-    store_daily_sales(warehouse, raw)
+    store_daily_sales_by_month(warehouse, raw)
     changes = restate_daily_sales(warehouse, raw, dataset.updates(ORDERS), dataset.updates(ITEMS))
-    others = without_parent(warehouse.read(DAILY_SALES_BY_MONTH).drop("order_month"), changes, "order_date")
+    others = without_parent(warehouse.read(DAILY_SALES).drop("order_month", GOLD_STAMP), changes, "order_date")
     return others.withColumn("change_type", F.lit("unchanged")).unionByName(changes)
 
 
@@ -86,15 +95,16 @@ def customer_sales_changes(summary: DataFrame, raw: FeedTables, updates: Mapping
 
 def merge_customer_sales(warehouse: Warehouse, changes: DataFrame) -> None:
     """Insert, update and delete rows of the stored customer summary. Doing it again changes no figure."""
-    warehouse.merge(CUSTOMER_SALES, audit_stamp(_for_merge(changes), GOLD_STAMP), [CUSTOMERS.key])
+    warehouse.merge(CUSTOMER_SALES, _for_merge(changes), [CUSTOMERS.key])
 
 
 def customer_sales_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the customer summary, merge all later deliveries into it and return the changes."""
+    """Merge all later deliveries into the stored customer summary and return the changes."""
     warehouse = warehouse or Warehouse.scratch(spark)
     dataset = Dataset(spark, data_dir)
     raw = dataset.feeds()
-    write_gold(warehouse, CUSTOMER_SALES, Silver.from_raw(raw))
+    if not warehouse.holds(CUSTOMER_SALES):
+        write_gold(warehouse, CUSTOMER_SALES, summarize_feeds(CUSTOMER_SALES, raw))
     updates = {feed: dataset.updates(feed) for feed in FEEDS}
     changes = customer_sales_changes(warehouse.read(CUSTOMER_SALES), raw, updates)
     merge_customer_sales(warehouse, changes)
@@ -119,4 +129,4 @@ def _changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 
 def _for_merge(changes: DataFrame) -> DataFrame:
-    return changes.withColumn("is_deleted", F.col("change_type") == "removed")
+    return audit_stamp(changes, GOLD_STAMP).withColumn("is_deleted", F.col("change_type") == "removed")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.feeds import ORDERS, Feed, FeedTables
@@ -17,6 +17,7 @@ from tillworks.operators.dedupe import dedupe_by_key, require_keys
 from tillworks.operators.joins import with_parent, without_parent
 from tillworks.operators.tables import union_all
 from tillworks.plans.rules import clean_value
+from tillworks.sources.dataset import Dataset
 from tillworks.sources.scratch import staged
 from tillworks.sources.warehouse import Warehouse
 
@@ -44,7 +45,11 @@ def apply_updates(raw: DataFrame, updates: DataFrame, feed: Feed) -> DataFrame:
 
 def next_delivery(raw: FeedTables, updates: Mapping[Feed, DataFrame]) -> FeedTables:
     """The feeds with the given updates applied; a feed without any stays as it is."""
-    return raw._replace(**{feed.name: apply_updates(raw.of(feed), changes, feed) for feed, changes in updates.items()})
+
+    def delivered(feed: Feed) -> DataFrame:
+        return apply_updates(raw.of(feed), updates[feed], feed) if feed in updates else raw.of(feed)
+
+    return FeedTables(delivered)
 
 
 def ids_in(feed: Feed, *tables: DataFrame) -> DataFrame:
@@ -96,5 +101,15 @@ def merged_orders(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(MERGED_ORDERS).drop("order_month")
 
 
+def merge_order_updates(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge a data folder's order updates, as one delivery, into the stored raw orders."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    dataset = Dataset(spark, data_dir)
+    if not warehouse.holds(MERGED_ORDERS):
+        store_order_base(warehouse, dataset.feed(ORDERS))
+    merge_order_delivery(warehouse, dataset.updates(ORDERS))
+    return merged_orders(warehouse)
+
+
 def _with_month(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.withColumn("order_month", month_of(clean_value(ORDERS, "order_date")))

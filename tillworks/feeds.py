@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -78,13 +79,24 @@ FEEDS = (CUSTOMERS, PRODUCTS, ORDERS, ITEMS)
 PERSONAL_COLUMNS = ("customer_name", "email", "phone")
 
 
-class FeedTables(NamedTuple):
-    """One table per feed, in the order of `FEEDS`."""
+class FeedTables:
+    """One table per feed. `of(feed)` opens it when it is first needed, so a job touches only what it reads."""
 
-    customers: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    order_items: DataFrame
+    def __init__(self, open_table: Callable[[Feed], DataFrame]):
+        self.of = cache(open_table)
 
-    def of(self, feed: Feed) -> DataFrame:
-        return getattr(self, feed.name)
+    @property
+    def customers(self) -> DataFrame:
+        return self.of(CUSTOMERS)
+
+    @property
+    def products(self) -> DataFrame:
+        return self.of(PRODUCTS)
+
+    @property
+    def orders(self) -> DataFrame:
+        return self.of(ORDERS)
+
+    @property
+    def order_items(self) -> DataFrame:
+        return self.of(ITEMS)

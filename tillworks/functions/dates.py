@@ -12,10 +12,14 @@ from tillworks.functions.numbers import is_written_as
 
 _YEAR = r"(?!0000)\d{4}"
 
-# What text in each supported layout looks like. No text has two of these shapes.
+# What text in each supported layout looks like.
 LAYOUT_SHAPES = {
     "yyyy-MM-dd": rf"{_YEAR}-\d\d-\d\d",
+    "yyyy-M-d": rf"{_YEAR}-\d\d?-\d\d?",
+    "yyyy/M/d": rf"{_YEAR}/\d\d?/\d\d?",
     "M/d/yyyy": rf"\d\d?/\d\d?/{_YEAR}",
+    "M/d/yy": r"\d\d?/\d\d?/\d\d",
+    "d/M/yyyy": rf"\d\d?/\d\d?/{_YEAR}",
     "d.M.yyyy": rf"\d\d?\.\d\d?\.{_YEAR}",
     "d-MMM-yyyy": rf"\d\d?-[A-Za-z]{{3}}-{_YEAR}",
 }
@@ -26,7 +30,7 @@ def has_layout(text: Column, layout: str) -> Column:
 
 
 def read_date(text: Column, layouts: Sequence[str]) -> Column:
-    """A real date written exactly in one of the layouts; otherwise null.
+    """A real date, by the first of the layouts that it is written in exactly; otherwise null.
 
     The shape picks the parser, so a value is parsed once instead of failing through the list.
     """

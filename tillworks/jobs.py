@@ -1,6 +1,8 @@
-"""The batch jobs that can be run by name. Each takes `(spark, data_dir)` and returns a DataFrame.
+"""The jobs that can be run by name.
 
-A job that stores tables also takes a `warehouse`; without one it works in a throwaway environment.
+A batch job takes `(spark, data_dir)` and returns a DataFrame. If it stores tables it also takes a
+`warehouse`, without which it works in a throwaway environment. A stream takes a `StreamRunner` and
+streaming DataFrames, whose parameter names tell what they must hold.
 """
 
 from __future__ import annotations
@@ -9,8 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillworks.audits import clean_tables, landed_files, losses, raw_feeds
-from tillworks.changes import erasure, history, lateness, repairs, summaries
+from tillworks.audits import clean_tables, deliveries, landed_files, losses, raw_feeds
+from tillworks.changes import erasure, history, lateness, operations, repairs, summaries, upsert
 from tillworks.matching import customers as customer_matching
 from tillworks.matching import labels as label_matching
 from tillworks.matching import orders as order_matching
@@ -25,6 +27,9 @@ from tillworks.reports import baskets, estimates, sales
 from tillworks.reports import customers as customer_reports
 from tillworks.reports import products as product_reports
 from tillworks.sources import csv_lines
+from tillworks.streaming import items as item_streams
+from tillworks.streaming import orders as order_streams
+from tillworks.streaming import windows as window_streams
 
 Job = Callable[..., DataFrame]
 
@@ -53,6 +58,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         raw_feeds.date_format_audit,
         raw_feeds.number_parse_audit,
         losses.row_loss_ledger,
+        losses.dedupe_casualties,
+        losses.undated_order_recovery,
         losses.quarantine_root_causes,
         losses.quarantine_repair_hints,
         losses.blocked_revenue_by_product,
@@ -60,10 +67,13 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         clean_tables.gold_reconciliation,
         clean_tables.silver_quality_checks,
         clean_tables.unit_price_outliers,
+        deliveries.feed_drift,
+        deliveries.next_delivery_impact,
     ),
     "reports": (
         sales.sales_cube,
         sales.net_sales_by_month,
+        sales.revenue_bridge,
         sales.daily_sales_trend,
         sales.daily_sales_anomalies,
         sales.city_order_values,
@@ -75,6 +85,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         customer_reports.customer_rfm,
         customer_reports.customer_order_sequence,
         customer_reports.cohort_retention,
+        customer_reports.repeat_purchase_curve,
         customer_reports.signup_conversion,
         customer_reports.monthly_customer_movements,
         baskets.product_pair_affinity,
@@ -86,6 +97,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         estimates.approx_hot_keys,
     ),
     "changes": (
+        upsert.merge_order_updates,
         summaries.daily_sales_restatement,
         summaries.customer_sales_merge,
         repairs.quarantine_replay,
@@ -93,6 +105,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         history.customer_history,
         history.item_price_as_of,
         history.order_status_transitions,
+        operations.order_backlog,
+        operations.stockout_periods,
         lateness.feed_lateness,
         erasure.customer_erasure,
     ),
@@ -158,3 +172,24 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for group in JOB_GROUPS.values() for job in group}
+
+STREAMS: dict[str, Callable[..., None]] = {
+    stream.__name__: stream
+    for stream in (
+        item_streams.ingest_items,
+        item_streams.route_items,
+        item_streams.maintain_daily_sales,
+        item_streams.dedupe_item_changes,
+        order_streams.maintain_order_state,
+        order_streams.match_items_to_placements,
+        order_streams.alert_unshipped_orders,
+        window_streams.count_statuses_hourly,
+        window_streams.rank_trending_products,
+    )
+}
+
+# Streams that hold rows back for late data, and what decides those rows once the input has ended.
+STREAM_CLOSERS: dict[Callable[..., None], Callable[..., None]] = {
+    order_streams.match_items_to_placements: order_streams.close_item_matching,
+    order_streams.alert_unshipped_orders: order_streams.close_unshipped_alerts,
+}

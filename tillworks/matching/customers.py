@@ -92,12 +92,18 @@ def best_records(accounts: DataFrame) -> DataFrame:
         .agg(*[F.max(F.when(F.col("attribute") == name, ballot))["value"].alias(name) for name in usable])
         .withColumn("age", F.col("age").cast("int"))
     )
-    persons = accounts.groupBy("person_id").agg(F.count("*").alias("accounts"), F.min("signup_date").alias("signup_date"))
+    persons = accounts.groupBy("person_id").agg(
+        F.count("*").alias("accounts"), F.min("signup_date").alias("signup_date")
+    )
     return persons.join(elected, "person_id", "left").select("person_id", "accounts", *CUSTOMERS.attributes)
 
 
+def store_best_records(warehouse: Warehouse) -> None:
+    warehouse.replace(PERSONS, best_records(warehouse.read(ACCOUNT_PERSONS)))
+
+
 def resolve_persons(warehouse: Warehouse, raw: DataFrame, updates: DataFrame) -> None:
-    """Store which person each current account belongs to, and one best record per person.
+    """Store each current account with the person it belongs to, and one best record per person.
 
     Details that an account has since changed still count as evidence. Deleted accounts take no part.
     """
@@ -105,8 +111,9 @@ def resolve_persons(warehouse: Warehouse, raw: DataFrame, updates: DataFrame) ->
     ever_seen = union_all([clean_customers(raw), rules.standardize(updates.where("NOT is_deleted"), CUSTOMERS)])
     links = same_person_links(with_parent(ever_seen, accounts, "customer_id"))
     persons = connected_components(accounts.select("customer_id"), "customer_id", links)
-    warehouse.replace(ACCOUNT_PERSONS, persons.select("customer_id", F.col("component").alias("person_id")))
-    warehouse.replace(PERSONS, best_records(accounts.join(warehouse.read(ACCOUNT_PERSONS), "customer_id")))
+    person_ids = persons.select("customer_id", F.col("component").alias("person_id"))
+    warehouse.replace(ACCOUNT_PERSONS, person_ids.join(accounts, "customer_id"))
+    store_best_records(warehouse)
 
 
 def customer_fuzzy_match(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -114,4 +121,5 @@ def customer_fuzzy_match(spark: SparkSession, data_dir: str, warehouse: Warehous
     warehouse = warehouse or Warehouse.scratch(spark)
     dataset = Dataset(spark, data_dir)
     resolve_persons(warehouse, dataset.feed(CUSTOMERS), dataset.updates(CUSTOMERS))
-    return lookup(warehouse.read(ACCOUNT_PERSONS), warehouse.read(PERSONS), "person_id")
+    person_ids = warehouse.read(ACCOUNT_PERSONS).select("customer_id", "person_id")
+    return lookup(person_ids, warehouse.read(PERSONS), "person_id")

@@ -1,6 +1,7 @@
 WITH RECURSIVE
     accounts AS (
-        SELECT customer_id, email, right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) AS digits FROM ${silver_customers}
+        SELECT customer_id, email, right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) AS digits
+        FROM ${silver_customers}
     ),
     contacts AS (
         SELECT customer_id, email AS contact FROM accounts WHERE contains(email, '@')

@@ -71,9 +71,11 @@ def segment_buyers(measures: DataFrame, segments: int = 5) -> DataFrame:
         return customers.withColumn("segment", F.lit(0))
     logs = [F.log1p(name) for name in MEASURES]
     moments = customers.agg(*[F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs]).first()
-    coordinates = [(log - mean) / spread if varies else F.lit(0.0) for log, (mean, spread, varies) in zip(logs, moments)]
-    points = customers.withColumn("point", F.array(*coordinates))
-    model = KMeans(k=segments, maxIter=50, tol=0.005, seed=1).fit(points.select(array_to_vector("point").alias("features")))
+    scaled = [(log - mean) / spread if varies else F.lit(0.0) for log, (mean, spread, varies) in zip(logs, moments)]
+    points = customers.withColumn("point", F.array(*scaled))
+    features = points.select(array_to_vector("point").alias("features"))
+    # The default solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, maxIter=50, tol=0.005, seed=1, solver="row").fit(features)
     distances = F.array(
         *[
             sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre.tolist()))

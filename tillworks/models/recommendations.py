@@ -30,8 +30,9 @@ def learn_related_products(history: DataFrame, min_affinity: float = 0.02) -> Da
     placed = history.withColumn("place", F.xxhash64("order_item_id")).drop("order_item_id")
     steps = with_preceding(placed, ["customer_id"], sequence, maxima={"previous": F.struct(*sequence, "product_id")})
     counts = materialize(
-        steps.where("previous.product_id != product_id")
-        .selectExpr("stack(2, product_id, previous.product_id, previous.product_id, product_id) AS (product_id, related)")
+        steps.selectExpr("previous.product_id AS a", "product_id AS b")
+        .where("a != b")
+        .selectExpr("stack(2, a, b, b, a) AS (product_id, related)")
         .groupBy("product_id", "related")
         .count()
     )
@@ -70,7 +71,8 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
 
     reach = owned.groupBy("customer_id").agg((F.count("*") + count).alias("reach"))
     short_lists = reach.join(personal.where(F.col("rec_rank") == count), "customer_id", "left_anti")
-    fillers = popular_products(owned, short_lists).join(owned, _PURCHASE, "left_anti").join(personal, _PURCHASE, "left_anti")
+    taken = owned.unionByName(personal.select(*_PURCHASE))
+    fillers = popular_products(owned, short_lists).join(taken, _PURCHASE, "left_anti")
     return best(personal.drop("rec_rank").unionByName(fillers)).select("customer_id", "rec_rank", "product_id")
 
 

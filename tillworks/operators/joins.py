@@ -19,9 +19,13 @@ def lookup(
     would silently leave the hot key in one task. Joining on the key's hash as well as the key gives
     the join shuffles of its own, and gives its sorts a cheap first column.
 
-    The columns of `rows` come first and keep their order.
+    The keys must be of one type on both sides. The columns of `rows` come first and keep their order.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    own_types, parent_types = dict(rows.dtypes), dict(parents.dtypes)
+    for key in keys:
+        if own_types[key] != parent_types[key]:
+            raise TypeError(f"{key} is {own_types[key]} in the rows but {parent_types[key]} in the parents")
     renamed = {key: f"_parent_{key}" for key in keys}
     condition = F.xxhash64(*keys) == F.xxhash64(*renamed.values())
     for key, parent_key in renamed.items():

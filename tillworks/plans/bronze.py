@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from tillworks.feeds import FEEDS, Feed, FeedTables
+from tillworks.feeds import Feed, FeedTables
 from tillworks.operators.tables import audit_stamp
 from tillworks.sources.csv_files import feed_path, read_feed_files
 from tillworks.sources.warehouse import Warehouse
@@ -12,16 +12,17 @@ from tillworks.sources.warehouse import Warehouse
 INGESTION_STAMP = "ingestion_timestamp"
 
 
-def ingest_files(warehouse: Warehouse, feed: Feed, path: str, run_time: datetime | None = None) -> int:
-    """Replace a feed's bronze table by the CSV files at `path` and return the rows written."""
+def ingest(
+    warehouse: Warehouse, feed: Feed, landing_dir: str, run_time: datetime | None = None, file_name: str | None = None
+) -> int:
+    """Replace a feed's bronze table by its landed CSV files and return the rows written.
+
+    `file_name` is a file, folder or glob in the landing folder, for a feed that is not under its own name.
+    """
+    path = f"{landing_dir}/{file_name}" if file_name else feed_path(warehouse.spark, landing_dir, feed)
     rows = read_feed_files(warehouse.spark, path, feed)
     return warehouse.replace(feed.bronze_table, audit_stamp(rows, INGESTION_STAMP, run_time))
 
 
-def ingest(warehouse: Warehouse, feed: Feed, landing_dir: str, run_time: datetime | None = None) -> int:
-    """Ingest a feed from its usual place in the landing folder."""
-    return ingest_files(warehouse, feed, feed_path(warehouse.spark, landing_dir, feed), run_time)
-
-
 def stored_bronze(warehouse: Warehouse) -> FeedTables:
-    return FeedTables(*[warehouse.read(feed.bronze_table) for feed in FEEDS])
+    return FeedTables(lambda feed: warehouse.read(feed.bronze_table))

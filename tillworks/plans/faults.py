@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.feeds import ITEMS, ORDERS, PRODUCTS, Feed
+from tillworks.feeds import ITEMS, ORDERS, PRODUCTS, Feed, FeedTables
 from tillworks.operators.joins import flag_parent
 from tillworks.plans import rules
 from tillworks.plans.silver import FOREIGN_KEYS, ITEM_ORDER, ITEM_PRODUCT, ORDER_CUSTOMER, ForeignKey
 
 
-def with_parent_flags(rows: DataFrame, feed: Feed, clean_table: Callable[[Feed], DataFrame]) -> DataFrame:
+def with_parent_flags(rows: DataFrame, feed: Feed, parents: FeedTables) -> DataFrame:
     """Add, for each link of the feed, the flag that `faults` reads: whether the parent is clean."""
     for link in FOREIGN_KEYS:
         if link.child == feed:
-            rows = flag_parent(rows, clean_table(link.parent), link.parent.key, _flag(link))
+            rows = flag_parent(rows, parents.of(link.parent), link.parent.key, _flag(link))
     return rows
 
 

@@ -6,16 +6,19 @@ orders too. Only the daily summary leaves out undated orders, so its totals are
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.feeds import FEEDS
+from tillworks.feeds import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Feed, FeedTables
 from tillworks.functions import money
 from tillworks.operators.tables import audit_stamp, sort_by_date, sort_by_value
 from tillworks.plans.rules import is_dated
-from tillworks.plans.silver import Silver, store_silver
+from tillworks.plans.silver import CleanedFeeds, store_silver, stored_silver
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.warehouse import Warehouse
 
@@ -91,44 +94,55 @@ def customer_sales(orders: DataFrame, items: DataFrame, customers: DataFrame) ->
     return customers.select("customer_id", "customer_name", "email", "city", "country").join(sums, "customer_id")
 
 
-def summarize(table: str, silver: Silver) -> DataFrame:
+class Summary(NamedTuple):
+    """How a gold table is made: `compute` takes the clean tables of `sources`, and `sort` orders its rows."""
+
+    compute: Callable[..., DataFrame]
+    sources: tuple[Feed, ...]
+    sort: Callable[[DataFrame], DataFrame]
+
+
+SUMMARIES = {
+    DAILY_SALES: Summary(daily_sales, (ORDERS, ITEMS), sort_by_date),
+    PRODUCT_SALES: Summary(
+        product_sales, (ITEMS, PRODUCTS), partial(sort_by_value, measure="total_revenue", key="product_id")
+    ),
+    CUSTOMER_SALES: Summary(
+        customer_sales, (ORDERS, ITEMS, CUSTOMERS), partial(sort_by_value, measure="total_spent", key="customer_id")
+    ),
+}
+
+
+def summarize(table: str, clean: FeedTables) -> DataFrame:
     """The rows of a gold table, unsorted."""
-    if table == DAILY_SALES:
-        return daily_sales(silver.orders, silver.items_before_order_check)
-    if table == PRODUCT_SALES:
-        return product_sales(silver.order_items, silver.products)
-    if table == CUSTOMER_SALES:
-        return customer_sales(silver.orders, silver.items_before_order_check, silver.customers)
-    raise ValueError(f"not a gold table: {table}")
+    summary = SUMMARIES[table]
+    return summary.compute(*map(clean.of, summary.sources))
 
 
-def in_reading_order(table: str, summary: DataFrame) -> DataFrame:
-    """Days in calendar order; best sellers and biggest spenders first."""
-    if table == PRODUCT_SALES:
-        return sort_by_value(summary, "total_revenue", "product_id")
-    if table == CUSTOMER_SALES:
-        return sort_by_value(summary, "total_spent", "customer_id")
-    return sort_by_date(summary)
+def summarize_feeds(table: str, raw: FeedTables) -> DataFrame:
+    """The rows of a gold table straight from the feeds. One that joins the orders thereby checks that link."""
+    silver = CleanedFeeds(raw)
+    items = silver.items_before_order_check if ORDERS in SUMMARIES[table].sources else silver.order_items
+    return summarize(table, FeedTables(lambda feed: items if feed == ITEMS else silver.of(feed)))
 
 
-def write_gold(warehouse: Warehouse, table: str, silver: Silver, run_time: datetime | None = None) -> int:
-    summary = in_reading_order(table, summarize(table, silver))
-    return warehouse.replace(table, audit_stamp(summary, GOLD_STAMP, run_time))
+def write_gold(warehouse: Warehouse, table: str, rows: DataFrame, run_time: datetime | None = None) -> int:
+    return warehouse.replace(table, audit_stamp(SUMMARIES[table].sort(rows), GOLD_STAMP, run_time))
 
 
 def run_gold(warehouse: Warehouse, table: str, run_time: datetime | None = None) -> int:
     """Replace one gold table from the environment's stored silver tables and return the rows written."""
-    return write_gold(warehouse, table, Silver.stored(warehouse), run_time)
+    return write_gold(warehouse, table, summarize(table, stored_silver(warehouse)), run_time)
 
 
 def read_gold(warehouse: Warehouse, table: str) -> DataFrame:
     """A stored summary without its processing time. It is sorted again, as a scan promises no order."""
-    return in_reading_order(table, warehouse.read(table).drop(GOLD_STAMP))
+    return SUMMARIES[table].sort(warehouse.read(table).drop(GOLD_STAMP))
 
 
 def _store_and_read(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, table: str) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(spark)
-    store_silver(warehouse, Dataset(spark, data_dir).feeds(), [feed.silver_table for feed in FEEDS])
+    store_silver(warehouse, Dataset(spark, data_dir).feeds(), [feed.silver_table for feed in SUMMARIES[table].sources])
     run_gold(warehouse, table)
     return read_gold(warehouse, table)
 

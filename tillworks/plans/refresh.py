@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime, timezone
 from functools import partial
 from uuid import uuid4
@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.feeds import FEEDS
+from tillworks.feeds import FEEDS, Feed
 from tillworks.operators.tables import row_counts
 from tillworks.plans.bronze import ingest
 from tillworks.plans.gold import GOLD_TABLES, run_gold
@@ -24,9 +24,11 @@ from tillworks.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+SETUP_TASK = "setup"
 SILVER_TASK = "silver_transform"
 TABLES = (*[feed.bronze_table for feed in FEEDS], *SILVER_TABLES, *GOLD_TABLES)
 TASK_OF_TABLE = {table: SILVER_TASK if table in SILVER_TABLES else table for table in TABLES}
+TASKS = (SETUP_TASK, *dict.fromkeys(TASK_OF_TABLE.values()))
 
 _STARTED = "started"
 
@@ -55,36 +57,49 @@ class RunLog:
         return [(task, int(attempt)) for task, attempt in (name.split(".") for name in self._folder.names())]
 
 
-def refresh(warehouse: Warehouse, landing_dir: str, run_id: str | None = None, run_time: datetime | None = None) -> str:
+def refresh(
+    warehouse: Warehouse,
+    landing_dir: str,
+    run_id: str | None = None,
+    run_time: datetime | None = None,
+    only: Collection[str] = TASKS,
+    file_names: Mapping[Feed, str] | None = None,
+) -> str:
     """Rebuild all twelve tables, each layer from the stored layer before it, and return the run's id.
 
     Given the id of a run that stopped, it skips the tasks that finished and redoes the others in
     full. Every task replaces its tables, so whatever a stopped task left behind does no harm.
+    `only` limits the run to some tasks, and `file_names` tells where a feed lies in the landing
+    folder if that is not under its own name.
     """
+    if unknown := set(only).difference(TASKS):
+        raise ValueError(f"no such task: {', '.join(sorted(unknown))}")
     run_time = run_time or datetime.now(timezone.utc)
     run_id = run_id or f"{run_time:%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
     run_log = RunLog(warehouse, run_id)
-    finished, attempt = run_log.finished(), run_log.start_attempt()
-    log.info("refresh %s of %s: attempt %d, %d tasks already done", run_id, warehouse.namespace, attempt, len(finished))
+    due, attempt = set(only).difference(run_log.finished()), run_log.start_attempt()
+    log.info("refresh %s of %s: attempt %d, %d tasks to do", run_id, warehouse.namespace, attempt, len(due))
+
+    def run_bronze(feed: Feed) -> None:
+        ingest(warehouse, feed, landing_dir, run_time, (file_names or {}).get(feed))
 
     def run_task(name: str, action: Callable[[], object]) -> None:
         action()
         run_log.record(name, attempt)
 
     layers = (
-        {"setup": Folder(warehouse.spark, landing_dir).create},
-        {feed.bronze_table: partial(ingest, warehouse, feed, landing_dir, run_time) for feed in FEEDS},
+        {SETUP_TASK: Folder(warehouse.spark, landing_dir).create},
+        {feed.bronze_table: partial(run_bronze, feed) for feed in FEEDS},
         {SILVER_TASK: partial(run_silver, warehouse, run_time)},
         {table: partial(run_gold, warehouse, table, run_time) for table in GOLD_TABLES},
     )
     for tasks in layers:
-        due = [partial(run_task, name, action) for name, action in tasks.items() if name not in finished]
-        run_together(warehouse.spark, due)
+        run_together(warehouse.spark, [partial(run_task, name, task) for name, task in tasks.items() if name in due])
     return run_id
 
 
-def table_counts(warehouse: Warehouse) -> DataFrame:
-    return row_counts({table: warehouse.read(table) for table in TABLES})
+def table_counts(warehouse: Warehouse, tables: Collection[str] = TABLES) -> DataFrame:
+    return row_counts({table: warehouse.read(table) for table in tables})
 
 
 def with_source_counts(counts: DataFrame) -> DataFrame:
@@ -96,9 +111,9 @@ def with_source_counts(counts: DataFrame) -> DataFrame:
     return counts.join(sources, "table_name", "left")
 
 
-def refresh_report(warehouse: Warehouse) -> DataFrame:
+def refresh_report(warehouse: Warehouse, tables: Collection[str] = TABLES) -> DataFrame:
     """The rows of each stored table and, for a clean table, the rows that it was made from."""
-    return with_source_counts(table_counts(warehouse))
+    return with_source_counts(table_counts(warehouse, tables))
 
 
 def attempts_report(warehouse: Warehouse, run_id: str) -> DataFrame:

@@ -7,10 +7,10 @@ products to items.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,49 +81,71 @@ def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) ->
     return with_parent(with_parent(countable_items(raw), products, PRODUCTS.key), orders, ORDERS.key)
 
 
-@dataclass(frozen=True)
-class Silver:
-    """The four clean tables, either stored or cleaned on the fly.
+def clean_table(raw: FeedTables, feed: Feed, parents: FeedTables) -> DataFrame:
+    """Clean any one feed, checking its links against the clean `parents`."""
+    if feed == ORDERS:
+        return clean_orders(raw.orders, parents.customers)
+    if feed == ITEMS:
+        return clean_order_items(raw.order_items, parents.orders, parents.products)
+    return clean_customers(raw.customers) if feed == CUSTOMERS else clean_products(raw.products)
+
+
+def clean_ids(raw: FeedTables) -> FeedTables:
+    """The ids of the clean tables, found without reading columns that cannot decide a record's fate."""
+
+    def ids(feed: Feed) -> DataFrame:
+        if feed == CUSTOMERS:
+            return require_keys(raw.customers, [feed.key]).select(feed.key).distinct()
+        if feed == ORDERS:
+            # The customer is the first column to decide between an order's rows, so no other can change it.
+            links = survivors(raw.orders.select(feed.key, CUSTOMERS.key), feed.key)
+            return with_parent(links, tables.customers, CUSTOMERS.key).select(feed.key)
+        return clean_table(raw, feed, tables).select(feed.key)
+
+    tables = FeedTables(ids)
+    return tables
+
+
+class Silver(FeedTables):
+    """The four clean tables.
 
     A report that inner-joins items to their parents checks those links by doing so. It starts from
-    one of the two wider item tables, and cleaning on the fly then joins each parent once, not twice.
+    one of the two item tables below, and cleaning on the fly then joins each parent once, not twice.
     """
 
-    customers: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    order_items: DataFrame
-    items_before_order_check: DataFrame
-    items_before_both_checks: DataFrame
+    @property
+    def items_before_order_check(self) -> DataFrame:
+        """The clean items, possibly with others whose only fault is their order."""
+        return self.order_items
+
+    @property
+    def items_before_both_checks(self) -> DataFrame:
+        """The clean items, possibly with others whose only faults are their order and product."""
+        return self.order_items
+
 
-    @classmethod
-    def from_raw(cls, raw: FeedTables) -> Silver:
-        # Cleaning keeps every customer id, so orders are checked without reading the other columns.
-        orders = clean_orders(raw.orders, raw.customers.select(CUSTOMERS.key).distinct())
-        products = clean_products(raw.products)
-        countable = countable_items(raw.order_items)
-        of_products = with_parent(countable, products, PRODUCTS.key)
-        items = with_parent(of_products, orders, ORDERS.key)
-        return cls(clean_customers(raw.customers), products, orders, items, of_products, countable)
+class CleanedFeeds(Silver):
+    """The clean tables, made from the feeds on the fly and stored nowhere."""
 
-    @classmethod
-    def from_clean(cls, tables: FeedTables) -> Silver:
-        return cls(*tables, tables.order_items, tables.order_items)
+    def __init__(self, raw: FeedTables):
+        super().__init__(partial(clean_table, raw, parents=clean_ids(raw)))
+        self._raw = raw
 
-    @classmethod
-    def stored(cls, warehouse: Warehouse) -> Silver:
-        return cls.from_clean(FeedTables(*[read_silver(warehouse, feed) for feed in FEEDS]))
+    @cached_property
+    def items_before_order_check(self) -> DataFrame:
+        return with_parent(self.items_before_both_checks, self.products, PRODUCTS.key)
 
-    def of(self, feed: Feed) -> DataFrame:
-        return getattr(self, feed.name)
+    @cached_property
+    def items_before_both_checks(self) -> DataFrame:
+        return countable_items(self._raw.order_items)
 
 
 def load_silver(spark: SparkSession, data_dir: str) -> Silver:
     """The clean tables of a data folder: its stored ones if it has them, else its feeds, cleaned."""
     dataset = Dataset(spark, data_dir)
     if all(dataset.holds(feed.silver_table) for feed in FEEDS):
-        return Silver.from_clean(FeedTables(*[dataset.table(feed.silver_table)[feed.columns] for feed in FEEDS]))
-    return Silver.from_raw(dataset.feeds())
+        return Silver(lambda feed: dataset.table(feed.silver_table).select(*feed.columns))
+    return CleanedFeeds(dataset.feeds())
 
 
 def orphans(raw: DataFrame, parents: DataFrame, link: ForeignKey) -> DataFrame:
@@ -142,11 +164,11 @@ def reject_record(rejected: DataFrame, link: ForeignKey) -> DataFrame:
     )
 
 
-def quarantine(raw: FeedTables, customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+def quarantine(raw: FeedTables, parents: FeedTables | None = None) -> DataFrame:
     """One entry per raw row and broken link. Rows dropped for other faults are not recorded here."""
-    parents = {CUSTOMERS: customers, PRODUCTS: products, ORDERS: orders}
+    parents = parents or clean_ids(raw)
     return union_all(
-        reject_record(orphans(raw.of(link.child), parents[link.parent], link), link) for link in FOREIGN_KEYS
+        reject_record(orphans(raw.of(link.child), parents.of(link.parent), link), link) for link in FOREIGN_KEYS
     )
 
 
@@ -155,6 +177,10 @@ def read_silver(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return warehouse.read(feed.silver_table).select(*feed.columns)
 
 
+def stored_silver(warehouse: Warehouse) -> Silver:
+    return Silver(partial(read_silver, warehouse))
+
+
 def write_silver(warehouse: Warehouse, feed: Feed, rows: DataFrame, run_time: datetime | None = None) -> int:
     return warehouse.replace(feed.silver_table, audit_stamp(rows, SILVER_STAMP, run_time))
 
@@ -162,27 +188,25 @@ def write_silver(warehouse: Warehouse, feed: Feed, rows: DataFrame, run_time: da
 def store_silver(
     warehouse: Warehouse, raw: FeedTables, tables: Collection[str] = SILVER_TABLES, run_time: datetime | None = None
 ) -> None:
-    """Replace the named silver tables, parents first. Children are checked against the stored parents."""
-    stored = partial(read_silver, warehouse)
-    write = partial(write_silver, warehouse, run_time=run_time)
+    """Replace the named silver tables, parents first.
 
-    def write_items() -> int:
-        return write(ITEMS, clean_order_items(raw.order_items, stored(ORDERS), stored(PRODUCTS)))
+    Children are checked against the parents just stored. A parent that is not named is cleaned on
+    the fly, and its stored table is neither read nor changed.
+    """
+    stored, unstored = stored_silver(warehouse), clean_ids(raw)
+    parents = FeedTables(lambda feed: (stored if feed.silver_table in tables else unstored).of(feed))
 
-    def write_quarantine() -> int:
-        entries = quarantine(raw, stored(CUSTOMERS), stored(PRODUCTS), stored(ORDERS))
-        return warehouse.replace(QUARANTINE, audit_stamp(entries, QUARANTINE_STAMP, run_time))
+    def write_table(feed: Feed) -> None:
+        write_silver(warehouse, feed, clean_table(raw, feed, parents), run_time)
 
-    steps = (
-        {
-            CUSTOMERS.silver_table: lambda: write(CUSTOMERS, clean_customers(raw.customers)),
-            PRODUCTS.silver_table: lambda: write(PRODUCTS, clean_products(raw.products)),
-        },
-        {ORDERS.silver_table: lambda: write(ORDERS, clean_orders(raw.orders, stored(CUSTOMERS)))},
-        {ITEMS.silver_table: write_items, QUARANTINE: write_quarantine},
-    )
-    for writes in steps:
-        run_together(warehouse.spark, [action for table, action in writes.items() if table in tables])
+    def write_quarantine() -> None:
+        warehouse.replace(QUARANTINE, audit_stamp(quarantine(raw, parents), QUARANTINE_STAMP, run_time))
+
+    def writes(*feeds: Feed) -> dict[str, Callable[[], None]]:
+        return {feed.silver_table: partial(write_table, feed) for feed in feeds}
+
+    for step in (writes(CUSTOMERS, PRODUCTS), writes(ORDERS), {**writes(ITEMS), QUARANTINE: write_quarantine}):
+        run_together(warehouse.spark, [write for table, write in step.items() if table in tables])
 
 
 def run_silver(warehouse: Warehouse, run_time: datetime | None = None) -> None:
@@ -204,11 +228,9 @@ def silver_report(warehouse: Warehouse, raw: FeedTables) -> DataFrame:
     return counts.groupBy("table_name").agg(*[F.max(name).alias(name) for name in measures])
 
 
-def _store_and_read(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, feed: Feed, parents: Collection[Feed] = ()
-) -> DataFrame:
+def _store_and_read(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, feed: Feed) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(spark)
-    store_silver(warehouse, Dataset(spark, data_dir).feeds(), [each.silver_table for each in (*parents, feed)])
+    store_silver(warehouse, Dataset(spark, data_dir).feeds(), [feed.silver_table])
     return read_silver(warehouse, feed)
 
 
@@ -224,23 +246,18 @@ def silver_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 def silver_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store and return the orders of known customers, with standard dates, statuses and labels."""
-    return _store_and_read(spark, data_dir, warehouse, ORDERS, [CUSTOMERS])
+    return _store_and_read(spark, data_dir, warehouse, ORDERS)
 
 
 def silver_order_items(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store and return the items that have a clean order and product, a quantity and a unit price."""
-    return _store_and_read(spark, data_dir, warehouse, ITEMS, [CUSTOMERS, PRODUCTS, ORDERS])
-
-
-def store_quarantine(warehouse: Warehouse, raw: FeedTables) -> None:
-    """Replace the quarantine and the three clean tables that links are checked against."""
-    store_silver(warehouse, raw, [table for table in SILVER_TABLES if table != ITEMS.silver_table])
+    return _store_and_read(spark, data_dir, warehouse, ITEMS)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store and return an entry for every raw order and item that names a missing or rejected parent."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    store_quarantine(warehouse, Dataset(spark, data_dir).feeds())
+    store_silver(warehouse, Dataset(spark, data_dir).feeds(), [QUARANTINE])
     return warehouse.read(QUARANTINE).select(*QUARANTINE_COLUMNS)
 
 

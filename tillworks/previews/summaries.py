@@ -11,7 +11,7 @@ from tillworks.plans import gold
 from tillworks.plans.lines import load_lines, order_totals
 from tillworks.plans.refresh import with_source_counts
 from tillworks.plans.rules import is_dated
-from tillworks.plans.silver import QUARANTINE, Silver, load_silver, quarantine
+from tillworks.plans.silver import QUARANTINE, CleanedFeeds, load_silver, quarantine
 from tillworks.sources.dataset import Dataset
 
 
@@ -54,7 +54,8 @@ def orders_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sold orders, most valuable first."""
-    return sort_by_value(order_totals(spark, data_dir).select("order_id", "customer_id", "revenue"), "revenue", "order_id")
+    values = order_totals(spark, data_dir).select("order_id", "customer_id", "revenue")
+    return sort_by_value(values, "revenue", "order_id")
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +66,10 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_layers(raw: FeedTables) -> dict[str, DataFrame]:
     """The twelve tables of a refresh, by name, without storing any."""
-    silver = Silver.from_raw(raw)
+    silver = CleanedFeeds(raw)
     return {
         **{feed.bronze_table: raw.of(feed) for feed in FEEDS},
         **{feed.silver_table: silver.of(feed) for feed in FEEDS},
-        QUARANTINE: quarantine(raw, silver.customers, silver.products, silver.orders),
+        QUARANTINE: quarantine(raw),
         **{table: gold.summarize(table, silver) for table in gold.GOLD_TABLES},
     }

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tillworks.functions import money
 from tillworks.functions.dates import month_of
 from tillworks.functions.text import first_label
+from tillworks.operators.dedupe import top_per_key
 from tillworks.operators.joins import lookup
 from tillworks.operators.running import with_preceding
 from tillworks.plans.gold import sold_orders
-from tillworks.plans.lines import order_totals, total_orders, with_month
+from tillworks.plans.lines import order_totals, total_orders, with_country, with_month
 from tillworks.plans.rules import is_dated
 from tillworks.plans.silver import Silver, load_silver
 from tillworks.reports import AS_OF
@@ -141,6 +142,38 @@ def monthly_customer_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements(active_months(load_silver(spark, data_dir)))
 
 
+def repeat_curve(silver: Silver, as_of: date = AS_OF) -> DataFrame:
+    """The Kaplan-Meier estimate of the share of buyers who come back within so many days of their first order.
+
+    Someone who has not come back counts for as long as they have been watched, so that recent buyers
+    are neither left out nor mistaken for lost ones.
+    """
+    bought = total_orders(silver).where(F.col("order_date") <= as_of).select("customer_id", "order_date").distinct()
+    came_back = F.count("*") == 2
+    watched_until = F.when(came_back, F.max("order_date")).otherwise(as_of)
+    waits = (
+        top_per_key(bought, ["customer_id"], [F.col("order_date")], 2, "visit")
+        .groupBy("customer_id")
+        .agg(F.date_diff(watched_until, F.min("order_date")).alias("days"), came_back.alias("came_back"))
+    )
+    # The windows see one row per length of wait.
+    country = Window.partitionBy("country")
+    staying_away = F.product(1 - F.col("repeat_buyers") / F.col("waiting")).over(country.orderBy("days"))
+    return (
+        with_country(waits, silver.customers)
+        .groupBy("country", "days")
+        .agg(F.count("*").alias("customers"), F.count_if("came_back").alias("repeat_buyers"))
+        .withColumn("waiting", F.sum("customers").over(country.orderBy(F.desc("days"))))
+        .where(F.col("repeat_buyers") > 0)
+        .select("country", "days", "waiting", "repeat_buyers", (1 - staying_away).alias("repeat_share"))
+    )
+
+
+def repeat_purchase_curve(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How soon first-time buyers of each country order again, to time a reminder."""
+    return repeat_curve(load_silver(spark, data_dir), as_of)
+
+
 def conversion(silver: Silver) -> DataFrame:
     accounts = materialize(silver.customers.select("customer_id", "country", "signup_date"))
     orders = lookup(total_orders(silver), accounts.select("customer_id", "signup_date"), "customer_id")

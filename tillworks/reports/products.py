@@ -107,9 +107,10 @@ def stock_cover(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
 
 def return_rates(lines: DataFrame) -> DataFrame:
     """Returned orders among those delivered or returned. A category counts each of its orders once."""
+    by_category = ["status", "category"]
     rates = materialize(
         lines.where(F.col("status").isin("delivered", "returned"))
-        .groupingSets([["status", "category", "product_id"], ["status", "category"]], "status", "category", "product_id")
+        .groupingSets([[*by_category, "product_id"], by_category], *by_category, "product_id")
         .agg(distinct_orders().alias("orders"))
         .groupBy("product_id", "category")
         .agg(

@@ -5,13 +5,13 @@ from __future__ import annotations
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions import money
 from tillworks.operators.joins import lookup
 from tillworks.operators.running import exact_quantiles
-from tillworks.plans.gold import distinct_orders, sold_orders
+from tillworks.plans.gold import distinct_orders, revenue, sold_orders, units_sold
 from tillworks.plans.lines import load_lines, order_totals, with_catalog, with_country, with_month
 from tillworks.plans.rules import is_dated
 from tillworks.plans.silver import Silver, load_silver
@@ -33,7 +33,7 @@ def cube_sales(silver: Silver) -> DataFrame:
     """
     sums = [F.sum("quantity").alias("quantity"), money.total("amount").alias("amount")]
 
-    def with_and_without(rows: DataFrame, dimension: str, *fixed: str):
+    def with_and_without(rows: DataFrame, dimension: str, *fixed: str) -> GroupedData:
         return rows.groupingSets([[*fixed, dimension], fixed], *fixed, dimension)
 
     items = with_catalog(silver.items_before_both_checks, silver.products).withColumn("amount", money.amount())
@@ -80,6 +80,49 @@ def net_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return net_sales(load_silver(spark, data_dir))
 
 
+def bridge_months(lines: DataFrame) -> DataFrame:
+    """Split each category's change in revenue from the month before into four effects that add up to it.
+
+    For a product sold in both months, the volume effect values the change in units at the old mean
+    price, and the rest is the price effect. Products sold in only one of them enter or leave whole.
+    """
+    monthly = (
+        lines.groupBy("order_month", "category", "product_id")
+        .agg(F.struct(units_sold().alias("units"), money.to_cents(revenue()).alias("cents")).alias("sales"))
+        .where(F.isnotnull("order_month"))
+    )
+    # Each month's sales are listed a second time, as the next month's past.
+    paired = (
+        monthly.withColumn("months_ago", F.explode(F.lit([0, 1])))
+        .groupBy(F.add_months("order_month", "months_ago").alias("order_month"), "category", "product_id")
+        .agg(
+            *[
+                F.max(F.when(F.col("months_ago") == ago, F.col("sales")[measure])).alias(f"{age}_{measure}")
+                for ago, age in enumerate(("new", "old"))
+                for measure in ("units", "cents")
+            ]
+        )
+    )
+    old, new = F.col("old_cents"), F.col("new_cents")
+    volume = F.rint((F.col("new_units") - F.col("old_units")) * old / F.col("old_units"))
+    steps = {
+        "previous_revenue": old,
+        "price_effect": new - old - volume,
+        "volume_effect": volume,
+        "entering_products": F.when(old.isNull(), new),
+        "leaving_products": F.when(new.isNull(), -old),
+        "revenue": new,
+    }
+    return paired.groupBy("order_month", "category").agg(
+        *[money.from_cents(F.zeroifnull(F.sum(cents))).alias(name) for name, cents in steps.items()]
+    )
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each category's revenue moved from month to month: prices, volumes, or the products on sale."""
+    return bridge_months(load_lines(spark, data_dir))
+
+
 def revenue_trend(lines: DataFrame) -> DataFrame:
     """Moving totals over calendar days. The windows see one row per day, however large a category is."""
     daily = lines.groupBy("category", "order_date").agg(money.total(money.amount()).alias("amount")).where(is_dated())

@@ -1,6 +1,7 @@
 WITH
     active AS (
-        SELECT DISTINCT customer_id, order_month, order_month = min(order_month) OVER (PARTITION BY customer_id) AS is_new
+        SELECT DISTINCT
+            customer_id, order_month, order_month = min(order_month) OVER (PARTITION BY customer_id) AS is_new
         FROM ${order_totals}
         WHERE order_month IS NOT NULL
     ),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.feeds import Feed
+from tillworks.operators.running import with_preceding
 from tillworks.sources.filesystem import Folder
 
 # Quotes are doubled inside quoted fields, a backslash is an ordinary character and padding is data.
@@ -30,8 +31,11 @@ def csv_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
 def feed_path(spark: SparkSession, landing_dir: str, feed: Feed) -> str:
     """Where a feed has landed: the file `<feed>.csv` if there is one, else the folder `<feed>`."""
-    single_file = f"{feed.name}.csv"
-    return f"{landing_dir}/{single_file if Folder(spark, landing_dir).holds(single_file) else feed.name}"
+    landing = Folder(spark, landing_dir)
+    for name in (f"{feed.name}.csv", feed.name):
+        if landing.holds(name):
+            return f"{landing_dir}/{name}"
+    raise FileNotFoundError(f"{landing_dir} holds no {feed.name} feed")
 
 
 def read_feed_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
@@ -45,7 +49,23 @@ def read_feed_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return csv_scan(spark, path, schema).select(*feed.columns, *further)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """All lines of the files under `path`, unparsed: file_name, line_no (from 1) and line_text."""
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place_in_split"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = with_preceding(lines, ["file_name"], ["split", "place_in_split"], sums={"above": F.lit(1)})
+    return numbered.select("file_name", (F.col("above") + 1).alias("line_no"), "line_text")
+
+
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows in the feeds' format. Nulls become empty fields and line breaks become spaces."""
-    single_line = {name: F.translate(name, "\r\n", "  ") for name, kind in rows.dtypes if kind == "string"}
+    single_line = {name: _on_one_line(F.col(f"`{name}`")) for name, kind in rows.dtypes if kind == "string"}
     rows.withColumns(single_line).write.options(**CSV_FORMAT).csv(path, mode=mode, emptyValue="")
+
+
+def _on_one_line(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))

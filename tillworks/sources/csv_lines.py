@@ -15,22 +15,9 @@ from tillworks.feeds import ITEMS
 from tillworks.functions.csv_fields import split_fields
 from tillworks.operators.dedupe import dedupe_by_key
 from tillworks.operators.joins import lookup
-from tillworks.operators.running import with_preceding
 from tillworks.sources.dataset import Dataset
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lines of the files under `path`: file_name, line_no (from 1) and line_text."""
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place_in_split"),
-        F.col("value").alias("line_text"),
-    )
-    numbered = with_preceding(lines, ["file_name"], ["split", "place_in_split"], sums={"above": F.lit(1)})
-    return numbered.select("file_name", (F.col("above") + 1).alias("line_no"), "line_text")
-
-
 def is_blank() -> Column:
     return F.coalesce(F.trim("line_text"), F.lit("")) == ""
 

@@ -1,22 +1,26 @@
 """Reading the input tables from a data folder.
 
-A data folder holds one Parquet file or folder per table, named `<table>.parquet` or `<table>`. It
-is either an export of the raw feeds (`raw_orders`, `order_updates` and so on) or the location of an
-environment, whose bronze tables then serve as the raw feeds.
+A data folder is one of three things:
+
+- an export, with one Parquet file or folder per table: `raw_orders`, `order_updates` and so on;
+- the location of an environment, whose bronze tables then serve as the raw feeds;
+- a landing folder of CSV feeds, which can thus be audited before it is loaded.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.feeds import FEEDS, Feed, FeedTables
+from tillworks.feeds import ITEMS, Feed, FeedTables
+from tillworks.sources.csv_files import feed_path, read_feed_files, read_lines
 from tillworks.sources.filesystem import Folder
 
+ITEM_LINES = "item_csv_lines"
 ITEM_LINES_SCHEMA = "file_name string, line_no int, line_text string"
 
 
 class Dataset:
-    """The tables of one data folder. Their schemas are declared, so opening one runs no Spark job."""
+    """The tables of one data folder. Parquet schemas are declared, so opening a table runs no Spark job."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
@@ -33,10 +37,13 @@ class Dataset:
 
     def feed(self, feed: Feed) -> DataFrame:
         """A feed as it was delivered, uncleaned."""
-        return self.table(feed.bronze_table if self.holds(feed.bronze_table) else feed.raw_table, feed.schema)
+        for table in (feed.bronze_table, feed.raw_table):
+            if self.holds(table):
+                return self.table(table, feed.schema)
+        return read_feed_files(self._spark, self._landed(feed), feed).select(*feed.columns)
 
     def feeds(self) -> FeedTables:
-        return FeedTables(*map(self.feed, FEEDS))
+        return FeedTables(self.feed)
 
     def updates(self, feed: Feed) -> DataFrame:
         """The changes to a feed that arrived after its full delivery."""
@@ -44,4 +51,9 @@ class Dataset:
 
     def item_lines(self) -> DataFrame:
         """The unparsed lines of the branches' order item files."""
-        return self.table("item_csv_lines", ITEM_LINES_SCHEMA)
+        if self.holds(ITEM_LINES):
+            return self.table(ITEM_LINES, ITEM_LINES_SCHEMA)
+        return read_lines(self._spark, self._landed(ITEMS))
+
+    def _landed(self, feed: Feed) -> str:
+        return feed_path(self._spark, self._data_dir, feed)

@@ -13,6 +13,10 @@ class Folder:
         self._path = self._new_path(path)
         self._filesystem = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, which is the same however its path was written."""
+        return self._filesystem.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 

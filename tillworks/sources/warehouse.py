@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,9 +34,12 @@ class Warehouse:
             raise ValueError(f"not a valid namespace: {namespace!r}")
         self.spark = spark
         self.namespace = namespace
+        location = location and Folder(spark, location).uri()
         placement = f" LOCATION {_quoted(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}{placement}")
-        self.location = spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
+        self.location = Folder(spark, spark.catalog.getDatabase(namespace).locationUri).uri()
+        if location and location != self.location:
+            raise ValueError(f"{namespace} already exists at {self.location}, not at {location}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -95,10 +99,10 @@ class Warehouse:
         """Add rows to an unpartitioned table, which is created if missing."""
         rows.write.parquet(self.path(table), "append")
 
-    def rewrite(self, table: str, rows: DataFrame) -> int:
+    def rewrite(self, table: str, rows: DataFrame, partition_by: str | None = None) -> int:
         """Replace a table by rows that are computed from it. No file of the old version remains."""
         with staged(self.spark, rows) as copy:
-            return self.replace(table, copy)
+            return self.replace(table, copy, partition_by)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, values: Collection) -> None:
         """Make `rows` the content of the partitions `values`, leaving all other files as they are.
@@ -144,6 +148,16 @@ class Warehouse:
         self.replace_partitions(table, merged, partition_by, touched)
 
 
+@contextmanager
+def throwaway_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """A scratch environment that leaves nothing behind after the block, not even in a lasting catalog."""
+    warehouse = Warehouse.scratch(spark)
+    try:
+        yield warehouse
+    finally:
+        spark.sql(f"DROP SCHEMA {warehouse.namespace} CASCADE")
+
+
 def partition_values(rows: DataFrame, partition_by: str) -> list:
     """The partitions that the rows fall into. Partitions are calendar periods, so they are few."""
     return [row[0] for row in rows.select(partition_by).distinct().collect()]

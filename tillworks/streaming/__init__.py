@@ -1 +1,4 @@
-"""Structured Streaming jobs on files as they land. Each can be stopped at any time and started again."""
+"""Structured Streaming jobs. Each can be stopped at any time and started again.
+
+They take streaming DataFrames with a feed's columns; `inputs` makes such frames from landing folders.
+"""

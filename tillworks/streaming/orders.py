@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tillworks.changes.lateness import ALLOWED_DELAY
 from tillworks.changes.upsert import update_version
-from tillworks.feeds import ITEMS, ORDERS
+from tillworks.feeds import ORDERS
 from tillworks.functions.dates import micros, period_number, utc_date
 from tillworks.operators.joins import without_parent
 from tillworks.plans.lines import with_month
 from tillworks.plans.rules import clean_value, standardize
-from tillworks.streaming.inputs import on_time, update_stream, with_safe_watermark
+from tillworks.sources.warehouse import Warehouse
+from tillworks.streaming.inputs import on_time, with_safe_watermark
 from tillworks.streaming.runner import CLOSING_BATCH, BatchTable, StreamRunner, wait_for
 
 ORDER_STATE = "current_orders"
@@ -27,10 +28,11 @@ MATCH_WITHIN = timedelta(hours=1)
 SHIP_WITHIN = timedelta(hours=48)
 SETTLED_STATUSES = ("shipped", "delivered", "returned", "cancelled")
 
+_MATCH = "item_update_id bigint, order_update_id bigint, order_id string, customer_id string"
 _ALERT = "order_id string, placed_at timestamp, due_at timestamp"
 
 
-def maintain_order_state(runner: StreamRunner, folder: str) -> None:
+def maintain_order_state(runner: StreamRunner, order_updates: DataFrame) -> None:
     """Keep one clean row per order, from its winning update. No update is too late.
 
     The state keeps deleted orders too, so that a stale update cannot bring one back.
@@ -38,8 +40,7 @@ def maintain_order_state(runner: StreamRunner, folder: str) -> None:
     warehouse = runner.warehouse
     latest = F.max(F.struct(update_version().alias("version"), *ORDERS.attributes, "is_deleted"))
     winners = (
-        update_stream(warehouse.spark, folder, ORDERS)
-        .where(F.isnotnull(ORDERS.key))
+        order_updates.where(F.isnotnull(ORDERS.key))
         .groupBy(ORDERS.key)
         .agg(latest.alias("winner"), F.count("*").alias("updates_seen"))
         .select(ORDERS.key, "winner.*", "winner.version.changed_at", "updates_seen")
@@ -54,27 +55,21 @@ def maintain_order_state(runner: StreamRunner, folder: str) -> None:
 
 
 def match_items_to_placements(
-    runner: StreamRunner, order_folder: str, item_folder: str, end_of_input: bool = False, lanes: int = 4
+    runner: StreamRunner, order_updates: DataFrame, item_updates: DataFrame, lanes: int = 4
 ) -> None:
     """Store each item change with every placement of its order within an hour, or as unmatched.
 
-    An item is declared unmatched once no placement can still arrive on time; `end_of_input` declares
-    the rest, after which the job must not run again. The join also keys on a slot of time and on one
-    of `lanes` lanes, so a huge order is neither one list in the state nor one task's work.
+    An item is declared unmatched once no placement can still arrive on time. The join also keys on a
+    slot of time and on one of `lanes` lanes, so a huge order is neither one list in the state nor
+    one task's work.
     """
-    spark, slot = runner.warehouse.spark, 2 * MATCH_WITHIN
-
-    def written_items(updates: DataFrame) -> DataFrame:
-        written = on_time(updates).where("NOT is_deleted")
-        return written.selectExpr("update_id AS item_update_id", "order_id", "changed_at")
-
-    item_source, order_source = update_stream(spark, item_folder, ITEMS), update_stream(spark, order_folder, ORDERS)
-    items = written_items(item_source).withColumns(
+    slot = 2 * MATCH_WITHIN
+    items = _written_items(with_safe_watermark(on_time(item_updates))).withColumns(
         {"slot": period_number("changed_at", slot), "lane": F.pmod(F.hash("item_update_id"), F.lit(lanes))}
     )
     first_slot = period_number(_shifted("changed_at", -MATCH_WITHIN), slot)
     placements = (
-        on_time(order_source)
+        with_safe_watermark(on_time(order_updates))
         .where(_is_placement())
         .selectExpr("update_id AS order_update_id", "order_id", "customer_id", "changed_at")
         .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
@@ -86,60 +81,72 @@ def match_items_to_placements(
         f"AND placement.changed_at >= item.changed_at - {reach} AND placement.changed_at <= item.changed_at + {reach}"
     )
     matches = (
-        with_safe_watermark(items, item_source)
-        .alias("item")
-        .join(with_safe_watermark(placements, order_source).alias("placement"), together, "left")
+        items.alias("item")
+        .join(placements.alias("placement"), together, "left")
         .select("item_update_id", "order_update_id", "item.order_id", "customer_id")
     )
-    table = BatchTable(runner.warehouse, ITEM_PLACEMENTS, matches.schema.toDDL())
+    table = BatchTable(runner.warehouse, ITEM_PLACEMENTS, _MATCH)
     wait_for(runner.for_each_batch(matches, ITEM_PLACEMENTS, table.write))
 
-    if end_of_input:
-        landed = written_items(spark.read.schema(ITEMS.updates_schema).parquet(item_folder))
-        waiting = without_parent(landed, table.before(CLOSING_BATCH), "item_update_id")
-        table.write(waiting.to(matches.schema), CLOSING_BATCH)
+
+def close_item_matching(warehouse: Warehouse, item_updates: DataFrame) -> None:
+    """When the feeds have ended for good, declare unmatched those of all landed items that still wait."""
+    table = BatchTable(warehouse, ITEM_PLACEMENTS, _MATCH)
+    decided = table.before(CLOSING_BATCH)
+    waiting = without_parent(_written_items(on_time(item_updates)), decided, "item_update_id")
+    table.write(waiting.to(decided.schema), CLOSING_BATCH)
 
 
-def alert_unshipped_orders(runner: StreamRunner, folder: str, end_of_input: bool = False) -> None:
+def alert_unshipped_orders(runner: StreamRunner, order_updates: DataFrame) -> None:
     """Store one alert for each order that nothing settled within 48 hours of its placement.
 
-    An alert is never withdrawn, so it waits until a settlement could no longer arrive on time;
-    `end_of_input` raises those that are due and only waiting for that. Unsettled orders are kept in
-    a table by due day, and only they are looked at when the clock moves.
+    An alert is never withdrawn, so it waits until a settlement could no longer arrive on time.
+    Unsettled orders are kept in a table by due day, and only they are looked at when the clock moves.
     """
     warehouse = runner.warehouse
     warehouse.declare(WAITING_ORDERS, f"{_ALERT}, due_day date", "due_day")
     clock = BatchTable(warehouse, ALERT_CLOCK, "changed_at timestamp, received_at timestamp")
     alerts = BatchTable(warehouse, UNSHIPPED_ALERTS, _ALERT)
-    latest_times = [F.max(name).alias(name) for name in ("changed_at", "received_at")]
-
-    def raise_alerts(horizon: Column, batch_id: int) -> None:
-        now = warehouse.read(ALERT_CLOCK).agg(*latest_times).select(horizon).scalar()
-        overdue = warehouse.read(WAITING_ORDERS).where(F.col("due_at") <= now).drop("due_day")
-        alerts.write(without_parent(overdue, alerts.before(batch_id), ORDERS.key), batch_id)
 
     def watch(orders: DataFrame, batch_id: int) -> None:
         due_at = _shifted("placed_at", SHIP_WITHIN)
         needs_no_alert = F.coalesce(F.col("settled_at") <= due_at, F.isnull("placed_at"))
         changes = orders.withColumns({"due_at": due_at, "due_day": utc_date(due_at), "is_deleted": needs_no_alert})
         warehouse.merge(WAITING_ORDERS, changes, [ORDERS.key], "due_day")
-        clock.write(orders.agg(*latest_times), batch_id)
+        clock.write(orders.agg(*_latest_times()), batch_id)
         complete_until = _shifted("received_at", -ALLOWED_DELAY - timedelta(microseconds=1))
-        raise_alerts(F.least("changed_at", complete_until), batch_id)
+        _raise_alerts(warehouse, alerts, F.least("changed_at", complete_until), batch_id)
 
     settles = F.col("is_deleted") | clean_value(ORDERS, "status").isin(*SETTLED_STATUSES)
     milestones = (
-        on_time(update_stream(warehouse.spark, folder, ORDERS))
+        on_time(order_updates)
         .groupBy(ORDERS.key)
         .agg(
             F.min(F.when(_is_placement(), F.col("changed_at"))).alias("placed_at"),
             F.min(F.when(settles, F.col("changed_at"))).alias("settled_at"),
-            *latest_times,
+            *_latest_times(),
         )
     )
     wait_for(runner.for_each_update(milestones, UNSHIPPED_ALERTS, watch))
-    if end_of_input:
-        raise_alerts(F.col("changed_at"), CLOSING_BATCH)
+
+
+def close_unshipped_alerts(warehouse: Warehouse) -> None:
+    """When the feed has ended for good, raise the alerts that are due and only waited for late settlements."""
+    _raise_alerts(warehouse, BatchTable(warehouse, UNSHIPPED_ALERTS, _ALERT), F.col("changed_at"), CLOSING_BATCH)
+
+
+def _raise_alerts(warehouse: Warehouse, alerts: BatchTable, horizon: Column, batch_id: int) -> None:
+    now = warehouse.read(ALERT_CLOCK).agg(*_latest_times()).select(horizon).scalar()
+    overdue = warehouse.read(WAITING_ORDERS).where(F.col("due_at") <= now).drop("due_day")
+    alerts.write(without_parent(overdue, alerts.before(batch_id), ORDERS.key), batch_id)
+
+
+def _latest_times() -> list[Column]:
+    return [F.max(name).alias(name) for name in ("changed_at", "received_at")]
+
+
+def _written_items(item_updates: DataFrame) -> DataFrame:
+    return item_updates.where("NOT is_deleted").selectExpr("update_id AS item_update_id", "order_id", "changed_at")
 
 
 def _is_placement() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.changes.lateness import is_late
-from tillworks.feeds import ITEMS, ORDERS, PRODUCTS
+from tillworks.feeds import ORDERS, PRODUCTS
 from tillworks.functions.dates import utc_date
 from tillworks.operators.dedupe import require_keys, top_per_key
 from tillworks.operators.joins import with_parent
@@ -18,7 +18,7 @@ from tillworks.operators.tables import union_all
 from tillworks.plans.rules import clean_value, has_quantity
 from tillworks.plans.silver import read_silver
 from tillworks.sources.warehouse import in_partitions, partition_values
-from tillworks.streaming.inputs import on_time, update_stream, with_safe_watermark
+from tillworks.streaming.inputs import on_time, with_safe_watermark
 from tillworks.streaming.runner import StreamRunner, wait_for
 
 HOURLY_STATUS_COUNTS = "hourly_status_counts"
@@ -26,10 +26,10 @@ LATE_ORDER_UPDATES = "late_order_updates"
 TRENDING_PRODUCTS = "trending_products"
 
 
-def orders_per_window(rows: DataFrame, source: DataFrame, window: Column, label: str) -> DataFrame:
+def orders_per_window(rows: DataFrame, window: Column, label: str) -> DataFrame:
     """The exact `total_orders` of on-time rows per `label` and window, with its `start` and UTC `day`."""
     return (
-        with_safe_watermark(rows.select("changed_at", label, "order_id"), source)
+        with_safe_watermark(rows)
         .select(window, label, "order_id")
         .dropDuplicates()
         .groupBy("window", label)
@@ -38,7 +38,7 @@ def orders_per_window(rows: DataFrame, source: DataFrame, window: Column, label:
     )
 
 
-def count_statuses_hourly(runner: StreamRunner, folder: str) -> None:
+def count_statuses_hourly(runner: StreamRunner, order_updates: DataFrame) -> None:
     """Store how many orders were reported in each status per hour, and set late reports aside."""
     warehouse = runner.warehouse
     warehouse.declare(HOURLY_STATUS_COUNTS, "hour_start timestamp, status string, total_orders bigint, day date", "day")
@@ -47,17 +47,16 @@ def count_statuses_hourly(runner: StreamRunner, folder: str) -> None:
         changes = counts.withColumnRenamed("start", "hour_start").withColumn("is_deleted", F.lit(False))
         warehouse.merge(HOURLY_STATUS_COUNTS, changes, ["hour_start", "status"], "day")
 
-    source = update_stream(warehouse.spark, folder, ORDERS)
-    reports = require_keys(source.where("NOT is_deleted"), [ORDERS.key])
+    reports = require_keys(order_updates.where("NOT is_deleted"), [ORDERS.key])
     counted = on_time(reports).withColumn("status", clean_value(ORDERS, "status"))
-    counts = orders_per_window(counted, source, F.window("changed_at", "1 hour"), "status")
+    counts = orders_per_window(counted, F.window("changed_at", "1 hour"), "status")
     wait_for(
         runner.for_each_update(counts, HOURLY_STATUS_COUNTS, store),
         runner.append_to_table(reports.where(is_late()), LATE_ORDER_UPDATES),
     )
 
 
-def rank_trending_products(runner: StreamRunner, folder: str, count: int = 10) -> None:
+def rank_trending_products(runner: StreamRunner, item_updates: DataFrame, count: int = 10) -> None:
     """Store the most ordered clean products of each 24 hours, with a new period every 6 hours.
 
     Counts only grow, so a period's new list is found among its old list and the counts that changed.
@@ -79,7 +78,6 @@ def rank_trending_products(runner: StreamRunner, folder: str, count: int = 10) -
         lists = top_per_key(contenders, ["period_start"], best_first, count, "trend_rank")
         warehouse.replace_partitions(TRENDING_PRODUCTS, lists.select(*listed.columns), "day", days)
 
-    source = update_stream(warehouse.spark, folder, ITEMS)
-    ordered = on_time(source).where(~F.col("is_deleted") & has_quantity())
-    counts = orders_per_window(ordered, source, F.window("changed_at", "24 hours", "6 hours"), "product_id")
+    ordered = on_time(item_updates).where(~F.col("is_deleted") & has_quantity())
+    counts = orders_per_window(ordered, F.window("changed_at", "24 hours", "6 hours"), "product_id")
     wait_for(runner.for_each_update(counts, TRENDING_PRODUCTS, store))
