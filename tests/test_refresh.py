@@ -122,7 +122,7 @@ def test_customers_count_only_orders_with_a_valid_item(refreshed):
 
 
 def test_reports_on_an_environment_read_its_stored_clean_tables(spark, refreshed):
-    files = load_silver(spark, refreshed.location).items_before_both_checks.inputFiles()
+    files = load_silver(spark, refreshed.location).order_items.inputFiles()
     assert files and all("/silver_order_items/" in file for file in files)
 
 

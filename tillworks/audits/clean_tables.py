@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.feeds import FEEDS
+from tillworks.feeds import CUSTOMERS, FEEDS, ORDERS
 from tillworks.functions import money
 from tillworks.operators.joins import lookup
 from tillworks.operators.running import exact_quantiles
@@ -97,7 +97,7 @@ def quality_checks(silver: Silver) -> DataFrame:
     has_at = F.col("email").contains("@")
     email_checks = {"email_without_at": ~has_at, "shared_email": has_at & (F.col("accounts") > 1)}
 
-    orders = lookup(silver.orders, silver.customers.select("customer_id", "signup_date"), "customer_id")
+    orders = lookup(silver.for_join(ORDERS, CUSTOMERS), silver.customers, "customer_id")
     order_checks = {
         "undated_order": ~rules.is_dated(),
         "unknown_status": F.isnull("status") | ~F.col("status").isin(*rules.KNOWN_STATUSES),

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.changes.upsert import next_delivery
+from tillworks.changes.upsert import updated_silver
 from tillworks.feeds import FEEDS, Feed, FeedTables
 from tillworks.operators.diff import compare_versions
 from tillworks.operators.tables import union_labelled
 from tillworks.plans.rules import RULES, clean_value
-from tillworks.plans.silver import CleanedFeeds, load_silver
+from tillworks.plans.silver import load_silver
 from tillworks.sources.dataset import Dataset
 
 
@@ -64,5 +64,5 @@ def compare_clean_tables(old: FeedTables, new: FeedTables) -> DataFrame:
 def next_delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: what the later deliveries would do to the clean tables, cascades included."""
     dataset = Dataset(spark, data_dir)
-    delivery = next_delivery(dataset.feeds(), {feed: dataset.updates(feed) for feed in FEEDS})
-    return compare_clean_tables(load_silver(spark, data_dir), CleanedFeeds(delivery))
+    updated = updated_silver(dataset.feeds(), {feed: dataset.updates(feed) for feed in FEEDS})
+    return compare_clean_tables(load_silver(spark, data_dir), updated)

@@ -11,7 +11,7 @@ from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PRODUCTS, Feed, Fee
 from tillworks.functions import money
 from tillworks.functions.dates import read_date
 from tillworks.functions.text import first_label
-from tillworks.operators.dedupe import require_keys, survivors
+from tillworks.operators.dedupe import require_keys, survivors, variants_of_repeated_keys
 from tillworks.operators.joins import lookup, with_parent, without_parent
 from tillworks.operators.tables import union_all, union_labelled
 from tillworks.plans import rules
@@ -22,7 +22,7 @@ from tillworks.plans.silver import (
     FOREIGN_KEYS,
     ITEM_ORDER,
     ITEM_PRODUCT,
-    CleanedFeeds,
+    clean_feeds,
     clean_ids,
     clean_orders,
     quarantine,
@@ -78,8 +78,7 @@ def row_loss_ledger(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 def lost_to_survivor(raw: DataFrame, feed: Feed, parents: FeedTables) -> DataFrame:
     """The ids whose surviving row is rejected although others of their rows would pass."""
-    repeated = raw.groupBy(feed.key).count().where("count > 1")
-    variants = with_parent(raw, repeated, feed.key).groupBy(*feed.columns).agg(F.count("*").alias("copies"))
+    variants = variants_of_repeated_keys(raw, feed.key)
     rows = union_labelled({"survivor": survivors(variants, feed.key), "any": variants}, "role")
     fault, role = first_label(faults(feed)), F.col("role")
     return (
@@ -108,7 +107,7 @@ def lenient_date(written: Column) -> Column:
 
 def undated_sales(raw: FeedTables) -> DataFrame:
     orders = clean_orders(raw.orders.withColumn("written_date", F.col("order_date")), clean_ids(raw).customers)
-    return sold_orders(orders.where(~rules.is_dated()), CleanedFeeds(raw).items_before_order_check).select(
+    return sold_orders(orders.where(~rules.is_dated()), clean_feeds(raw).for_join(ITEMS, ORDERS)).select(
         "order_id",
         "written_date",
         lenient_date(F.col("written_date")).alias("proposed_date"),
@@ -123,7 +122,7 @@ def undated_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_products(raw_products: DataFrame) -> DataFrame:
     """The listed products that cleaning drops, with their first `fault`."""
-    judged = standardized_survivors(raw_products, PRODUCTS).where(~(rules.has_price() & rules.has_category()))
+    judged = standardized_survivors(raw_products, PRODUCTS).where(~rules.is_complete(PRODUCTS))
     return judged.select("product_id", first_label(faults(PRODUCTS)).alias("fault"))
 
 
@@ -182,9 +181,10 @@ def quarantine_repair_hints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocked_revenue(raw: FeedTables) -> DataFrame:
-    silver = CleanedFeeds(raw)
-    naming_a_product = require_keys(silver.items_before_both_checks, ["product_id"])
-    blocked = with_parent(without_parent(naming_a_product, silver.products, "product_id"), silver.orders, "order_id")
+    parents = clean_ids(raw)
+    countable = standardized_survivors(raw.order_items, ITEMS).where(rules.is_complete(ITEMS))
+    unlisted = without_parent(require_keys(countable, ["product_id"]), parents.products, "product_id")
+    blocked = with_parent(unlisted, parents.orders, "order_id")
     sums = blocked.groupBy("product_id").agg(
         F.count("*").alias("blocked_items"),
         distinct_orders().alias("blocked_orders"),
@@ -204,7 +204,7 @@ def blocked_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unsold_records(raw: FeedTables) -> DataFrame:
     """Stack all mentions of each record and sum them, in place of two joins per kind of record."""
-    silver = CleanedFeeds(raw)
+    silver = clean_feeds(raw)
 
     def mention(feed: Feed) -> Column:
         return F.struct(F.lit(ENTITIES[feed]).alias("entity"), F.col(feed.key).alias("record_id"))

@@ -14,7 +14,7 @@ from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PRODUCTS, Feed
 from tillworks.functions.dates import has_layout, read_date
 from tillworks.functions.numbers import read_decimal, read_integer
 from tillworks.functions.text import all_labels, first_label
-from tillworks.operators.dedupe import require_keys
+from tillworks.operators.dedupe import variants_of_repeated_keys
 from tillworks.operators.joins import lookup
 from tillworks.operators.tables import union_all, union_labelled
 from tillworks.plans import rules
@@ -74,14 +74,14 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_keys(table: DataFrame, key: str) -> DataFrame:
     """Per id on several rows: how many rows, how many different ones, and the columns that differ."""
-    variants = require_keys(table, [key]).groupBy(*table.columns).agg(F.count("*").alias("copies"))
     differs = {
         name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
         for name in table.columns
         if name != key
     }
     return (
-        variants.groupBy(F.col(key).alias("record_id"))
+        variants_of_repeated_keys(table, key)
+        .groupBy(F.col(key).alias("record_id"))
         .agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("distinct_rows"),

@@ -14,8 +14,8 @@ from tillworks.matching.customers import ACCOUNT_PERSONS, store_best_records
 from tillworks.operators.joins import flag_parent
 from tillworks.operators.tables import audit_stamp, union_labelled
 from tillworks.plans.bronze import INGESTION_STAMP
-from tillworks.plans.gold import CUSTOMER_SALES, summarize_feeds, write_gold
-from tillworks.plans.silver import clean_customers, write_silver
+from tillworks.plans.gold import CUSTOMER_SALES, summarize, write_gold
+from tillworks.plans.silver import clean_customers, clean_feeds, write_silver
 from tillworks.session import run_together
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.scratch import materialize
@@ -55,7 +55,7 @@ def store_missing_tables(warehouse: Warehouse, dataset: Dataset) -> None:
         write_silver(warehouse, CUSTOMERS, clean_customers(dataset.feed(CUSTOMERS)))
 
     def gold() -> None:
-        write_gold(warehouse, CUSTOMER_SALES, summarize_feeds(CUSTOMER_SALES, dataset.feeds()))
+        write_gold(warehouse, CUSTOMER_SALES, summarize(CUSTOMER_SALES, clean_feeds(dataset.feeds())))
 
     writes = zip(CUSTOMER_TABLES, (bronze, silver, gold))
     run_together(warehouse.spark, [write for table, write in writes if not warehouse.holds(table)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.changes.upsert import apply_updates, next_delivery
+from tillworks.changes.upsert import apply_updates, updated_silver
 from tillworks.feeds import PRODUCTS, FeedTables
 from tillworks.operators.diff import compare_versions, only_changes
 from tillworks.operators.joins import lookup
@@ -14,7 +14,6 @@ from tillworks.plans.silver import (
     FOREIGN_KEYS,
     QUARANTINE,
     QUARANTINE_COLUMNS,
-    clean_ids,
     clean_products,
     read_silver,
     store_silver,
@@ -87,5 +86,5 @@ def quarantine_replay(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     if not warehouse.holds(QUARANTINE):
         store_silver(warehouse, raw, [QUARANTINE])
     updates = {link.parent: dataset.updates(link.parent) for link in FOREIGN_KEYS}
-    replay_quarantine(warehouse, clean_ids(next_delivery(raw, updates)))
+    replay_quarantine(warehouse, updated_silver(raw, updates))
     return replay_outcome(warehouse)

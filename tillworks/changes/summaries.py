@@ -1,33 +1,24 @@
-"""Bringing stored summaries up to date without cleaning and summing everything again.
+"""Bringing stored summaries up to date with later deliveries, and telling what changed.
 
-Both jobs trace the updates to the summary rows that they could affect, recompute just those from the
-raw rows behind them, and merge the difference. The result equals a full rebuild.
+An update can reach far: a repaired product changes every order that ever named it, and a corrected
+item may leave one order for another. The feeds are not stored by day or customer, so tracing such
+effects takes more shuffles than summing the feeds once more. Both jobs therefore compute the new
+summary in one pass, compare it with the stored one and write only what differs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.changes.upsert import ids_in, next_delivery, records_naming
-from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PRODUCTS, Feed, FeedTables
+from tillworks.changes.upsert import updated_silver
+from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, FeedTables
 from tillworks.operators.diff import compare_versions, only_changes
-from tillworks.operators.joins import with_parent, without_parent
-from tillworks.operators.tables import audit_stamp, union_all
-from tillworks.plans.gold import (
-    CUSTOMER_SALES,
-    DAILY_SALES,
-    GOLD_STAMP,
-    customer_sales,
-    daily_sales,
-    summarize_feeds,
-    write_gold,
-)
+from tillworks.operators.joins import without_parent
+from tillworks.operators.tables import audit_stamp
+from tillworks.plans.gold import CUSTOMER_SALES, DAILY_SALES, GOLD_STAMP, summarize
 from tillworks.plans.lines import with_month
-from tillworks.plans.rules import clean_value
-from tillworks.plans.silver import clean_customers, clean_ids, clean_orders, clean_products, countable_items
+from tillworks.plans.silver import Silver, clean_feeds
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Warehouse
@@ -36,32 +27,18 @@ from tillworks.sources.warehouse import Warehouse
 def store_daily_sales_by_month(warehouse: Warehouse, raw: FeedTables) -> None:
     """See to it that the daily summary is stored in one partition per month, which can be restated alone."""
     if not warehouse.holds(DAILY_SALES):
-        summary = audit_stamp(summarize_feeds(DAILY_SALES, raw), GOLD_STAMP)
-        warehouse.replace(DAILY_SALES, with_month(summary), "order_month")
+        warehouse.replace(DAILY_SALES, with_month(_first_summary(DAILY_SALES, raw)), "order_month")
     elif "order_month" not in (stored := warehouse.read(DAILY_SALES)).columns:
         warehouse.rewrite(DAILY_SALES, with_month(stored), "order_month")
 
 
-def restate_daily_sales(warehouse: Warehouse, raw: FeedTables, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Apply all order and item updates since the full delivery, and return the days that changed.
+def restate_daily_sales(warehouse: Warehouse, silver: Silver) -> DataFrame:
+    """Make the stored daily summary that of the given clean tables, and return the days that changed.
 
     Only months with such a day are rewritten, and a day that has lost all its sales is dropped.
     """
-    updates = {ORDERS: orders, ITEMS: items}
-    merged = next_delivery(raw, updates)
-    order_versions = _versions_of_touched_orders(raw, updates)
-    days = materialize(order_versions.select(clean_value(ORDERS, "order_date").alias("order_date")).distinct())
-
-    # Raw dates are matched by their spellings, which are few, so that no order is parsed twice.
-    spellings = merged.orders.select("order_date").distinct().withColumn("day", clean_value(ORDERS, "order_date"))
-    touched_spellings = with_parent(spellings, days.toDF("day"), "day").select("order_date")
-    candidates = clean_orders(records_naming(merged.orders, ORDERS, touched_spellings), clean_ids(raw).customers)
-    their_orders = materialize(with_parent(candidates, days, "order_date").select("order_id", "order_date"))
-
-    new = daily_sales(their_orders, _items_of(their_orders, merged, clean_products(raw.products)))
-    old = with_parent(warehouse.read(DAILY_SALES), days, "order_date")
-    changes = _changes(old, new, "order_date")
-    warehouse.merge(DAILY_SALES, with_month(_for_merge(changes)), ["order_date"], "order_month")
+    changes = summary_changes(warehouse, DAILY_SALES, silver, "order_date")
+    warehouse.merge(DAILY_SALES, with_month(_for_merge(changes)), ["order_month", "order_date"], "order_month")
     return changes
 
 
@@ -69,30 +46,13 @@ def daily_sales_restatement(spark: SparkSession, data_dir: str, warehouse: Wareh
     """Restate the stored daily summary for late and corrected orders and items, and mark every day."""
     warehouse = warehouse or Warehouse.scratch(spark)
     dataset = Dataset(spark, data_dir)
-    raw = dataset.feeds()
+    raw, updates = dataset.feeds(), {feed: dataset.updates(feed) for feed in (ORDERS, ITEMS)}
     store_daily_sales_by_month(warehouse, raw)
-    changes = restate_daily_sales(warehouse, raw, dataset.updates(ORDERS), dataset.updates(ITEMS))
+    changes = restate_daily_sales(warehouse, updated_silver(raw, updates))
     others = without_parent(warehouse.read(DAILY_SALES).drop("order_month", GOLD_STAMP), changes, "order_date")
     return others.withColumn("change_type", F.lit("unchanged")).unionByName(changes)
 
 
-def customer_sales_changes(summary: DataFrame, raw: FeedTables, updates: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The rows in which the customer summary must change, given all four feeds' updates."""
-    merged = next_delivery(raw, updates)
-    products = materialize(clean_products(merged.products).select(PRODUCTS.key))
-    # A product that enters or leaves the clean catalog changes every order that ever named it.
-    listings = products.unionByName(clean_products(raw.products).select(PRODUCTS.key)).groupBy(PRODUCTS.key).count()
-    relisted_items = with_parent(raw.order_items, listings.where("count = 1"), PRODUCTS.key)
-    order_versions = _versions_of_touched_orders(raw, updates, relisted_items)
-    affected = materialize(ids_in(CUSTOMERS, order_versions, updates[CUSTOMERS]))
-
-    accounts = with_parent(merged.customers, affected, CUSTOMERS.key)
-    candidates = clean_orders(records_naming(merged.orders, ORDERS, affected), ids_in(CUSTOMERS, accounts))
-    their_orders = materialize(candidates.select("order_id", "customer_id", "order_date"))
-    new = customer_sales(their_orders, _items_of(their_orders, merged, products), clean_customers(accounts))
-    return _changes(with_parent(summary, affected, CUSTOMERS.key), new, CUSTOMERS.key)
-
-
 def merge_customer_sales(warehouse: Warehouse, changes: DataFrame) -> None:
     """Insert, update and delete rows of the stored customer summary. Doing it again changes no figure."""
     warehouse.merge(CUSTOMER_SALES, _for_merge(changes), [CUSTOMERS.key])
@@ -102,30 +62,22 @@ def customer_sales_merge(spark: SparkSession, data_dir: str, warehouse: Warehous
     """Merge all later deliveries into the stored customer summary and return the changes."""
     warehouse = warehouse or Warehouse.scratch(spark)
     dataset = Dataset(spark, data_dir)
-    raw = dataset.feeds()
+    raw, updates = dataset.feeds(), {feed: dataset.updates(feed) for feed in FEEDS}
     if not warehouse.holds(CUSTOMER_SALES):
-        write_gold(warehouse, CUSTOMER_SALES, summarize_feeds(CUSTOMER_SALES, raw))
-    updates = {feed: dataset.updates(feed) for feed in FEEDS}
-    changes = customer_sales_changes(warehouse.read(CUSTOMER_SALES), raw, updates)
+        warehouse.replace(CUSTOMER_SALES, _first_summary(CUSTOMER_SALES, raw))
+    changes = summary_changes(warehouse, CUSTOMER_SALES, updated_silver(raw, updates), CUSTOMERS.key)
     merge_customer_sales(warehouse, changes)
     return changes
 
 
-def _versions_of_touched_orders(raw: FeedTables, updates: Mapping[Feed, DataFrame], *items: DataFrame) -> DataFrame:
-    """Every row, old or new, of the orders that were updated or that an updated or given item names."""
-    replaced_items = with_parent(raw.order_items, ids_in(ITEMS, updates[ITEMS]), ITEMS.key)
-    touched = ids_in(ORDERS, updates[ORDERS], updates[ITEMS], replaced_items, *items)
-    return union_all([with_parent(raw.orders, touched, ORDERS.key), updates[ORDERS]])
-
-
-def _items_of(orders: DataFrame, feeds: FeedTables, products: DataFrame) -> DataFrame:
-    """The valid items of the orders, among others that a join to the orders will drop."""
-    candidates = records_naming(feeds.order_items, ITEMS, orders.select(ORDERS.key))
-    return with_parent(countable_items(candidates), products, PRODUCTS.key)
+def summary_changes(warehouse: Warehouse, table: str, silver: Silver, key: str) -> DataFrame:
+    """The new values and `change_type` of the rows in which a stored summary differs from that of `silver`."""
+    compared = compare_versions(warehouse.read(table), summarize(table, silver), key)
+    return materialize(only_changes(compared).select(key, "change_type", "new.*"))
 
 
-def _changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    return materialize(only_changes(compare_versions(old, new, key)).select(key, "change_type", "new.*"))
+def _first_summary(table: str, raw: FeedTables) -> DataFrame:
+    return audit_stamp(summarize(table, clean_feeds(raw)), GOLD_STAMP)
 
 
 def _for_merge(changes: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tillworks.feeds import ORDERS, Feed, FeedTables
 from tillworks.functions.dates import month_of
-from tillworks.operators.dedupe import dedupe_by_key, require_keys
+from tillworks.operators.dedupe import dedupe_by_key, require_keys, survivor_order, survivors
 from tillworks.operators.joins import with_parent, without_parent
 from tillworks.operators.tables import union_all
 from tillworks.plans.rules import clean_value
+from tillworks.plans.silver import Silver, UnstoredSilver
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.scratch import staged
 from tillworks.sources.warehouse import Warehouse
@@ -39,7 +40,7 @@ def winning_updates(updates: DataFrame, feed: Feed) -> DataFrame:
 
 def apply_updates(raw: DataFrame, updates: DataFrame, feed: Feed) -> DataFrame:
     """The feed as its next full delivery would show it. Rows of other ids stay, repeats included."""
-    untouched = without_parent(raw.select(*feed.columns), ids_in(feed, updates), feed.key)
+    untouched = without_parent(raw.select(*feed.columns), updates.select(feed.key).distinct(), feed.key)
     return untouched.unionByName(winning_updates(updates, feed).where("NOT is_deleted").select(*feed.columns))
 
 
@@ -52,19 +53,22 @@ def next_delivery(raw: FeedTables, updates: Mapping[Feed, DataFrame]) -> FeedTab
     return FeedTables(delivered)
 
 
-def ids_in(feed: Feed, *tables: DataFrame) -> DataFrame:
-    """The distinct ids of a feed's records that any of the tables mentions."""
-    return union_all(table.select(feed.key) for table in tables).distinct()
+def current_records(raw: DataFrame, updates: DataFrame, feed: Feed) -> DataFrame:
+    """The surviving row of each id after the updates. One ranking applies them and deduplicates."""
+    # Raw rows have no version, so they come after every update and are then ranked among themselves.
+    ranking = [*map(F.desc_nulls_last, _VERSION), *survivor_order(feed.attributes)]
+    chosen = dedupe_by_key(require_keys(union_all([raw, updates]), [feed.key]), [feed.key], ranking)
+    return chosen.where("is_deleted IS NOT TRUE").select(*feed.columns)
 
 
-def records_naming(raw: DataFrame, feed: Feed, parent_ids: DataFrame) -> DataFrame:
-    """All raw rows of the records in which some row names one of the parents.
+def updated_silver(raw: FeedTables, updates: Mapping[Feed, DataFrame]) -> Silver:
+    """The clean tables that a refresh from `next_delivery` would give."""
 
-    A record's other rows come along because one of them may be the survivor. Cleaning this part of a
-    feed therefore gives these parents the same children as cleaning all of it.
-    """
-    [parent_key] = parent_ids.columns
-    return with_parent(raw, ids_in(feed, with_parent(raw, parent_ids, parent_key)), feed.key)
+    def records(feed: Feed) -> DataFrame:
+        rows = raw.of(feed)
+        return current_records(rows, updates[feed], feed) if feed in updates else survivors(rows, feed.key)
+
+    return UnstoredSilver(FeedTables(records))
 
 
 def store_order_base(warehouse: Warehouse, raw_orders: DataFrame) -> None:
@@ -86,7 +90,7 @@ def merge_order_delivery(warehouse: Warehouse, delivery: DataFrame) -> None:
     """
     winners = winning_updates(delivery, ORDERS)
     applied = (
-        with_parent(warehouse.read(APPLIED_ORDER_UPDATES), ids_in(ORDERS, delivery), ORDERS.key)
+        with_parent(warehouse.read(APPLIED_ORDER_UPDATES), delivery.select(ORDERS.key).distinct(), ORDERS.key)
         .groupBy(ORDERS.key)
         .agg(F.max(update_version()).alias("applied"))
     )

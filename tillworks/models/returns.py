@@ -15,12 +15,14 @@ from tillworks.sources.warehouse import Warehouse
 
 RETURN_MODEL = "_models/order_return_risk"
 
+# Categories are free text, so they are hashed to bound the set that one order can have.
+CATEGORY_BUCKETS = 4096
+
 
 def order_features(lines: DataFrame) -> DataFrame:
     """Per order: what is known when it is placed, and `returned`, which is null until it is finished."""
-    traits = F.array_prepend(
-        F.collect_set(F.concat(F.lit("category="), "category")), F.concat_ws("=", F.lit("payment"), "payment_method")
-    )
+    category = F.concat_ws("=", F.lit("category"), F.pmod(F.xxhash64("category"), F.lit(CATEGORY_BUCKETS)))
+    traits = F.array_prepend(F.collect_set(category), F.concat_ws("=", F.lit("payment"), "payment_method"))
     returned = F.when(F.col("status").isin("returned", "delivered"), F.col("status") == "returned").alias("returned")
     return lines.groupBy("order_id", "order_date", "payment_method", returned).agg(
         traits.alias("traits"),

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:
-    """Join `rows` to `parents` by column name, in a shape that adaptive execution can always split.
+    """Join `rows` to `parents` by column name, in a shape that lets adaptive execution split a hot key.
 
     Spark broadcasts the parents if their size allows it. Otherwise it splits an oversized partition
     only when both sides come straight from a shuffle and no later step depends on the join's
     partitioning. Parents that were just grouped by the key, or a grouping by the key afterwards,
     would silently leave the hot key in one task. Joining on the key's hash as well as the key gives
-    the join shuffles of its own, and gives its sorts a cheap first column.
+    the join shuffles of its own, and gives its sorts a cheap first column. Only a second lookup by the
+    same keys, straight after the first, would share them: combine the two sets of parents instead.
 
     The keys must be of one type on both sides. The columns of `rows` come first and keep their order.
     """

@@ -27,8 +27,8 @@ def store_extract(target: Warehouse, silver: Silver, sixteenths: int = 2) -> Non
     anonymous = {column: F.lit(None).cast("string") for column in PERSONAL_COLUMNS}
     sampled = silver.customers.where(is_sampled(F.col(CUSTOMERS.key), sixteenths))
     customers = store(CUSTOMERS, sampled.withColumns(anonymous))
-    orders = store(ORDERS, with_parent(silver.orders, customers, CUSTOMERS.key))
-    items = store(ITEMS, with_parent(silver.items_before_order_check, orders, ORDERS.key))
+    orders = store(ORDERS, with_parent(silver.for_join(ORDERS, CUSTOMERS), customers, CUSTOMERS.key))
+    items = store(ITEMS, with_parent(silver.for_join(ITEMS, ORDERS), orders, ORDERS.key))
     store(PRODUCTS, with_parent(silver.products, items.select(PRODUCTS.key).distinct(), PRODUCTS.key))
 
 

@@ -14,11 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.feeds import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Feed, FeedTables
+from tillworks.feeds import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Feed
 from tillworks.functions import money
 from tillworks.operators.tables import audit_stamp, sort_by_date, sort_by_value
 from tillworks.plans.rules import is_dated
-from tillworks.plans.silver import CleanedFeeds, store_silver, stored_silver
+from tillworks.plans.silver import Silver, store_silver, stored_silver
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.warehouse import Warehouse
 
@@ -113,17 +113,10 @@ SUMMARIES = {
 }
 
 
-def summarize(table: str, clean: FeedTables) -> DataFrame:
+def summarize(table: str, silver: Silver) -> DataFrame:
     """The rows of a gold table, unsorted."""
-    summary = SUMMARIES[table]
-    return summary.compute(*map(clean.of, summary.sources))
-
-
-def summarize_feeds(table: str, raw: FeedTables) -> DataFrame:
-    """The rows of a gold table straight from the feeds. One that joins the orders thereby checks that link."""
-    silver = CleanedFeeds(raw)
-    items = silver.items_before_order_check if ORDERS in SUMMARIES[table].sources else silver.order_items
-    return summarize(table, FeedTables(lambda feed: items if feed == ITEMS else silver.of(feed)))
+    compute, sources, _ = SUMMARIES[table]
+    return compute(*[silver.for_join(feed, *sources) for feed in sources])
 
 
 def write_gold(warehouse: Warehouse, table: str, rows: DataFrame, run_time: datetime | None = None) -> int:

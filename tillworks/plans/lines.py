@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.feeds import CUSTOMERS, ITEMS, ORDERS, PRODUCTS
 from tillworks.functions.dates import month_of
 from tillworks.operators.joins import lookup
 from tillworks.plans.gold import revenue, units_sold
@@ -42,13 +43,26 @@ def with_catalog(items: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(items, products.select("product_id", "category", F.col("price").alias("catalog_price")), "product_id")
 
 
+def located_orders(silver: Silver) -> DataFrame:
+    """The clean orders with their customer's country."""
+    return with_country(silver.for_join(ORDERS, CUSTOMERS), silver.customers)
+
+
+def ordered_items(silver: Silver) -> DataFrame:
+    """Items with the attributes of their order, for a job that sums them before it joins the clean products.
+
+    That spares the items a shuffle by product, which is their most skewed key.
+    """
+    return lookup(silver.for_join(ITEMS, ORDERS, PRODUCTS), with_month(silver.orders), "order_id")
+
+
 def sales_lines(silver: Silver, country: bool = False) -> DataFrame:
     """Every clean item with the attributes of its order and product.
 
-    The customer's country costs a further join, so it is added only on request.
+    The customer's country needs the whole customer feed, not just its ids, so it is added only on request.
     """
-    orders = with_country(silver.orders, silver.customers) if country else silver.orders
-    lines = lookup(with_catalog(silver.items_before_both_checks, silver.products), with_month(orders), "order_id")
+    items = with_catalog(silver.for_join(ITEMS, ORDERS, PRODUCTS), silver.products)
+    lines = lookup(items, with_month(located_orders(silver) if country else silver.orders), "order_id")
     return lines.withColumn("line_revenue", F.col("quantity") * F.col("unit_price"))
 
 
@@ -75,7 +89,7 @@ def order_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 
 def total_orders(silver: Silver) -> DataFrame:
     """One row per order that has a valid item. Items are summed before they meet their order."""
-    baskets = silver.items_before_order_check.groupBy("order_id").agg(
+    baskets = silver.for_join(ITEMS, ORDERS).groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("product_id").alias("product_count"),
         units_sold().alias("units"),

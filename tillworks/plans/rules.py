@@ -160,6 +160,13 @@ def has_unit_price() -> Column:
     return F.col("unit_price").isNotNull()
 
 
+def is_complete(feed: Feed) -> Column:
+    """Whether a standardized record has the values that it needs. Customers and orders need none."""
+    if feed == PRODUCTS:
+        return has_price() & has_category()
+    return has_quantity() & has_unit_price() if feed == ITEMS else F.lit(True)
+
+
 def is_dated() -> Column:
     return F.col("order_date").isNotNull()
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,22 +63,18 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 
 def clean_products(raw: DataFrame) -> DataFrame:
     """The products that have a category and a price above zero."""
-    return standardized_survivors(raw, PRODUCTS).where(rules.has_price() & rules.has_category())
+    return standardized_survivors(raw, PRODUCTS).where(rules.is_complete(PRODUCTS))
 
 
 def clean_orders(raw: DataFrame, customers: DataFrame) -> DataFrame:
     """The orders of known customers. An unreadable date becomes null and the order stays."""
-    return rules.standardize(with_parent(survivors(raw, ORDERS.key), customers, CUSTOMERS.key), ORDERS)
-
-
-def countable_items(raw: DataFrame) -> DataFrame:
-    """The items that have a quantity and a unit price, whatever order and product they name."""
-    return standardized_survivors(raw, ITEMS).where(rules.has_quantity() & rules.has_unit_price())
+    return with_parent(standardized_survivors(raw, ORDERS), customers, CUSTOMERS.key)
 
 
 def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """The countable items whose order and product are both clean."""
-    return with_parent(with_parent(countable_items(raw), products, PRODUCTS.key), orders, ORDERS.key)
+    """The items that have a quantity, a unit price, a clean product and a clean order."""
+    countable = standardized_survivors(raw, ITEMS).where(rules.is_complete(ITEMS))
+    return with_parent(with_parent(countable, products, PRODUCTS.key), orders, ORDERS.key)
 
 
 def clean_table(raw: FeedTables, feed: Feed, parents: FeedTables) -> DataFrame:
@@ -107,37 +103,34 @@ def clean_ids(raw: FeedTables) -> FeedTables:
 
 
 class Silver(FeedTables):
-    """The four clean tables.
+    """The four clean tables."""
 
-    A report that inner-joins items to their parents checks those links by doing so. It starts from
-    one of the two item tables below, and cleaning on the fly then joins each parent once, not twice.
-    """
+    def for_join(self, feed: Feed, *parents: Feed) -> DataFrame:
+        """A clean table for a job that inner-joins it to the clean `parents`.
 
-    @property
-    def items_before_order_check(self) -> DataFrame:
-        """The clean items, possibly with others whose only fault is their order."""
-        return self.order_items
+        That join checks those links itself, so the table may still hold rows that fail only them.
+        """
+        return self.of(feed)
 
-    @property
-    def items_before_both_checks(self) -> DataFrame:
-        """The clean items, possibly with others whose only faults are their order and product."""
-        return self.order_items
 
+class UnstoredSilver(Silver):
+    """The clean tables, made on the fly from one raw row per id. No parent is joined twice."""
 
-class CleanedFeeds(Silver):
-    """The clean tables, made from the feeds on the fly and stored nowhere."""
+    def __init__(self, records: FeedTables, parent_ids: FeedTables | None = None):
+        super().__init__(self.for_join)
+        self._records = records
+        self._parent_ids = parent_ids or self
 
-    def __init__(self, raw: FeedTables):
-        super().__init__(partial(clean_table, raw, parents=clean_ids(raw)))
-        self._raw = raw
+    def for_join(self, feed: Feed, *parents: Feed) -> DataFrame:
+        rows = rules.standardize(self._records.of(feed), feed).where(rules.is_complete(feed))
+        for link in FOREIGN_KEYS:
+            if link.child == feed and link.parent not in parents:
+                rows = with_parent(rows, self._parent_ids.of(link.parent), link.parent.key)
+        return rows
 
-    @cached_property
-    def items_before_order_check(self) -> DataFrame:
-        return with_parent(self.items_before_both_checks, self.products, PRODUCTS.key)
 
-    @cached_property
-    def items_before_both_checks(self) -> DataFrame:
-        return countable_items(self._raw.order_items)
+def clean_feeds(raw: FeedTables) -> Silver:
+    return UnstoredSilver(FeedTables(lambda feed: survivors(raw.of(feed), feed.key)), clean_ids(raw))
 
 
 def load_silver(spark: SparkSession, data_dir: str) -> Silver:
@@ -145,7 +138,7 @@ def load_silver(spark: SparkSession, data_dir: str) -> Silver:
     dataset = Dataset(spark, data_dir)
     if all(dataset.holds(feed.silver_table) for feed in FEEDS):
         return Silver(lambda feed: dataset.table(feed.silver_table).select(*feed.columns))
-    return CleanedFeeds(dataset.feeds())
+    return clean_feeds(dataset.feeds())
 
 
 def orphans(raw: DataFrame, parents: DataFrame, link: ForeignKey) -> DataFrame:

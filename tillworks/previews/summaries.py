@@ -4,27 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.feeds import FEEDS, FeedTables
+from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PRODUCTS, FeedTables
 from tillworks.operators.joins import lookup
 from tillworks.operators.tables import row_counts, sort_by_date, sort_by_value
 from tillworks.plans import gold
 from tillworks.plans.lines import load_lines, order_totals
 from tillworks.plans.refresh import with_source_counts
 from tillworks.plans.rules import is_dated
-from tillworks.plans.silver import QUARANTINE, CleanedFeeds, load_silver, quarantine
+from tillworks.plans.silver import QUARANTINE, clean_feeds, load_silver, quarantine
 from tillworks.sources.dataset import Dataset
 
 
 def product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows behind the product summary: each clean item with its product."""
     silver = load_silver(spark, data_dir)
-    return lookup(silver.order_items, silver.products, "product_id")
+    return lookup(silver.for_join(ITEMS, PRODUCTS), silver.products, "product_id")
 
 
 def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows behind the customer summary: each clean item with its order and customer."""
     silver = load_silver(spark, data_dir)
-    return lookup(silver.items_before_order_check, lookup(silver.orders, silver.customers, "customer_id"), "order_id")
+    orders = lookup(silver.for_join(ORDERS, CUSTOMERS), silver.customers, "customer_id")
+    return lookup(silver.for_join(ITEMS, ORDERS), orders, "order_id")
 
 
 def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_layers(raw: FeedTables) -> dict[str, DataFrame]:
     """The twelve tables of a refresh, by name, without storing any."""
-    silver = CleanedFeeds(raw)
+    silver = clean_feeds(raw)
     return {
         **{feed.bronze_table: raw.of(feed) for feed in FEEDS},
         **{feed.silver_table: silver.of(feed) for feed in FEEDS},

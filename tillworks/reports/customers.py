@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.feeds import ITEMS, ORDERS
 from tillworks.functions import money
 from tillworks.functions.dates import month_of
 from tillworks.functions.text import first_label
@@ -88,7 +89,7 @@ def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_months(silver: Silver) -> DataFrame:
     """One row per customer and month with a purchase, which bounds any window over a customer."""
     return (
-        with_month(sold_orders(silver.orders, silver.items_before_order_check))
+        with_month(sold_orders(silver.orders, silver.for_join(ITEMS, ORDERS)))
         .groupBy("customer_id", "order_month")
         .agg(money.total("amount").alias("amount"))
         .where(F.isnotnull("order_month"))

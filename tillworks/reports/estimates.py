@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.feeds import ITEMS, ORDERS
-from tillworks.plans.lines import load_lines
+from tillworks.plans.lines import load_lines, ordered_items
 from tillworks.plans.rules import is_dated
+from tillworks.plans.silver import load_silver
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.warehouse import Warehouse
 
@@ -40,7 +41,8 @@ def estimate_buyers(lines: DataFrame) -> DataFrame:
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's distinct orders and buyers, estimated in little memory."""
-    return estimate_buyers(load_lines(spark, data_dir))
+    silver = load_silver(spark, data_dir)
+    return estimate_buyers(ordered_items(silver)).join(silver.products.select("product_id"), "product_id")
 
 
 def daily_buyer_sketches(lines: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.feeds import ITEMS, PRODUCTS
 from tillworks.functions import money
 from tillworks.functions.text import first_label
 from tillworks.operators.dedupe import top_per_key
 from tillworks.operators.joins import lookup
 from tillworks.operators.running import with_preceding
-from tillworks.plans.gold import distinct_orders, revenue, units_sold
-from tillworks.plans.lines import load_lines, sales_lines
+from tillworks.plans.gold import PRODUCT_SALES, distinct_orders, revenue, summarize, units_sold
+from tillworks.plans.lines import load_lines, ordered_items, with_catalog
 from tillworks.plans.silver import Silver, load_silver
 from tillworks.reports import AS_OF
 from tillworks.sources.scratch import materialize
@@ -23,19 +24,21 @@ CLASS_LIMITS = {"A": 80, "B": 95}
 RECENT_DAYS = 28
 
 
-def best_sellers(silver: Silver, count: int = 10) -> DataFrame:
-    monthly = (
-        sales_lines(silver)
-        .groupBy("order_month", "category", "product_id")
+def monthly_product_sales(silver: Silver) -> DataFrame:
+    """The `units` and `revenue` of each product, with its name and category, in each month in which it sold."""
+    return (
+        ordered_items(silver)
+        .groupBy("order_month", "product_id")
         .agg(units_sold().alias("units"), revenue().alias("revenue"))
         .where(F.isnotnull("order_month"))
+        .join(silver.products.select("product_id", "product_name", "category"), "product_id")
     )
-    best = top_per_key(
-        monthly, ["order_month", "category"], [F.desc("revenue"), F.asc("product_id")], count, "sales_rank"
-    )
-    return best.join(silver.products.select("product_id", "product_name"), "product_id").select(
-        "order_month", "category", "sales_rank", "product_id", "product_name", "units", "revenue"
-    )
+
+
+def best_sellers(silver: Silver, count: int = 10) -> DataFrame:
+    best_first = [F.desc("revenue"), F.asc("product_id")]
+    best = top_per_key(monthly_product_sales(silver), ["order_month", "category"], best_first, count, "sales_rank")
+    return best.select("order_month", "category", "sales_rank", "product_id", "product_name", "units", "revenue")
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +46,8 @@ def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_sellers(load_silver(spark, data_dir))
 
 
-def abc_classes(items: DataFrame) -> DataFrame:
-    sales = materialize(items.groupBy("product_id").agg(revenue().alias("total_revenue")))
+def abc_classes(product_sales: DataFrame) -> DataFrame:
+    sales = materialize(product_sales.select("product_id", "total_revenue"))
     cents = money.to_cents("total_revenue")
     all_cents = sales.agg(F.sum(cents)).first()[0] or 0.0
     ranked = with_preceding(
@@ -62,31 +65,41 @@ def abc_classes(items: DataFrame) -> DataFrame:
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sold products ranked by revenue, in classes A, B and C by their cumulative share."""
-    return abc_classes(load_silver(spark, data_dir).order_items)
-
-
-def discounts(lines: DataFrame) -> DataFrame:
-    paid, listed = F.col("unit_price"), F.col("catalog_price")
-    return lines.groupBy("product_id", "catalog_price").agg(
-        F.count("*").alias("line_count"),
-        F.count_if(paid < listed).alias("discounted_lines"),
-        F.count_if(paid > listed).alias("marked_up_lines"),
-        money.rounded_total(money.amount(price=listed)).alias("list_revenue"),
-        revenue().alias("revenue"),
-        (F.sum("line_revenue") / F.sum(F.col("quantity") * listed)).alias("price_realization"),
+    return abc_classes(summarize(PRODUCT_SALES, load_silver(spark, data_dir)))
+
+
+def discounts(silver: Silver) -> DataFrame:
+    """Items are summed per price paid before they meet the catalog."""
+    paid, listed, units = F.col("unit_price"), F.col("catalog_price"), F.col("quantity")
+    prices = (
+        silver.for_join(ITEMS, PRODUCTS)
+        .groupBy("product_id", "unit_price")
+        .agg(F.count("*").alias("lines"), units_sold().alias("quantity"))
+    )
+    return (
+        with_catalog(prices, silver.products)
+        .groupBy("product_id", "catalog_price")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.sum(F.when(paid < listed, F.col("lines")).otherwise(0)).alias("discounted_lines"),
+            F.sum(F.when(paid > listed, F.col("lines")).otherwise(0)).alias("marked_up_lines"),
+            money.rounded_total(money.amount(price=listed)).alias("list_revenue"),
+            revenue().alias("revenue"),
+            (F.sum(units * paid) / F.sum(units * listed)).alias("price_realization"),
+        )
     )
 
 
 def product_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each product sold for, against its catalog price."""
-    return discounts(load_lines(spark, data_dir))
+    return discounts(load_silver(spark, data_dir))
 
 
 def days_of_stock(silver: Silver, as_of: date = AS_OF) -> DataFrame:
     day = F.col("order_date")
     recent = day.between(as_of - timedelta(days=RECENT_DAYS - 1), as_of)
     sales = (
-        sales_lines(silver)
+        ordered_items(silver)
         .groupBy("product_id")
         .agg(F.sum(F.when(recent, F.col("quantity"))).alias("units"), F.max(F.when(day <= as_of, day)).alias("last"))
     )

@@ -8,14 +8,16 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.feeds import ITEMS, ORDERS, PRODUCTS
 from tillworks.functions import money
 from tillworks.operators.joins import lookup
 from tillworks.operators.running import exact_quantiles
-from tillworks.plans.gold import distinct_orders, revenue, sold_orders, units_sold
-from tillworks.plans.lines import load_lines, order_totals, with_catalog, with_country, with_month
+from tillworks.plans.gold import distinct_orders, sold_orders
+from tillworks.plans.lines import load_lines, located_orders, order_totals, with_catalog, with_month
 from tillworks.plans.rules import is_dated
 from tillworks.plans.silver import Silver, load_silver
 from tillworks.reports import AS_OF
+from tillworks.reports.products import monthly_product_sales
 from tillworks.sources.scratch import materialize
 
 # Fifty-two weeks: a year back, on the same weekday.
@@ -36,9 +38,9 @@ def cube_sales(silver: Silver) -> DataFrame:
     def with_and_without(rows: DataFrame, dimension: str, *fixed: str) -> GroupedData:
         return rows.groupingSets([[*fixed, dimension], fixed], *fixed, dimension)
 
-    items = with_catalog(silver.items_before_both_checks, silver.products).withColumn("amount", money.amount())
+    items = with_catalog(silver.for_join(ITEMS, ORDERS, PRODUCTS), silver.products).withColumn("amount", money.amount())
     per_order = with_and_without(items, "category", "order_id").agg(*sums)
-    placed = lookup(per_order, with_month(with_country(silver.orders, silver.customers)), "order_id")
+    placed = lookup(per_order, with_month(located_orders(silver)), "order_id")
     per_customer = with_and_without(placed, "order_month", "customer_id", "country", "category").agg(
         F.grouping("order_month").alias("all_months"), F.count("*").alias("orders"), *sums
     )
@@ -65,7 +67,7 @@ def net_sales(silver: Silver) -> DataFrame:
     cancelled, returned = F.col("status").eqNullSafe("cancelled"), F.col("status").eqNullSafe("returned")
     parts = {"cancelled_revenue": cancelled, "returned_revenue": returned, "net_revenue": ~(cancelled | returned)}
     return (
-        with_month(sold_orders(silver.orders, silver.items_before_order_check))
+        with_month(sold_orders(silver.orders, silver.for_join(ITEMS, ORDERS)))
         .groupBy("order_month", "payment_method")
         .agg(
             F.count("*").alias("total_orders"),
@@ -80,26 +82,23 @@ def net_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return net_sales(load_silver(spark, data_dir))
 
 
-def bridge_months(lines: DataFrame) -> DataFrame:
+def bridge_months(silver: Silver) -> DataFrame:
     """Split each category's change in revenue from the month before into four effects that add up to it.
 
     For a product sold in both months, the volume effect values the change in units at the old mean
     price, and the rest is the price effect. Products sold in only one of them enter or leave whole.
     """
-    monthly = (
-        lines.groupBy("order_month", "category", "product_id")
-        .agg(F.struct(units_sold().alias("units"), money.to_cents(revenue()).alias("cents")).alias("sales"))
-        .where(F.isnotnull("order_month"))
-    )
+    measures = {"units": F.col("units"), "cents": money.to_cents("revenue")}
     # Each month's sales are listed a second time, as the next month's past.
     paired = (
-        monthly.withColumn("months_ago", F.explode(F.lit([0, 1])))
+        monthly_product_sales(silver)
+        .withColumn("months_ago", F.explode(F.lit([0, 1])))
         .groupBy(F.add_months("order_month", "months_ago").alias("order_month"), "category", "product_id")
         .agg(
             *[
-                F.max(F.when(F.col("months_ago") == ago, F.col("sales")[measure])).alias(f"{age}_{measure}")
+                F.max(F.when(F.col("months_ago") == ago, measure)).alias(f"{age}_{name}")
                 for ago, age in enumerate(("new", "old"))
-                for measure in ("units", "cents")
+                for name, measure in measures.items()
             ]
         )
     )
@@ -120,7 +119,7 @@ def bridge_months(lines: DataFrame) -> DataFrame:
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each category's revenue moved from month to month: prices, volumes, or the products on sale."""
-    return bridge_months(load_lines(spark, data_dir))
+    return bridge_months(load_silver(spark, data_dir))
 
 
 def revenue_trend(lines: DataFrame) -> DataFrame:

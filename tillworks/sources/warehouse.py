@@ -133,7 +133,8 @@ class Warehouse:
 
         `changes` has one row per key, with the table's columns and `is_deleted`. It is read several
         times, so it should be a written table. Of a partitioned table, only the partitions that lose
-        or gain a row are rewritten.
+        or gain a row are rewritten. If the partition column is among the keys, a row cannot move, and
+        the other partitions are not even read.
         """
         stored = self.read(table)
         changed_keys = changes.select(*keys)
@@ -142,8 +143,11 @@ class Warehouse:
         if partition_by is None:
             self.rewrite(table, staying.unionByName(arriving))
             return
-        leaving = lookup(stored, changed_keys, keys, "left_semi", nulls_match=True)
-        touched = partition_values(leaving.unionByName(arriving), partition_by)
+        if partition_by in keys:
+            touched = partition_values(changes, partition_by)
+        else:
+            leaving = lookup(stored, changed_keys, keys, "left_semi", nulls_match=True)
+            touched = partition_values(leaving.unionByName(arriving), partition_by)
         merged = staying.where(in_partitions(partition_by, touched)).unionByName(arriving)
         self.replace_partitions(table, merged, partition_by, touched)
 

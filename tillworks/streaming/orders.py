@@ -11,8 +11,8 @@ from tillworks.changes.lateness import ALLOWED_DELAY
 from tillworks.changes.upsert import update_version
 from tillworks.feeds import ORDERS
 from tillworks.functions.dates import micros, period_number, utc_date
+from tillworks.operators.dedupe import require_keys
 from tillworks.operators.joins import without_parent
-from tillworks.plans.lines import with_month
 from tillworks.plans.rules import clean_value, standardize
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.inputs import on_time, with_safe_watermark
@@ -39,17 +39,13 @@ def maintain_order_state(runner: StreamRunner, order_updates: DataFrame) -> None
     """
     warehouse = runner.warehouse
     latest = F.max(F.struct(update_version().alias("version"), *ORDERS.attributes, "is_deleted"))
-    winners = (
-        order_updates.where(F.isnotnull(ORDERS.key))
-        .groupBy(ORDERS.key)
-        .agg(latest.alias("winner"), F.count("*").alias("updates_seen"))
-        .select(ORDERS.key, "winner.*", "winner.version.changed_at", "updates_seen")
-    )
-    states = with_month(standardize(winners.drop("version"), ORDERS))
-    warehouse.declare(ORDER_STATE, states.drop("is_deleted").schema.toNullable().toDDL(), "order_month")
+    winners = _per_order(order_updates, latest.alias("winner"), F.count("*").alias("updates_seen"))
+    states = winners.select(ORDERS.key, "winner.*", "winner.version.changed_at", "updates_seen", "first_seen")
+    states = standardize(states.drop("version"), ORDERS)
+    warehouse.declare(ORDER_STATE, states.drop("is_deleted").schema.toNullable().toDDL(), "first_seen")
 
     def store(changes: DataFrame, _: int) -> None:
-        warehouse.merge(ORDER_STATE, changes, [ORDERS.key], "order_month")
+        warehouse.merge(ORDER_STATE, changes, ["first_seen", ORDERS.key], "first_seen")
 
     wait_for(runner.for_each_update(states, ORDER_STATE, store))
 
@@ -101,31 +97,28 @@ def alert_unshipped_orders(runner: StreamRunner, order_updates: DataFrame) -> No
     """Store one alert for each order that nothing settled within 48 hours of its placement.
 
     An alert is never withdrawn, so it waits until a settlement could no longer arrive on time.
-    Unsettled orders are kept in a table by due day, and only they are looked at when the clock moves.
+    Unsettled orders are kept in a table of their own, and only they are looked at when the clock moves.
     """
     warehouse = runner.warehouse
-    warehouse.declare(WAITING_ORDERS, f"{_ALERT}, due_day date", "due_day")
+    warehouse.declare(WAITING_ORDERS, f"{_ALERT}, first_seen date", "first_seen")
     clock = BatchTable(warehouse, ALERT_CLOCK, "changed_at timestamp, received_at timestamp")
     alerts = BatchTable(warehouse, UNSHIPPED_ALERTS, _ALERT)
 
     def watch(orders: DataFrame, batch_id: int) -> None:
         due_at = _shifted("placed_at", SHIP_WITHIN)
         needs_no_alert = F.coalesce(F.col("settled_at") <= due_at, F.isnull("placed_at"))
-        changes = orders.withColumns({"due_at": due_at, "due_day": utc_date(due_at), "is_deleted": needs_no_alert})
-        warehouse.merge(WAITING_ORDERS, changes, [ORDERS.key], "due_day")
+        changes = orders.withColumns({"due_at": due_at, "is_deleted": needs_no_alert})
+        warehouse.merge(WAITING_ORDERS, changes, ["first_seen", ORDERS.key], "first_seen")
         clock.write(orders.agg(*_latest_times()), batch_id)
         complete_until = _shifted("received_at", -ALLOWED_DELAY - timedelta(microseconds=1))
         _raise_alerts(warehouse, alerts, F.least("changed_at", complete_until), batch_id)
 
     settles = F.col("is_deleted") | clean_value(ORDERS, "status").isin(*SETTLED_STATUSES)
-    milestones = (
-        on_time(order_updates)
-        .groupBy(ORDERS.key)
-        .agg(
-            F.min(F.when(_is_placement(), F.col("changed_at"))).alias("placed_at"),
-            F.min(F.when(settles, F.col("changed_at"))).alias("settled_at"),
-            *_latest_times(),
-        )
+    milestones = _per_order(
+        on_time(order_updates),
+        F.min(F.when(_is_placement(), F.col("changed_at"))).alias("placed_at"),
+        F.min(F.when(settles, F.col("changed_at"))).alias("settled_at"),
+        *_latest_times(),
     )
     wait_for(runner.for_each_update(milestones, UNSHIPPED_ALERTS, watch))
 
@@ -135,9 +128,23 @@ def close_unshipped_alerts(warehouse: Warehouse) -> None:
     _raise_alerts(warehouse, BatchTable(warehouse, UNSHIPPED_ALERTS, _ALERT), F.col("changed_at"), CLOSING_BATCH)
 
 
+def _per_order(order_updates: DataFrame, *aggregates: Column) -> DataFrame:
+    """Running aggregates of each order, and the day on which it was `first_seen`.
+
+    That day never changes, so a table partitioned by it is merged without a search for the old rows.
+    """
+    sighting = F.struct(F.current_timestamp().alias("batch_time"), utc_date("received_at").alias("day"))
+    return (
+        require_keys(order_updates, [ORDERS.key])
+        .withColumn("sighting", sighting)
+        .groupBy(ORDERS.key)
+        .agg(*aggregates, F.min("sighting")["day"].alias("first_seen"))
+    )
+
+
 def _raise_alerts(warehouse: Warehouse, alerts: BatchTable, horizon: Column, batch_id: int) -> None:
     now = warehouse.read(ALERT_CLOCK).agg(*_latest_times()).select(horizon).scalar()
-    overdue = warehouse.read(WAITING_ORDERS).where(F.col("due_at") <= now).drop("due_day")
+    overdue = warehouse.read(WAITING_ORDERS).where(F.col("due_at") <= now).drop("first_seen")
     alerts.write(without_parent(overdue, alerts.before(batch_id), ORDERS.key), batch_id)
 
 

@@ -13,12 +13,12 @@ from tillworks.session import temporary_settings
 from tillworks.sources.scratch import staged
 from tillworks.sources.warehouse import Warehouse
 
-# State lives on disk rather than on the heap, and a batch uploads only what it changed.
+# State lives on disk rather than on the heap. Counting its rows would cost a read for every write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # The batch that takes what is still undecided when a feed has ended for good.
@@ -45,8 +45,13 @@ class StreamRunner:
 
     def for_each_batch(self, rows: DataFrame, name: str, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Call `handle(batch, batch_id)` for each batch. It must be safe to repeat for the latest one."""
-        # In update mode a batch without input has no output either.
-        settings = {**STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": str(mode != "update").lower()}
+        settings = {
+            **STATE_SETTINGS,
+            # In update mode a batch without input has no output either.
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(mode != "update").lower(),
+            # Saving only each batch's changes suits a running stream; one that stops would replay them all.
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": str(bool(self.interval)).lower(),
+        }
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         writer = self._writer(rows, name).outputMode(mode).foreachBatch(handle)

@@ -45,7 +45,7 @@ def count_statuses_hourly(runner: StreamRunner, order_updates: DataFrame) -> Non
 
     def store(counts: DataFrame, _: int) -> None:
         changes = counts.withColumnRenamed("start", "hour_start").withColumn("is_deleted", F.lit(False))
-        warehouse.merge(HOURLY_STATUS_COUNTS, changes, ["hour_start", "status"], "day")
+        warehouse.merge(HOURLY_STATUS_COUNTS, changes, ["day", "hour_start", "status"], "day")
 
     reports = require_keys(order_updates.where("NOT is_deleted"), [ORDERS.key])
     counted = on_time(reports).withColumn("status", clean_value(ORDERS, "status"))
