@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, at, customer, data_files, item, local_path, order, product, rows, update
+from tillworks.audits.losses import row_loss_ledger
 from tillworks.changes.erasure import customer_erasure
 from tillworks.changes.history import customer_history, item_price_as_of
 from tillworks.changes.repairs import RELEASED, catalog_changes, quarantine_replay
@@ -85,14 +86,14 @@ def test_erased_details_remain_in_no_file_of_the_environment(spark, warehouse, s
     leaver = customer("C1", customer_name="Forget Me", email="forget@shop.example", phone="555-010-0199 forget")
     updates = [update(leaver, deleted=True), update(customer("C2"), 1, deleted=True), update(customer("C2"), 2)]
     feeds = {**SHOP, "raw_customers": [leaver, leaver, customer("C2")]}
-    customer_history(spark, shop(**feeds), warehouse)
-    customer_fuzzy_match(spark, shop(**feeds), warehouse)
+    for job in (customer_history, customer_fuzzy_match, row_loss_ledger):
+        job(spark, shop(**feeds), warehouse)
 
     def files_holding(text):
         files = local_path(warehouse.location).rglob("*.parquet")
         return {file.parent.name for file in files if text in str(pq.read_table(file).to_pylist()).lower()}
 
-    assert files_holding("forget") == {"customer_history", "account_persons", "persons"}
+    assert files_holding("forget") == {"customer_history", "account_persons", "persons", "dropped_customers"}
     data_dir = shop(**feeds, customer_updates=updates)
     once = rows(customer_erasure(spark, data_dir, warehouse))
     assert files_holding("forget") == set()

@@ -1,6 +1,8 @@
 """Matching jobs on cases whose right answer is known. All people and contacts are made up for the test."""
 
 from datetime import date
+from random import Random
+from string import ascii_lowercase
 
 from tests.support import assert_same_rows, customer, item, order, product, rows, update
 from tillworks.matching.customers import customer_fuzzy_match
@@ -55,6 +57,23 @@ def test_accounts_merge_on_a_similar_name_and_a_second_clue(spark, shop):
     }
 
 
+def test_a_common_name_in_a_large_city_or_a_placeholder_email_merges_nobody(spark, shop):
+    random = Random(8)
+
+    def accounts(group, count, **details):
+        names = ("".join(random.choices(ascii_lowercase, k=12)) for _ in range(count))
+        return [customer(f"{group}{n}", **{"customer_name": name, **details}) for n, name in enumerate(names)]
+
+    crowd = [
+        *accounts("neighbour", 600, city="Metropolis", age=40, email="none@shop.example"),
+        *accounts("namesake", 30, customer_name="John Smith"),
+        *accounts("common", 2, customer_name="John Smith", city="Metropolis", age=40, email="none@shop.example"),
+        *accounts("villager", 2, customer_name="John Smith", city="Hamlet", age=40),
+    ]
+    merged = customer_fuzzy_match(spark, shop(raw_customers=crowd)).where("customer_id != person_id")
+    assert rows(merged, "customer_id", "person_id") == [("villager1", "villager0")]
+
+
 def test_aliases_are_proposed_from_spelling_and_from_shared_customers(spark, shop):
     countries = ["usa", "US", "uk", "U.K.", "Germany", "germany", "Germny", "Peru", "unknown", None]
     accounts = [customer(f"C{n}", country=name) for n, name in enumerate(countries)]

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.audits.losses import dropped_table
 from tillworks.changes.history import CUSTOMER_HISTORY
 from tillworks.changes.upsert import winning_updates
 from tillworks.feeds import CUSTOMERS, PERSONAL_COLUMNS
@@ -22,6 +23,8 @@ from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Warehouse
 
 CUSTOMER_TABLES = (CUSTOMERS.bronze_table, CUSTOMERS.silver_table, CUSTOMER_SALES)
+# Where other jobs keep personal details by customer id.
+SIDE_TABLES = (CUSTOMER_HISTORY, ACCOUNT_PERSONS, dropped_table(CUSTOMERS))
 
 
 def deleted_accounts(customer_updates: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def erase_accounts(warehouse: Warehouse, accounts: DataFrame) -> None:
         blanked = {name: F.when(~F.col("erased"), F.col(name)) for name in PERSONAL_COLUMNS if name in marked.columns}
         warehouse.rewrite(table, marked.withColumns(blanked).drop("erased"))
 
-    tables = [table for table in (*CUSTOMER_TABLES, CUSTOMER_HISTORY, ACCOUNT_PERSONS) if warehouse.holds(table)]
+    tables = [table for table in (*CUSTOMER_TABLES, *SIDE_TABLES) if warehouse.holds(table)]
     run_together(warehouse.spark, [partial(erase, table) for table in tables])
     if ACCOUNT_PERSONS in tables:
         store_best_records(warehouse)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.changes.upsert import apply_updates
+from tillworks.changes.upsert import current_records
 from tillworks.feeds import CUSTOMERS
 from tillworks.functions.match_keys import email_key, label_key, person_name_key, phone_key
 from tillworks.operators.components import connected_components, links_by_shared_value
@@ -15,12 +15,17 @@ from tillworks.operators.tables import union_all
 from tillworks.plans import rules
 from tillworks.plans.silver import clean_customers
 from tillworks.sources.dataset import Dataset
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, materialize_counted
 from tillworks.sources.warehouse import Warehouse
 
 ACCOUNT_PERSONS = "account_persons"
 PERSONS = "persons"
 
+# A name and a clue identify a person if a stranger would have both with less than this probability.
+MAX_COINCIDENCE = 0.05
+# In a shop with fewer accounts than this, counting would make every name and clue seem common.
+MIN_POPULATION = 10_000
+
 
 def contact_keys() -> list[Column]:
     """A clean customer's email and phone keys. Only the first holds '@', so they never meet."""
@@ -40,7 +45,26 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return contact_clusters(clean_customers(Dataset(spark, data_dir).feed(CUSTOMERS)))
 
 
-def same_person_links(sightings: DataFrame) -> DataFrame:
+def telling_spellings(evidence: DataFrame, population: int) -> DataFrame:
+    """The pairs of a `clue` and a `name` that are too rare to be coincidence, each with its least `account`.
+
+    A common name in a large city tells nothing, and neither does a placeholder on many accounts.
+    """
+    spellings = evidence.groupBy("clue", "typos", "name").agg(
+        F.min("customer_id").alias("account"), F.count("*").alias("with_both")
+    )
+    clues = evidence.groupBy("clue").agg(F.count("*").alias("with_clue"))
+    names = evidence.groupBy("name").agg(F.count_distinct("customer_id").alias("with_name"))
+    strangers, namesakes = (F.col(count) - F.col("with_both") + 1 for count in ("with_clue", "with_name"))
+    coincidence = strangers / max(population, MIN_POPULATION) * namesakes
+    return (
+        lookup(lookup(spellings, clues, "clue"), names, "name")
+        .where(coincidence < MAX_COINCIDENCE)
+        .selectExpr("clue", "name", "account", "typos", "with_clue > with_both AS disputed")
+    )
+
+
+def same_person_links(sightings: DataFrame, population: int) -> DataFrame:
     """Edges between accounts that agree in their name and in one more thing.
 
     With a shared email or phone, names may be two typos apart. A shared city and age is weaker
@@ -57,13 +81,13 @@ def same_person_links(sightings: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
     )
-    spellings = materialize(evidence.groupBy("clue", "typos", "name").agg(F.min("customer_id").alias("account")))
-    same_name = lookup(evidence, spellings.drop("typos"), ["clue", "name"]).select("customer_id", "account")
+    spellings = materialize(telling_spellings(evidence, population))
+    accounts = spellings.select("clue", "name", "account")
+    same_name = lookup(evidence, accounts, ["clue", "name"]).select("customer_id", "account")
 
-    disputed = spellings.groupBy("clue").count().where("count > 1")
-    close = close_texts(with_parent(spellings, disputed, "clue"), ["clue", "typos"], "name").where("distance <= typos")
+    close = close_texts(spellings.where("disputed"), ["clue", "typos"], "name").where("distance <= typos")
     for side in ("a", "b"):
-        close = lookup(close, spellings.drop("typos").toDF("clue", f"text_{side}", side), ["clue", f"text_{side}"])
+        close = lookup(close, accounts.toDF("clue", f"text_{side}", side), ["clue", f"text_{side}"])
     return same_name.toDF("a", "b").unionByName(close.select("a", "b"))
 
 
@@ -107,9 +131,9 @@ def resolve_persons(warehouse: Warehouse, raw: DataFrame, updates: DataFrame) ->
 
     Details that an account has since changed still count as evidence. Deleted accounts take no part.
     """
-    accounts = materialize(clean_customers(apply_updates(raw, updates, CUSTOMERS)))
+    accounts, population = materialize_counted(rules.standardize(current_records(raw, updates, CUSTOMERS), CUSTOMERS))
     ever_seen = union_all([clean_customers(raw), rules.standardize(updates.where("NOT is_deleted"), CUSTOMERS)])
-    links = same_person_links(with_parent(ever_seen, accounts, "customer_id"))
+    links = same_person_links(with_parent(ever_seen, accounts, "customer_id"), population)
     persons = connected_components(accounts.select("customer_id"), "customer_id", links)
     person_ids = persons.select("customer_id", F.col("component").alias("person_id"))
     warehouse.replace(ACCOUNT_PERSONS, person_ids.join(accounts, "customer_id"))

@@ -43,7 +43,8 @@ def with_preceding(
 
     earlier_slices = Window.partitionBy(*group_by).orderBy(_SLICE).rowsBetween(*_BEFORE)
     carried = (
-        sliced.groupBy(*part)
+        _groups_at_boundaries(sliced, group_by)
+        .groupBy(*part)
         .agg(*[aggregate[name](value).alias(name) for name, value in values.items()])
         .select(
             *part,
@@ -82,3 +83,11 @@ def exact_quantiles(
         .groupBy(*group_by, "row_count")
         .agg(*[value_at(fraction).alias(name) for name, fraction in quantiles.items()])
     )
+
+
+def _groups_at_boundaries(sliced: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """The rows of the groups that end a slice, one group per slice. No other can reach into the next."""
+    if not group_by:
+        return sliced
+    last_groups = sliced.groupBy(_SLICE).agg(F.max(F.struct(*group_by)).alias("last")).select("last.*")
+    return lookup(sliced, F.broadcast(last_groups), group_by, "left_semi", nulls_match=True)
