@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
+from tillworks.operators.cooccurrence import frequent_sets, neighbour_counts, page_rank
 from tillworks.operators.dedupe import survivors
 from tillworks.operators.joins import lookup
+from tillworks.operators.running import with_preceding
 from tillworks.plans.silver import clean_ids
 from tillworks.previews.summaries import orders_by_date, orders_by_value
 from tillworks.sources.dataset import Dataset
+from tillworks.sources.scratch import materialize
 
 
 def final_plan(result):
@@ -39,6 +42,25 @@ def test_copies_are_reduced_before_the_one_shuffle(skewed):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_huge_baskets_are_not_expanded_into_pairs(spark):
+    # Six baskets in a ring, each sharing half of its items with the next, would hold five billion pairs.
+    ring = spark.range(120_000).selectExpr("explode(array(id % 6, (id + 1) % 6, 10 + id)) AS basket", "id AS item")
+    members = materialize(ring.union(spark.sql("VALUES (9, 0), (9, 6)")))
+    assert rows(frequent_sets(members, min_baskets=3)) == [([0, 6], 3)]
+    assert rows(neighbour_counts(members).groupBy("neighbours").count()) == [(59_999, 120_000)]
+    assert rows(page_rank(members, 1, 0.85).agg(F.sum("score"))) == [(pytest.approx(1),)]
+
+
+def test_a_result_survives_the_loss_of_all_that_executors_hold(skewed):
+    ranked = with_preceding(skewed, ["key"], ["id"], sums={"rank": F.lit(1)}).where("id < 1000")
+    before = sorted(ranked.collect())
+    environment = skewed.sparkSession._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(skewed.sparkSession._jsc.getPersistentRDDs().values()):
+        cached.unpersist(True)
+    assert sorted(ranked.collect()) == before
+
+
 def test_checking_links_reads_only_id_columns(spark, data_dirs):
     plan = final_plan(clean_ids(Dataset(spark, data_dirs["sample"]).feeds()).orders)
     assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {

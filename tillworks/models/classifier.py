@@ -30,4 +30,6 @@ def train_classifier(
 
 def with_probability(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Add the outcome's probability by a stored model, which, unlike a fresh one, holds no training data."""
-    return PipelineModel.load(path).transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    # The last digits depend on the order in which the examples were summed.
+    probability = F.round(vector_to_array("probability")[1], 6)
+    return PipelineModel.load(path).transform(rows).select(*rows.columns, probability.alias(name))

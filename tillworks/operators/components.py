@@ -18,9 +18,9 @@ def links_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
 def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add to each node its `component`, the least node that edges `a`, `b` lead to, and `component_size`.
 
-    In each pass every node merges into the member of its neighbourhood with the lowest hash. That
-    removes a constant share of the nodes whatever the graph's shape, so even a long chain takes a
-    logarithmic number of ever smaller passes.
+    In each pass every node points at the member of its neighbourhood with the lowest hash, and merges
+    into the node that this one points at. That removes a constant share of the nodes whatever the
+    graph's shape, so even a long chain takes a logarithmic number of ever smaller passes.
     """
     merges = []
     edges, remaining = materialize_counted(_simplified(edges))
@@ -48,7 +48,8 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
 
     offers = edges.select(F.explode(F.array("a", "b")).alias("_node"), F.least(priority("a"), priority("b")).alias("p"))
-    return offers.groupBy("_node").agg(F.min("p")["node"].alias("_target"))
+    targets = offers.groupBy("_node").agg(F.min("p")["node"].alias("_target"))
+    return _follow(targets, "_target", targets)
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact statistics of items that share baskets. The input has distinct rows `basket`, `item`.
 
 A basket of n items holds n² pairs, so a few huge baskets would cost more than all others together.
-The largest baskets are therefore never expanded: each gets one bit, every item carries the bits of
+The largest baskets are therefore not expanded: each gets one bit, every item carries the bits of
 those it is in, and the baskets that items share among them are read from the AND of their bits.
 """
 
@@ -18,29 +18,35 @@ from tillworks.sources.scratch import materialize, materialize_counted
 _BITS_IN_LONG = 63
 _BITS_FOR_NEIGHBOURS = 8
 _ITERATIONS_PER_PLAN = 5
+_MAX_DIRECT_LINKS = 8
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, max_size: int | None = None) -> DataFrame:
     """Every set of two or more items found in at least `min_baskets` baskets: sorted `items`, `baskets`.
 
     Sets grow one item per pass, and only two frequent sets that differ in their last item are
-    combined. Fewer than `min_baskets` baskets are held as bits, so every frequent set still turns up
-    in an expanded one.
+    combined. An item sits out the first `min_baskets` - 1 of its large baskets. It takes part in any
+    further one, but only to bring up sets that occur nowhere else: a frequent set has more baskets than
+    its items sit out, so they all meet in the smallest.
     """
-    marked = _with_basket_bit(members, min(min_baskets - 1, _BITS_IN_LONG))
+    marked = _with_basket_bit(members, _BITS_IN_LONG)
     singles = marked.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("bits"))
-    occurrences = lookup(marked.where("bit = 0"), singles.where(F.col("baskets") >= min_baskets), "item").select(
-        "basket", F.slice(F.array("item"), 1, 0).alias("prefix"), "item", "bits"
+    occurrences = (
+        lookup(marked, singles.where(F.col("baskets") >= min_baskets), "item")
+        .where(f"bit = 0 OR bit_count(bits & (bit - 1)) >= {min_baskets - 1}")
+        .select("basket", "bit", F.slice(F.array("item"), 1, 0).alias("prefix"), "item", "bits")
     )
+    support = F.expr("count_if(bit = 0) + bit_count(bits)").alias("baskets")
     levels = []
     while True:
-        grown = combinations(materialize(occurrences), ["basket", "prefix"], F.struct("item", "bits")).select(
+        grown = combinations(materialize(occurrences), ["basket", "bit", "prefix"], F.struct("item", "bits")).select(
             "basket",
+            "bit",
             F.array_append("prefix", F.col("low.item")).alias("prefix"),
             "high.item",
             F.expr("low.bits & high.bits").alias("bits"),
         )
-        counted = grown.groupBy("prefix", "item", "bits").agg((F.count("*") + F.bit_count("bits")).alias("baskets"))
+        counted = grown.groupBy("prefix", "item", "bits").agg(support)
         level, sets = materialize_counted(counted.where(F.col("baskets") >= min_baskets))
         levels.append(level)
         size = len(levels) + 1
@@ -75,38 +81,54 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
 
 
 def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The `score` of each `item` that shares a basket, with items linked once per shared basket.
-
-    Scores flow from items into their baskets and back, which is linear in the input and forms no
-    pairs. What an item would thereby hand to itself is taken back through a hub of its own with a
-    negative weight, so an iteration reads the previous scores only once.
-    """
+    """The `score` of each `item` that shares a basket, with items linked once per shared basket."""
     sizes = members.groupBy("basket").agg((F.count("*") - 1).alias("others")).where("others > 0")
-    baskets = materialize(sizes.withColumn("hub", F.monotonically_increasing_id()))
+    baskets = materialize(sizes.withColumn("hub", -1 - F.monotonically_increasing_id()))
     shared = lookup(members, baskets, "basket")
     weights = shared.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("baskets"))
     nodes, node_count = materialize_counted(weights.withColumn("node", F.monotonically_increasing_id()))
-    links = materialize(
-        lookup(shared, nodes, "item")
-        .selectExpr("node", "weight", "hub", "1 AS share")
-        .unionByName(nodes.selectExpr("node", "weight", "-1 - node AS hub", "-baskets AS share"))
-    )
+    into_hubs, out_of_hubs = _routes(materialize(lookup(shared, nodes, "item").select("node", "hub", "others")), nodes)
 
     even_share = 1 / max(node_count, 1)
-    outflow = F.sum(F.col("score") / F.col("weight")).alias("flow")
-    new_score = ((1 - damping) * even_share + damping * F.sum(F.col("flow") * F.col("share"))).alias("score")
-    scores = nodes.select("node", F.lit(even_share).alias("score"))
+    flow = F.expr("sum(links * score / weight) AS flow")
+    new_score = ((1 - damping) * even_share + damping * F.sum("flow")).alias("score")
+    scores = nodes.select("node", "weight", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
-        flows = lookup(links, scores, "node").groupBy("hub").agg(outflow)
-        scores = lookup(links, flows, "hub").groupBy("node").agg(new_score)
-        # Iterations within one plan reuse the two shuffles of the links.
+        flows = lookup(into_hubs, scores, "node").groupBy("hub").agg(flow)
+        scores = lookup(out_of_hubs, flows, "hub").groupBy("node", "weight").agg(new_score)
+        # Iterations within one plan reuse the shuffles of the routes.
         if iteration % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
     return nodes.join(scores, "node").select("item", "score")
 
 
+def _routes(members: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ways by which scores flow from nodes into hubs and from hubs to nodes, in size linear in the input.
+
+    Every node has a hub of its own, which the few other members of a small basket feed directly. A
+    larger basket is itself a hub between all of its members, so it forms no pairs. What a node would
+    hand to itself either way is taken back by negative links into its own hub.
+    """
+    is_small = F.col("others") <= _MAX_DIRECT_LINKS
+    direct = (
+        members.where(is_small)
+        .groupBy("hub")
+        .agg(F.collect_list("node").alias("nodes"))
+        .selectExpr("nodes", "explode(nodes) AS node")
+        .selectExpr("node", "explode(nodes) AS hub")
+    )
+    through_baskets = members.where(~is_small).select("node", "hub")
+    own = nodes.selectExpr("node", "node AS hub", "weight", "-baskets AS links")
+    into_hubs = union_all([direct.union(through_baskets).withColumn("links", F.lit(1)), own])
+    out_of_hubs = union_all([lookup(through_baskets, nodes, "node"), own])
+    return (
+        materialize(into_hubs.groupBy("node", "hub").agg(F.sum("links").alias("links"))),
+        materialize(out_of_hubs.select("hub", "node", "weight")),
+    )
+
+
 def _with_basket_bit(members: DataFrame, largest: int) -> DataFrame:
-    """Add `bit`: a different power of two for each of the `largest` baskets, and 0 for the others."""
+    """Add `bit`: 1, 2, 4 and so on for the `largest` baskets, from the very largest down, and 0 for the others."""
     sizes = members.groupBy("basket").count()
     chosen = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(largest)]
     if not chosen:

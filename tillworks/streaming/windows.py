@@ -26,11 +26,16 @@ LATE_ORDER_UPDATES = "late_order_updates"
 TRENDING_PRODUCTS = "trending_products"
 
 
-def orders_per_window(rows: DataFrame, window: Column, label: str) -> DataFrame:
-    """The exact `total_orders` of on-time rows per `label` and window, with its `start` and UTC `day`."""
+def orders_per_window(rows: DataFrame, window: Column, label: str, lanes: int = 256) -> DataFrame:
+    """The exact `total_orders` of on-time rows per `label` and window, with its `start` and UTC `day`.
+
+    A stream does not drop copies before its shuffle, so they are first dropped within `lanes` lanes.
+    """
     return (
         with_safe_watermark(rows)
-        .select(window, label, "order_id")
+        .select(window, label, "order_id", F.pmod(F.hash("update_id"), F.lit(lanes)).alias("lane"))
+        .dropDuplicates()
+        .drop("lane")
         .dropDuplicates()
         .groupBy("window", label)
         .agg(F.count("*").alias("total_orders"))
