@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.plans.lines import load_lines
+from tillworks.plans.silver import load_silver
 from tillworks.reports.sales import YEAR_IN_DAYS, daily_demand
 from tillworks.sources.scratch import materialize
 
@@ -36,10 +37,10 @@ def forecast_total(history: np.ndarray) -> np.ndarray:
     return level(YEAR_IN_DAYS) * season * np.resize(pattern, FORECAST_DAYS)
 
 
-def demand_forecast(lines: DataFrame, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
+def demand_forecast(demand: DataFrame, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
     """Forecast the whole shop, whose series is far less noisy, and divide it by recent category shares."""
     ahead = F.col("ahead")
-    daily = materialize(daily_demand(lines).withColumn("ahead", F.date_diff("order_date", F.lit(cutoff))))
+    daily = materialize(demand.withColumn("ahead", F.date_diff("order_date", F.lit(cutoff))))
     past = daily.where(ahead <= 0)
 
     totals = dict(past.where(ahead > -HISTORY_DAYS).groupBy("ahead").agg(F.sum("orders")).collect())
@@ -62,7 +63,7 @@ def demand_forecast(lines: DataFrame, cutoff: date = FORECAST_CUTOFF) -> DataFra
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
     """Each category's daily orders forecast four weeks ahead, beside what happened."""
-    return demand_forecast(load_lines(spark, data_dir), cutoff)
+    return demand_forecast(daily_demand(load_silver(spark, data_dir)), cutoff)
 
 
 def elasticities(lines: DataFrame) -> DataFrame:

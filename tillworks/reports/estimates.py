@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.feeds import ITEMS, ORDERS
-from tillworks.plans.lines import load_lines, ordered_items
+from tillworks.plans.lines import load_lines, order_totals, ordered_items
 from tillworks.plans.rules import is_dated
 from tillworks.plans.silver import load_silver
 from tillworks.sources.dataset import Dataset
@@ -45,8 +45,8 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_buyers(ordered_items(silver)).join(silver.products.select("product_id"), "product_id")
 
 
-def daily_buyer_sketches(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("order_date").agg(distinct_sketch("customer_id").alias("buyers")).where(is_dated())
+def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("order_date").agg(distinct_sketch("customer_id").alias("buyers")).where(is_dated())
 
 
 def rolling_buyers(sketches: DataFrame, spans: Sequence[int] = BUYER_SPANS) -> DataFrame:
@@ -68,7 +68,7 @@ def rolling_buyers(sketches: DataFrame, spans: Sequence[int] = BUYER_SPANS) -> D
 def approx_rolling_buyers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store one small sketch of buyers per day, and estimate 1-day, 7-day and 30-day buyers from them."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    warehouse.replace(BUYER_SKETCHES, daily_buyer_sketches(load_lines(spark, data_dir)))
+    warehouse.replace(BUYER_SKETCHES, daily_buyer_sketches(order_totals(spark, data_dir)))
     return rolling_buyers(warehouse.read(BUYER_SKETCHES))
 
 

@@ -12,7 +12,7 @@ from tillworks.feeds import ITEMS, ORDERS, PRODUCTS
 from tillworks.functions import money
 from tillworks.operators.joins import lookup
 from tillworks.operators.running import exact_quantiles
-from tillworks.plans.gold import distinct_orders, sold_orders
+from tillworks.plans.gold import sold_orders
 from tillworks.plans.lines import load_lines, located_orders, order_totals, with_catalog, with_month
 from tillworks.plans.rules import is_dated
 from tillworks.plans.silver import Silver, load_silver
@@ -145,12 +145,17 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_trend(load_lines(spark, data_dir))
 
 
-def daily_demand(lines: DataFrame) -> DataFrame:
-    """The distinct `orders` of each category on each day on which it sold."""
-    return lines.groupBy("category", "order_date").agg(distinct_orders().alias("orders")).where(is_dated())
+def daily_demand(silver: Silver) -> DataFrame:
+    """The distinct `orders` of each category on each day on which it sold.
+
+    Items shrink to one row per order and category before they meet their order.
+    """
+    items = with_catalog(silver.for_join(ITEMS, ORDERS, PRODUCTS), silver.products)
+    placed = lookup(items.select("order_id", "category").distinct(), silver.orders, "order_id")
+    return placed.groupBy("category", "order_date").agg(F.count("*").alias("orders")).where(is_dated())
 
 
-def demand_anomalies(lines: DataFrame, as_of: date = AS_OF, deviations: float = 3.0) -> DataFrame:
+def demand_anomalies(demand: DataFrame, as_of: date = AS_OF, deviations: float = 3.0) -> DataFrame:
     """Days whose orders stray from the median of the same weekday in the eight weeks before.
 
     Each day's count is handed to the eight later days that look back on it, so days without any
@@ -158,8 +163,7 @@ def demand_anomalies(lines: DataFrame, as_of: date = AS_OF, deviations: float =
     """
     weeks_later = F.col("weeks_later")
     days = (
-        daily_demand(lines)
-        .withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_WEEKS))))
+        demand.withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_WEEKS))))
         .groupBy("category", F.date_add("order_date", 7 * weeks_later).alias("order_date"))
         .agg(
             F.sum(F.when(weeks_later == 0, F.col("orders")).otherwise(0)).alias("total_orders"),
@@ -178,7 +182,7 @@ def demand_anomalies(lines: DataFrame, as_of: date = AS_OF, deviations: float =
 
 def daily_sales_anomalies(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Days on which a category's orders jump or collapse against the same weekday of earlier weeks."""
-    return demand_anomalies(load_lines(spark, data_dir), as_of)
+    return demand_anomalies(daily_demand(load_silver(spark, data_dir)), as_of)
 
 
 def order_values_by_city(totals: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ never missing, and the watermark only serves to drop the state of windows that c
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.changes.lateness import is_late
@@ -26,16 +26,18 @@ LATE_ORDER_UPDATES = "late_order_updates"
 TRENDING_PRODUCTS = "trending_products"
 
 
-def orders_per_window(rows: DataFrame, window: Column, label: str, lanes: int = 256) -> DataFrame:
+def orders_per_window(rows: DataFrame, label: str, length: str, every: str, lanes: int = 256) -> DataFrame:
     """The exact `total_orders` of on-time rows per `label` and window, with its `start` and UTC `day`.
 
     A stream does not drop copies before its shuffle, so they are first dropped within `lanes` lanes.
+    Only then is a row repeated for the overlapping windows, whose `length` must be a multiple of `every`.
     """
+    lane = F.pmod(F.hash("update_id"), F.lit(lanes)).alias("lane")
     return (
         with_safe_watermark(rows)
-        .select(window, label, "order_id", F.pmod(F.hash("update_id"), F.lit(lanes)).alias("lane"))
+        .select(F.window("changed_at", every), label, "order_id", lane)
         .dropDuplicates()
-        .drop("lane")
+        .select(F.window("window", length, every), label, "order_id")
         .dropDuplicates()
         .groupBy("window", label)
         .agg(F.count("*").alias("total_orders"))
@@ -54,7 +56,7 @@ def count_statuses_hourly(runner: StreamRunner, order_updates: DataFrame) -> Non
 
     reports = require_keys(order_updates.where("NOT is_deleted"), [ORDERS.key])
     counted = on_time(reports).withColumn("status", clean_value(ORDERS, "status"))
-    counts = orders_per_window(counted, F.window("changed_at", "1 hour"), "status")
+    counts = orders_per_window(counted, "status", length="1 hour", every="1 hour")
     wait_for(
         runner.for_each_update(counts, HOURLY_STATUS_COUNTS, store),
         runner.append_to_table(reports.where(is_late()), LATE_ORDER_UPDATES),
@@ -84,5 +86,5 @@ def rank_trending_products(runner: StreamRunner, item_updates: DataFrame, count:
         warehouse.replace_partitions(TRENDING_PRODUCTS, lists.select(*listed.columns), "day", days)
 
     ordered = on_time(item_updates).where(~F.col("is_deleted") & has_quantity())
-    counts = orders_per_window(ordered, F.window("changed_at", "24 hours", "6 hours"), "product_id")
+    counts = orders_per_window(ordered, "product_id", length="24 hours", every="6 hours")
     wait_for(runner.for_each_update(counts, TRENDING_PRODUCTS, store))
