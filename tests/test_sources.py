@@ -83,6 +83,20 @@ def test_replacing_a_table_reports_its_rows_and_adds_none(spark, warehouse):
     assert values(warehouse.read("numbers"), "id") == [0, 1, 2]
 
 
+def test_a_table_stays_readable_if_its_replacement_fails_before_writing(spark, warehouse):
+    warehouse.replace("numbers", spark.range(3))
+    failing = spark.range(5).where(F.isnull(F.raise_error("made-up failure"))).repartition(2)
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.replace("numbers", failing)
+    assert values(spark.table(warehouse.name("numbers")), "id") == [0, 1, 2]
+
+
+def test_a_replacement_may_have_other_columns(spark, warehouse):
+    warehouse.replace("things", spark.range(3))
+    warehouse.replace("things", spark.sql("SELECT 'a' AS id, 1 AS size"))
+    assert rows(warehouse.read("things")) == [("a", 1)]
+
+
 def test_replacing_leaves_no_old_partition_whatever_the_session_says(cluster):
     warehouse = Warehouse.scratch(cluster)
     for size in (4, 2):

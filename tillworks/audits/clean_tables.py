@@ -93,6 +93,7 @@ def run_checks(rows: DataFrame, key: str, checks: Mapping[str, Column], weight:
 
 
 def quality_checks(silver: Silver) -> DataFrame:
+    """One pass per table. Customers are grouped by email first, which finds shared ones without a join."""
     emails = silver.customers.groupBy("email").agg(F.count("*").alias("accounts"), F.min("customer_id").alias("first"))
     has_at = F.col("email").contains("@")
     email_checks = {"email_without_at": ~has_at, "shared_email": has_at & (F.col("accounts") > 1)}

@@ -71,7 +71,7 @@ def faulty_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def audit_files(warehouse: Warehouse, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Quarantine the faulty lines, and judge each file by them and by its header."""
+    """Quarantine the faulty lines, and assess each file by them and by its header."""
     headers = materialize(file_headers(lines))
     warehouse.replace(LINE_QUARANTINE, faulty_lines(lines, headers))
 

@@ -106,6 +106,7 @@ def lenient_date(written: Column) -> Column:
 
 
 def undated_sales(raw: FeedTables) -> DataFrame:
+    """Per sold order without a date: the date as written, a lenient reading of it, and the revenue."""
     orders = clean_orders(raw.orders.withColumn("written_date", F.col("order_date")), clean_ids(raw).customers)
     return sold_orders(orders.where(~rules.is_dated()), clean_feeds(raw).for_join(ITEMS, ORDERS)).select(
         "order_id",
@@ -136,6 +137,7 @@ def broken_links(raw: FeedTables) -> DataFrame:
 
 
 def root_causes(raw: FeedTables) -> DataFrame:
+    """Per broken link: whether it is null, names no delivered record, or names one that cleaning rejected."""
     # An order that is in the feed and yet missing from silver can only have lacked its customer.
     delivered_orders = raw.orders.select("order_id", F.lit("order_lacks_customer")).distinct()
     faulty_products = rejected_products(raw.products).select("product_id", F.concat(F.lit("product_"), "fault"))
@@ -181,6 +183,7 @@ def quarantine_repair_hints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocked_revenue(raw: FeedTables) -> DataFrame:
+    """Sum the items whose only fault is their product. Fixing it would add exactly these sales."""
     parents = clean_ids(raw)
     countable = standardized_survivors(raw.order_items, ITEMS).where(rules.is_complete(ITEMS))
     unlisted = without_parent(require_keys(countable, ["product_id"]), parents.products, "product_id")

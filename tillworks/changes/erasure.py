@@ -51,6 +51,8 @@ def erase_accounts(warehouse: Warehouse, accounts: DataFrame) -> None:
 
 
 def store_missing_tables(warehouse: Warehouse, dataset: Dataset) -> None:
+    """Make from the feeds those customer tables of the three layers that the environment lacks."""
+
     def bronze() -> None:
         warehouse.replace(CUSTOMERS.bronze_table, audit_stamp(dataset.feed(CUSTOMERS), INGESTION_STAMP))
 

@@ -87,6 +87,8 @@ def item_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_transitions(order_updates: DataFrame) -> DataFrame:
+    """Repeated reports of a status form one stay, and a transition lasts from one stay's start to the next."""
+
     def with_previous(rows: DataFrame) -> DataFrame:
         statuses = rows.select("order_id", "changed_at", "status")
         return with_preceding(

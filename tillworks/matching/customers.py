@@ -33,6 +33,7 @@ def contact_keys() -> list[Column]:
 
 
 def contact_clusters(customers: DataFrame) -> DataFrame:
+    """Each clean customer with the least id and the size of the cluster that shared contacts put it in."""
     accounts = materialize(customers.select("customer_id", F.array(*contact_keys()).alias("contacts")))
     contacts = accounts.select("customer_id", F.explode("contacts").alias("contact"))
     links = links_by_shared_value(contacts, "customer_id", "contact")

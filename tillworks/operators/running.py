@@ -38,7 +38,7 @@ def with_preceding(
     aggregate = {name: F.sum if name in sums else F.max for name in values}
     part = [*group_by, _SLICE]
 
-    # Range bounds are sampled, so the slices are written down before they are read twice.
+    # Range bounds are sampled, so the slices are written down before they are read again.
     sliced = materialize(rows.repartitionByRange(*group_by, *order_by).withColumn(_SLICE, F.spark_partition_id()))
 
     earlier_slices = Window.partitionBy(*group_by).orderBy(_SLICE).rowsBetween(*_BEFORE)

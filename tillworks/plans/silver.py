@@ -130,6 +130,7 @@ class UnstoredSilver(Silver):
 
 
 def clean_feeds(raw: FeedTables) -> Silver:
+    """The clean tables of the raw feeds, computed whenever they are read."""
     return UnstoredSilver(FeedTables(lambda feed: survivors(raw.of(feed), feed.key)), clean_ids(raw))
 
 

@@ -24,6 +24,7 @@ def count_baskets(members: DataFrame) -> int:
 
 
 def pair_affinity(items: DataFrame, min_orders: int = 3) -> DataFrame:
+    """Confidence is the share of one product's orders that hold the other; a lift of 1 means no relation."""
     members = basket_members(items)
     pairs = frequent_sets(members, min_orders, max_size=2).select(
         F.col("items")[0].alias("product_id_a"),
@@ -49,6 +50,7 @@ def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bundle_candidates(items: DataFrame, min_orders: int = 5, min_share: Fraction = Fraction(1, 5000)) -> DataFrame:
+    """The sets, of any size, that are in at least `min_orders` baskets and in `min_share` of all baskets."""
     members = basket_members(items)
     baskets = count_baskets(members)
     return frequent_sets(members, max(min_orders, math.ceil(baskets * min_share))).select(
@@ -65,6 +67,7 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """The PageRank `score` and the number of `neighbours` of each product that ever shares a basket."""
     members = basket_members(items)
     neighbours, scores = run_together(
         items.sparkSession,

@@ -64,6 +64,7 @@ def customer_rfm(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 
 
 def order_sequence(totals: DataFrame) -> DataFrame:
+    """Number a customer's orders by date and then by id. Undated orders take no part."""
     orders = totals.where(is_dated()).select("order_id", "customer_id", "order_date", "revenue")
     cents = money.to_cents("revenue")
     sequenced = with_preceding(
@@ -97,6 +98,7 @@ def active_months(silver: Silver) -> DataFrame:
 
 
 def retention(months: DataFrame) -> DataFrame:
+    """A cohort is the customers whose first purchase fell in one month. Its idle months are absent."""
     members = months.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
     months_since = F.months_between("order_month", "cohort_month").cast("int").alias("months_since")
     activity = members.groupBy("cohort_month", months_since).agg(
@@ -176,6 +178,7 @@ def repeat_purchase_curve(spark: SparkSession, data_dir: str, as_of: date = AS_O
 
 
 def conversion(silver: Silver) -> DataFrame:
+    """A first purchase is the earliest order on or after sign-up; accounts without that date are left out."""
     accounts = materialize(silver.customers.select("customer_id", "country", "signup_date"))
     orders = lookup(total_orders(silver), accounts.select("customer_id", "signup_date"), "customer_id")
     wait = F.date_diff("order_date", "signup_date")

@@ -32,6 +32,7 @@ def distinct_sketch(column: str) -> Column:
 
 
 def estimate_buyers(lines: DataFrame) -> DataFrame:
+    """Per product: its exact lines, and HyperLogLog estimates of its orders and customers."""
     return lines.groupBy("product_id").agg(
         F.count("*").alias("line_count"),
         F.hll_sketch_estimate(distinct_sketch("order_id")).alias("approx_orders"),
@@ -73,6 +74,7 @@ def approx_rolling_buyers(spark: SparkSession, data_dir: str, warehouse: Warehou
 
 
 def line_value_quantiles(lines: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """Each estimate is a value that occurs, at nearly the right rank."""
     values = F.percentile_approx("line_revenue", [pct / 100 for pct in percentiles], RESOLUTION)
     return (
         lines.groupBy("category")

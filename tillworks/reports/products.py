@@ -36,6 +36,7 @@ def monthly_product_sales(silver: Silver) -> DataFrame:
 
 
 def best_sellers(silver: Silver, count: int = 10) -> DataFrame:
+    """The `count` products with the most revenue per month and category. Ties go to the lesser id."""
     best_first = [F.desc("revenue"), F.asc("product_id")]
     best = top_per_key(monthly_product_sales(silver), ["order_month", "category"], best_first, count, "sales_rank")
     return best.select("order_month", "category", "sales_rank", "product_id", "product_name", "units", "revenue")
@@ -47,6 +48,7 @@ def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abc_classes(product_sales: DataFrame) -> DataFrame:
+    """Rank products by revenue and class them by `CLASS_LIMITS`, comparing exact cents."""
     sales = materialize(product_sales.select("product_id", "total_revenue"))
     cents = money.to_cents("total_revenue")
     all_cents = sales.agg(F.sum(cents)).first()[0] or 0.0
@@ -96,6 +98,7 @@ def product_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def days_of_stock(silver: Silver, as_of: date = AS_OF) -> DataFrame:
+    """Every clean product, sold or not. Its cover is null if its stock is unknown or it has not sold lately."""
     day = F.col("order_date")
     recent = day.between(as_of - timedelta(days=RECENT_DAYS - 1), as_of)
     sales = (

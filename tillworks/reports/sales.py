@@ -64,6 +64,7 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_sales(silver: Silver) -> DataFrame:
+    """Net revenue is that of all orders that are neither cancelled nor returned, unknown statuses included."""
     cancelled, returned = F.col("status").eqNullSafe("cancelled"), F.col("status").eqNullSafe("returned")
     parts = {"cancelled_revenue": cancelled, "returned_revenue": returned, "net_revenue": ~(cancelled | returned)}
     return (
@@ -186,6 +187,7 @@ def daily_sales_anomalies(spark: SparkSession, data_dir: str, as_of: date = AS_O
 
 
 def order_values_by_city(totals: DataFrame) -> DataFrame:
+    """The percentiles are values of actual orders, never interpolated. Null is a city of its own."""
     orders = materialize(totals.select("shipping_city", "customer_id", "revenue"))
     summary = orders.groupBy("shipping_city").agg(
         F.count("*").alias("total_orders"),

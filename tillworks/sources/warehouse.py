@@ -62,7 +62,7 @@ class Warehouse:
             catalog.refreshTable(name)
         elif self.holds(table):
             catalog.createTable(name, self.path(table), "parquet")
-            if any(column.isPartition for column in catalog.listColumns(name)):
+            if self._is_partitioned(name):
                 catalog.recoverPartitions(name)
         else:
             raise FileNotFoundError(f"{name} has not been stored yet")
@@ -79,20 +79,22 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(self.name(table))
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> int:
-        """Store the rows in place of whatever the table held, and report how many were written."""
-        written = Observation()
+        """Store the rows in place of whatever the table held, and report how many were written.
+
+        An unpartitioned table whose columns stay the same keeps its catalog entry, and its old rows
+        can be read until the last stage of the job begins to write.
+        """
+        name, written = self.name(table), Observation()
         if partition_by:
             rows = _in_even_files(rows, partition_by)
-        rows.observe(written, F.count("*").alias("rows")).write.saveAsTable(
-            self.name(table),
-            format="parquet",
-            mode="overwrite",
-            partitionBy=partition_by,
-            path=self.path(table),
-            partitionOverwriteMode="static",
-        )
+        writer = rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
+        if partition_by is None and self._is_plain_table_of(name, rows):
+            writer.insertInto(name)
+        else:
+            writer.options(path=self.path(table), partitionOverwriteMode="static")
+            writer.saveAsTable(name, "parquet", partitionBy=partition_by)
         count = written.get["rows"]
-        log.info("%s: %d rows written", self.name(table), count)
+        log.info("%s: %d rows written", name, count)
         return count
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -151,6 +153,14 @@ class Warehouse:
         merged = staying.where(in_partitions(partition_by, touched)).unionByName(arriving)
         self.replace_partitions(table, merged, partition_by, touched)
 
+    def _is_plain_table_of(self, name: str, rows: DataFrame) -> bool:
+        if not self.spark.catalog.tableExists(name) or self.spark.table(name).dtypes != rows.dtypes:
+            return False
+        return not self._is_partitioned(name)
+
+    def _is_partitioned(self, name: str) -> bool:
+        return any(column.isPartition for column in self.spark.catalog.listColumns(name))
+
 
 @contextmanager
 def throwaway_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
