@@ -1,4 +1,4 @@
-"""Judging new data before it is loaded. A refresh replaces every table, so a bad delivery leaves nothing good."""
+"""Checking new data before it is loaded. A refresh replaces every table, also with a bad delivery."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tillworks.changes.upsert import updated_silver
 from tillworks.feeds import FEEDS, Feed, FeedTables
 from tillworks.operators.diff import compare_versions
-from tillworks.operators.tables import union_labelled
+from tillworks.operators.running import with_preceding
+from tillworks.operators.tables import union_all, union_labelled
 from tillworks.plans.rules import RULES, clean_value
-from tillworks.plans.silver import load_silver
+from tillworks.plans.silver import FOREIGN_KEYS, load_silver
 from tillworks.sources.dataset import Dataset
 
+_NUMBERED_ID = r"\A([A-Z]*+)(\d{1,18})\z"
+
 
 def defect_counts(rows: DataFrame, feed: Feed) -> DataFrame:
     """In one scan, per column: the values that are 'missing', and those that cleaning finds 'unusable'."""
@@ -50,6 +53,48 @@ def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return defect_drift(dataset.feeds(), FeedTables(lambda feed: dataset.updates(feed).where("NOT is_deleted")))
 
 
+def missing_id_ranges(raw: FeedTables) -> DataFrame:
+    """The runs of numbers that are absent between delivered ids of one prefix, such as 'O' in 'O1042'.
+
+    `raw_references` counts the rows of other feeds that name an id in the run. Any such row shows that
+    the record was lost on the way rather than never issued.
+    """
+
+    def mentions(table: DataFrame, feed: Feed, delivered: bool) -> DataFrame:
+        prefix, digits = (F.regexp_extract(feed.key, _NUMBERED_ID, group) for group in (1, 2))
+        return table.select(
+            F.lit(feed.raw_table).alias("table_name"),
+            prefix.alias("prefix"),
+            F.nullif(digits, F.lit("")).cast("bigint").alias("number"),
+            F.lit(delivered).alias("delivered"),
+        )
+
+    own = [mentions(raw.of(feed), feed, True) for feed in FEEDS]
+    named = [mentions(raw.of(link.child), link.parent, False) for link in FOREIGN_KEYS]
+    series = ["table_name", "prefix"]
+    numbers = (
+        union_all(own + named)
+        .groupBy(*series, "number")
+        .agg(F.bool_or("delivered").alias("delivered"), F.count("*").alias("mentions"))
+    )
+    delivered_number = F.when(F.col("delivered"), F.col("number"))
+    return (
+        with_preceding(numbers, series, ["number"], maxima={"last_delivered": delivered_number})
+        .where("number > last_delivered + int(delivered)")
+        .groupBy(*series, (F.col("last_delivered") + 1).alias("first_missing"))
+        .agg(
+            (F.max(delivered_number) - 1).alias("last_missing"),
+            F.sum(F.when(F.col("delivered"), 0).otherwise(F.col("mentions"))).alias("raw_references"),
+        )
+        .where(F.isnotnull("last_missing"))
+    )
+
+
+def id_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in the feeds' running ids, which reveal rows that a delivery has lost."""
+    return missing_id_ranges(Dataset(spark, data_dir).feeds())
+
+
 def compare_clean_tables(old: FeedTables, new: FeedTables) -> DataFrame:
     """Per clean table, how many records are added, removed, unchanged, or changed in which columns."""
     changes = {

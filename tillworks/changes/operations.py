@@ -1,20 +1,25 @@
-"""What the changes say about running the shop: orders that wait, and products that ran out."""
+"""What the changes say about running the shop: orders that wait, products that ran out, prices that moved."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.changes.history import timeline
 from tillworks.changes.upsert import update_version, winning_updates
 from tillworks.feeds import ITEMS, ORDERS, PRODUCTS
-from tillworks.functions.dates import utc_date
+from tillworks.functions.dates import micros, utc_date
 from tillworks.operators.dedupe import dedupe_by_key, per_key, require_keys, survivors
 from tillworks.operators.running import with_preceding
 from tillworks.operators.tables import union_all
-from tillworks.plans.rules import clean_value, has_quantity
+from tillworks.plans.rules import clean_value, has_price, has_quantity
 from tillworks.sources.dataset import Dataset
 
+# In a product's events only items have an update_id, so they sort after anything else of their instant.
+_ITEMS_LAST = ["changed_at", "update_id"]
+
 
 def status_levels(raw_orders: DataFrame, order_updates: DataFrame) -> DataFrame:
     """Per status and UTC day on which it moved: the orders that entered and left it, and those in it at the close.
@@ -56,14 +61,10 @@ def sold_out_periods(raw_products: DataFrame, product_updates: DataFrame, item_u
     states = timeline(raw_products, product_updates, PRODUCTS).select("product_id", "changed_at", is_out.alias("out"))
     steps = with_preceding(states, ["product_id"], ["changed_at"], maxima={"previous": F.struct("changed_at", "out")})
     turns = steps.where("out != coalesce(previous.out, false)").drop("previous")
-
-    items = winning_updates(item_updates, ITEMS).where(~F.col("is_deleted") & has_quantity())
-    ordered = items.select("product_id", "changed_at", "update_id", "quantity").dropna()
-    # A turn has no update_id here, so it sorts before the items of its instant.
     events = with_preceding(
-        union_all([turns, ordered]),
+        union_all([turns, _ordered_units(item_updates)]),
         ["product_id"],
-        ["changed_at", "update_id"],
+        _ITEMS_LAST,
         sums={"turns": F.isnotnull("out").cast("int")},
     )
     return (
@@ -82,3 +83,45 @@ def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each product was sold out, and how much of it was ordered all the same."""
     dataset = Dataset(spark, data_dir)
     return sold_out_periods(dataset.feed(PRODUCTS), dataset.updates(PRODUCTS), dataset.updates(ITEMS))
+
+
+def sales_around_price_changes(
+    raw_products: DataFrame, product_updates: DataFrame, item_updates: DataFrame, span: timedelta = timedelta(days=3)
+) -> DataFrame:
+    """Each step from one valid price to another, with the units ordered in the `span` before and after it.
+
+    The product's running total of units is read off at the step and at both ends, so the items of a
+    best seller are not joined to each of its many steps.
+    """
+    price = F.when(has_price() & ~F.col("is_deleted"), F.col("price")).alias("price")
+    prices = timeline(raw_products, product_updates, PRODUCTS).select("product_id", "changed_at", price)
+    readings = (
+        with_preceding(prices, ["product_id"], ["changed_at"], maxima={"previous": F.struct("changed_at", "price")})
+        .where("price != previous.price")
+        .selectExpr("product_id", "changed_at AS repriced_at", "previous.price AS old_price", "price AS new_price")
+        .withColumn("spans", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("changed_at", F.timestamp_micros(F.unix_micros("repriced_at") + F.expr(f"spans * {micros(span)}L")))
+    )
+    events = union_all([readings, _ordered_units(item_updates)])
+
+    def reading(spans: int) -> Column:
+        return F.max(F.when(F.col("spans") == spans, F.col("units")))
+
+    return (
+        with_preceding(events, ["product_id"], _ITEMS_LAST, sums={"units": F.col("quantity")})
+        .where(F.isnotnull("repriced_at"))
+        .groupBy("product_id", "repriced_at", "old_price", "new_price")
+        .agg((reading(0) - reading(-1)).alias("units_before"), (reading(1) - reading(0)).alias("units_after"))
+    )
+
+
+def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a product was ordered in the three days before and after each change of its price."""
+    dataset = Dataset(spark, data_dir)
+    return sales_around_price_changes(dataset.feed(PRODUCTS), dataset.updates(PRODUCTS), dataset.updates(ITEMS))
+
+
+def _ordered_units(item_updates: DataFrame) -> DataFrame:
+    """Each item once, in its latest version and at the time of that."""
+    items = winning_updates(item_updates, ITEMS).where(~F.col("is_deleted") & has_quantity())
+    return items.select("product_id", "changed_at", "update_id", "quantity").dropna()

@@ -1,15 +1,7 @@
 WITH
-    changes AS (
-        WITH product_rows AS (
-            SELECT * FROM product_updates
-            WHERE product_id IS NOT NULL AND changed_at IS NOT NULL
-            QUALIFY update_id = max(update_id) OVER (PARTITION BY product_id, changed_at)
-        )
-        FROM ${standardized_products}
-    ),
     turns AS (
         SELECT product_id, changed_at, coalesce(NOT is_deleted AND stock_quantity = 0, false) AS is_out
-        FROM (SELECT *, false AS is_deleted FROM ${surviving_products} UNION ALL BY NAME FROM changes)
+        FROM ${product_states}
         QUALIFY is_out <> lag(is_out, 1, false) OVER (PARTITION BY product_id ORDER BY changed_at NULLS FIRST)
     ),
     periods AS (
@@ -21,16 +13,10 @@ WITH
         FROM turns
         WINDOW in_time AS (PARTITION BY product_id ORDER BY changed_at NULLS FIRST)
         QUALIFY is_out
-    ),
-    items AS (
-        SELECT * FROM item_updates
-        WHERE order_item_id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1
-            AND NOT is_deleted AND quantity > 0
     )
 SELECT p.*, count(quantity) AS items_ordered, coalesce(sum(quantity), 0)::BIGINT AS units_ordered
 FROM periods AS p
-LEFT JOIN items AS i
+LEFT JOIN ${ordered_units} AS i
     ON i.product_id = p.product_id
     AND i.changed_at >= coalesce(out_from, '-infinity')
     AND i.changed_at < coalesce(out_until, 'infinity')

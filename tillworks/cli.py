@@ -20,7 +20,7 @@ from tillworks.plans.silver import load_silver
 from tillworks.session import start_session
 from tillworks.sources.warehouse import Warehouse, throwaway_warehouse
 from tillworks.streaming.inputs import feed_stream, update_stream
-from tillworks.streaming.runner import StreamRunner
+from tillworks.streaming.runner import StreamRunner, compact_batches
 
 STREAM_INPUTS = {
     "items": partial(feed_stream, feed=ITEMS),
@@ -103,6 +103,10 @@ def run_stream(options: Namespace) -> None:
         close(warehouse, *map(warehouse.spark.read.parquet, landed))
 
 
+def run_compaction(options: Namespace) -> None:
+    compact_batches(_warehouse(options), options.table)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -171,6 +175,10 @@ def _parser() -> ArgumentParser:
     add("--state-partitions", metavar="N", type=int, help="fixed at the stream's first start")
     add("--end-of-input", action="store_true", help="nothing more will land, so decide what is still waiting")
     _add_environment(add, required=True)
+
+    add = spark_command("compact", run_compaction, "merge the small files of a stopped stream's table")
+    add("table", metavar="TABLE", help="a table with a batch_id column")
+    _add_environment(add, required=True)
     return parser
 
 

@@ -68,6 +68,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         clean_tables.silver_quality_checks,
         clean_tables.unit_price_outliers,
         deliveries.feed_drift,
+        deliveries.id_sequence_gaps,
         deliveries.next_delivery_impact,
     ),
     "reports": (
@@ -81,6 +82,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         product_reports.product_abc_classes,
         product_reports.product_discounts,
         product_reports.stock_cover,
+        product_reports.replenishment_cycles,
         product_reports.product_return_rates,
         customer_reports.customer_rfm,
         customer_reports.customer_order_sequence,
@@ -107,6 +109,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         history.order_status_transitions,
         operations.order_backlog,
         operations.stockout_periods,
+        operations.price_change_impact,
         lateness.feed_lateness,
         erasure.customer_erasure,
     ),

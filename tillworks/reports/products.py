@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from tillworks.feeds import ITEMS, PRODUCTS
 from tillworks.functions import money
 from tillworks.functions.text import first_label
-from tillworks.operators.dedupe import top_per_key
+from tillworks.operators.dedupe import per_key, top_per_key
 from tillworks.operators.joins import lookup
-from tillworks.operators.running import with_preceding
+from tillworks.operators.running import exact_quantiles, with_preceding
 from tillworks.plans.gold import PRODUCT_SALES, distinct_orders, revenue, summarize, units_sold
 from tillworks.plans.lines import load_lines, ordered_items, with_catalog
 from tillworks.plans.silver import Silver, load_silver
@@ -121,6 +122,21 @@ def stock_cover(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
     return days_of_stock(load_silver(spark, data_dir), as_of)
 
 
+def rebuying_gaps(lines: DataFrame) -> DataFrame:
+    """Per product that someone bought again: how often that happened, and the quartiles of the days between."""
+    # One row per day bounds the window, also for a guest account's best seller.
+    purchases = lines.select("customer_id", "product_id", "order_date").distinct()
+    previous = F.lag("order_date").over(per_key(["customer_id", "product_id"]).orderBy("order_date"))
+    gaps = purchases.select("product_id", F.date_diff("order_date", previous).alias("days")).dropna()
+    quartiles = {"early_days": Fraction(1, 4), "median_days": Fraction(1, 2), "late_days": Fraction(3, 4)}
+    return exact_quantiles(gaps, ["product_id"], "days", quartiles).withColumnRenamed("row_count", "repeat_purchases")
+
+
+def replenishment_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers wait before they buy each product again, to find consumables and time reminders."""
+    return rebuying_gaps(load_lines(spark, data_dir))
+
+
 def return_rates(lines: DataFrame) -> DataFrame:
     """Returned orders among those delivered or returned. A category counts each of its orders once."""
     by_category = ["status", "category"]

@@ -22,7 +22,9 @@ STATE_SETTINGS = {
 }
 
 # The batch that takes what is still undecided when a feed has ended for good.
-CLOSING_BATCH = 2**62
+CLOSING_BATCH = 2**31 - 1
+# The batch that stands for all those that compaction has merged.
+COMPACTED_BATCH = -1
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -105,3 +107,16 @@ class BatchTable:
 
     def batch(self, batch_id: int) -> DataFrame:
         return self._warehouse.read(self._name).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def compact_batches(warehouse: Warehouse, table: str) -> None:
+    """Merge the many small partitions of a `BatchTable`, while its stream is stopped.
+
+    The latest batch stays apart, since the stream may still replay it.
+    """
+    stored, batch_id = warehouse.read(table), F.col("batch_id")
+    if "batch_id" not in stored.columns:
+        raise ValueError(f"{table} does not grow by batches")
+    latest = stored.where(batch_id < CLOSING_BATCH).agg(F.max(batch_id)).first()[0]
+    merged = F.when(batch_id < latest, COMPACTED_BATCH).otherwise(batch_id)
+    warehouse.rewrite(table, stored.withColumn("batch_id", merged), "batch_id")
