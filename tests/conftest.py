@@ -6,20 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.messy_shop import messy_tables
-from tests.support import write_shop
+from tests.support import CLUSTER_SETTINGS, write_shop
 from tillworks.session import start_session
 from tillworks.sources.warehouse import Warehouse
 
-# What sets a large cluster apart: nothing is small enough to broadcast, and every shuffle has several tasks.
-# The other two settings are unusual ones that no result may depend on.
-CLUSTER_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "3",
-    "spark.sql.session.timeZone": "America/St_Johns",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

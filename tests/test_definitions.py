@@ -5,10 +5,10 @@ from typing import NamedTuple
 import pyarrow as pa
 import pytest
 
-from tests.conftest import CLUSTER_SETTINGS
-from tests.support import assert_same_table, run_sql, started_together
+from tests.support import CLUSTER_SETTINGS, assert_same_table, run_sql, started_together
 from tillworks.definitions import definition, has_definition
-from tillworks.jobs import JOBS
+from tillworks.jobs import JOB_GROUPS, JOBS
+from tillworks.sources.warehouse import Warehouse
 
 # Steps that would compare all pairs of rows, or pass rows through Python.
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "ExistingRDD")
@@ -44,6 +44,23 @@ def test_job_scales_and_matches_its_definition(outcome_of, job, data):
         assert outcome.result.num_rows > 0, "the messy shop should give every job something to find"
 
 
+@pytest.fixture(scope="module")
+def from_stored_tables(request, spark, data_dirs):
+    warehouse = Warehouse.scratch(spark)
+    JOBS["silver_transform"](spark, data_dirs["messy"], warehouse)
+
+    def run(job):
+        return JOBS[job](spark, warehouse.location).toArrow()
+
+    with started_together(request, test_report_needs_only_the_stored_clean_tables, run) as result:
+        yield result
+
+
+@pytest.mark.parametrize("job", [job.__name__ for job in JOB_GROUPS["reports"] if has_definition(job.__name__)])
+def test_report_needs_only_the_stored_clean_tables(from_stored_tables, data_dirs, job):
+    assert_same_table(from_stored_tables(job), run_sql(definition(job), data_dirs["messy"]))
+
+
 def test_unknown_definition_is_reported():
     with pytest.raises(KeyError, match="no_such_result"):
         definition("no_such_result")

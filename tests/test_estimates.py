@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import rows
+from tests.support import rows, run_sql
+from tillworks.definitions import definition
 from tillworks.reports import estimates
 
 
@@ -40,6 +41,18 @@ def test_distinct_orders_and_buyers(lines):
     assert found["rare"] == [3, 2, 1]
 
 
+def test_the_jobs_estimate_from_valid_lines_only(spark, warehouse, data_dirs):
+    valid = run_sql(definition("order_lines"), data_dirs["messy"]).to_pandas()
+    by_product = rows(estimates.approx_distinct_buyers(spark, data_dirs["messy"]))
+    assert sorted(by_product) == [
+        (product, len(sold), about(sold.order_id), about(sold.customer_id))
+        for product, sold in valid.groupby("product_id")
+    ]
+    by_day = rows(estimates.approx_rolling_buyers(spark, data_dirs["messy"], warehouse), "order_date", "buyers_1d")
+    assert sorted(by_day) == [(day, about(sold.customer_id)) for day, sold in valid.groupby("order_date")]
+    assert warehouse.read(estimates.BUYER_SKETCHES).count() == len(by_day)
+
+
 def test_rolling_buyers_span_calendar_days(lines):
     buyers = grouped(rows(lines.dropna(), "order_date", "customer_id"))
 

@@ -28,16 +28,16 @@ def is_late() -> Column:
 
 def lateness_by_day(updates: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per feed and UTC day of arrival: untimed rows, late rows and rows that a newer change overtook."""
-    arrivals = union_labelled(
-        {
-            feed.updates_table: rows.select(F.col(feed.key).alias("record_id"), "received_at", "changed_at")
-            for feed, rows in updates.items()
-        },
-        "table_name",
-    )
     # Rows that arrive together are taken oldest first, so none of them seems to overtake another.
+    sequence = ["received_at", "changed_at", "update_id"]
+    arrivals = {
+        feed.updates_table: rows.select(F.col(feed.key).alias("record_id"), *sequence) for feed, rows in updates.items()
+    }
     in_sequence = with_preceding(
-        arrivals, ["table_name", "record_id"], ["received_at", "changed_at"], maxima={"newest": F.col("changed_at")}
+        union_labelled(arrivals, "table_name"),
+        ["table_name", "record_id"],
+        sequence,
+        maxima={"newest": F.col("changed_at")},
     )
     return in_sequence.groupBy("table_name", utc_date("received_at").alias("received_date")).agg(
         F.count("*").alias("row_count"),

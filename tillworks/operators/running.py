@@ -31,7 +31,7 @@ def with_preceding(
 
     On a group's first row, sums are 0 and maxima are null. A sum of ones gives a rank, and the
     maximum of a struct that starts with the ordering columns gives the previous row. Null is a group
-    like any other, and rows that tie in `order_by` come in no particular order.
+    like any other. Rows that tie in `order_by` cannot be sliced apart, so it should end with an id.
     """
     sums, maxima = sums or {}, maxima or {}
     values = {**sums, **maxima}

@@ -31,8 +31,9 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled(counts, "table_name")
 
 
-def sort_by_date(rows: DataFrame, day: str = "order_date") -> DataFrame:
-    return rows.orderBy(day)
+def sort_by_date(rows: DataFrame, day: str = "order_date", key: str | None = None) -> DataFrame:
+    """Oldest first. Where a day has many rows, their id as `key` spreads them over tasks."""
+    return rows.orderBy(day, key) if key else rows.orderBy(day)
 
 
 def sort_by_value(rows: DataFrame, measure: str, key: str) -> DataFrame:

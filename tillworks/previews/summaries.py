@@ -50,7 +50,8 @@ def product_selling_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders behind the daily summary, oldest first."""
-    return sort_by_date(order_totals(spark, data_dir).where(is_dated()).select("order_date", "order_id", "revenue"))
+    dated = order_totals(spark, data_dir).where(is_dated()).select("order_date", "order_id", "revenue")
+    return sort_by_date(dated, key="order_id")
 
 
 def orders_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
