@@ -1,6 +1,7 @@
 """Properties of the plans that keep the jobs fast on large and skewed tables."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +43,12 @@ def test_copies_are_reduced_before_the_one_shuffle(skewed):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_hot_group_is_windowed_in_even_slices(skewed):
+    ranked = with_preceding(skewed, ["key"], ["id"], sums={"rank": F.lit(1)})
+    tasks = Counter(task for _, task in rows(ranked, "rank", F.spark_partition_id()))
+    assert len(tasks) == 3 and max(tasks.values()) < 25_000
+
+
 def test_huge_baskets_are_not_expanded_into_pairs(spark):
     # Six baskets in a ring, each sharing half of its items with the next, would hold five billion pairs.
     ring = spark.range(120_000).selectExpr("explode(array(id % 6, (id + 1) % 6, 10 + id)) AS basket", "id AS item")

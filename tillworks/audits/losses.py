@@ -11,7 +11,7 @@ from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PRODUCTS, Feed, Fee
 from tillworks.functions import money
 from tillworks.functions.dates import read_date
 from tillworks.functions.text import first_label
-from tillworks.operators.dedupe import require_keys, survivors, variants_of_repeated_keys
+from tillworks.operators.dedupe import count_copies, require_keys, survivors
 from tillworks.operators.joins import lookup, with_parent, without_parent
 from tillworks.operators.tables import union_all, union_labelled
 from tillworks.plans import rules
@@ -78,7 +78,9 @@ def row_loss_ledger(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 def lost_to_survivor(raw: DataFrame, feed: Feed, parents: FeedTables) -> DataFrame:
     """The ids whose surviving row is rejected although others of their rows would pass."""
-    variants = variants_of_repeated_keys(raw, feed.key)
+    distinct = count_copies(raw, feed.key)
+    repeated = distinct.groupBy(feed.key).agg(F.sum("copies").alias("rows")).where("rows > 1")
+    variants = materialize(with_parent(distinct, repeated, feed.key))
     rows = union_labelled({"survivor": survivors(variants, feed.key), "any": variants}, "role")
     fault, role = first_label(faults(feed)), F.col("role")
     return (

@@ -14,7 +14,7 @@ from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PRODUCTS, Feed
 from tillworks.functions.dates import has_layout, read_date
 from tillworks.functions.numbers import read_decimal, read_integer
 from tillworks.functions.text import all_labels, first_label
-from tillworks.operators.dedupe import variants_of_repeated_keys
+from tillworks.operators.dedupe import count_copies
 from tillworks.operators.joins import lookup
 from tillworks.operators.tables import union_all, union_labelled
 from tillworks.plans import rules
@@ -80,7 +80,7 @@ def repeated_keys(table: DataFrame, key: str) -> DataFrame:
         if name != key
     }
     return (
-        variants_of_repeated_keys(table, key)
+        count_copies(table, key)
         .groupBy(F.col(key).alias("record_id"))
         .agg(
             F.sum("copies").alias("row_count"),

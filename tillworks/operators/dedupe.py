@@ -9,8 +9,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import with_parent
-
 
 def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows in which any of the keys is null."""
@@ -51,10 +49,6 @@ def survivors(rows: DataFrame, key: str) -> DataFrame:
     return dedupe_by_key(require_keys(rows, [key]), [key])
 
 
-def variants_of_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The different rows of each id that is on several rows, each with its number of `copies`.
-
-    Most ids are on one row, so they are counted alone before any whole rows are compared.
-    """
-    repeated = rows.groupBy(key).count().where("count > 1")
-    return with_parent(rows, repeated, key).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+def count_copies(rows: DataFrame, key: str) -> DataFrame:
+    """The different rows that have an id, each with its number of `copies`, which merge before the shuffle."""
+    return require_keys(rows, [key]).groupBy(*rows.columns).agg(F.count("*").alias("copies"))

@@ -63,7 +63,9 @@ def with_preceding(
 
     # Only one group can cross each boundary, so `carried` has fewer rows than there are slices.
     joined = lookup(sliced, F.broadcast(carried), part, "left", nulls_match=True)
-    return joined.select(*rows.columns, *[combined(name).alias(name) for name in values])
+    # Each slice is one file and gets one task. Hashing would put several slices of a large group together.
+    by_slice = joined.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+    return by_slice.select(*rows.columns, *[combined(name).alias(name) for name in values])
 
 
 def exact_quantiles(
