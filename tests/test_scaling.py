@@ -37,6 +37,17 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(skewed, how):
     assert "skew=true" in final_plan(joined.groupBy("key").sum())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salt_spreads_exact_copies_and_changes_no_result(cluster, how):
+    copies = cluster.range(30_000, numPartitions=12).selectExpr(
+        "if(id < 100, string(id), array('known', 'unknown', NULL)[int(id % 3)]) AS key"
+    )
+    parents = cluster.sql("SELECT explode(array('known', '1', '2')) AS key, 1 AS value")
+    salted = lookup(copies, parents, "key", how, salted=True)
+    assert Counter(rows(salted)) == Counter(rows(lookup(copies, parents, "key", how)))
+    assert max(Counter(rows(salted, "key", F.spark_partition_id())).values()) < 8_000
+
+
 def test_copies_are_reduced_before_the_one_shuffle(skewed):
     plan = final_plan(survivors(skewed, "key"))
     assert plan.count("Exchange") == 1

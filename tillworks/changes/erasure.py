@@ -40,7 +40,7 @@ def erase_accounts(warehouse: Warehouse, accounts: DataFrame) -> None:
     """
 
     def erase(table: str) -> None:
-        marked = flag_parent(warehouse.read(table), accounts, CUSTOMERS.key, "erased")
+        marked = flag_parent(warehouse.read(table), accounts, CUSTOMERS.key, "erased", salted=True)
         blanked = {name: F.when(~F.col("erased"), F.col(name)) for name in PERSONAL_COLUMNS if name in marked.columns}
         warehouse.rewrite(table, marked.withColumns(blanked).drop("erased"))
 
@@ -75,4 +75,4 @@ def customer_erasure(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     erase_accounts(warehouse, accounts)
     remaining = union_labelled({table: warehouse.read(table) for table in CUSTOMER_TABLES}, "table_name")
     details = remaining.select("table_name", CUSTOMERS.key, *PERSONAL_COLUMNS)
-    return flag_parent(details, accounts, CUSTOMERS.key, "erased")
+    return flag_parent(details, accounts, CUSTOMERS.key, "erased", salted=True)

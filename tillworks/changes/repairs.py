@@ -59,8 +59,8 @@ def replay_quarantine(warehouse: Warehouse, parents: FeedTables) -> None:
         link.reason: parents.of(link.parent).selectExpr(f"{link.parent.key} AS related_id", "true AS resolved")
         for link in FOREIGN_KEYS
     }
-    entries = warehouse.read(QUARANTINE)
-    rechecked = lookup(entries, union_labelled(ids, "rejection_reason"), ["rejection_reason", "related_id"], "left")
+    entries, known = warehouse.read(QUARANTINE), union_labelled(ids, "rejection_reason")
+    rechecked = lookup(entries, known, ["rejection_reason", "related_id"], "left", salted=True)
     with staged(warehouse.spark, rechecked) as judged:
         resolved = judged.where("resolved").drop("resolved")
         if warehouse.holds(RELEASED):

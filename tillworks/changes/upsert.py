@@ -40,7 +40,7 @@ def winning_updates(updates: DataFrame, feed: Feed) -> DataFrame:
 
 def apply_updates(raw: DataFrame, updates: DataFrame, feed: Feed) -> DataFrame:
     """The feed as its next full delivery would show it. Rows of other ids stay, repeats included."""
-    untouched = without_parent(raw.select(*feed.columns), updates.select(feed.key).distinct(), feed.key)
+    untouched = without_parent(raw.select(*feed.columns), updates.select(feed.key).distinct(), feed.key, salted=True)
     return untouched.unionByName(winning_updates(updates, feed).where("NOT is_deleted").select(*feed.columns))
 
 
@@ -96,7 +96,7 @@ def merge_order_delivery(warehouse: Warehouse, delivery: DataFrame) -> None:
     )
     newer = winners.join(applied, ORDERS.key, "left").where(F.isnull("applied") | (update_version() > F.col("applied")))
     with staged(warehouse.spark, _with_month(newer.drop("applied"))) as changes:
-        warehouse.merge(MERGED_ORDERS, changes, [ORDERS.key], partition_by="order_month")
+        warehouse.merge(MERGED_ORDERS, changes, [ORDERS.key], partition_by="order_month", salted=True)
         warehouse.append(APPLIED_ORDER_UPDATES, changes.select(ORDERS.key, *_VERSION))
 
 

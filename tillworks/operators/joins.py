@@ -1,28 +1,43 @@
-"""Many-to-one joins in which one key may hold a large share of the rows."""
+"""Many-to-one joins in which one key may hold a large share of the rows.
+
+Spark broadcasts the parents if their size allows it. Otherwise adaptive execution splits an oversized
+partition, but only when both sides come straight from a shuffle and no later step depends on the
+join's partitioning. Parents that were just grouped by the key, or a grouping by the key afterwards,
+would silently leave the hot key in one task. These joins therefore match on the key's hash as well as
+the key, which gives them shuffles of their own and gives their sorts a cheap first column. Only a
+second join by the same keys, straight after the first, would share them: combine the parents instead.
+
+Spark sizes partitions in compressed bytes, so it overlooks a hot key whose rows are exact copies.
+Joins of whole raw tables are therefore `salted`, at the price of one more scan of their key.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SALT = "_salt"
+_SALTS = 1024
+_SAMPLE_SHARE = 0.01
+# A key is hot if it has at least one in so many rows, so there are at most so many.
+_MAX_HOT_KEYS = 200
+
 
 def lookup(
-    rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "inner", nulls_match: bool = False
+    rows: DataFrame,
+    parents: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+    salted: bool = False,
 ) -> DataFrame:
-    """Join `rows` to `parents` by column name, in a shape that lets adaptive execution split a hot key.
-
-    Spark broadcasts the parents if their size allows it. Otherwise it splits an oversized partition
-    only when both sides come straight from a shuffle and no later step depends on the join's
-    partitioning. Parents that were just grouped by the key, or a grouping by the key afterwards,
-    would silently leave the hot key in one task. Joining on the key's hash as well as the key gives
-    the join shuffles of its own, and gives its sorts a cheap first column. Only a second lookup by the
-    same keys, straight after the first, would share them: combine the two sets of parents instead.
-
-    The keys must be of one type on both sides. The columns of `rows` come first and keep their order.
-    """
+    """Join `rows` to `parents` by columns of one name and type. The columns of `rows` come first, in order."""
     keys = [on] if isinstance(on, str) else list(on)
+    if salted and (hot := _hot_key_hashes(rows, keys)):
+        sides = _with_salt(rows, parents, F.xxhash64(*keys).isin(hot))
+        return lookup(*sides, [*keys, _SALT], how, nulls_match).drop(_SALT)
     own_types, parent_types = dict(rows.dtypes), dict(parents.dtypes)
     for key in keys:
         if own_types[key] != parent_types[key]:
@@ -40,12 +55,29 @@ def with_parent(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return lookup(rows, parents.select(key), key, "left_semi")
 
 
-def without_parent(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def without_parent(rows: DataFrame, parents: DataFrame, key: str, salted: bool = False) -> DataFrame:
     """The rows whose `key` is null or that of no parent."""
-    return lookup(rows, parents.select(key), key, "left_anti")
+    return lookup(rows, parents.select(key), key, "left_anti", salted=salted)
 
 
-def flag_parent(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_parent(rows: DataFrame, parents: DataFrame, key: str, flag: str, salted: bool = False) -> DataFrame:
     """Add boolean column `flag`: whether the row has a parent. The parents' keys must be unique."""
-    marked = lookup(rows, parents.select(key, F.lit(True).alias(flag)), key, "left")
+    marked = lookup(rows, parents.select(key, F.lit(True).alias(flag)), key, "left", salted=salted)
     return marked.withColumn(flag, F.col(flag).isNotNull())
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Estimated from a sample, which only decides where rows meet their parent, never whether they do."""
+    sample = rows.select(*keys).sample(_SAMPLE_SHARE, seed=1).select(F.xxhash64(*keys).alias("key"))
+    commonest, total = sample.selectExpr(f"approx_top_k(key, {_MAX_HOT_KEYS})", "count(*)").first()
+    return [key for key, count in commonest if count > 1 and count * _MAX_HOT_KEYS >= total]
+
+
+def _with_salt(rows: DataFrame, parents: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+    """Spread the rows of hot keys over many salts, and repeat only their parents for each salt.
+
+    A row's salt is the number of the partition that it comes from, which a retried task finds again.
+    """
+    own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(_SALTS))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
+    return rows.withColumn(_SALT, own_salt), parents.withColumn(_SALT, every_salt)

@@ -145,7 +145,7 @@ def load_silver(spark: SparkSession, data_dir: str) -> Silver:
 def orphans(raw: DataFrame, parents: DataFrame, link: ForeignKey) -> DataFrame:
     """The raw rows, repeats included, whose link names no clean parent."""
     checked = raw if link.quarantines_null else require_keys(raw, [link.parent.key])
-    return without_parent(checked, parents, link.parent.key)
+    return without_parent(checked, parents, link.parent.key, salted=True)
 
 
 def reject_record(rejected: DataFrame, link: ForeignKey) -> DataFrame:

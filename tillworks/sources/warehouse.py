@@ -6,6 +6,7 @@ import logging
 import re
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -130,28 +131,26 @@ class Warehouse:
         rows.write.parquet(f"{self.path(table)}/{partition_by}={value}", "overwrite")
         self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({partition_by} = {value})")
 
-    def merge(self, table: str, changes: DataFrame, keys: Sequence[str], partition_by: str | None = None) -> None:
+    def merge(
+        self, table: str, changes: DataFrame, keys: Sequence[str], partition_by: str | None = None, salted: bool = False
+    ) -> None:
         """Insert, update and delete rows by key. Merging the same changes again has no effect.
 
         `changes` has one row per key, with the table's columns and `is_deleted`. It is read several
         times, so it should be a written table. Of a partitioned table, only the partitions that lose
         or gain a row are rewritten. If the partition column is among the keys, a row cannot move, and
-        the other partitions are not even read.
+        the other partitions are not even read. A table that may repeat a row needs `salted` joins.
         """
         stored = self.read(table)
-        changed_keys = changes.select(*keys)
         arriving = changes.where(~F.col("is_deleted")).select(*stored.columns)
-        staying = lookup(stored, changed_keys, keys, "left_anti", nulls_match=True)
+        against_changes = partial(lookup, parents=changes.select(*keys), on=keys, nulls_match=True, salted=salted)
         if partition_by is None:
-            self.rewrite(table, staying.unionByName(arriving))
+            self.rewrite(table, against_changes(stored, how="left_anti").unionByName(arriving))
             return
-        if partition_by in keys:
-            touched = partition_values(changes, partition_by)
-        else:
-            leaving = lookup(stored, changed_keys, keys, "left_semi", nulls_match=True)
-            touched = partition_values(leaving.unionByName(arriving), partition_by)
-        merged = staying.where(in_partitions(partition_by, touched)).unionByName(arriving)
-        self.replace_partitions(table, merged, partition_by, touched)
+        moving = changes if partition_by in keys else against_changes(stored, how="left_semi").unionByName(arriving)
+        if touched := partition_values(moving, partition_by):
+            staying = against_changes(stored.where(in_partitions(partition_by, touched)), how="left_anti")
+            self.replace_partitions(table, staying.unionByName(arriving), partition_by, touched)
 
     def _is_plain_table_of(self, name: str, rows: DataFrame) -> bool:
         if not self.spark.catalog.tableExists(name) or self.spark.table(name).dtypes != rows.dtypes:
