@@ -69,8 +69,9 @@ def flag_parent(rows: DataFrame, parents: DataFrame, key: str, flag: str, salted
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Estimated from a sample, which only decides where rows meet their parent, never whether they do."""
     sample = rows.select(*keys).sample(_SAMPLE_SHARE, seed=1).select(F.xxhash64(*keys).alias("key"))
-    commonest, total = sample.selectExpr(f"approx_top_k(key, {_MAX_HOT_KEYS})", "count(*)").first()
-    return [key for key, count in commonest if count > 1 and count * _MAX_HOT_KEYS >= total]
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+    total = counts.pop(None, 0)
+    return [key for key, count in counts.items() if count > 1 and count * _MAX_HOT_KEYS >= total]
 
 
 def _with_salt(rows: DataFrame, parents: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
