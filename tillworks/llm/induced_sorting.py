@@ -85,6 +85,8 @@ class _Text(NamedTuple):
         for _, block in blocks(named, self.capacity):
             by_position.push(block.astype(np.int64))
         names = spilled((head[:, 1] for head in by_position.drain()), np.int32)
+        if len(names) <= self.capacity:
+            return valleys[_sorted_in_memory(names)]
         reduced = _Text(names, len(self.symbols) + 1, self.capacity)
         order = reduced.induce(reduced._plain(reduced.sorted_valleys()), lambda: _carry_nothing)
         return spilled((valleys[placed.positions] for placed in order), np.int32)[::-1]
@@ -158,6 +160,18 @@ class _Text(NamedTuple):
         yield np.array([len(self.symbols) - 1, 0])
 
 
+def _sorted_in_memory(symbols: np.ndarray) -> np.ndarray:
+    """Prefix doubling, which ends the recursion once a text of names fits in memory."""
+    ranks, reach = symbols.astype(np.int64), 1
+    while True:
+        pairs = ranks << _RANK_BITS
+        pairs[:-reach] |= ranks[reach:]
+        distinct, ranks = np.unique(pairs, return_inverse=True)
+        if len(distinct) == len(symbols):
+            return np.argsort(ranks)
+        reach *= 2
+
+
 def _carry_nothing(placed: _Placed) -> tuple[np.ndarray, np.ndarray]:
     return placed.values, placed.values[placed.inducing]
 
