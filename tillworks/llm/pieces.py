@@ -201,7 +201,7 @@ def _filter_forward(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray
         forward[positions[first:end]] = np.logaddexp.reduceat(weights[edges], groups[first:end] - groups[first])
 
     cumulative = np.exp(weights - forward[last])
-    follows = np.append(last[1:] == last[:-1], False)
+    follows = ~np.roll(changes(last), -1)
     edges = groups[:-1]
     while len(edges := edges[follows[edges]] + 1):
         cumulative[edges] += cumulative[edges - 1]
