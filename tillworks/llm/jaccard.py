@@ -106,6 +106,10 @@ def _needed(size: Column, ratio: Fraction) -> Column:
     return F.call_function("div", size * ratio.numerator + ratio.denominator - 1, F.lit(ratio.denominator))
 
 
+def _reaches(part: np.ndarray, whole: np.ndarray, ratio: Fraction) -> np.ndarray:
+    return part * ratio.denominator >= whole * ratio.numerator
+
+
 def _screened(keyed: DataFrame, shingle_words: int, ratio: Fraction) -> DataFrame:
     """Each distinct text's `size`, and whether it `may_match` given the shingles that it alone has.
 
@@ -163,7 +167,8 @@ def _grouped(sets: DataFrame, group_size: int) -> DataFrame:
 def _qualifying_groups(members: DataFrame, ratio: Fraction) -> DataFrame:
     """Each `node` with the groups, other than its own, that may hold a partner: `opened`.
 
-    A link between two groups is looked for from the side of the lesser one only.
+    The sets of a group probe together, so a token that a crowd shares is looked up once per group and
+    not once per set. A link between two groups is looked for from the side of the lesser one only.
     """
     matrix = (
         members.select(F.explode("tokens").alias("token"), F.col("group").alias("opened"), "size")
@@ -173,16 +178,27 @@ def _qualifying_groups(members: DataFrame, ratio: Fraction) -> DataFrame:
     size, shared = F.col("size"), F.size("tokens")
     # One probe more than a set may miss finds every partner. Some further ones tighten the bound.
     probed = F.least(shared, shared - _needed(size, ratio) + 1 + F.floor(size / 32)).cast("int")
-    probes = members.select(
-        "node", "group", size, (shared - probed).alias("unprobed"), F.explode(F.slice("tokens", 1, probed)).alias("token")
-    )
-    sizes_fit = (F.col("largest") >= _needed(size, ratio)) & (size >= _needed(F.col("smallest"), ratio))
-    hits = lookup(probes, matrix, "token").where((F.col("group") < F.col("opened")) & sizes_fit)
-    bounds = hits.groupBy("node", "size", "unprobed", "opened").agg(
-        (F.count("*") + F.col("unprobed")).alias("overlap"), F.min("smallest").alias("smallest")
+    asker = F.struct("node", size, (shared - probed).alias("unprobed")).alias("asker")
+    probes = (
+        members.select("group", asker, F.explode(F.slice("tokens", 1, probed)).alias("token"))
+        .groupBy("token", "group")
+        .agg(F.collect_list("asker").alias("askers"))
     )
-    least_union = size + F.greatest("smallest", "overlap") - F.col("overlap")
-    return bounds.where(F.col("overlap") >= _needed(least_union, ratio)).select("node", "opened")
+
+    def bounded_overlaps(hits: pa.RecordBatch) -> Columns:
+        nodes, sizes, unprobed = (field.to_numpy() for field in hits["askers"].flatten().flatten())
+        rows = owners(hits["askers"].value_lengths().to_numpy())
+        smallest, largest = hits["smallest"].to_numpy()[rows], hits["largest"].to_numpy()[rows]
+        fitting = np.flatnonzero(_reaches(largest, sizes, ratio) & _reaches(sizes, smallest, ratio))
+        _, firsts, found = np.unique(nodes[fitting], return_index=True, return_counts=True)
+        asked = fitting[firsts]
+        overlaps = found + unprobed[asked]
+        least_unions = sizes[asked] + np.maximum(smallest.min(), overlaps) - overlaps
+        qualifying = asked[_reaches(overlaps, least_unions, ratio)]
+        return nodes[qualifying], hits["opened"].take(rows[qualifying])
+
+    hits = lookup(probes, matrix, "token").where(F.col("group") < F.col("opened")).drop("token")
+    return map_groups(hits, ["opened", "group"], bounded_overlaps, "node long, opened long")
 
 
 def _open_groups(members: DataFrame, qualifying: DataFrame, ratio: Fraction) -> DataFrame:
@@ -202,7 +218,7 @@ def _open_groups(members: DataFrame, qualifying: DataFrame, ratio: Fraction) ->
         asks, answers = (tile[role].to_numpy(zero_copy_only=False) for role in ("asks", "answers"))
         left, right, sizes = np.flatnonzero(asks), np.flatnonzero(answers), tile["size"].to_numpy()
         overlaps = _overlaps(tile["tokens"], left, right)
-        similar = overlaps * ratio.denominator >= (sizes[left, None] + sizes[right] - overlaps) * ratio.numerator
+        similar = _reaches(overlaps, sizes[left, None] + sizes[right] - overlaps, ratio)
         first, second = np.nonzero(similar & ((left[:, None] < right) | ~answers[left, None]))
         return tile_links(tile["node"].to_numpy(), tile["copies"].to_numpy(), left[first], right[second])
 
