@@ -86,7 +86,7 @@ def mix_sources(
     sources = checkpointed(weighting(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
     sources = sources.withColumn("target", _target(sources, share, max_epochs))
     sources = sources.withColumn("quota", F.round("target").cast("long"))
-    sources, draws = checkpointed_with(sources, F.sum(_blocks_for(F.col("quota"), block_tokens)))
+    sources, draws = checkpointed_with(sources, F.sum(_draws(block_tokens)))
 
     counts = _shard_counts(sources, block_tokens, max(math.ceil(draws / shard_blocks), 1), seed)
     slots = _slots(lookup(counts, sources, "source", nulls_match=True), block_tokens, seed)
@@ -126,12 +126,20 @@ def filled_blocks(mix: Mix, documents: DataFrame) -> DataFrame:
 
 
 def mixed_documents(mix: Mix, documents: DataFrame) -> DataFrame:
-    """The mix in whole documents, with all their columns: each once for every time its middle token is taken."""
-    spans = lookup(mix.blocks.select(F.inline("spans")), mix.documents.select("row", "document", "size"), "row")
-    middle = F.floor(F.col("size") / 2)
-    hits = spans.where(middle.between(F.col("start"), F.col("start") + F.col("length") - 1))
+    """The mix in whole documents, with all their columns, each as often as it is taken.
+
+    Of the documents that the blocks take only in part, those taken most fully go in, until they make
+    up their source's parts. A source thus misses its target by at most half a document.
+    """
+    taken = checkpointed(tokens_taken(mix).where("taken > 0").withColumn("part", F.col("taken") % F.col("size")))
+    cut = taken.where("part > 0")
+    ranked = with_preceding(cut, ["source"], [-F.col("part") / F.col("size"), "document"], sums={"before": F.col("size")})
+    owed = cut.groupBy("source").agg(F.sum("part").alias("owed"))
+    completed = lookup(ranked, owed, "source", nulls_match=True).where("2 * before + size <= 2 * owed")
+    copies = taken.selectExpr("document", "taken DIV size AS copies").union(completed.selectExpr("document", "1"))
+
     key, repeats = unused_name(documents, "document"), unused_name(documents, "repeats")
-    counts = hits.groupBy(F.col("document").alias(key)).agg(F.count("*").alias(repeats))
+    counts = copies.where("copies > 0").groupBy(F.col("document").alias(key)).agg(F.sum("copies").alias(repeats))
     counted = documents.withColumn(key, _identity()).dropDuplicates([key]).join(counts, key)
     return counted.withColumn(repeats, F.explode(F.sequence(F.lit(1), repeats))).drop(key, repeats)
 
@@ -162,6 +170,12 @@ def _blocks_for(tokens: Column, block_tokens: int) -> Column:
     return _quotient(tokens + block_tokens - 1, block_tokens)
 
 
+def _draws(block_tokens: int) -> Column:
+    """How many blocks hold a source's quota. Every epoch starts with a new block."""
+    quota, size = F.col("quota"), F.greatest("source_size", F.lit(1))
+    return _quotient(quota, size) * _blocks_for(size, block_tokens) + _blocks_for(quota % size, block_tokens)
+
+
 def _target(sources: DataFrame, share: float, max_epochs: int) -> Column:
     """Raise the tokens per unit of weight until the capped targets add up. Each pass returns three sums."""
     weight, cap = F.col("weight"), (F.col("source_size") * max_epochs).cast("double")
@@ -202,7 +216,7 @@ def _shard_counts(sources: DataFrame, block_tokens: int, shards: int, seed: int)
     Every draw that a source is owed falls on a random shard. The counts are thus multinomial, but
     with fixed totals per source, where free draws would miss the targets and overrun the caps.
     """
-    last = _blocks_for(F.col("quota"), block_tokens) - 1
+    last = _draws(block_tokens) - 1
     firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_DRAWS_PER_ROW)))
     runs = sources.where(F.col("quota") > 0).select("source", last.alias("last"), firsts.alias("first"))
     draws = spread(runs, "source", "first").select(
