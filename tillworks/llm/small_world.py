@@ -106,6 +106,10 @@ class SmallWorld:
 
     def _link_back(self, nodes: np.ndarray, newcomers: np.ndarray, layer: int) -> None:
         """Link each node to its newcomer. A node that runs out of places chooses among old and new links."""
+        is_new = (self.neighbours[self._places(nodes, layer)] != newcomers[:, None]).all(axis=1)
+        if not is_new.any():
+            return
+        nodes, newcomers = nodes[is_new], newcomers[is_new]
         order = np.argsort(nodes, kind="stable")
         firsts = np.flatnonzero(changes(nodes[order]))
         counts = np.diff(firsts, append=len(nodes))
