@@ -22,7 +22,9 @@ Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
-def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
+def map_batches(
+    rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str | StructType
+) -> DataFrame:
     """Like `mapInArrow`, for a function that yields plain columns in the order of `schema`."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)

@@ -91,7 +91,9 @@ class _Text(NamedTuple):
         order = reduced.induce(reduced._plain(reduced.sorted_valleys()), lambda: _carry_nothing)
         return spilled((valleys[placed.positions] for placed in order), np.int32)[::-1]
 
-    def induce(self, seeds: _Seeds, carrier: Callable[[], _Carrier], values_look_back: bool = False) -> Iterator[_Placed]:
+    def induce(
+        self, seeds: _Seeds, carrier: Callable[[], _Carrier], values_look_back: bool = False
+    ) -> Iterator[_Placed]:
         """From ascending valleys to all suffixes, descending."""
 
         def falling() -> Iterator[np.ndarray]:

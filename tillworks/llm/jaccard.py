@@ -77,7 +77,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     """
     groups = jaccard_groups(documents, shingle_words, threshold)
     key = unused_name(documents, "document")
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct("doc_id", "text_hash").alias(key))
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = kept.select(F.struct("doc_id", "text_hash").alias(key))
     keyed = documents.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
     return keyed.dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
 
@@ -90,8 +91,9 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     counts = np.bincount(words.rows, minlength=len(texts))
     short = np.flatnonzero((counts > 0) & (counts < shingle_words))
     if len(short):
-        placed = words.hashes[ranges(offsets_of(counts)[short], counts[short])] + ranges(0, counts[short]).view(np.uint64)
-        wholes = np.add.reduceat(scrambled(placed), offsets_of(counts[short])[:-1])
+        starts, lengths = offsets_of(counts)[short], counts[short]
+        placed = words.hashes[ranges(starts, lengths)] + ranges(0, lengths).view(np.uint64)
+        wholes = np.add.reduceat(scrambled(placed), offsets_of(lengths)[:-1])
         places = np.searchsorted(rows, short)
         hashes, rows = np.insert(hashes, places, wholes), np.insert(rows, places, short)
 
@@ -161,7 +163,7 @@ def _grouped(sets: DataFrame, group_size: int) -> DataFrame:
     load = F.greatest(F.count("*") / group_size, F.sum("size") / _GROUP_TOKENS)
     crowds = sets.groupBy("least_token").agg(F.ceil(load).alias("parts"))
     group = F.xxhash64("least_token", F.pmod(F.xxhash64("node"), F.col("parts")))
-    return checkpointed(lookup(sets, crowds, "least_token").select("node", "size", "copies", "tokens", group.alias("group")))
+    return checkpointed(lookup(sets, crowds, "least_token").withColumn("group", group).drop("least_token", "parts"))
 
 
 def _qualifying_groups(members: DataFrame, ratio: Fraction) -> DataFrame:

@@ -125,5 +125,5 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _verdicts(scored: DataFrame, score: str, threshold: float) -> DataFrame:
-    predicted = (F.col(score) >= threshold).cast("int")
-    return scored.select("doc_id", is_held_out().alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted"))
+    predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), F.col(score).alias("score"), predicted)

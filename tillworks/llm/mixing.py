@@ -109,14 +109,17 @@ def tokens_taken(mix: Mix) -> DataFrame:
 
 def filled_blocks(mix: Mix, documents: DataFrame) -> DataFrame:
     """The training data itself: `shard`, `slot`, `source` and the block's `tokens`."""
-    spans = lookup(mix.blocks.select("shard", "slot", F.inline("spans")), mix.documents.select("row", "document"), "row")
+    identities = mix.documents.select("row", "document")
+    spans = lookup(mix.blocks.select("shard", "slot", F.inline("spans")), identities, "row")
     uses = spans.groupBy("document").agg(
         F.collect_list(F.struct("shard", "slot", "position", "start", "length")).alias("uses")
     )
     texts = documents.select(_identity().alias("document"), "source", "text").dropDuplicates(["document"])
 
     def cut(tokens: Column) -> Column:
-        return F.transform("uses", lambda use: use.withField("tokens", F.slice(tokens, use["start"] + 1, use["length"])))
+        return F.transform(
+            "uses", lambda use: use.withField("tokens", F.slice(tokens, use["start"] + 1, use["length"]))
+        )
 
     # Binding the tokens as a lambda's argument splits each text once, not once per use.
     cuts = F.transform(F.array(F.regexp_extract_all("text", F.lit(TOKEN), 0)), cut)[0]
@@ -133,7 +136,8 @@ def mixed_documents(mix: Mix, documents: DataFrame) -> DataFrame:
     """
     taken = checkpointed(tokens_taken(mix).where("taken > 0").withColumn("part", F.col("taken") % F.col("size")))
     cut = taken.where("part > 0")
-    ranked = with_preceding(cut, ["source"], [-F.col("part") / F.col("size"), "document"], sums={"before": F.col("size")})
+    fullest_first = [-F.col("part") / F.col("size"), "document"]
+    ranked = with_preceding(cut, ["source"], fullest_first, sums={"before": F.col("size")})
     owed = cut.groupBy("source").agg(F.sum("part").alias("owed"))
     completed = lookup(ranked, owed, "source", nulls_match=True).where("2 * before + size <= 2 * owed")
     copies = taken.selectExpr("document", "taken DIV size AS copies").union(completed.selectExpr("document", "1"))

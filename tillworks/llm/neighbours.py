@@ -97,7 +97,7 @@ def nearest_neighbours(
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding")
-    rows = embeddings.select(F.col("vec_id").cast("long"), vector).where(F.col("vec_id").isNotNull() & is_usable(vector))
+    rows = embeddings.select(F.col("vec_id").cast("long"), vector).where(F.isnotnull("vec_id") & is_usable(vector))
     return rows.distinct().withColumn("dimensions", F.size(vector))
 
 

@@ -242,4 +242,5 @@ def _traits(before: str, value: str, after: str) -> tuple[int, ...]:
         return 0 if not char.strip() else 1 if char.isalnum() else 2 if char in "\"'<>()[]" else 3
 
     digits = len(_digits(value))
-    return min(len(value) // 8, 3), (digits > 0) + (2 * digits > len(value)), neighbour(before[-1:]), neighbour(after[:1])
+    digit_share = (digits > 0) + (2 * digits > len(value))
+    return min(len(value) // 8, 3), digit_share, neighbour(before[-1:]), neighbour(after[:1])

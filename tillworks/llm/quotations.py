@@ -135,7 +135,9 @@ def _fingerprints(passage: Column) -> Column:
         fragments = F.concat(lines, F.split(whole, r" (?<=[.!?] )"))
         texts = F.array_union(F.array(whole), F.filter(fragments, lambda text: F.length(text) >= _MIN_FRAGMENT))
         level = passage[0]["level"].alias("level")
-        return F.transform(texts, lambda text: F.struct(level, F.xxhash64(text).alias("hash"), F.length(text).alias("chars")))
+        return F.transform(
+            texts, lambda text: F.struct(level, F.xxhash64(text).alias("hash"), F.length(text).alias("chars"))
+        )
 
     normalized = F.transform(passage["body"], lambda body: F.trim(F.regexp_replace(F.lower(body), r"[\s ]+", " ")))
     return F.transform(F.array(normalized), of_lines)[0]
