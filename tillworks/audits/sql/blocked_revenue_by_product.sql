@@ -5,7 +5,7 @@ SELECT
     count(*) AS blocked_items,
     count(DISTINCT order_id) AS blocked_orders,
     sum(quantity)::BIGINT AS blocked_units,
-    round(sum(quantity * unit_price::DECIMAL(26, 8)), 2)::DOUBLE AS blocked_revenue
+    round(sum(quantity * unit_price::VARCHAR::DECIMAL(28, 16)), 2)::DOUBLE AS blocked_revenue
 FROM ${surviving_items} AS items
 JOIN ${silver_orders} USING (order_id)
 LEFT JOIN ${surviving_products} AS listed ON listed.product_id = items.product_id

@@ -25,6 +25,10 @@ class Feed:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def integer_columns(self) -> list[str]:
+        return [name for name, kind in self.types.items() if kind == "int"]
+
     @property
     def key(self) -> str:
         return self.columns[0]

@@ -1,9 +1,9 @@
-"""Sums of money that do not depend on the order of the rows.
+"""Sums of money in which only the total is rounded, whatever the order of the rows.
 
 Adding prices as doubles gives totals that change with the partitioning, and wide decimals are slow
-and overflow on one absurd price. An *amount* is instead a pair of whole numbers held in doubles:
-cents, and millionths of a cent for prices with more than two decimals. Such sums are exact for
-prices of up to eight decimals and totals of up to 90 trillion; larger totals only lose digits.
+and overflow on one absurd price. An *amount* is instead held in three doubles. Cents and millionths
+of a cent are whole numbers, which add up exactly for totals of up to 90 trillion. The third is the
+rest: what a price has beyond eight decimals, or all of a price that is too large to count in cents.
 """
 
 from __future__ import annotations
@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_PARTS_PER_CENT = 1_000_000
+AMOUNT_TYPE = "struct<cents: double, parts: double, rest: double>"
+
+_FIELDS = ("cents", "parts", "rest")
+_PARTS_PER_CENT = 1e6
+_PARTS_PER_UNIT = 100 * _PARTS_PER_CENT
+_COUNTABLE = 1e13
 
 
 def to_cents(value: Column | str) -> Column:
@@ -24,22 +29,33 @@ def from_cents(cents: Column | str) -> Column:
 
 
 def amount(quantity: Column | str = "quantity", price: Column | str = "unit_price") -> Column:
-    """The unrounded amount of `quantity` units at `price`."""
-    units, cents = _column(quantity), to_cents(price)
-    parts = F.rint((_column(price) - from_cents(cents)) * (100 * _PARTS_PER_CENT))
-    return _pair(units * cents, units * parts)
+    """The unrounded amount of `quantity` units at `price`, which is not negative."""
+    units, price = _column(quantity), _column(price)
+    cents = to_cents(price)
+    parts = F.rint((price - from_cents(cents)) * _PARTS_PER_UNIT)
+    # Decimals hold the price as it was written. Only the rare price that is not in whole cents pays for them.
+    counted = from_cents(cents).cast("decimal(16, 2)") + (parts / _PARTS_PER_UNIT).cast("decimal(9, 8)")
+    rest = (price.cast("decimal(35, 22)") - counted).cast("double")
+    return (
+        F.when(price >= _COUNTABLE, _amount(0.0, 0.0, units * price))
+        .when(price == from_cents(cents), _amount(units * cents, 0.0, 0.0))
+        .otherwise(_amount(units * cents, units * parts, units * rest))
+    )
 
 
 def total(amounts: Column | str, over: WindowSpec | None = None) -> Column:
     """Aggregate amounts into an amount, which can be aggregated again."""
-    sums = [F.sum(_column(amounts)[field]) for field in ("cents", "parts")]
-    return _pair(*(sums if over is None else [each.over(over) for each in sums]))
+    sums = [F.sum(_column(amounts)[field]) for field in _FIELDS]
+    return _amount(*(sums if over is None else [each.over(over) for each in sums]))
 
 
 def rounded(value: Column | str) -> Column:
     """The amount as a number, rounded half-up to cents."""
-    value = _column(value)
-    return from_cents(value["cents"] + F.floor(value["parts"] / _PARTS_PER_CENT + 0.5))
+    cents, parts, rest = (_column(value)[field] for field in _FIELDS)
+    # Taking the summed rest to sixteen decimals removes the noise of adding doubles, which would break ties.
+    all_parts = parts + F.rint(rest * _PARTS_PER_UNIT**2) / _PARTS_PER_UNIT
+    in_cents = from_cents(cents + F.floor(all_parts / _PARTS_PER_CENT + 0.5))
+    return F.when(F.abs(rest) < _COUNTABLE, in_cents).otherwise(from_cents(cents) + rest)
 
 
 def rounded_total(amounts: Column | str) -> Column:
@@ -47,8 +63,8 @@ def rounded_total(amounts: Column | str) -> Column:
     return F.coalesce(rounded(total(amounts)), F.lit(0.0))
 
 
-def _pair(cents: Column, parts: Column) -> Column:
-    return F.struct(cents.alias("cents"), parts.alias("parts"))
+def _amount(*values: Column | float) -> Column:
+    return F.struct(*[F.lit(value).alias(field) for field, value in zip(_FIELDS, values)])
 
 
 def _column(value: Column | str) -> Column:

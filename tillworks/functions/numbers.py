@@ -35,6 +35,20 @@ def read_integer(text: Column) -> Column:
     return F.when(is_written_as(text, rf"\s*+{INTEGER}\s*+"), text.try_cast("int"))
 
 
+def read_whole_number(text: Column) -> Column:
+    """A decimal number whose value is a 32-bit integer, such as ' 2', '2.0' or '2e1'; otherwise null.
+
+    Whether it is whole is read from its digits, since a double would take 2.00000000000000000001 for 2.
+    """
+    digits = F.regexp_replace(text, r"[eE].*|\D", "")
+    significant = F.length(F.rtrim(digits, F.lit("0")))
+    decimals = F.length(F.regexp_extract(text, r"\.(\d*)", 1)) - (F.length(digits) - significant)
+    exponent = F.coalesce(F.regexp_substr(text, F.lit(r"(?<=[eE])[+-]?\d+")).cast("double"), F.lit(0))
+    is_whole = is_written_as(text, rf"\s*+{DECIMAL}\s*+") & ((significant == 0) | (decimals <= exponent))
+    is_plain = is_written_as(text, rf"\s*+{INTEGER}(?:\.0*+)?\s*+")
+    return F.when(is_plain | is_whole, text.try_cast("double").try_cast("int"))
+
+
 def null_outside(number: Column, lowest: float, highest: float) -> Column:
     return F.when(number.between(lowest, highest), number)
 

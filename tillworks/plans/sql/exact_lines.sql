@@ -1,2 +1,2 @@
 -- The wide sales table with each line's value as a decimal, which adds up without error.
-SELECT *, quantity * unit_price::DECIMAL(26, 8) AS amount FROM ${order_lines}
+SELECT *, quantity * unit_price::VARCHAR::DECIMAL(28, 16) AS amount FROM ${order_lines}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.feeds import Feed
+from tillworks.functions.numbers import read_whole_number
 from tillworks.operators.running import with_preceding
 from tillworks.sources.filesystem import Folder
 
@@ -38,15 +39,39 @@ def feed_path(spark: SparkSession, landing_dir: str, feed: Feed) -> str:
     raise FileNotFoundError(f"{landing_dir} holds no {feed.name} feed")
 
 
-def read_feed_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """Read a feed with its declared types, finding columns by name. Further columns follow as text."""
+def feed_header(spark: SparkSession, path: str, feed: Feed) -> list[str]:
+    """The lowercased column names of a landed feed, which must include the declared ones."""
     header = [name.lower() for name in spark.read.options(**CSV_FORMAT).csv(path).columns]
     missing = [name for name in feed.columns if name not in header]
     if missing:
         raise ValueError(f"the {feed.name} feed at {path} lacks the columns {', '.join(missing)}")
-    schema = ", ".join(f"`{name}` {feed.types.get(name, 'string')}" for name in header)
+    return header
+
+
+def text_schema(header: list[str]) -> str:
+    return ", ".join(f"`{name}` string" for name in header)
+
+
+def read_feed_text(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """Read a feed as text, finding its columns by name. Further columns follow them."""
+    header = feed_header(spark, path, feed)
     further = [f"`{name}`" for name in header if name not in feed.columns]
-    return csv_scan(spark, path, schema).select(*feed.columns, *further)
+    return csv_scan(spark, path, text_schema(header)).select(*feed.columns, *further)
+
+
+def with_feed_types(text: DataFrame, feed: Feed) -> DataFrame:
+    """Give a feed's integer columns their type. Exports write 2 as '2.0' or with padding, and both are read."""
+    return text.withColumns({name: read_whole_number(F.col(name)) for name in feed.integer_columns})
+
+
+def is_unreadable(column: str) -> Column:
+    """Whether `with_feed_types` turns a value into null."""
+    return F.isnotnull(column) & F.isnull(read_whole_number(F.col(column)))
+
+
+def read_feed_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """Read a feed with its declared types. Further columns follow as text."""
+    return with_feed_types(read_feed_text(spark, path, feed), feed)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
