@@ -15,7 +15,8 @@ from tests.support import at, rows
 from tillworks.functions import money
 from tillworks.functions.csv_fields import split_fields
 from tillworks.functions.dates import period_start, utc_date
-from tillworks.functions.match_keys import email_key, label_key, person_name_key, phone_key
+from tillworks.functions.match_keys import email_key, label_key, person_name_key, phone_key, short_name_key
+from tillworks.functions.numbers import read_whole_number
 
 
 def evaluate(spark, function, inputs):
@@ -42,6 +43,31 @@ def test_money_totals_equal_decimal_arithmetic(spark, partitions):
     }
 
 
+def test_no_price_is_rounded_before_it_is_summed(spark):
+    totals = {
+        (3_000_000, 0.333333333333): 1_000_000.00,
+        (1, 1.004999999): 1.00,
+        (2_000_000_000, 4e-9): 8.00,
+        (1, 1e307): 1e307,
+        (1, 1.005): 1.01,
+        (1_000_000, 0.000000005): 0.01,
+        (1_000_000, 7.000000015): 7_000_000.02,
+        (2_000_000_000, 2.5e-12): 0.01,
+        (1, 1e-300): 0.0,
+    }
+    table = spark.createDataFrame(list(totals), "quantity int, unit_price double")
+    summed = table.groupBy("quantity", "unit_price").agg(money.rounded_total(money.amount()))
+    assert {(quantity, price): total for quantity, price, total in rows(summed)} == totals
+
+
+def test_whole_numbers_in_any_decimal_notation(spark):
+    readable = {" 3\t": 3, "2.0": 2, "+2.": 2, "-0.0": 0, "2e1": 20, "250e-1": 25, ".5E1": 5, "0e999": 0}
+    readable |= {"2147483647.00": 2**31 - 1, "-2147483648": -(2**31)}
+    unreadable = ["two", "2.5", "25e-1", "2147483648", "1e999", "1e-999", "NaN", "2d", " ", "."]
+    cases = readable | dict.fromkeys([*unreadable, "2.00000000000000000001", None])
+    assert evaluate(spark, read_whole_number, cases) == list(cases.values())
+
+
 def test_an_absurd_price_does_not_fail_a_sum(spark):
     table = spark.sql("SELECT 2 AS quantity, explode(array(1e30, 0.5D)) AS unit_price")
     assert rows(table.agg(money.rounded_total(money.amount()))) == [(pytest.approx(2e30),)]
@@ -74,8 +100,9 @@ def test_periods_are_cut_in_utc_whatever_the_time_zone(cluster):
     [
         (phone_key, {"+1 (555) 010-0001": "5550100001", "555-0100": None, "1-000-000-0000": None}),
         (email_key, {"a@shop.example": "a@shop.example", "none": None}),
-        (label_key, {"U.K.": "uk", "Groceries": "grocery", "São Paulo - ring twice": "saopaulo"}),
-        (person_name_key, {'Zoë "Zo" Lee-Park, Jr.': "zoelee", "Иван Петров": "иванпетров", "???": None}),
+        (label_key, {"U.K.": "uk", "Groceries": "grocery", "São Paulo - Sé": "saopaulose"}),
+        (person_name_key, {'Zoë "Zo" Lee-Park, Jr.': "zoezoleeparkjr", "Иван Петров": "иванпетров", "???": None}),
+        (short_name_key, {'Zoë "Zo" Lee-Park, Jr. - ring twice': "zoelee", "Иван Петров": "иванпетров"}),
     ],
 )
 def test_match_keys(spark, key, cases):

@@ -4,6 +4,8 @@ from datetime import date
 from random import Random
 from string import ascii_lowercase
 
+import pytest
+
 from tests.support import assert_same_rows, customer, item, order, product, rows, update
 from tillworks.matching.customers import customer_fuzzy_match
 from tillworks.matching.labels import label_alias_discovery
@@ -74,16 +76,58 @@ def test_a_common_name_in_a_large_city_or_a_placeholder_email_merges_nobody(spar
     assert rows(merged, "customer_id", "person_id") == [("villager1", "villager0")]
 
 
+def test_relatives_who_share_a_phone_stay_apart(spark, shop):
+    households = [
+        [("Tim Lee", None), ("Kim Lee", None), ("Tom Lee", None)],
+        [("Li", 30), ("Wu", 30)],
+        [("Mario Castellan", 44), ("Mario Castellan", None), ("Maria Castellan", 19)],
+        [("John Smith Sr.", None), ("John Smith", None), ("John Smith Jr.", None)],
+        [("Jean-Pierre Roux", 30), ("Jean Roux", 30), ("Jean-Claude Roux", 30)],
+        [("Anna Berg", 30), ("Anna Berg-Holm", 32)],
+    ]
+    accounts = [
+        customer(f"{home}{n}", customer_name=name, age=age, phone=f"555-010-010{home}")
+        for home, members in enumerate(households)
+        for n, (name, age) in enumerate(members)
+    ]
+    merged = customer_fuzzy_match(spark, shop(raw_customers=accounts)).where("customer_id != person_id")
+    assert rows(merged, "customer_id", "person_id") == [("51", "50")]
+
+
+@pytest.mark.parametrize("people", [1000, 15_000])
+def test_planted_duplicates_are_found_in_small_and_large_shops(spark, shop, people):
+    random, accounts = Random(9), []
+
+    def word():
+        return "".join(random.choices(ascii_lowercase, k=7))
+
+    for n in range(people):
+        surname, home = word(), {"email": f"{n}@shop.example", "city": f"Town {n % 50}"}
+        own = customer(f"{n}a", customer_name=f"{word()} {surname}", age=20 + n % 60, **home)
+        accounts.append(own)
+        if n % 10 == 0:
+            name, slip = own["customer_name"], random.randrange(15)
+            accounts.append(own | {"customer_id": f"{n}b", "customer_name": name[:slip] + name[slip + 1 :]})
+        if n % 7 == 0:
+            accounts.append(own | {"customer_id": f"{n}c", "customer_name": f"{word()} {surname}"})
+
+    merged = customer_fuzzy_match(spark, shop(raw_customers=accounts)).where("customer_id != person_id")
+    found, planted = set(rows(merged, "customer_id", "person_id")), {(f"{n}b", f"{n}a") for n in range(0, people, 10)}
+    assert found <= planted and len(found) >= 0.88 * len(planted)
+
+
 def test_aliases_are_proposed_from_spelling_and_from_shared_customers(spark, shop):
-    countries = ["usa", "US", "uk", "U.K.", "Germany", "germany", "Germny", "Peru", "unknown", None]
+    countries = ["usa", "US", "uk", "U.K.", *["Germany", "germany"] * 5, "Germny", "Peru", "unknown", None]
+    countries += ["Iraq", "Iran", "Iran", "Iceland", "Ireland", "Ireland", "Germany - ask at the door"]
     accounts = [customer(f"C{n}", country=name) for n, name in enumerate(countries)]
     residents = [customer(f"{city}{n}", city=city) for city in ("Oldtown", "Newtown", "Newton") for n in range(3)]
     shipped = [
         order(f"O{n}", each["customer_id"], shipping_city=each["city"].replace("Oldtown", "Newtown"))
         for n, each in enumerate(residents)
     ]
-    spelled = [order("X", status=status) for status in ("canceled", "canceled", "cancelled")]
-    products = [product("P", category=name) for name in ("grocery", "Groceries", "Garden")]
+    spelled = [order("X", status=status) for status in ("canceled", "undelivered", *["cancelled", "delivered"] * 10)]
+    categories = ("grocery", "Groceries", "Garden", "Garden - Tools", "Garden - Seeds")
+    products = [product("P", category=name) for name in categories]
     data_dir = shop(raw_customers=accounts + residents, raw_orders=shipped + spelled, raw_products=products)
     assert_same_rows(
         rows(label_alias_discovery(spark, data_dir), "column_name", "label", "proposed_label", "evidence"),
@@ -91,6 +135,7 @@ def test_aliases_are_proposed_from_spelling_and_from_shared_customers(spark, sho
             ("country", "Us", "USA", "similar_spelling"),
             ("country", "U.k.", "UK", "same_letters"),
             ("country", "Germny", "Germany", "similar_spelling"),
+            ("country", "Germany - Ask At The Door", "Germany", "pasted_note"),
             ("country", "Unknown", None, "placeholder"),
             ("category", "Groceries", "Grocery", "same_letters"),
             ("status", "canceled", "cancelled", "similar_spelling"),

@@ -21,6 +21,7 @@ _BARE_LETTERS = {
 
 # Free text that was pasted after a value, as in "Oslo - ring twice".
 _PASTED_NOTE = r"\s-\s.*"
+_GENERATION = r"(?i:\b[js]r\b)"
 
 
 def without_accents(text: Column) -> Column:
@@ -28,16 +29,30 @@ def without_accents(text: Column) -> Column:
     return F.translate(F.lower(text), "".join(_BARE_LETTERS), "".join(_BARE_LETTERS.values()))
 
 
+def without_notes(text: Column) -> Column:
+    """The text without a pasted note or a quoted nickname. What is left is weaker evidence than the whole."""
+    return F.regexp_replace(text, rf'{_PASTED_NOTE}|"[^"]*"', "")
+
+
 def label_key(label: Column) -> Column:
-    """A label's letters and digits, in the singular."""
-    letters = F.regexp_replace(without_accents(label), rf"{_PASTED_NOTE}|[^\p{{L}}\p{{M}}\p{{N}}]", "")
+    """All of a label's letters and digits, in the singular."""
+    letters = F.regexp_replace(without_accents(label), r"[^\p{L}\p{M}\p{N}]", "")
     return F.regexp_replace(F.regexp_replace(letters, r"(?<=...)ies$", "y"), r"(?<=...)s$", "")
 
 
 def person_name_key(name: Column) -> Column:
-    """A name's letters, without a quoted nickname, 'Jr.' or 'Sr.' and the second half of a double name."""
-    additions = rf'{_PASTED_NOTE}|"[^"]*"|\b[js]r\b|(?<=\p{{L}})-\p{{L}}+'
-    return F.nullif(F.regexp_replace(without_accents(name), rf"{additions}|[^\p{{L}}\p{{M}}]", ""), F.lit(""))
+    """All of a name's letters."""
+    return F.nullif(F.regexp_replace(without_accents(name), r"[^\p{L}\p{M}]", ""), F.lit(""))
+
+
+def short_name_key(name: Column) -> Column:
+    """The key that a name would have without notes, 'Jr.' or 'Sr.' and the second half of a double name."""
+    return person_name_key(F.regexp_replace(without_notes(name), rf"{_GENERATION}|(?<=\p{{L}})-\p{{L}}+", ""))
+
+
+def generation(name: Column) -> Column:
+    """'jr' or 'sr' if the name has that suffix, else null."""
+    return F.lower(F.regexp_substr(without_notes(name), F.lit(_GENERATION)))
 
 
 def email_key(clean_email: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.changes.upsert import current_records
 from tillworks.feeds import CUSTOMERS
-from tillworks.functions.match_keys import email_key, label_key, person_name_key, phone_key
+from tillworks.functions.match_keys import email_key, generation, label_key, person_name_key, phone_key, short_name_key
 from tillworks.operators.components import connected_components, links_by_shared_value
 from tillworks.operators.edit_distance import close_texts
 from tillworks.operators.joins import lookup, with_parent
@@ -23,8 +23,12 @@ PERSONS = "persons"
 
 # A name and a clue identify a person if a stranger would have both with less than this probability.
 MAX_COINCIDENCE = 0.05
-# In a shop with fewer accounts than this, counting would make every name and clue seem common.
-MIN_POPULATION = 10_000
+# Shares are smoothed as if every shop also had so many accounts, each with a name and clues of its own.
+PRIOR_ACCOUNTS = 10_000
+# A name may have its first typo from this many letters on, and its second from that many.
+LETTERS_FOR_TYPOS = (7, 12)
+# Ages are given at sign-up, so one person's may differ by some years.
+MAX_AGE_GAP = 5
 
 
 def contact_keys() -> list[Column]:
@@ -57,7 +61,7 @@ def telling_spellings(evidence: DataFrame, population: int) -> DataFrame:
     clues = evidence.groupBy("clue").agg(F.count("*").alias("with_clue"))
     names = evidence.groupBy("name").agg(F.count_distinct("customer_id").alias("with_name"))
     strangers, namesakes = (F.col(count) - F.col("with_both") + 1 for count in ("with_clue", "with_name"))
-    coincidence = strangers / max(population, MIN_POPULATION) * namesakes
+    coincidence = strangers / (population + PRIOR_ACCOUNTS) * namesakes
     return (
         lookup(lookup(spellings, clues, "clue"), names, "name")
         .where(coincidence < MAX_COINCIDENCE)
@@ -68,15 +72,18 @@ def telling_spellings(evidence: DataFrame, population: int) -> DataFrame:
 def same_person_links(sightings: DataFrame, population: int) -> DataFrame:
     """Edges between accounts that agree in their name and in one more thing.
 
-    With a shared email or phone, names may be two typos apart. A shared city and age is weaker
-    evidence and allows one. A contact alone is not enough, since a family or a front desk shares it.
+    With a shared email or phone, long names may be two typos apart, though not in their first letter,
+    or one may be the other with something added. A shared city and age is weaker evidence and allows
+    only one typo. A contact alone is not enough, since a family or a front desk shares it.
     """
+    name = F.col("customer_name")
     home = F.nullif(label_key(rules.shipping_city(F.col("city"))), F.lit(""))
     clues = [*((key, 2) for key in contact_keys()), (F.concat(home, F.lit(" "), F.col("age").cast("string")), 1)]
     evidence = materialize(
         sightings.select(
             "customer_id",
-            person_name_key(F.col("customer_name")).alias("name"),
+            person_name_key(name).alias("name"),
+            F.coalesce(short_name_key(name), person_name_key(name)).alias("short_name"),
             F.inline(F.array(*[F.struct(key.alias("clue"), F.lit(typos).alias("typos")) for key, typos in clues])),
         )
         .dropna()
@@ -86,10 +93,50 @@ def same_person_links(sightings: DataFrame, population: int) -> DataFrame:
     accounts = spellings.select("clue", "name", "account")
     same_name = lookup(evidence, accounts, ["clue", "name"]).select("customer_id", "account")
 
-    close = close_texts(spellings.where("disputed"), ["clue", "typos"], "name").where("distance <= typos")
+    letters = F.least(F.length("text_a"), F.length("text_b"))
+    close = close_texts(spellings.where("disputed"), ["clue", "typos"], "name").where(
+        F.expr("distance <= typos AND left(text_a, 1) = left(text_b, 1)")
+        & (letters >= F.get(F.lit(list(LETTERS_FOR_TYPOS)), F.col("distance") - 1))
+    )
+    # If two names shorten to the same, like Jean-Pierre and Jean-Claude, it is open which of them it means.
+    lengthened = (
+        lookup(evidence.where("typos > 1 AND name != short_name"), accounts, ["clue", "name"], "left_semi")
+        .groupBy("clue", F.col("short_name").alias("text_a"))
+        .agg(F.min("name").alias("text_b"), F.max("name").alias("rival"))
+        .where("text_b = rival")
+    )
+    pairs = union_all([close, lengthened])
     for side in ("a", "b"):
-        close = lookup(close, accounts.toDF("clue", f"text_{side}", side), ["clue", f"text_{side}"])
-    return same_name.toDF("a", "b").unionByName(close.select("a", "b"))
+        pairs = lookup(pairs, accounts.toDF("clue", f"text_{side}", side), ["clue", f"text_{side}"])
+    return same_name.toDF("a", "b").unionByName(pairs.select("a", "b"))
+
+
+def split_relatives(linked: DataFrame) -> DataFrame:
+    """The `person_id` of accounts with a `component`, which falls apart where ages or generations conflict.
+
+    Splitting whole components keeps an account without an age or suffix from bridging two relatives.
+    """
+    described = materialize(
+        linked.select(
+            "customer_id",
+            "component",
+            F.nullifzero("age").alias("age"),
+            generation(F.col("customer_name")).alias("generation"),
+        )
+    )
+    ages = F.col("ages")
+    gaps = F.filter(ages, lambda age, index: age - F.get(ages, index - 1) > MAX_AGE_GAP)
+    families = (
+        described.groupBy("component")
+        .agg(F.sort_array(F.collect_set("age")).alias("ages"), F.expr("min(generation) != max(generation) AS has_both"))
+        .select("component", "has_both", gaps.alias("gaps"))
+    )
+    age_band = F.when(F.isnotnull("age") | (F.size("gaps") == 0), F.size(F.filter("gaps", lambda g: g <= F.col("age"))))
+    suffix = F.when(F.col("has_both"), F.col("generation"))
+    person = F.struct("component", age_band.alias("band"), suffix.alias("suffix"))
+    placed = lookup(described, families, "component").select("customer_id", person.alias("person"))
+    person_ids = placed.groupBy("person").agg(F.min("customer_id").alias("person_id"))
+    return lookup(placed, person_ids, "person").drop("person")
 
 
 def best_records(accounts: DataFrame) -> DataFrame:
@@ -136,7 +183,7 @@ def resolve_persons(warehouse: Warehouse, raw: DataFrame, updates: DataFrame) ->
     ever_seen = union_all([clean_customers(raw), rules.standardize(updates.where("NOT is_deleted"), CUSTOMERS)])
     links = same_person_links(with_parent(ever_seen, accounts, "customer_id"), population)
     persons = connected_components(accounts.select("customer_id"), "customer_id", links)
-    person_ids = persons.select("customer_id", F.col("component").alias("person_id"))
+    person_ids = split_relatives(persons.join(accounts, "customer_id"))
     warehouse.replace(ACCOUNT_PERSONS, person_ids.join(accounts, "customer_id"))
     store_best_records(warehouse)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.audits.raw_feeds import label_mappings
 from tillworks.feeds import CUSTOMERS, ORDERS, PRODUCTS
-from tillworks.functions.match_keys import label_key
+from tillworks.functions.match_keys import label_key, without_notes
 from tillworks.operators.dedupe import dedupe_by_key
 from tillworks.operators.edit_distance import close_texts
 from tillworks.operators.joins import lookup
@@ -30,6 +30,8 @@ PLACEHOLDER_KEYS = ("", "na", "none", "null", "unknown")
 
 LETTERS_PER_TYPO = 4
 MIN_WITNESSES = 3
+# A slip is at least so many times rarer than what was meant. Two real labels that look alike seldom are.
+SLIP_RARITY = 10
 
 
 def describe_labels(mappings: DataFrame) -> DataFrame:
@@ -52,17 +54,26 @@ def describe_labels(mappings: DataFrame) -> DataFrame:
 
 
 def by_spelling(labels: DataFrame) -> dict[str, DataFrame]:
-    """Proposals from equal keys and, except for cities, where real names are often alike, from typos."""
+    """Proposals from equal keys, from pasted notes and, except for cities, whose real names are often alike, typos.
+
+    A typo keeps the first letter. A standard label cut short by one letter is proposed however common that is.
+    """
     best = labels.groupBy("column_name", "key").agg(F.max("standing").alias("target"))
-    close = close_texts(labels.where(~F.col("column_name").isin(*CITY_COLUMNS)), ["column_name"], "key").where(
-        f"{LETTERS_PER_TYPO} * distance <= least(length(text_a), length(text_b)) "
-        "OR distance = 1 AND startswith(text_b, text_a)"
-    )
-    neighbours = close.selectExpr("column_name", "stack(2, text_a, text_b, text_b, text_a) AS (own, key)")
-    best_nearby = lookup(neighbours, best, ["column_name", "key"]).selectExpr("column_name", "own AS key", "target")
+
+    def proposals(keyed: DataFrame) -> DataFrame:
+        return lookup(keyed, best, ["column_name", "key"]).where("target > standing")
+
+    close = close_texts(labels.where(~F.col("column_name").isin(*CITY_COLUMNS)), ["column_name"], "key")
+    neighbours = close.selectExpr("column_name", "distance", "stack(2, text_a, text_b, text_b, text_a) AS (key, other)")
+    is_rare = f"{SLIP_RARITY} * standing.rows <= target.rows"
+    is_typo = f"{LETTERS_PER_TYPO} * distance <= least(length(own), length(key)) AND left(own, 1) = left(key, 1)"
+    is_cut_short = "target.standard AND distance = 1 AND startswith(key, own)"
+    respelled = lookup(labels, neighbours, ["column_name", "key"]).withColumnsRenamed({"key": "own", "other": "key"})
+    shortened = labels.withColumn("own", F.col("key")).withColumn("key", label_key(without_notes(F.col("label"))))
     return {
-        evidence: lookup(labels, targets, ["column_name", "key"]).where("target > standing")
-        for evidence, targets in {"same_letters": best, "similar_spelling": best_nearby}.items()
+        "same_letters": proposals(labels),
+        "similar_spelling": proposals(respelled).where(f"{is_rare} AND {is_typo} OR {is_cut_short}"),
+        "pasted_note": proposals(shortened.where("key != own")).where(is_rare),
     }
 
 
