@@ -11,9 +11,9 @@ from tillworks.definitions import definition
 from tillworks.models import HOLDOUT_START
 from tillworks.models.categories import category_imputation
 from tillworks.models.customers import customer_segments, repurchase_propensity
-from tillworks.models.demand import FORECAST_CUTOFF, category_demand_forecast
+from tillworks.models.demand import FORECAST_CUTOFF, category_demand_forecast, demand_forecast
 from tillworks.models.recommendations import product_recommendations
-from tillworks.models.returns import order_features, order_return_risk, score_return_risk
+from tillworks.models.returns import order_features, order_return_risk, score_return_risk, train_return_model
 from tillworks.plans.lines import load_lines
 
 
@@ -114,6 +114,28 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample, dated_lines):
     assert error < naive_error
 
 
+def test_a_seasonal_category_is_expected_back(spark):
+    days = [FORECAST_CUTOFF - timedelta(days=age) for age in range(700)]
+    demand = [("Steady", day, 10) for day in days] + [("Festive", day, 10) for day in days[30:] if day.month == 12]
+    forecast = demand_forecast(spark.createDataFrame(demand, "category string, order_date date, orders bigint"))
+    assert min(expected for (expected,) in rows(forecast.where("category = 'Festive'"), "forecast_orders")) > 2
+
+
+def test_every_category_bears_on_the_return_risk_however_many_there_are(spark, warehouse):
+    # The 1,500 common categories tell nothing. Half of the 100 rarer ones are always returned.
+    orders = spark.range(13_000).selectExpr(
+        "id AS order_id",
+        "'COD' AS payment_method",
+        "id % 2 = 0 AS returned",
+        "string(if(id < 12400, id DIV 8, 9000 + id % 100)) AS category",
+        "1.0D AS revenue",
+        "1L AS lines",
+    )
+    train_return_model(warehouse, orders)
+    scored = score_return_risk(warehouse, orders.where("order_id >= 12400"))
+    assert all((risk > 0.6 if returned else risk < 0.4) for returned, risk in rows(scored, "returned", "risk"))
+
+
 def shop_with_future(shop, future_seed, future_start, only_statuses_differ):
     """A shop whose past is always the same and whose future depends on the seed."""
     past, future = Random(0), Random(future_seed)

@@ -6,24 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_TRAITS = 1000
 
-
-def train_classifier(
-    examples: DataFrame, path: str, outcome: str, numbers: Sequence[str], traits: str | None = None
-) -> None:
-    """Learn a boolean `outcome` from numbers and, optionally, an array of text traits. Store the model."""
-    stages, inputs = [], list(numbers)
-    if traits:
-        stages.append(CountVectorizer(inputCol=traits, outputCol="trait_flags", vocabSize=MAX_TRAITS, binary=True))
-        inputs.append("trait_flags")
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    stages.append(LogisticRegression(family="binomial", regParam=0.01, tol=1e-4))
+def train_classifier(examples: DataFrame, path: str, outcome: str, numbers: Sequence[str]) -> None:
+    """Learn a boolean `outcome` from numbers, and store the model."""
+    stages = [
+        VectorAssembler(inputCols=list(numbers), outputCol="features"),
+        LogisticRegression(family="binomial", regParam=0.01, tol=1e-4),
+    ]
     model = Pipeline(stages=stages).fit(examples.withColumn("label", F.col(outcome).cast("double")))
     model.write().overwrite().save(path)
 

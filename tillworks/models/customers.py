@@ -18,8 +18,6 @@ from tillworks.sources.scratch import materialize, materialize_counted, scratch_
 
 HORIZON_DAYS = 90
 LOOKBACK_DAYS = (90, 180, 365)
-# Orders older than this all count as equally old, which keeps placeholder dates from standing out.
-OLDEST_DAYS = 730
 
 MEASURES = ("recency_days", "frequency", "monetary")
 
@@ -27,7 +25,7 @@ MEASURES = ("recency_days", "frequency", "monetary")
 def behaviour_at(orders: DataFrame, cutoff: date) -> DataFrame:
     """Per customer who had bought by the cutoff: their `behaviour` until then, and whether they `repurchased`."""
     age = F.date_diff(F.lit(cutoff), "order_date")
-    past_age = F.when(age >= 0, F.least(age, F.lit(OLDEST_DAYS)))
+    past_age = F.when(age >= 0, age)
     signals = [
         F.count(past_age),
         F.min(past_age),

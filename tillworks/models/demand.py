@@ -15,48 +15,69 @@ from tillworks.sources.scratch import materialize
 
 FORECAST_CUTOFF = date(2025, 12, 3)
 FORECAST_DAYS = 28
-SHARE_DAYS = 91
-HISTORY_DAYS = YEAR_IN_DAYS + FORECAST_DAYS
+# All history counts, but a day's weight halves every so many days.
+LEVEL_HALF_LIFE = 14
+SHARE_HALF_LIFE = 45
 
 
 def forecast_total(history: np.ndarray) -> np.ndarray:
-    """Continue `HISTORY_DAYS` daily totals by four weeks: level times weekday pattern times season.
+    """Continue whole weeks of daily totals by four weeks: level times weekday pattern times season.
 
-    The season is how much the same four weeks rose a year ago. Medians keep sale days out of all three.
+    The season is how much the same four weeks rose in earlier years, each year counting half as much
+    as the next. Medians keep sale days out of all three.
     """
     weeks = history.reshape(-1, 7)
     open_weeks = weeks[weeks.any(axis=1)]
     pattern = np.median(open_weeks, axis=0) + 1 if len(open_weeks) else np.ones(7)
     levelled = (weeks / pattern).ravel()
 
-    def level(start: int) -> float:
-        days = levelled[start : start + FORECAST_DAYS]
-        return np.median(days) or days.mean()
+    def level_before(end: int) -> float:
+        return _typical(levelled[:end], 0.5 ** (np.arange(end)[::-1] / LEVEL_HALF_LIFE))
 
-    season = np.clip(level(FORECAST_DAYS) / level(0), 0.5, 2.0) if level(0) else 1.0
-    return level(YEAR_IN_DAYS) * season * np.resize(pattern, FORECAST_DAYS)
+    rises = []
+    for start in range(len(levelled) - YEAR_IN_DAYS, 0, -YEAR_IN_DAYS):
+        before, after = level_before(start), _typical(levelled[start : start + FORECAST_DAYS], np.ones(FORECAST_DAYS))
+        if after and levelled[:start][-FORECAST_DAYS:].any():
+            rises.append(np.clip(after / before, 0.5, 2.0))
+    season = np.average(rises, weights=0.5 ** np.arange(len(rises))) if rises else 1.0
+    return level_before(len(levelled)) * season * np.resize(pattern, FORECAST_DAYS)
+
+
+def _typical(values: np.ndarray, weights: np.ndarray) -> float:
+    """The weighted median or, where most days are empty, the weighted mean."""
+    order = np.argsort(values)
+    median = values[order[np.searchsorted(np.cumsum(weights[order]), weights.sum() / 2)]]
+    return median or np.average(values, weights=weights)
 
 
 def demand_forecast(demand: DataFrame, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
-    """Forecast the whole shop, whose series is far less noisy, and divide it by recent category shares."""
+    """Forecast the whole shop, whose series is far less noisy, and divide it among the categories.
+
+    A category's share comes from all its days: recent ones most, and next those of the coming weeks in
+    earlier years, so a seasonal category is expected back.
+    """
     ahead = F.col("ahead")
     daily = materialize(demand.withColumn("ahead", F.date_diff("order_date", F.lit(cutoff))))
-    past = daily.where(ahead <= 0)
+    in_season = F.pmod(ahead, F.lit(YEAR_IN_DAYS)).between(1, FORECAST_DAYS).cast("int")
+    weight = F.pow(2, ahead / SHARE_HALF_LIFE) + in_season * F.pow(2, ahead / YEAR_IN_DAYS)
+    past = daily.where(ahead <= 0).withColumn("weighted", weight * F.col("orders"))
 
-    totals = dict(past.where(ahead > -HISTORY_DAYS).groupBy("ahead").agg(F.sum("orders")).collect())
-    history = np.array([totals.get(day, 0) for day in range(1 - HISTORY_DAYS, 1)], dtype=float)
-    per_recent_order = forecast_total(history) / max(history[-SHARE_DAYS:].sum(), 1)
+    totals = sorted(past.groupBy("ahead").agg(F.sum("orders"), F.sum("weighted")).collect())
+    history = np.zeros(7 * (1 + (-totals[0].ahead // 7 if totals else 0)))
+    for day, orders, _ in totals:
+        history[day - 1] = orders
+    per_weighted_order = forecast_total(history) / (sum(weighted for _, _, weighted in totals) or 1)
 
     return (
         past.groupBy("category")
-        .agg(F.sum(F.when(ahead > -SHARE_DAYS, F.col("orders")).otherwise(0)).alias("recent_orders"))
+        .agg(F.sum("weighted").alias("weighted"))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(FORECAST_DAYS))))
         .join(daily, ["category", "ahead"], "left")
         .select(
             "category",
             F.date_add(F.lit(cutoff), ahead).alias("order_date"),
             F.zeroifnull("orders").alias("actual_orders"),
-            (F.col("recent_orders") * F.element_at(F.lit(per_recent_order.tolist()), ahead)).alias("forecast_orders"),
+            (F.col("weighted") * F.element_at(F.lit(per_weighted_order.tolist()), ahead)).alias("forecast_orders"),
         )
     )
 

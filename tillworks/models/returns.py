@@ -9,36 +9,60 @@ from pyspark.sql import functions as F
 
 from tillworks.models import HOLDOUT_START
 from tillworks.models.classifier import train_classifier, with_probability
+from tillworks.operators.joins import lookup
 from tillworks.plans.lines import load_lines
 from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Warehouse
 
 RETURN_MODEL = "_models/order_return_risk"
+RETURN_EFFECTS = "return_effects"
 
-# Categories are free text, so they are hashed to bound the set that one order can have.
-CATEGORY_BUCKETS = 4096
+# A trait's effect is shrunk as if it also had so many orders with the usual rate of returns.
+PRIOR_ORDERS = 50
+_FEATURES = ["log_revenue", "log_lines", "payment_effect", "mean_category_effect", "top_category_effect"]
 
 
 def order_features(lines: DataFrame) -> DataFrame:
-    """Per order: what is known when it is placed, and `returned`, which is null until it is finished."""
-    category = F.concat_ws("=", F.lit("category"), F.pmod(F.xxhash64("category"), F.lit(CATEGORY_BUCKETS)))
-    traits = F.array_prepend(F.collect_set(category), F.concat_ws("=", F.lit("payment"), "payment_method"))
+    """Per order and category: what is known at placement, and `returned`, which is null until the order is finished."""
     returned = F.when(F.col("status").isin("returned", "delivered"), F.col("status") == "returned").alias("returned")
-    return lines.groupBy("order_id", "order_date", "payment_method", returned).agg(
-        traits.alias("traits"),
-        F.log1p(F.sum("line_revenue")).alias("log_revenue"),
-        F.log1p(F.count("*")).alias("log_lines"),
+    return lines.groupBy("order_id", "order_date", "payment_method", returned, "category").agg(
+        F.sum("line_revenue").alias("revenue"), F.count("*").alias("lines")
     )
 
 
 def train_return_model(warehouse: Warehouse, finished: DataFrame) -> None:
-    """Learn from the features of finished orders and store the model in the environment."""
-    train_classifier(finished, warehouse.path(RETURN_MODEL), "returned", ["log_revenue", "log_lines"], "traits")
+    """Learn from the features of finished orders and store the model in the environment.
+
+    Categories and payment methods are free text, so their effects are a table that holds every one of them.
+    """
+    returns = F.count_if("returned").alias("returns")
+    traits = finished.unpivot(["order_id", "returned"], ["category", "payment_method"], "trait", "value").distinct()
+    counts = materialize(traits.groupBy("trait", "value").agg(returns, F.count("*").alias("n")))
+    usual = counts.groupBy("trait").agg((F.sum("returns") / F.sum("n")).alias("rate"))
+    effect = f"(returns - n * rate) / (n + {PRIOR_ORDERS}) AS effect"
+    warehouse.replace(RETURN_EFFECTS, lookup(counts, usual, "trait").selectExpr("trait", "value", effect))
+    examples = materialize(_per_order(warehouse, finished))
+    train_classifier(examples, warehouse.path(RETURN_MODEL), "returned", _FEATURES)
 
 
 def score_return_risk(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
-    """Add `risk` to order features, by the environment's stored model."""
-    return with_probability(orders, warehouse.path(RETURN_MODEL), "risk")
+    """The `risk` of each order among the features, by the environment's stored model."""
+    return with_probability(_per_order(warehouse, orders), warehouse.path(RETURN_MODEL), "risk")
+
+
+def _per_order(warehouse: Warehouse, features: DataFrame) -> DataFrame:
+    """The model's inputs. A value that training never saw has no effect."""
+    for trait in ("category", "payment_method"):
+        effects = warehouse.read(RETURN_EFFECTS).where(F.col("trait") == trait).drop("trait").toDF(trait, f"by_{trait}")
+        features = lookup(features, effects, trait, "left", nulls_match=True).fillna(0, [f"by_{trait}"])
+    inputs = [
+        F.log1p(F.sum("revenue")),
+        F.log1p(F.sum("lines")),
+        F.max("by_payment_method"),
+        F.avg("by_category"),
+        F.max("by_category"),
+    ]
+    return features.groupBy("order_id", "returned").agg(*[value.alias(name) for name, value in zip(_FEATURES, inputs)])
 
 
 def order_return_risk(
