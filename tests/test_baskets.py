@@ -1,12 +1,15 @@
 """The basket reports that SQL cannot state, against brute force on the messy shop."""
 
 from collections import Counter
+from itertools import combinations
+from random import Random
 
 import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, rows, run_sql
 from tillworks.definitions import definition
+from tillworks.operators.cooccurrence import frequent_sets, neighbour_counts
 from tillworks.reports.baskets import bundle_candidates, frequent_product_sets, product_copurchase_rank
 
 
@@ -33,6 +36,20 @@ def test_all_frequent_sets_are_listed(spark, data_dirs, baskets):
     assert_same_rows(rows(frequent_product_sets(spark, data_dirs["messy"])), expected)
 
 
+@pytest.mark.parametrize("large_basket", [0, 4])
+def test_what_counts_as_a_large_basket_changes_no_result(spark, large_basket):
+    random = Random(3)
+    contents = [sorted(random.sample(range(40), random.choice([1, 2, 3, 4, 9, 14]))) for _ in range(40)]
+    listed = [(basket, item) for basket, own in enumerate(contents) for item in own]
+    members = spark.createDataFrame(listed, "basket int, item int")
+    counts = Counter(items for own in contents for size in range(2, 6) for items in combinations(own, size))
+
+    found = rows(frequent_sets(members, 3, max_size=5, large_basket=large_basket))
+    assert {tuple(items): count for items, count in found} == {items: n for items, n in counts.items() if n >= 3}
+    partners = Counter(item for items in counts if len(items) == 2 for item in items)
+    assert Counter(dict(rows(neighbour_counts(members, large_basket)))) == partners
+
+
 def test_the_threshold_rises_with_the_number_of_baskets(spark):
     items = spark.range(30_001).selectExpr(
         "id AS order_id",

@@ -1,83 +1,93 @@
 """Exact statistics of items that share baskets. The input has distinct rows `basket`, `item`.
 
 A basket of n items holds n² pairs, so a few huge baskets would cost more than all others together.
-The largest baskets are therefore not expanded: each gets one bit, every item carries the bits of
-those it is in, and the baskets that items share among them are read from the AND of their bits.
+Each statistic therefore has a way to do without the pairs of large baskets, however many there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.combinations import combinations
+from tillworks.operators.dedupe import top_per_key
 from tillworks.operators.joins import lookup
 from tillworks.operators.tables import union_all
 from tillworks.sources.scratch import materialize, materialize_counted
 
-_BITS_IN_LONG = 63
-_BITS_FOR_NEIGHBOURS = 8
+# These four shape the plans only. No result depends on them.
+LARGE_BASKET = 64
+_MAX_SAT_OUT = 256
 _ITERATIONS_PER_PLAN = 5
 _MAX_DIRECT_LINKS = 8
 
 
-def frequent_sets(members: DataFrame, min_baskets: int, max_size: int | None = None) -> DataFrame:
+def frequent_sets(
+    members: DataFrame, min_baskets: int, max_size: int | None = None, large_basket: int = LARGE_BASKET
+) -> DataFrame:
     """Every set of two or more items found in at least `min_baskets` baskets: sorted `items`, `baskets`.
 
     Sets grow one item per pass, and only two frequent sets that differ in their last item are
-    combined. An item sits out the first `min_baskets` - 1 of its large baskets. It takes part in any
-    further one, but only to bring up sets that occur nowhere else: a frequent set has more baskets than
-    its items sit out, so they all meet in the smallest.
+    combined. Each item sits out up to `min_baskets` - 1 of its own largest baskets. A frequent set has
+    more baskets than that, so its items still all meet in the smallest. The baskets that were sat out
+    are then looked up, but only for the sets that have met and could reach the minimum with them.
     """
-    marked = _with_basket_bit(members, _BITS_IN_LONG)
-    singles = marked.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("bits"))
+    in_large = materialize(_in_large_baskets(members, large_basket))
+    largest_first = [F.desc("size"), F.col("basket")]
+    sat_out = top_per_key(in_large, ["item"], largest_first, min(min_baskets - 1, _MAX_SAT_OUT), "rank")
+    skipped = sat_out.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("skipped"))
+    singles = members.groupBy("item").count().where(F.col("count") >= min_baskets).join(skipped, "item", "left")
     occurrences = (
-        lookup(marked, singles.where(F.col("baskets") >= min_baskets), "item")
-        .where(f"bit = 0 OR bit_count(bits & (bit - 1)) >= {min_baskets - 1}")
-        .select("basket", "bit", F.slice(F.array("item"), 1, 0).alias("prefix"), "item", "bits")
+        lookup(members, singles, "item")
+        .select("basket", F.slice(F.array("item"), 1, 0).alias("prefix"), "item", _or_empty("skipped"))
+        .where(~F.array_contains("skipped", F.col("basket")))
     )
-    support = F.expr("count_if(bit = 0) + bit_count(bits)").alias("baskets")
     levels = []
     while True:
-        grown = combinations(materialize(occurrences), ["basket", "bit", "prefix"], F.struct("item", "bits")).select(
-            "basket",
-            "bit",
-            F.array_append("prefix", F.col("low.item")).alias("prefix"),
-            "high.item",
-            F.expr("low.bits & high.bits").alias("bits"),
-        )
-        counted = grown.groupBy("prefix", "item", "bits").agg(support)
-        level, sets = materialize_counted(counted.where(F.col("baskets") >= min_baskets))
+        size = len(levels) + 2
+        grown = combinations(materialize(occurrences), ["basket", "prefix"], F.struct("item", "skipped"))
+        grown = grown if size == max_size else materialize(grown)
+        level, sets = materialize_counted(_frequent_among(grown, in_large, min_baskets))
         levels.append(level)
-        size = len(levels) + 1
         # A larger frequent set would have size + 1 frequent subsets.
         if sets <= size or size == max_size:
             return union_all(levels).select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
-        occurrences = lookup(grown, level.select("prefix", "item"), ["prefix", "item"], "left_semi")
-
-
-def neighbour_counts(members: DataFrame) -> DataFrame:
-    """Per `item`, the number of other items that share a basket with it, as `neighbours`."""
-    marked = _with_basket_bit(members, _BITS_FOR_NEIGHBOURS)
-    items = materialize(marked.groupBy("item").agg(F.bit_or("bit").alias("bits")))
-
-    # Eight bits allow at most 256 patterns.
-    patterns = dict(items.groupBy("bits").count().collect())
-    others_by_pattern = [
-        max(sum(count for other, count in patterns.items() if other & bits) - 1, 0)
-        for bits in range(1 << _BITS_FOR_NEIGHBOURS)
-    ]
-    others = F.expr(f"array({', '.join(map(str, others_by_pattern))})[int(bits)]")
-    in_large_baskets = items.select("item", others.alias("found"))
-
-    elsewhere = (
-        combinations(lookup(marked.where("bit = 0"), items, "item"), ["basket"], F.struct("item", "bits"))
-        .where("low.bits & high.bits = 0")
-        .select(F.col("low.item").alias("a"), F.col("high.item").alias("b"))
+        extended = grown.select("basket", F.array_append("prefix", F.col("low.item")).alias("prefix"), "high.item")
+        occurrences = lookup(extended, level.drop("baskets"), ["prefix", "item"])
+
+
+def neighbour_counts(members: DataFrame, large_basket: int = LARGE_BASKET) -> DataFrame:
+    """Per `item`, the number of other items that share a basket with it, as `neighbours`.
+
+    Items that lie in just the same large baskets form a class. Only one `leader` of each class is
+    paired there, and it counts for all of it.
+    """
+    in_large = materialize(_in_large_baskets(members, large_basket))
+    signature = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (0, 1)]).alias("signature")
+    signed = in_large.groupBy("item").agg(signature)
+    classes = signed.groupBy("signature").agg(F.min("item").alias("leader"), F.count("*").alias("class_size"))
+    classed = materialize(lookup(signed, classes, "signature").drop("signature"))
+
+    leaders = lookup(in_large, classed.where("item = leader"), "item")
+    touching = combinations(leaders, ["basket"], F.struct("leader", "class_size")).select("low", "high")
+    touching = materialize(touching.distinct())
+    reached = touching.selectExpr(
+        "stack(2, low.leader, high.class_size, high.leader, low.class_size) AS (leader, items)"
+    )
+    by_class = lookup(classed, reached.groupBy("leader").agg(F.sum("items").alias("items")), "leader", "left")
+    through_large = by_class.selectExpr("item", "class_size - 1 + zeroifnull(items) AS found")
+
+    in_small = lookup(members, in_large.select("basket").distinct(), "basket", "left_anti")
+    pairs = (
+        combinations(materialize(lookup(in_small, classed, "item", "left")), ["basket"], F.struct("item", "leader"))
+        .where("(low.leader = high.leader) IS NOT TRUE")
+        .selectExpr("array(low.item, high.item) AS items", "sort_array(array(low.leader, high.leader)) AS leaders")
         .distinct()
-        .select(F.explode(F.array("a", "b")).alias("item"), F.lit(1).alias("found"))
     )
-    return in_large_baskets.unionByName(elsewhere).groupBy("item").agg(F.sum("found").alias("neighbours"))
+    uncounted = lookup(pairs, touching.selectExpr("array(low.leader, high.leader) AS leaders"), "leaders", "left_anti")
+    elsewhere = uncounted.selectExpr("explode(items) AS item", "1 AS found")
+    counts = union_all([through_large, elsewhere, members.selectExpr("item", "0 AS found")])
+    return counts.groupBy("item").agg(F.sum("found").alias("neighbours"))
 
 
 def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -127,12 +137,30 @@ def _routes(members: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]
     )
 
 
-def _with_basket_bit(members: DataFrame, largest: int) -> DataFrame:
-    """Add `bit`: 1, 2, 4 and so on for the `largest` baskets, from the very largest down, and 0 for the others."""
-    sizes = members.groupBy("basket").count()
-    chosen = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(largest)]
-    if not chosen:
-        return members.withColumn("bit", F.lit(0).cast("bigint"))
-    position = F.array_position(F.lit(chosen), F.col("basket")).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position - 1)
-    return members.withColumn("bit", F.when(F.col("basket").isin(chosen), bit).otherwise(0))
+def _in_large_baskets(members: DataFrame, large_basket: int) -> DataFrame:
+    """The members of the baskets with more than so many items, with their basket's `size`."""
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    return lookup(members, sizes.where(F.col("size") > large_basket), "basket")
+
+
+def _frequent_among(grown: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
+    """The frequent unions of a `low` and a `high` set, with their `baskets` and which of these they `skipped`.
+
+    A basket that one of the two sets skipped holds the union if it has the other's last item.
+    """
+    union = ["prefix", "low", "high", "met"]
+    met = grown.groupBy("prefix", "low", "high").agg(F.count("*").alias("met"))
+    possible = materialize(met.where(f"met + size(array_union(low.skipped, high.skipped)) >= {min_baskets}"))
+    questions = possible.selectExpr(*union, "stack(2, low.skipped, high.item, high.skipped, low.item) AS (asked, item)")
+    confirmed = lookup(questions.withColumn("basket", F.explode("asked")), in_large, ["basket", "item"], "left_semi")
+    return (
+        union_all([possible, confirmed])
+        .groupBy(F.array_append("prefix", F.col("low.item")).alias("prefix"), F.col("high.item").alias("item"), "met")
+        .agg(F.sort_array(F.collect_set("basket")).alias("skipped"))
+        .select("prefix", "item", "skipped", (F.col("met") + F.size("skipped")).alias("baskets"))
+        .where(F.col("baskets") >= min_baskets)
+    )
+
+
+def _or_empty(array: str) -> Column:
+    return F.coalesce(array, F.array()).alias(array)

@@ -21,6 +21,8 @@ BUYER_SKETCHES = "daily_buyer_sketches"
 SKETCH_BITS = 14
 # Ranks and frequencies are off by no more than a few times n / 10,000.
 RESOLUTION = 10_000
+# The sketches of all input tasks are first merged in so many parts, so no one task takes them all.
+MERGE_PARTS = 256
 
 BUYER_SPANS = (1, 7, 30)
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -75,11 +77,15 @@ def approx_rolling_buyers(spark: SparkSession, data_dir: str, warehouse: Warehou
 
 def line_value_quantiles(lines: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Each estimate is a value that occurs, at nearly the right rank."""
-    values = F.percentile_approx("line_revenue", [pct / 100 for pct in percentiles], RESOLUTION)
+    part_sketch = F.kll_sketch_agg_double("line_revenue", RESOLUTION).alias("sketch")
+    values = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percentiles]))
     return (
-        lines.groupBy("category")
-        .agg(F.count("*").alias("line_count"), F.map_from_arrays(F.lit(list(percentiles)), values).alias("values"))
-        .select("category", "line_count", F.explode("values").alias("pct", "line_value"))
+        _with_merge_part(lines)
+        .groupBy("category", "part")
+        .agg(F.count("*").alias("line_count"), part_sketch)
+        .groupBy("category")
+        .agg(F.sum("line_count").alias("line_count"), F.kll_merge_agg_double("sketch", RESOLUTION).alias("sketch"))
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), values)).alias("pct", "line_value"))
         .select("category", "pct", "line_count", "line_value")
     )
 
@@ -91,13 +97,14 @@ def approx_line_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def hot_keys(table: DataFrame, columns: Sequence[str], min_share: float = 0.0035) -> DataFrame:
     """The values that fill about `min_share` or more of a column's non-null rows, in one pass."""
-    most_frequent = F.expr(f"approx_top_k(value, {math.ceil(1 / min_share)}, {RESOLUTION})")
+    most_frequent = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / min_share)})")
     return (
-        table.unpivot([], list(columns), "column_name", "value")
-        .where(F.isnotnull("value"))
+        _with_merge_part(table.unpivot([], list(columns), "column_name", "value").where(F.isnotnull("value")))
+        .groupBy("column_name", "part")
+        .agg(F.expr(f"approx_top_k_accumulate(value, {RESOLUTION}) AS sketch"), F.count("*").alias("rows"))
         .groupBy("column_name")
-        .agg(most_frequent.alias("keys"), F.count("*").alias("total_rows"))
-        .select("column_name", F.inline("keys").alias("key_value", "approx_rows"), "total_rows")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {RESOLUTION}) AS sketch"), F.sum("rows").alias("total_rows"))
+        .select("column_name", F.inline(most_frequent).alias("key_value", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= min_share * F.col("total_rows"))
     )
 
@@ -107,3 +114,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     customers = hot_keys(dataset.feed(ORDERS), ["customer_id"])
     return customers.unionByName(hot_keys(dataset.feed(ITEMS), ["order_id", "product_id"]))
+
+
+def _with_merge_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.spark_partition_id() % MERGE_PARTS)
