@@ -8,21 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.changes.history import timeline
-from tillworks.changes.upsert import update_version, winning_updates
+from tillworks.changes.upsert import update_version
 from tillworks.feeds import ITEMS, ORDERS, PRODUCTS
 from tillworks.functions.dates import micros, utc_date
 from tillworks.operators.dedupe import dedupe_by_key, per_key, require_keys, survivors
+from tillworks.operators.joins import without_parent
 from tillworks.operators.running import with_preceding
 from tillworks.operators.tables import union_all
 from tillworks.plans.rules import clean_value, has_price, has_quantity
 from tillworks.sources.dataset import Dataset
+from tillworks.sources.scratch import materialize
 
 # In a product's events only items have an update_id, so they sort after anything else of their instant.
 _ITEMS_LAST = ["changed_at", "update_id"]
 
 
 def status_levels(raw_orders: DataFrame, order_updates: DataFrame) -> DataFrame:
-    """Per status and UTC day on which it moved: the orders that entered and left it, and those in it at the close.
+    """Per status and UTC day from the first change to the last: the orders that entered, left and stand in it.
 
     An order counts by its last change of each day, which also bounds the window over its history.
     Levels are running sums of the movements, so no order is repeated for every day that it waits.
@@ -31,8 +33,7 @@ def status_levels(raw_orders: DataFrame, order_updates: DataFrame) -> DataFrame:
     closing = dedupe_by_key(changes, [ORDERS.key, "day"], [update_version().desc()])
     opening = survivors(raw_orders, ORDERS.key).withColumn("is_deleted", F.lit(False))
     status = F.when(~F.col("is_deleted"), clean_value(ORDERS, "status"))
-    level = F.sum(F.col("entered") - F.col("exited")).over(Window.partitionBy("status").orderBy("day"))
-    return (
+    movements = (
         union_all([opening, closing])
         .select("day", status.alias("new"), F.lag(status).over(per_key([ORDERS.key]).orderBy("day")).alias("old"))
         .where("NOT new <=> old")
@@ -40,6 +41,16 @@ def status_levels(raw_orders: DataFrame, order_updates: DataFrame) -> DataFrame:
         .where(F.isnotnull("status"))
         .groupBy("day", "status")
         .agg(F.count_if("enters").alias("entered"), F.count_if(~F.col("enters")).alias("exited"))
+    )
+    movements = materialize(movements)
+    days = changes.agg(F.sequence(F.min("day"), F.max("day"))).scalar()
+    statuses = movements.select("status").distinct()
+    calendar = statuses.withColumn("days", days).selectExpr("explode(days) AS day", "status")
+    level = F.sum(F.col("entered") - F.col("exited")).over(Window.partitionBy("status").orderBy("day"))
+    return (
+        union_all([movements, calendar])
+        .groupBy("day", "status")
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("entered", "exited")])
         .withColumn("orders_at_close", level)
         .where(F.isnotnull("day"))
     )
@@ -51,8 +62,8 @@ def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_levels(dataset.feed(ORDERS), dataset.updates(ORDERS))
 
 
-def sold_out_periods(raw_products: DataFrame, product_updates: DataFrame, item_updates: DataFrame) -> DataFrame:
-    """Each period in which a listed product's stock was zero, with the items written during it.
+def sold_out_periods(raw_products: DataFrame, product_updates: DataFrame, ordered: DataFrame) -> DataFrame:
+    """Each period in which a listed product's stock was zero, with the items `ordered` during it.
 
     `out_from` is null if the product was sold out in the full feed, and `out_until` while it still is.
     Running out and coming back alternate, so counting those turns numbers the periods and places the items.
@@ -62,7 +73,7 @@ def sold_out_periods(raw_products: DataFrame, product_updates: DataFrame, item_u
     steps = with_preceding(states, ["product_id"], ["changed_at"], maxima={"previous": F.struct("changed_at", "out")})
     turns = steps.where("out != coalesce(previous.out, false)").drop("previous")
     events = with_preceding(
-        union_all([turns, _ordered_units(item_updates)]),
+        union_all([turns, ordered]),
         ["product_id"],
         _ITEMS_LAST,
         sums={"turns": F.isnotnull("out").cast("int")},
@@ -82,16 +93,21 @@ def sold_out_periods(raw_products: DataFrame, product_updates: DataFrame, item_u
 def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each product was sold out, and how much of it was ordered all the same."""
     dataset = Dataset(spark, data_dir)
-    return sold_out_periods(dataset.feed(PRODUCTS), dataset.updates(PRODUCTS), dataset.updates(ITEMS))
+    return sold_out_periods(dataset.feed(PRODUCTS), dataset.updates(PRODUCTS), _newly_ordered(dataset))
 
 
 def sales_around_price_changes(
-    raw_products: DataFrame, product_updates: DataFrame, item_updates: DataFrame, span: timedelta = timedelta(days=3)
+    raw_products: DataFrame,
+    product_updates: DataFrame,
+    ordered: DataFrame,
+    watched: Column,
+    span: timedelta = timedelta(days=3),
 ) -> DataFrame:
     """Each step from one valid price to another, with the units ordered in the `span` before and after it.
 
     The product's running total of units is read off at the step and at both ends, so the items of a
-    best seller are not joined to each of its many steps.
+    best seller are not joined to each of its many steps. A span that does not lie within the `watched`
+    period, from `start` to `end`, has null units, since a partial count would read as an effect of the price.
     """
     price = F.when(has_price() & ~F.col("is_deleted"), F.col("price")).alias("price")
     prices = timeline(raw_products, product_updates, PRODUCTS).select("product_id", "changed_at", price)
@@ -102,14 +118,16 @@ def sales_around_price_changes(
         .withColumn("spans", F.explode(F.lit([-1, 0, 1])))
         .withColumn("changed_at", F.timestamp_micros(F.unix_micros("repriced_at") + F.expr(f"spans * {micros(span)}L")))
     )
-    events = union_all([readings, _ordered_units(item_updates)])
+    events = union_all([readings, ordered])
 
     def reading(spans: int) -> Column:
         return F.max(F.when(F.col("spans") == spans, F.col("units")))
 
+    is_watched = F.col("changed_at").between(watched["start"], watched["end"])
     return (
         with_preceding(events, ["product_id"], _ITEMS_LAST, sums={"units": F.col("quantity")})
         .where(F.isnotnull("repriced_at"))
+        .withColumn("units", F.when(is_watched, F.col("units")))
         .groupBy("product_id", "repriced_at", "old_price", "new_price")
         .agg((reading(0) - reading(-1)).alias("units_before"), (reading(1) - reading(0)).alias("units_after"))
     )
@@ -118,10 +136,18 @@ def sales_around_price_changes(
 def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of a product was ordered in the three days before and after each change of its price."""
     dataset = Dataset(spark, data_dir)
-    return sales_around_price_changes(dataset.feed(PRODUCTS), dataset.updates(PRODUCTS), dataset.updates(ITEMS))
-
-
-def _ordered_units(item_updates: DataFrame) -> DataFrame:
-    """Each item once, in its latest version and at the time of that."""
-    items = winning_updates(item_updates, ITEMS).where(~F.col("is_deleted") & has_quantity())
-    return items.select("product_id", "changed_at", "update_id", "quantity").dropna()
+    arrivals = F.struct(F.min("received_at").alias("start"), F.max("received_at").alias("end"))
+    watched = dataset.updates(ITEMS).agg(arrivals).scalar()
+    products, updates = dataset.feed(PRODUCTS), dataset.updates(PRODUCTS)
+    return sales_around_price_changes(products, updates, _newly_ordered(dataset), watched)
+
+
+def _newly_ordered(dataset: Dataset) -> DataFrame:
+    """The items that the full feed lacks, each in its winning version but at the time of its first write."""
+    winner = F.max(F.struct(update_version().alias("version"), "product_id", "quantity", "is_deleted"))
+    first_write = F.min(F.when(~F.col("is_deleted"), F.col("changed_at")))
+    updates = require_keys(dataset.updates(ITEMS), [ITEMS.key])
+    items = updates.groupBy(ITEMS.key).agg(winner.alias("winner"), first_write.alias("changed_at"))
+    new = without_parent(items, dataset.feed(ITEMS).select(ITEMS.key).distinct(), ITEMS.key)
+    counted = new.select("winner.*", "changed_at").where(~F.col("is_deleted") & has_quantity())
+    return counted.select("product_id", "changed_at", "version.update_id", "quantity").dropna()
