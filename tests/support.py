@@ -137,8 +137,8 @@ def assert_same_rows(actual, expected):
 
 
 def assert_same_table(actual, expected):
-    """Two Arrow tables have the same columns and rows."""
-    assert actual.column_names == expected.column_names, f"{actual.column_names} should be {expected.column_names}"
+    """Two Arrow tables have the same columns, types and rows."""
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} should be {_columns(expected)}"
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
@@ -157,6 +157,10 @@ def started_together(request, test, run_case):
         pool.shutdown(cancel_futures=True)
 
 
+def _columns(table):
+    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
+
+
 def _tuples(table):
     return list(zip(*[column.to_pylist() for column in table.columns]))
 

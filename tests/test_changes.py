@@ -10,11 +10,12 @@ from tillworks.audits.losses import row_loss_ledger
 from tillworks.changes.erasure import customer_erasure
 from tillworks.changes.history import customer_history, item_price_as_of
 from tillworks.changes.repairs import RELEASED, catalog_changes, quarantine_replay
+from tillworks.changes.star import sales_star_schema
 from tillworks.changes.summaries import customer_sales_merge, daily_sales_restatement, merge_customer_sales
 from tillworks.changes.upsert import merge_order_updates
 from tillworks.matching.customers import customer_fuzzy_match
 from tillworks.plans import gold
-from tillworks.plans.silver import QUARANTINE
+from tillworks.plans.silver import QUARANTINE, silver_quarantine
 
 SHOP = {
     "raw_customers": [customer("C1"), customer("C2"), customer("C3")],
@@ -40,16 +41,17 @@ def test_stale_updates_neither_overwrite_nor_revive(spark, warehouse, shop, arri
 
 def test_a_restatement_rewrites_only_the_months_that_change(spark, warehouse, shop):
     gold.gold_daily_sales(spark, shop(**SHOP), warehouse)
+    before, columns = data_files(warehouse, gold.DAILY_SALES), warehouse.read(gold.DAILY_SALES).dtypes
     assert set(rows(daily_sales_restatement(spark, shop(**SHOP), warehouse), "change_type")) == {("unchanged",)}
-    before = data_files(warehouse, gold.DAILY_SALES)
 
     redated = shop(**SHOP, order_updates=[update(order("O2", "C2", "5.3.2025"))])
     assert_same_rows(
         rows(daily_sales_restatement(spark, redated, warehouse), "order_date", "total_orders", "change_type"),
         [(date(2025, 1, 5), 1, "unchanged"), (date(2025, 2, 5), None, "removed"), (date(2025, 3, 5), 2, "changed")],
     )
-    assert {path.parent.name for path in before & data_files(warehouse, gold.DAILY_SALES)} == {"order_month=2025-01-01"}
+    assert {path.parent.name for path in before & data_files(warehouse, gold.DAILY_SALES)} == {"_month=2025-01-01"}
     assert warehouse.read(gold.DAILY_SALES).count() == 2
+    assert warehouse.read(gold.DAILY_SALES).dtypes == columns and len(columns) == 5
 
 
 def test_a_repaired_product_changes_past_totals_and_merging_twice_does_no_harm(spark, warehouse, shop):
@@ -70,11 +72,40 @@ def test_a_late_customer_releases_its_orders_and_their_items_once(spark, warehou
         raw_order_items=[item("I1", "O1", None)],
         customer_updates=[update(customer("late"))],
     )
-    for _ in range(2):
-        quarantine_replay(spark, data_dir, warehouse)
+    for is_rebuilt in (False, False, True, False):
+        if is_rebuilt:
+            silver_quarantine(spark, data_dir, warehouse)
+        outcome = rows(quarantine_replay(spark, data_dir, warehouse), "record_id", "resolved")
+        assert_same_rows(outcome, [("O1", True), ("O1", True), ("I1", True), ("O2", False)])
         assert_same_rows(rows(warehouse.read(RELEASED), "record_id"), [("O1",), ("O1",), ("I1",)])
         assert rows(warehouse.read(QUARANTINE), "record_id") == [("O2",)]
 
+    other_feeds = shop(raw_orders=[order("O3", "unknown")])
+    silver_quarantine(spark, other_feeds, warehouse)
+    assert rows(quarantine_replay(spark, other_feeds, warehouse), "record_id", "resolved") == [("O3", False)]
+
+
+def test_dimension_keys_are_stable_and_never_reused(spark, warehouse, shop):
+    data_dir = shop(
+        **SHOP,
+        customer_updates=[
+            update(customer("C3"), deleted=True),
+            update(customer("C0")),
+            update(customer("C1", country="uk")),
+        ],
+        product_updates=[update(product("unpriced"))],
+        order_updates=[update(order("O2", "C0", None))],
+    )
+    for _ in range(2):
+        facts = sales_star_schema(spark, data_dir, warehouse)
+        assert_same_rows(
+            rows(facts, "order_item_id", "customer_key", "product_key", "date_key", "country"),
+            [("I1", 1, 1, 20250105, "UK"), ("I4", 1, 2, 20250105, "UK"), ("I2", 4, 1, 0, None)],
+        )
+        keys = rows(warehouse.read("dim_customer"), "customer_id", "customer_key")
+        assert_same_rows(keys, [("C1", 1), ("C2", 2), ("C3", 3), ("C0", 4)])
+        assert sorted(rows(warehouse.read("dim_date"), "date_key")) == [(0,), (20250105,), (20250205,), (20250305,)]
+
 
 def test_the_new_catalog_is_stored_and_a_new_spelling_is_no_change(spark, warehouse, shop):
     data_dir = shop(**SHOP, product_updates=[update(product("P1", price="$10.0")), update(product("unpriced"))])

@@ -1,5 +1,6 @@
 """Every batch job against its plain SQL definition, on typical, hostile and empty data."""
 
+from collections import defaultdict
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,12 +21,32 @@ class Outcome(NamedTuple):
     defined: pa.Table | None
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def written_plans(spark):
+    """By session, the plans of all tables that jobs write on their way."""
+    plans, frame = defaultdict(list), type(spark.range(0))
+    writer_of = frame.write.fget
+
+    def recording_writer(rows):
+        plans[rows.sparkSession].append(plan_of(rows))
+        return writer_of(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(recording_writer))
+        yield plans
+
+
 @pytest.fixture(scope="module")
-def outcome_of(request, session_with, data_dirs):
+def outcome_of(request, session_with, data_dirs, written_plans):
     def run(job, data):
-        result = JOBS[job](session_with(CLUSTER_SETTINGS if data == "messy" else {}), data_dirs[data])
+        session = session_with(CLUSTER_SETTINGS if data == "messy" else {})
+        result = JOBS[job](session, data_dirs[data])
         defined = run_sql(definition(job), data_dirs[data]) if has_definition(job) else None
-        return Outcome(result.toArrow(), result._jdf.queryExecution().executedPlan().toString(), defined)
+        return Outcome(result.toArrow(), "".join([*written_plans.pop(session, []), plan_of(result)]), defined)
 
     with started_together(request, test_job_scales_and_matches_its_definition, run) as outcome:
         yield outcome

@@ -4,13 +4,18 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, at, customer, data_files, item, land, order, product, rows, values
-from tillworks.feeds import CUSTOMERS, ORDERS
+from tests.support import assert_same_rows, at, customer, data_files, item, land, order, product, rows, update, values
+from tillworks.changes.summaries import maintenance_cycle
+from tillworks.feeds import CUSTOMERS, ITEMS, ORDERS, PRODUCTS
 from tillworks.plans import gold
+from tillworks.plans.branches import branch_report
+from tillworks.plans.bronze import ingest
 from tillworks.plans.extract import environment_extract
 from tillworks.plans.lines import ORDER_LINES, store_lines
 from tillworks.plans.refresh import TABLES, attempts_report, refresh, refresh_and_compare, refresh_report
 from tillworks.plans.silver import load_silver
+from tillworks.sources.csv_files import read_lines
+from tillworks.sources.dataset import Dataset
 from tillworks.sources.warehouse import Warehouse
 
 FEEDS = {
@@ -162,6 +167,42 @@ def test_feeds_may_have_other_names_and_further_columns(warehouse, tmp_path):
     assert rows(warehouse.read("silver_customers"), "customer_id", "tier") == [("C1", "gold")]
 
 
+def test_decimal_and_padded_quantities_reach_gold_from_the_feed_and_from_branches(spark, warehouse, tmp_path):
+    landing = land(tmp_path / "landing", FEEDS)
+    (tmp_path / "landing/order_items.csv").write_text(
+        "order_item_id,order_id,product_id,quantity,unit_price\n"
+        "A,O1,P1,2.0,1\nB,O1,P1, 3,1\nC,O1,P1,1,1\nD,O1,P1,2.5,1\n"
+    )
+    header = "quantity,order_item_id,order_id,product_id,unit_price\n"
+    files = {"a": "2,A,O1,P1,1\n1e1,E,O1,P1,0.5\ntwo,F,O1,P1,1\n,G,O1,P1,1\n", "b": "10,E,O1,P1,0.5\n", "c": ""}
+    (tmp_path / "branches").mkdir()
+    for name, content in files.items():
+        (tmp_path / "branches" / name).write_text(header + content)
+    lines = read_lines(spark, str(tmp_path / "branches"))
+
+    assert ingest(warehouse, ITEMS, landing, branch_lines=lines) == (9, {"quantity": 2})
+    refresh(warehouse, landing, branch_lines=lines)
+
+    assert rows(gold.read_gold(warehouse, gold.DAILY_SALES)) == [(date(2025, 3, 1), 1, 16, 11.0)]
+    report = {name[-1]: tuple(counts) for name, *counts in rows(branch_report(warehouse, lines))}
+    assert report == {"a": (4, 1, 1, 10, 5.0), "b": (1, 0, 0, 0, 0.0), "c": (0, 0, 0, 0, 0.0)}
+
+
+def test_readers_find_the_same_gold_columns_through_updates_and_refreshes(spark, warehouse, landing, shop):
+    dataset = Dataset(spark, shop(order_updates=[update(order("later"), deleted=True)]))
+    updates = {feed: dataset.updates(feed) for feed in (CUSTOMERS, PRODUCTS, ORDERS, ITEMS)}
+    seen = sorted(rows(maintenance_cycle(warehouse, landing, updates)))
+    first, updated, last = ([row[1:] for row in seen if row[0] == stage] for stage in (1, 2, 3))
+    assert first == last and [row[:-1] for row in first] == [row[:-1] for row in updated]
+    assert [row[1:] for row in updated if row[0] == gold.DAILY_SALES] == [
+        (1, "order_date", "date", 1),
+        (2, "total_orders", "bigint", 1),
+        (3, "total_items_sold", "bigint", 1),
+        (4, "total_revenue", "double", 1),
+        (5, "gold_timestamp", "timestamp", 1),
+    ]
+
+
 def test_setup_creates_the_landing_folder(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError, match="holds no customers feed"):
         refresh(warehouse, f"{tmp_path}/new")

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import rows
 from tillworks.feeds import CUSTOMERS, ITEMS, ORDERS, PRODUCTS
-from tillworks.plans.rules import RULES
+from tillworks.plans.rules import RULES, clean_value
 from tillworks.previews.values import preview_rule
 
 MARCH_4 = date(2021, 3, 4)
@@ -73,3 +73,9 @@ def test_rule(session_with, shop, feed, column, ansi):
     data_dir = shop(**{feed.raw_table: [{column: raw} for raw in expected]})
     cleaned = preview_rule(session_with({"spark.sql.ansi.enabled": ansi}), data_dir, feed, column)
     assert dict(rows(cleaned, "raw_value", "clean_value")) == expected
+
+
+def test_a_quantity_of_another_type_becomes_an_integer(spark):
+    for raw, expected in {"' 4', 'four'": [(4,), (None,)], "2.0D, 1e30D": [(2,), (None,)]}.items():
+        cleaned = spark.sql(f"SELECT explode(array({raw})) AS quantity").select(clean_value(ITEMS, "quantity"))
+        assert cleaned.dtypes[0][1] == "int" and rows(cleaned) == expected

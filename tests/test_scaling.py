@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
+from tillworks.feeds import ITEMS, FeedTables
 from tillworks.operators.cooccurrence import frequent_sets, neighbour_counts, page_rank
 from tillworks.operators.dedupe import survivors
 from tillworks.operators.joins import lookup
 from tillworks.operators.running import with_preceding
+from tillworks.plans.faults import flag_delivery
 from tillworks.plans.silver import clean_ids
 from tillworks.previews.summaries import orders_by_date, orders_by_value
 from tillworks.sources.dataset import Dataset
@@ -38,14 +40,15 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(skewed, how):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salt_spreads_exact_copies_and_changes_no_result(cluster, how):
-    copies = cluster.range(30_000, numPartitions=12).selectExpr(
+@pytest.mark.parametrize("splits", [1, 12])
+def test_salt_spreads_exact_copies_and_changes_no_result(cluster, splits, how):
+    copies = cluster.range(30_000, numPartitions=splits).selectExpr(
         "if(id < 100, string(id), array('known', 'unknown', NULL)[int(id % 3)]) AS key"
     )
     parents = cluster.sql("SELECT explode(array('known', '1', '2')) AS key, 1 AS value")
     salted = lookup(copies, parents, "key", how, salted=True)
     assert Counter(rows(salted)) == Counter(rows(lookup(copies, parents, "key", how)))
-    assert max(Counter(rows(salted, "key", F.spark_partition_id())).values()) < 8_000
+    assert max(Counter(rows(salted, "key", F.spark_partition_id())).values()) < 4_000
 
 
 def test_copies_are_reduced_before_the_one_shuffle(skewed):
@@ -69,6 +72,23 @@ def test_huge_baskets_are_not_expanded_into_pairs(spark):
     assert rows(page_rank(members, 1, 0.85).agg(F.sum("score"))) == [(pytest.approx(1),)]
 
 
+def test_hundreds_of_huge_baskets_are_not_expanded_either(spark):
+    # 300 baskets of 2,000 items in a ring would hold 600 million pairs.
+    ring = spark.range(300_000).selectExpr("explode(array(id % 300, (id + 1) % 300, 999 + id)) AS basket", "id AS item")
+    members = materialize(ring.union(spark.sql("VALUES (500, 0), (500, 300), (501, 1), (501, 150)")))
+    assert rows(frequent_sets(members, min_baskets=3)) == [([0, 300], 3)]
+    assert dict(rows(neighbour_counts(members).groupBy("neighbours").count())) == {2999: 299_998, 3000: 2}
+
+
+def test_a_delivery_of_copies_is_flagged_in_even_tasks(cluster):
+    delivery = cluster.range(30_000, numPartitions=1).selectExpr("'O1' AS order_id", "'unknown' AS product_id")
+    parents = FeedTables(lambda feed: cluster.sql(f"SELECT 'O1' AS {feed.key}"))
+    flagged = flag_delivery(delivery, ITEMS, parents)
+    tasks = Counter(rows(flagged, "known_order_id", "known_product_id", F.spark_partition_id()))
+    assert {flags[:2] for flags in tasks} == {(True, False)} and tasks.total() == 30_000
+    assert max(tasks.values()) < 12_000
+
+
 def test_a_result_survives_the_loss_of_all_that_executors_hold(skewed):
     ranked = with_preceding(skewed, ["key"], ["id"], sums={"rank": F.lit(1)}).where("id < 1000")
     before = sorted(ranked.collect())

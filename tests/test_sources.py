@@ -83,13 +83,34 @@ def test_replacing_a_table_reports_its_rows_and_adds_none(spark, warehouse):
     assert values(warehouse.read("numbers"), "id") == [0, 1, 2]
 
 
-def test_a_table_stays_readable_if_its_replacement_fails_before_writing(spark, warehouse):
-    warehouse.replace("numbers", spark.range(3))
-    failing = spark.range(5).where(F.isnull(F.raise_error("made-up failure"))).repartition(2)
+@pytest.mark.parametrize("partition_by", [None, "part", "_part"])
+def test_a_replacement_that_fails_while_writing_changes_nothing(spark, warehouse, partition_by):
+    def numbers(count):
+        checked = spark.range(count).where("assert_true(id < 4, 'made-up failure') IS NULL")
+        return checked.withColumn(partition_by or "part", F.col("id") % 2)
+
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.replace("numbers", numbers(5), partition_by)
+    assert not warehouse.holds("numbers")
+
+    warehouse.replace("numbers", numbers(3), partition_by)
+    old_files = data_files(warehouse, "numbers")
     with pytest.raises(Exception, match="made-up failure"):
-        warehouse.replace("numbers", failing)
+        warehouse.replace("numbers", numbers(5), partition_by)
     assert values(spark.table(warehouse.name("numbers")), "id") == [0, 1, 2]
 
+    warehouse.replace("numbers", numbers(2), partition_by)
+    assert values(spark.table(warehouse.name("numbers")), "id") == [0, 1]
+    assert not any(path.exists() for path in old_files)
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_a_hidden_partition_column_stays_hidden_in_a_new_catalog(spark, warehouse, count):
+    warehouse.replace("numbers", spark.range(count).selectExpr("id", "id AS _part"), "_part")
+    reopened = Warehouse(spark, f"{warehouse.namespace}_again", warehouse.location)
+    for table in (warehouse.read("numbers"), reopened.read("numbers")):
+        assert table.columns == ["id"] and table.count() == count
+
 
 def test_a_replacement_may_have_other_columns(spark, warehouse):
     warehouse.replace("things", spark.range(3))
@@ -164,7 +185,7 @@ def test_a_staged_copy_is_removed_only_after_success(spark):
 def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace("numbers", spark.range(3))
     with pytest.raises(Exception, match="made-up failure"):
-        warehouse.rewrite("numbers", warehouse.read("numbers").where(F.isnull(F.raise_error("made-up failure"))))
+        warehouse.replace("numbers", warehouse.read("numbers").where(F.isnull(F.raise_error("made-up failure"))))
     assert values(warehouse.read("numbers"), "id") == [0, 1, 2]
 
 

@@ -42,7 +42,7 @@ def erase_accounts(warehouse: Warehouse, accounts: DataFrame) -> None:
     def erase(table: str) -> None:
         marked = flag_parent(warehouse.read(table), accounts, CUSTOMERS.key, "erased", salted=True)
         blanked = {name: F.when(~F.col("erased"), F.col(name)) for name in PERSONAL_COLUMNS if name in marked.columns}
-        warehouse.rewrite(table, marked.withColumns(blanked).drop("erased"))
+        warehouse.replace(table, marked.withColumns(blanked).drop("erased"))
 
     tables = [table for table in (*CUSTOMER_TABLES, *SIDE_TABLES) if warehouse.holds(table)]
     run_together(warehouse.spark, [partial(erase, table) for table in tables])

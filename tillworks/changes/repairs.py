@@ -9,11 +9,12 @@ from tillworks.changes.upsert import apply_updates, updated_silver
 from tillworks.feeds import PRODUCTS, FeedTables
 from tillworks.operators.diff import compare_versions, only_changes
 from tillworks.operators.joins import lookup
-from tillworks.operators.tables import union_all, union_labelled
+from tillworks.operators.tables import audit_stamp, union_all, union_labelled
 from tillworks.plans.silver import (
     FOREIGN_KEYS,
     QUARANTINE,
     QUARANTINE_COLUMNS,
+    QUARANTINE_STAMP,
     clean_products,
     read_silver,
     store_silver,
@@ -23,7 +24,10 @@ from tillworks.sources.dataset import Dataset
 from tillworks.sources.scratch import materialize, staged
 from tillworks.sources.warehouse import Warehouse
 
+# Every entry that was ever released, once, for reloading.
 RELEASED = "silver_quarantine_released"
+# The entries that have left the quarantine since a refresh last rebuilt it.
+RESOLVED = "silver_quarantine_resolved"
 
 
 def replace_catalog(warehouse: Warehouse, raw_products: DataFrame) -> DataFrame:
@@ -52,8 +56,8 @@ def catalog_changes(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 def replay_quarantine(warehouse: Warehouse, parents: FeedTables) -> None:
     """Move the entries whose parent now exists from the stored quarantine to the table of released ones.
 
-    Entries are released before they are removed, and only if they are not there yet, so a replay that
-    stops halfway can be repeated without losing or doubling any.
+    Entries are released before they are removed, and only such copies as are not there yet. So neither
+    a replay that stops halfway nor a refresh that puts the entries back makes any go out twice.
     """
     ids = {
         link.reason: parents.of(link.parent).selectExpr(f"{link.parent.key} AS related_id", "true AS resolved")
@@ -63,18 +67,24 @@ def replay_quarantine(warehouse: Warehouse, parents: FeedTables) -> None:
     rechecked = lookup(entries, known, ["rejection_reason", "related_id"], "left", salted=True)
     with staged(warehouse.spark, rechecked) as judged:
         resolved = judged.where("resolved").drop("resolved")
+        unreleased = resolved.select(*QUARANTINE_COLUMNS)
         if warehouse.holds(RELEASED):
-            released = warehouse.read(RELEASED).distinct()
-            resolved = lookup(resolved, released, entries.columns, "left_anti", nulls_match=True)
-        warehouse.append(RELEASED, resolved)
+            unreleased = unreleased.exceptAll(warehouse.read(RELEASED).select(*QUARANTINE_COLUMNS))
+        warehouse.append(RELEASED, audit_stamp(unreleased, QUARANTINE_STAMP))
+        if warehouse.holds(RESOLVED):
+            # All entries of one build of the quarantine bear the same time.
+            earlier, any_entry = warehouse.read(RESOLVED), judged.select(QUARANTINE_STAMP).limit(1).scalar()
+            earlier = earlier.where(F.coalesce(F.col(QUARANTINE_STAMP) == any_entry, F.lit(True)))
+            resolved = earlier.union(resolved.exceptAll(earlier))
+        warehouse.replace(RESOLVED, resolved)
         warehouse.replace(QUARANTINE, judged.where(F.isnull("resolved")).drop("resolved"))
 
 
 def replay_outcome(warehouse: Warehouse) -> DataFrame:
-    """The released and the remaining entries, told apart by `resolved`."""
+    """The entries that the quarantine was last built with, and whether each is `resolved` by now."""
     return union_all(
-        warehouse.read(table).select(*QUARANTINE_COLUMNS, F.lit(table == RELEASED).alias("resolved"))
-        for table in (RELEASED, QUARANTINE)
+        warehouse.read(table).select(*QUARANTINE_COLUMNS, F.lit(table == RESOLVED).alias("resolved"))
+        for table in (RESOLVED, QUARANTINE)
     )
 
 

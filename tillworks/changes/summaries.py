@@ -8,28 +8,36 @@ summary in one pass, compare it with the stored one and write only what differs.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.changes.upsert import updated_silver
-from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, FeedTables
+from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, Feed, FeedTables
 from tillworks.operators.diff import compare_versions, only_changes
 from tillworks.operators.joins import without_parent
-from tillworks.operators.tables import audit_stamp
-from tillworks.plans.gold import CUSTOMER_SALES, DAILY_SALES, GOLD_STAMP, summarize
-from tillworks.plans.lines import with_month
+from tillworks.operators.tables import audit_stamp, column_fill
+from tillworks.plans.bronze import stored_bronze
+from tillworks.plans.gold import (
+    CUSTOMER_SALES,
+    DAILY_SALES,
+    DAILY_SALES_MONTH,
+    GOLD_STAMP,
+    GOLD_TABLES,
+    summarize,
+    with_stored_month,
+    write_gold,
+)
+from tillworks.plans.refresh import refresh
 from tillworks.plans.silver import Silver, clean_feeds
+from tillworks.session import run_together
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.scratch import materialize
-from tillworks.sources.warehouse import Warehouse
-
+from tillworks.sources.warehouse import Warehouse, in_partitions, partition_values
 
-def store_daily_sales_by_month(warehouse: Warehouse, raw: FeedTables) -> None:
-    """See to it that the daily summary is stored in one partition per month, which can be restated alone."""
-    if not warehouse.holds(DAILY_SALES):
-        warehouse.replace(DAILY_SALES, with_month(_first_summary(DAILY_SALES, raw)), "order_month")
-    elif "order_month" not in (stored := warehouse.read(DAILY_SALES)).columns:
-        warehouse.rewrite(DAILY_SALES, with_month(stored), "order_month")
+# The feeds whose updates restate the daily summary. Customers and products stay as they were delivered.
+RESTATED_FEEDS = (ORDERS, ITEMS)
 
 
 def restate_daily_sales(warehouse: Warehouse, silver: Silver) -> DataFrame:
@@ -38,7 +46,12 @@ def restate_daily_sales(warehouse: Warehouse, silver: Silver) -> DataFrame:
     Only months with such a day are rewritten, and a day that has lost all its sales is dropped.
     """
     changes = summary_changes(warehouse, DAILY_SALES, silver, "order_date")
-    warehouse.merge(DAILY_SALES, with_month(_for_merge(changes)), ["order_month", "order_date"], "order_month")
+    stored = warehouse.read(DAILY_SALES)
+    arriving = _for_merge(changes).where("NOT is_deleted").select(*stored.columns)
+    days = with_stored_month(without_parent(stored, changes, "order_date").unionByName(arriving))
+    months = partition_values(with_stored_month(changes), DAILY_SALES_MONTH)
+    touched = days.where(in_partitions(DAILY_SALES_MONTH, months))
+    warehouse.replace_partitions(DAILY_SALES, touched, DAILY_SALES_MONTH, months)
     return changes
 
 
@@ -46,10 +59,10 @@ def daily_sales_restatement(spark: SparkSession, data_dir: str, warehouse: Wareh
     """Restate the stored daily summary for late and corrected orders and items, and mark every day."""
     warehouse = warehouse or Warehouse.scratch(spark)
     dataset = Dataset(spark, data_dir)
-    raw, updates = dataset.feeds(), {feed: dataset.updates(feed) for feed in (ORDERS, ITEMS)}
-    store_daily_sales_by_month(warehouse, raw)
+    raw, updates = dataset.feeds(), {feed: dataset.updates(feed) for feed in RESTATED_FEEDS}
+    _store_if_missing(warehouse, DAILY_SALES, raw)
     changes = restate_daily_sales(warehouse, updated_silver(raw, updates))
-    others = without_parent(warehouse.read(DAILY_SALES).drop("order_month", GOLD_STAMP), changes, "order_date")
+    others = without_parent(warehouse.read(DAILY_SALES).drop(GOLD_STAMP), changes, "order_date")
     return others.withColumn("change_type", F.lit("unchanged")).unionByName(changes)
 
 
@@ -63,8 +76,7 @@ def customer_sales_merge(spark: SparkSession, data_dir: str, warehouse: Warehous
     warehouse = warehouse or Warehouse.scratch(spark)
     dataset = Dataset(spark, data_dir)
     raw, updates = dataset.feeds(), {feed: dataset.updates(feed) for feed in FEEDS}
-    if not warehouse.holds(CUSTOMER_SALES):
-        warehouse.replace(CUSTOMER_SALES, _first_summary(CUSTOMER_SALES, raw))
+    _store_if_missing(warehouse, CUSTOMER_SALES, raw)
     changes = summary_changes(warehouse, CUSTOMER_SALES, updated_silver(raw, updates), CUSTOMERS.key)
     merge_customer_sales(warehouse, changes)
     return changes
@@ -76,8 +88,38 @@ def summary_changes(warehouse: Warehouse, table: str, silver: Silver, key: str)
     return materialize(only_changes(compared).select(key, "change_type", "new.*"))
 
 
-def _first_summary(table: str, raw: FeedTables) -> DataFrame:
-    return audit_stamp(summarize(table, clean_feeds(raw)), GOLD_STAMP)
+def update_summaries(warehouse: Warehouse, updates: Mapping[Feed, DataFrame]) -> None:
+    """Between two refreshes, bring the daily and customer summaries up to date with all updates since the last."""
+    raw = FeedTables(lambda feed: stored_bronze(warehouse).of(feed).select(*feed.columns))
+
+    def daily() -> None:
+        restate_daily_sales(warehouse, updated_silver(raw, {feed: updates[feed] for feed in RESTATED_FEEDS}))
+
+    def customers() -> None:
+        silver = updated_silver(raw, updates)
+        merge_customer_sales(warehouse, summary_changes(warehouse, CUSTOMER_SALES, silver, CUSTOMERS.key))
+
+    run_together(warehouse.spark, [daily, customers])
+
+
+def maintenance_cycle(warehouse: Warehouse, landing_dir: str, updates: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Refresh, update and refresh again. Returns the columns that readers find in the gold tables at each `stage`."""
+
+    def seen_at(stage: int) -> DataFrame:
+        columns = column_fill({table: warehouse.read(table) for table in GOLD_TABLES})
+        return materialize(columns.select(F.lit(stage).alias("stage"), "*"))
+
+    refresh(warehouse, landing_dir)
+    refreshed = seen_at(1)
+    update_summaries(warehouse, updates)
+    updated = seen_at(2)
+    refresh(warehouse, landing_dir)
+    return refreshed.union(updated).union(seen_at(3))
+
+
+def _store_if_missing(warehouse: Warehouse, table: str, raw: FeedTables) -> None:
+    if not warehouse.holds(table):
+        write_gold(warehouse, table, summarize(table, clean_feeds(raw)))
 
 
 def _for_merge(changes: DataFrame) -> DataFrame:

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.audits.deliveries import compare_clean_tables
 from tillworks.feeds import FEEDS, ITEMS, ORDERS, Feed
 from tillworks.jobs import JOB_GROUPS, JOBS, STREAM_CLOSERS, STREAMS
+from tillworks.plans.branches import branch_report
 from tillworks.plans.refresh import TABLES, TASK_OF_TABLE, TASKS, refresh, refresh_report
 from tillworks.plans.silver import load_silver
 from tillworks.session import start_session
+from tillworks.sources.csv_files import read_lines
 from tillworks.sources.warehouse import Warehouse, throwaway_warehouse
 from tillworks.streaming.inputs import feed_stream, update_stream
 from tillworks.streaming.runner import StreamRunner, compact_batches
@@ -53,10 +55,14 @@ def list_jobs(_: Namespace) -> None:
 
 def run_refresh(options: Namespace) -> None:
     warehouse = _warehouse(options)
-    refresh(warehouse, options.landing, options.run_id, only=options.only, file_names=dict(options.feed))
+    lines = options.branch_items and read_lines(warehouse.spark, options.branch_items)
+    sources = {"file_names": dict(options.feed), "branch_lines": lines}
+    refresh(warehouse, options.landing, options.run_id, only=options.only, **sources)
     written = [table for table, task in TASK_OF_TABLE.items() if task in options.only]
     if written:
         refresh_report(warehouse, written).orderBy("table_name").show(len(TABLES), truncate=False)
+    if options.branch_items and ITEMS.silver_table in written:
+        branch_report(warehouse, lines).orderBy("unreadable_quantities", ascending=False).show(truncate=False)
 
 
 def run_job(options: Namespace) -> None:
@@ -95,7 +101,7 @@ def run_stream(options: Namespace) -> None:
         raise UsageError(f"{options.stream} holds nothing back, so it takes no --end-of-input")
 
     warehouse, folders = _warehouse(options), dict(zip(inputs, options.folders))
-    runner = StreamRunner(warehouse, options.interval, options.state_partitions)
+    runner = StreamRunner(warehouse, options.interval, options.state_partitions, options.lanes)
     stream(runner, *[STREAM_INPUTS[name](warehouse.spark, folder) for name, folder in folders.items()])
     if options.end_of_input:
         close = STREAM_CLOSERS[stream]
@@ -152,6 +158,7 @@ def _parser() -> ArgumentParser:
     add = spark_command("refresh", run_refresh, "rebuild an environment's twelve tables from landed CSV feeds")
     add("--landing", metavar="DIR", required=True, help="holds each feed as <feed>.csv or as a folder <feed>")
     add("--feed", metavar="FEED=FILE", type=_feed_file, action="append", default=[], help="a feed's other name")
+    add("--branch-items", metavar="DIR", help="further item files, each read by its own header")
     add("--run-id", help="names the run; give that of a stopped run to finish it")
     add("--only", metavar="TASK", nargs="+", choices=TASKS, default=TASKS, help="some of: %(choices)s")
     _add_environment(add, required=True)
@@ -173,6 +180,7 @@ def _parser() -> ArgumentParser:
     add("folders", metavar="DIR", nargs="+", help="where items land as CSV files, or updates as Parquet files")
     add("--interval", help="keep running, with a batch every '1 minute' or the like; by default stop when done")
     add("--state-partitions", metavar="N", type=int, help="fixed at the stream's first start")
+    add("--lanes", metavar="N", type=int, default=StreamRunner.lanes, help="tasks per huge order; fixed likewise")
     add("--end-of-input", action="store_true", help="nothing more will land, so decide what is still waiting")
     _add_environment(add, required=True)
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillworks.audits import clean_tables, deliveries, landed_files, losses, raw_feeds
-from tillworks.changes import erasure, history, lateness, operations, repairs, summaries, upsert
+from tillworks.changes import erasure, history, lateness, operations, repairs, star, summaries, upsert
 from tillworks.matching import customers as customer_matching
 from tillworks.matching import labels as label_matching
 from tillworks.matching import orders as order_matching
@@ -102,6 +102,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         upsert.merge_order_updates,
         summaries.daily_sales_restatement,
         summaries.customer_sales_merge,
+        star.sales_star_schema,
         repairs.quarantine_replay,
         repairs.catalog_changes,
         history.customer_history,

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
+POSITION = "_position_in_scan"
 _SALTS = 1024
 _SAMPLE_SHARE = 0.01
 # A key is hot if it has at least one in so many rows, so there are at most so many.
@@ -31,11 +32,14 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
-    salted: bool = False,
+    salted: bool | list[int] = False,
 ) -> DataFrame:
-    """Join `rows` to `parents` by columns of one name and type. The columns of `rows` come first, in order."""
+    """Join `rows` to `parents` by columns of one name and type. The columns of `rows` come first, in order.
+
+    `salted` may give the `hot_keys` of the rows, where these are cheaper to find before earlier steps.
+    """
     keys = [on] if isinstance(on, str) else list(on)
-    if salted and (hot := _hot_key_hashes(rows, keys)):
+    if hot := hot_keys(rows, keys) if salted is True else salted:
         sides = _with_salt(rows, parents, F.xxhash64(*keys).isin(hot))
         return lookup(*sides, [*keys, _SALT], how, nulls_match).drop(_SALT)
     own_types, parent_types = dict(rows.dtypes), dict(parents.dtypes)
@@ -60,14 +64,27 @@ def without_parent(rows: DataFrame, parents: DataFrame, key: str, salted: bool =
     return lookup(rows, parents.select(key), key, "left_anti", salted=salted)
 
 
-def flag_parent(rows: DataFrame, parents: DataFrame, key: str, flag: str, salted: bool = False) -> DataFrame:
+def flag_parent(
+    rows: DataFrame, parents: DataFrame, key: str, flag: str, salted: bool | list[int] = False
+) -> DataFrame:
     """Add boolean column `flag`: whether the row has a parent. The parents' keys must be unique."""
     marked = lookup(rows, parents.select(key, F.lit(True).alias(flag)), key, "left", salted=salted)
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Estimated from a sample, which only decides where rows meet their parent, never whether they do."""
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark knows the table to be within the session's limit for broadcasts. A join to it needs no salt."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def with_position(scanned: DataFrame) -> DataFrame:
+    """Fix each row's `POSITION` before a first shuffle, for rows that go through several salted joins."""
+    return scanned.withColumn(POSITION, F.monotonically_increasing_id())
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Their hashes, from a sample, which only decides where rows meet their parent, never whether they do."""
     sample = rows.select(*keys).sample(_SAMPLE_SHARE, seed=1).select(F.xxhash64(*keys).alias("key"))
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
     total = counts.pop(None, 0)
@@ -77,8 +94,10 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 def _with_salt(rows: DataFrame, parents: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
     """Spread the rows of hot keys over many salts, and repeat only their parents for each salt.
 
-    A row's salt is the number of the partition that it comes from, which a retried task finds again.
+    A row's salt follows from its position in its scan, which a retried task finds again. Even copies
+    that lie side by side in one file are thus dealt evenly.
     """
-    own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(_SALTS))).otherwise(0)
+    position = F.col(POSITION) if POSITION in rows.columns else F.monotonically_increasing_id()
+    own_salt = F.when(is_hot, F.pmod(position, F.lit(_SALTS)).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
     return rows.withColumn(_SALT, own_salt), parents.withColumn(_SALT, every_salt)

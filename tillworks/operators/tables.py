@@ -31,6 +31,24 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled(counts, "table_name")
 
 
+def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of each table, even an empty one, with the rows in which it is not null."""
+
+    def described(table: DataFrame) -> DataFrame:
+        columns = [
+            F.struct(
+                F.lit(number).alias("column_no"),
+                F.lit(name).alias("column_name"),
+                F.lit(kind).alias("data_type"),
+                F.count(f"`{name}`").alias("filled_rows"),
+            )
+            for number, (name, kind) in enumerate(table.dtypes, 1)
+        ]
+        return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return union_labelled({name: described(table) for name, table in tables.items()}, "table_name")
+
+
 def sort_by_date(rows: DataFrame, day: str = "order_date", key: str | None = None) -> DataFrame:
     """Oldest first. Where a day has many rows, their id as `key` spreads them over tasks."""
     return rows.orderBy(day, key) if key else rows.orderBy(day)

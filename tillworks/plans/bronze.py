@@ -2,26 +2,59 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tillworks.feeds import Feed, FeedTables
-from tillworks.operators.tables import audit_stamp
-from tillworks.sources.csv_files import feed_path, read_feed_files
+from tillworks.operators.tables import audit_stamp, union_all
+from tillworks.sources.csv_files import feed_path, is_unreadable, read_feed_text, with_feed_types
+from tillworks.sources.csv_lines import scan_by_name
 from tillworks.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 INGESTION_STAMP = "ingestion_timestamp"
 
 
+class Ingested(NamedTuple):
+    """The rows written and, for each integer column, how many non-empty values were unreadable and became null."""
+
+    rows: int
+    unreadable: dict[str, int]
+
+
 def ingest(
-    warehouse: Warehouse, feed: Feed, landing_dir: str, run_time: datetime | None = None, file_name: str | None = None
-) -> int:
-    """Replace a feed's bronze table by its landed CSV files and return the rows written.
+    warehouse: Warehouse,
+    feed: Feed,
+    landing_dir: str,
+    run_time: datetime | None = None,
+    file_name: str | None = None,
+    branch_lines: DataFrame | None = None,
+) -> Ingested:
+    """Replace a feed's bronze table by its landed CSV files.
 
     `file_name` is a file, folder or glob in the landing folder, for a feed that is not under its own name.
+    `branch_lines` are the lines of further files, each with a header of its own. With them, the table
+    gains `from_branch` and `file_name`, which also rank otherwise equal rows: the feed's, then by file.
     """
     path = f"{landing_dir}/{file_name}" if file_name else feed_path(warehouse.spark, landing_dir, feed)
-    rows = read_feed_files(warehouse.spark, path, feed)
-    return warehouse.replace(feed.bronze_table, audit_stamp(rows, INGESTION_STAMP, run_time))
+    text = read_feed_text(warehouse.spark, path, feed)
+    if branch_lines is not None:
+        branches = scan_by_name(branch_lines, feed.columns).withColumn("from_branch", F.lit(True))
+        text = union_all([text.withColumn("from_branch", F.lit(False)), branches])
+
+    seen = Observation()
+    faults = [F.count_if(is_unreadable(name)).alias(name) for name in feed.integer_columns]
+    rows = with_feed_types(text.observe(seen, *faults) if faults else text, feed)
+    written = warehouse.replace(feed.bronze_table, audit_stamp(rows, INGESTION_STAMP, run_time))
+    unreadable = {name: seen.get.get(name, 0) for name in feed.integer_columns}
+    for name, count in unreadable.items():
+        log.log(logging.WARNING if count else logging.INFO, "%s: %d unreadable values of %s", feed.name, count, name)
+    return Ingested(written, unreadable)
 
 
 def stored_bronze(warehouse: Warehouse) -> FeedTables:

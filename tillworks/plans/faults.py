@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.feeds import ITEMS, ORDERS, PRODUCTS, Feed, FeedTables
-from tillworks.operators.joins import flag_parent
+from tillworks.operators.joins import POSITION, flag_parent, hot_keys, with_parent, with_position
 from tillworks.plans import rules
 from tillworks.plans.silver import FOREIGN_KEYS, ITEM_ORDER, ITEM_PRODUCT, ORDER_CUSTOMER, ForeignKey
 
@@ -19,6 +19,20 @@ def with_parent_flags(rows: DataFrame, feed: Feed, parents: FeedTables) -> DataF
     return rows
 
 
+def flag_delivery(delivery: DataFrame, feed: Feed, parents: FeedTables) -> DataFrame:
+    """Like `with_parent_flags`, for raw rows that are few beside their parents and may be mostly copies.
+
+    The parents are first narrowed to the delivery's distinct keys, and the rows meet only those.
+    """
+    rows = with_position(delivery)
+    for link in FOREIGN_KEYS:
+        if link.child == feed:
+            key = link.parent.key
+            named = with_parent(parents.of(link.parent), delivery.select(key).distinct(), key)
+            rows = flag_parent(rows, named, key, _flag(link), hot_keys(delivery, [key]))
+    return rows.drop(POSITION)
+
+
 def faults(feed: Feed) -> dict[str, Column]:
     """What can be wrong with a standardized, flagged row of the feed, most basic fault first."""
     found = {"null_key": F.isnull(feed.key)}

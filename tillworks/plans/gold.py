@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from tillworks.feeds import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Feed
 from tillworks.functions import money
+from tillworks.functions.dates import month_of
 from tillworks.operators.tables import audit_stamp, sort_by_date, sort_by_value
 from tillworks.plans.rules import is_dated
 from tillworks.plans.silver import Silver, store_silver, stored_silver
+from tillworks.session import once
 from tillworks.sources.dataset import Dataset
+from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Warehouse
 
 DAILY_SALES = "gold_daily_sales"
@@ -27,6 +30,8 @@ PRODUCT_SALES = "gold_product_sales"
 CUSTOMER_SALES = "gold_customer_sales"
 GOLD_TABLES = (DAILY_SALES, PRODUCT_SALES, CUSTOMER_SALES)
 GOLD_STAMP = "gold_timestamp"
+# The daily summary lies in one folder per month, so that a month can be restated alone.
+DAILY_SALES_MONTH = "_month"
 
 
 def distinct_orders() -> Column:
@@ -57,9 +62,12 @@ def sold_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders, units and revenue of each day that has a sale."""
+    return sales_by_day(sold_orders(orders, items))
+
+
+def sales_by_day(sold: DataFrame) -> DataFrame:
     return (
-        sold_orders(orders, items)
-        .groupBy("order_date")
+        sold.groupBy("order_date")
         .agg(
             F.count("*").alias("total_orders"),
             units_sold().alias("total_items_sold"),
@@ -81,15 +89,15 @@ def product_sales(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def customer_sales(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, units, spend and the first and last order date of each customer who bought something."""
-    sums = (
-        sold_orders(orders, items)
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("total_orders"),
-            units_sold().alias("total_items_bought"),
-            money.rounded_total("amount").alias("total_spent"),
-            *order_date_span(),
-        )
+    return sales_by_customer(sold_orders(orders, items), customers)
+
+
+def sales_by_customer(sold: DataFrame, customers: DataFrame) -> DataFrame:
+    sums = sold.groupBy("customer_id").agg(
+        F.count("*").alias("total_orders"),
+        units_sold().alias("total_items_bought"),
+        money.rounded_total("amount").alias("total_spent"),
+        *order_date_span(),
     )
     return customers.select("customer_id", "customer_name", "email", "city", "country").join(sums, "customer_id")
 
@@ -119,8 +127,15 @@ def summarize(table: str, silver: Silver) -> DataFrame:
     return compute(*[silver.for_join(feed, *sources) for feed in sources])
 
 
+def with_stored_month(days: DataFrame) -> DataFrame:
+    return days.withColumn(DAILY_SALES_MONTH, month_of("order_date"))
+
+
 def write_gold(warehouse: Warehouse, table: str, rows: DataFrame, run_time: datetime | None = None) -> int:
-    return warehouse.replace(table, audit_stamp(SUMMARIES[table].sort(rows), GOLD_STAMP, run_time))
+    stamped = audit_stamp(SUMMARIES[table].sort(rows), GOLD_STAMP, run_time)
+    if table == DAILY_SALES:
+        return warehouse.replace(table, with_stored_month(stamped), DAILY_SALES_MONTH)
+    return warehouse.replace(table, stamped)
 
 
 def run_gold(warehouse: Warehouse, table: str, run_time: datetime | None = None) -> int:
@@ -128,6 +143,23 @@ def run_gold(warehouse: Warehouse, table: str, run_time: datetime | None = None)
     return write_gold(warehouse, table, summarize(table, stored_silver(warehouse)), run_time)
 
 
+def gold_tasks(warehouse: Warehouse, run_time: datetime | None = None) -> dict[str, Callable[[], int]]:
+    """Like `run_gold` for each table, but the daily and the customer summary sum and join the items only once."""
+    silver = stored_silver(warehouse)
+
+    @once
+    def sold() -> DataFrame:
+        summed = sold_orders(silver.orders, silver.order_items)
+        return materialize(summed.select("customer_id", "order_date", "quantity", "amount"))
+
+    store = partial(write_gold, warehouse, run_time=run_time)
+    return {
+        DAILY_SALES: lambda: store(DAILY_SALES, sales_by_day(sold())),
+        PRODUCT_SALES: partial(run_gold, warehouse, PRODUCT_SALES, run_time),
+        CUSTOMER_SALES: lambda: store(CUSTOMER_SALES, sales_by_customer(sold(), silver.customers)),
+    }
+
+
 def read_gold(warehouse: Warehouse, table: str) -> DataFrame:
     """A stored summary without its processing time. It is sorted again, as a scan promises no order."""
     return SUMMARIES[table].sort(warehouse.read(table).drop(GOLD_STAMP))

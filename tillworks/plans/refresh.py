@@ -12,10 +12,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.feeds import FEEDS, Feed
+from tillworks.feeds import FEEDS, ITEMS, Feed
 from tillworks.operators.tables import row_counts
 from tillworks.plans.bronze import ingest
-from tillworks.plans.gold import GOLD_TABLES, run_gold
+from tillworks.plans.gold import GOLD_TABLES, gold_tasks
 from tillworks.plans.silver import SILVER_TABLES, run_silver
 from tillworks.session import run_together
 from tillworks.sources.filesystem import Folder
@@ -64,13 +64,14 @@ def refresh(
     run_time: datetime | None = None,
     only: Collection[str] = TASKS,
     file_names: Mapping[Feed, str] | None = None,
+    branch_lines: DataFrame | None = None,
 ) -> str:
     """Rebuild all twelve tables, each layer from the stored layer before it, and return the run's id.
 
     Given the id of a run that stopped, it skips the tasks that finished and redoes the others in
     full. Every task replaces its tables, so whatever a stopped task left behind does no harm.
     `only` limits the run to some tasks, and `file_names` tells where a feed lies in the landing
-    folder if that is not under its own name.
+    folder if that is not under its own name. `branch_lines` are the lines of further item files.
     """
     if unknown := set(only).difference(TASKS):
         raise ValueError(f"no such task: {', '.join(sorted(unknown))}")
@@ -81,7 +82,8 @@ def refresh(
     log.info("refresh %s of %s: attempt %d, %d tasks to do", run_id, warehouse.namespace, attempt, len(due))
 
     def run_bronze(feed: Feed) -> None:
-        ingest(warehouse, feed, landing_dir, run_time, (file_names or {}).get(feed))
+        further = branch_lines if feed == ITEMS else None
+        ingest(warehouse, feed, landing_dir, run_time, (file_names or {}).get(feed), further)
 
     def run_task(name: str, action: Callable[[], object]) -> None:
         action()
@@ -91,7 +93,7 @@ def refresh(
         {SETUP_TASK: Folder(warehouse.spark, landing_dir).create},
         {feed.bronze_table: partial(run_bronze, feed) for feed in FEEDS},
         {SILVER_TASK: partial(run_silver, warehouse, run_time)},
-        {table: partial(run_gold, warehouse, table, run_time) for table in GOLD_TABLES},
+        gold_tasks(warehouse, run_time),
     )
     for tasks in layers:
         run_together(warehouse.spark, [partial(run_task, name, task) for name, task in tasks.items() if name in due])

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PRODUCTS, Feed, FeedTables
 from tillworks.operators.dedupe import require_keys, survivors
-from tillworks.operators.joins import with_parent, without_parent
-from tillworks.operators.tables import audit_stamp, row_counts, union_all
+from tillworks.operators.joins import fits_broadcast, lookup, with_parent, without_parent
+from tillworks.operators.tables import audit_stamp, row_counts, union_all, union_labelled
 from tillworks.plans import rules
 from tillworks.plans.bronze import stored_bronze
 from tillworks.session import run_together
 from tillworks.sources.dataset import Dataset
+from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Warehouse
 
 QUARANTINE = "silver_quarantine"
@@ -159,11 +160,26 @@ def reject_record(rejected: DataFrame, link: ForeignKey) -> DataFrame:
 
 
 def quarantine(raw: FeedTables, parents: FeedTables | None = None) -> DataFrame:
-    """One entry per raw row and broken link. Rows dropped for other faults are not recorded here."""
+    """One entry per raw row and broken link. Rows dropped for other faults are not recorded here.
+
+    The broken ids are found among the distinct references first. Their table is usually small enough
+    for Spark to broadcast, and then the raw rows are fetched without a shuffle.
+    """
     parents = parents or clean_ids(raw)
-    return union_all(
-        reject_record(orphans(raw.of(link.child), parents.of(link.parent), link), link) for link in FOREIGN_KEYS
-    )
+
+    def broken_ids(link: ForeignKey) -> DataFrame:
+        key = link.parent.key
+        return without_parent(raw.of(link.child).select(key).distinct(), parents.of(link.parent), key).toDF("id")
+
+    broken = materialize(union_labelled({link.reason: broken_ids(link) for link in FOREIGN_KEYS}, "reason"))
+    salted = not fits_broadcast(broken)
+
+    def entries(link: ForeignKey) -> DataFrame:
+        ids = broken.where(F.col("reason") == link.reason).select(F.col("id").alias(link.parent.key))
+        rejected = lookup(raw.of(link.child), ids, link.parent.key, "left_semi", link.quarantines_null, salted)
+        return reject_record(rejected, link)
+
+    return union_all(map(entries, FOREIGN_KEYS))
 
 
 def read_silver(warehouse: Warehouse, feed: Feed) -> DataFrame:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PRODUCTS, FeedTables
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, with_parent
 from tillworks.operators.tables import row_counts, sort_by_date, sort_by_value
 from tillworks.plans import gold
 from tillworks.plans.lines import load_lines, order_totals
 from tillworks.plans.refresh import with_source_counts
 from tillworks.plans.rules import is_dated
-from tillworks.plans.silver import QUARANTINE, clean_feeds, load_silver, quarantine
+from tillworks.plans.silver import QUARANTINE, clean_ids, clean_order_items, clean_orders, load_silver, quarantine
 from tillworks.sources.dataset import Dataset
+from tillworks.sources.scratch import materialize
 
 
 def product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +64,22 @@ def orders_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the row counts that a full refresh of these feeds would report."""
     raw = Dataset(spark, data_dir).feeds()
-    return with_source_counts(row_counts(all_layers(raw)))
+    return with_source_counts(row_counts(layer_keys(raw)))
 
 
-def all_layers(raw: FeedTables) -> dict[str, DataFrame]:
-    """The twelve tables of a refresh, by name, without storing any."""
-    silver = clean_feeds(raw)
+def layer_keys(raw: FeedTables) -> dict[str, DataFrame]:
+    """For each of the twelve tables of a refresh, one with as many rows. Each feed is cleaned only once."""
+    ids = clean_ids(raw)
+    customers, products = materialize(ids.customers), materialize(ids.products)
+    orders = materialize(clean_orders(raw.orders, customers).select("order_id", "customer_id", "order_date"))
+    items = materialize(clean_order_items(raw.order_items, orders, products).select("order_id", "product_id"))
+    silver = FeedTables(dict(zip(FEEDS, (customers, products, orders, items))).get)
+    sold = with_parent(orders, items.select("order_id").distinct(), "order_id")
     return {
         **{feed.bronze_table: raw.of(feed) for feed in FEEDS},
         **{feed.silver_table: silver.of(feed) for feed in FEEDS},
-        QUARANTINE: quarantine(raw),
-        **{table: gold.summarize(table, silver) for table in gold.GOLD_TABLES},
+        QUARANTINE: quarantine(raw, silver),
+        gold.DAILY_SALES: sold.where(is_dated()).select("order_date").distinct(),
+        gold.PRODUCT_SALES: items.select("product_id").distinct(),
+        gold.CUSTOMER_SALES: sold.select("customer_id").distinct(),
     }

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,3 +56,14 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def once(action: Callable[[], T]) -> Callable[[], T]:
+    """Share an action between concurrent ones: the first to ask runs it, and the others wait for its result."""
+    lock, cached = Lock(), cache(action)
+
+    def shared() -> T:
+        with lock:
+            return cached()
+
+    return shared

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+_SUCCESS_MARK = "_SUCCESS"
+
 
 class Folder:
     """A local, HDFS or object-store folder, accessed with the session's Hadoop configuration."""
@@ -46,6 +48,18 @@ class OwnFolder(Folder):
             raise FileExistsError(path)
         self.create()
 
+    def move_into(self, path: str) -> None:
+        """Move this folder's content to a folder that has none of its names, or that does not exist yet."""
+        target = self._new_path(path)
+        moves = [(self._path, target)]
+        if self._filesystem.exists(target):
+            names = [name for name in self.names() if name != _SUCCESS_MARK]
+            moves = [(self._new_path(self._path, name), self._new_path(target, name)) for name in names]
+        for source, destination in moves:
+            if not self._filesystem.rename(source, destination):
+                raise OSError(f"could not move {source.toString()} to {destination.toString()}")
+        self.remove()
+
     def remove(self) -> None:
         self._filesystem.delete(self._path, True)
 

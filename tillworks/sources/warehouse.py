@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
-from tillworks.sources.filesystem import Folder
-from tillworks.sources.scratch import scratch_path, staged
+from tillworks.sources.filesystem import Folder, OwnFolder
+from tillworks.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +28,8 @@ class Warehouse:
     Each table lies in a folder of its name under `location`, by default the one that the catalog
     gives the namespace. The folders are the truth: a session whose catalog does not know a table yet
     registers it on first use. Only one job may write a table at a time.
+
+    A partition column whose name starts with an underscore only arranges the files. Readers do not see it.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
@@ -62,7 +64,8 @@ class Warehouse:
         if catalog.tableExists(name):
             catalog.refreshTable(name)
         elif self.holds(table):
-            catalog.createTable(name, self.path(table), "parquet")
+            hides = any(_is_hidden(entry) and "=" in entry for entry in Folder(self.spark, self.path(table)).names())
+            catalog.createTable(name, self.path(table), "parquet", recursiveFileLookup=str(hides))
             if self._is_partitioned(name):
                 catalog.recoverPartitions(name)
         else:
@@ -82,30 +85,38 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> int:
         """Store the rows in place of whatever the table held, and report how many were written.
 
-        An unpartitioned table whose columns stay the same keeps its catalog entry, and its old rows
-        can be read until the last stage of the job begins to write.
+        The rows go to a new folder first, so they may be computed from the table, and a job that fails
+        leaves the table as it was, or missing. Afterwards no file of the old version remains.
         """
-        name, written = self.name(table), Observation()
-        if partition_by:
+        if partition_by and not _is_hidden(partition_by):
             rows = _in_even_files(rows, partition_by)
-        writer = rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
-        if partition_by is None and self._is_plain_table_of(name, rows):
-            writer.insertInto(name)
+        path, written = f"{self.location}/incoming-{table}-{uuid4().hex}", Observation()
+        incoming = OwnFolder(self.spark, path)
+        try:
+            rows.observe(written, F.count("*").alias("rows")).write.parquet(path, "append", partition_by)
+        except BaseException:
+            incoming.remove()
+            raise
+
+        name, count, hides = self.name(table), written.get["rows"], _is_hidden(partition_by)
+        shows_partitions = partition_by and not hides
+        if count and not (shows_partitions or self.holds(table) or self.spark.catalog.tableExists(name)):
+            incoming.move_into(self.path(table))
+            schema = (rows.drop(partition_by) if hides else rows).schema.toNullable()
+            self.spark.catalog.createTable(name, self.path(table), "parquet", schema, recursiveFileLookup=str(hides))
         else:
-            writer.options(path=self.path(table), partitionOverwriteMode="static")
-            writer.saveAsTable(name, "parquet", partitionBy=partition_by)
-        count = written.get["rows"]
+            self._store_empty(table, self.spark.read.schema(rows.schema).parquet(path), partition_by)
+            incoming.move_into(self.path(table))
+            self._notice_files(table, partition_by)
         log.info("%s: %d rows written", name, count)
         return count
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table, which is created if missing."""
-        rows.write.parquet(self.path(table), "append")
-
-    def rewrite(self, table: str, rows: DataFrame, partition_by: str | None = None) -> int:
-        """Replace a table by rows that are computed from it. No file of the old version remains."""
-        with staged(self.spark, rows) as copy:
-            return self.replace(table, copy, partition_by)
+        if self.holds(table):
+            rows.write.parquet(self.path(table), "append")
+        else:
+            self.replace(table, rows)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, values: Collection) -> None:
         """Make `rows` the content of the partitions `values`, leaving all other files as they are.
@@ -123,7 +134,7 @@ class Warehouse:
         for emptied in names.difference(written.get["filled"]):
             nothing = rows.drop(partition_by).limit(0)
             nothing.write.parquet(f"{self.path(table)}/{partition_by}={emptied}", "overwrite")
-        self.spark.catalog.recoverPartitions(self.name(table))
+        self._notice_files(table, partition_by)
         log.info("%s: %d partitions rewritten", self.name(table), len(values))
 
     def write_partition(self, table: str, rows: DataFrame, partition_by: str, value: int) -> None:
@@ -145,13 +156,28 @@ class Warehouse:
         arriving = changes.where(~F.col("is_deleted")).select(*stored.columns)
         against_changes = partial(lookup, parents=changes.select(*keys), on=keys, nulls_match=True, salted=salted)
         if partition_by is None:
-            self.rewrite(table, against_changes(stored, how="left_anti").unionByName(arriving))
+            self.replace(table, against_changes(stored, how="left_anti").unionByName(arriving))
             return
         moving = changes if partition_by in keys else against_changes(stored, how="left_semi").unionByName(arriving)
         if touched := partition_values(moving, partition_by):
             staying = against_changes(stored.where(in_partitions(partition_by, touched)), how="left_anti")
             self.replace_partitions(table, staying.unionByName(arriving), partition_by, touched)
 
+    def _store_empty(self, table: str, like: DataFrame, partition_by: str | None) -> None:
+        """Overwrite a table with no rows. If its layout stays the same it keeps its catalog entry."""
+        name, hides = self.name(table), _is_hidden(partition_by)
+        writer = (like.drop(partition_by) if hides else like).limit(0).write.mode("overwrite")
+        if partition_by is None and self._is_plain_table_of(name, like):
+            writer.insertInto(name)
+        else:
+            writer.options(path=self.path(table), partitionOverwriteMode="static", recursiveFileLookup=hides)
+            writer.saveAsTable(name, "parquet", partitionBy=None if hides else partition_by)
+
+    def _notice_files(self, table: str, partition_by: str | None) -> None:
+        if partition_by and not _is_hidden(partition_by):
+            self.spark.catalog.recoverPartitions(self.name(table))
+        self.spark.catalog.refreshTable(self.name(table))
+
     def _is_plain_table_of(self, name: str, rows: DataFrame) -> bool:
         if not self.spark.catalog.tableExists(name) or self.spark.table(name).dtypes != rows.dtypes:
             return False
@@ -182,6 +208,10 @@ def in_partitions(partition_by: str, values: Collection) -> Column:
     return named | F.col(partition_by).isNull() if None in values else named
 
 
+def _is_hidden(partition_by: str | None) -> bool:
+    return partition_by is not None and partition_by.startswith("_")
+
+
 def _in_even_files(rows: DataFrame, partition_by: str) -> DataFrame:
     """Gather each small partition into one file and spread a large one over many tasks."""
     return rows.hint("rebalance", partition_by)

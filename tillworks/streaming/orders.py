@@ -13,7 +13,9 @@ from tillworks.feeds import ORDERS
 from tillworks.functions.dates import micros, period_number, utc_date
 from tillworks.operators.dedupe import require_keys
 from tillworks.operators.joins import without_parent
+from tillworks.operators.tables import union_all
 from tillworks.plans.rules import clean_value, standardize
+from tillworks.sources.scratch import staged
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.inputs import on_time, with_safe_watermark
 from tillworks.streaming.runner import CLOSING_BATCH, BatchTable, StreamRunner, wait_for
@@ -40,8 +42,8 @@ def maintain_order_state(runner: StreamRunner, order_updates: DataFrame) -> None
     warehouse = runner.warehouse
     latest = F.max(F.struct(update_version().alias("version"), *ORDERS.attributes, "is_deleted"))
     winners = _per_order(order_updates, latest.alias("winner"), F.count("*").alias("updates_seen"))
-    states = winners.select(ORDERS.key, "winner.*", "winner.version.changed_at", "updates_seen", "first_seen")
-    states = standardize(states.drop("version"), ORDERS)
+    states = winners.select(ORDERS.key, "winner.*", "winner.version.changed_at", "updates_seen", "days_seen")
+    states = _filed_by_day(standardize(states.drop("version"), ORDERS))
     warehouse.declare(ORDER_STATE, states.drop("is_deleted").schema.toNullable().toDDL(), "first_seen")
 
     def store(changes: DataFrame, _: int) -> None:
@@ -50,16 +52,14 @@ def maintain_order_state(runner: StreamRunner, order_updates: DataFrame) -> None
     wait_for(runner.for_each_update(states, ORDER_STATE, store))
 
 
-def match_items_to_placements(
-    runner: StreamRunner, order_updates: DataFrame, item_updates: DataFrame, lanes: int = 4
-) -> None:
+def match_items_to_placements(runner: StreamRunner, order_updates: DataFrame, item_updates: DataFrame) -> None:
     """Store each item change with every placement of its order within an hour, or as unmatched.
 
     An item is declared unmatched once no placement can still arrive on time. The join also keys on a
-    slot of time and on one of `lanes` lanes, so a huge order is neither one list in the state nor
+    slot of time and on one of the runner's `lanes`, so a huge order is neither one list in the state nor
     one task's work.
     """
-    slot = 2 * MATCH_WITHIN
+    slot, lanes = 2 * MATCH_WITHIN, runner.lanes
     items = _written_items(with_safe_watermark(on_time(item_updates))).withColumns(
         {"slot": period_number("changed_at", slot), "lane": F.pmod(F.hash("item_update_id"), F.lit(lanes))}
     )
@@ -97,21 +97,24 @@ def alert_unshipped_orders(runner: StreamRunner, order_updates: DataFrame) -> No
     """Store one alert for each order that nothing settled within 48 hours of its placement.
 
     An alert is never withdrawn, so it waits until a settlement could no longer arrive on time.
-    Unsettled orders are kept in a table of their own, and only they are looked at when the clock moves.
+    Undecided orders are kept in a table of their own, and only they are looked at when the clock moves.
+    An order leaves it when it is settled, or with the first batch after its alert.
     """
     warehouse = runner.warehouse
     warehouse.declare(WAITING_ORDERS, f"{_ALERT}, first_seen date", "first_seen")
-    clock = BatchTable(warehouse, ALERT_CLOCK, "changed_at timestamp, received_at timestamp")
-    alerts = BatchTable(warehouse, UNSHIPPED_ALERTS, _ALERT)
+    clock, _ = _alert_tables(warehouse)
 
     def watch(orders: DataFrame, batch_id: int) -> None:
         due_at = _shifted("placed_at", SHIP_WITHIN)
         needs_no_alert = F.coalesce(F.col("settled_at") <= due_at, F.isnull("placed_at"))
-        changes = orders.withColumns({"due_at": due_at, "is_deleted": needs_no_alert})
-        warehouse.merge(WAITING_ORDERS, changes, ["first_seen", ORDERS.key], "first_seen")
+        changes = _filed_by_day(orders.withColumns({"due_at": due_at, "is_deleted": needs_no_alert}))
+        is_decided = _is_due(clock.before(batch_id), _complete_until())
+        alerted = warehouse.read(WAITING_ORDERS).where(is_decided).withColumn("is_deleted", F.lit(True))
+        retired = without_parent(alerted, changes, ORDERS.key)
+        with staged(warehouse.spark, union_all([changes, retired])) as moves:
+            warehouse.merge(WAITING_ORDERS, moves, ["first_seen", ORDERS.key], "first_seen")
         clock.write(orders.agg(*_latest_times()), batch_id)
-        complete_until = _shifted("received_at", -ALLOWED_DELAY - timedelta(microseconds=1))
-        _raise_alerts(warehouse, alerts, F.least("changed_at", complete_until), batch_id)
+        _raise_alerts(warehouse, _complete_until(), batch_id)
 
     settles = F.col("is_deleted") | clean_value(ORDERS, "status").isin(*SETTLED_STATUSES)
     milestones = _per_order(
@@ -125,27 +128,45 @@ def alert_unshipped_orders(runner: StreamRunner, order_updates: DataFrame) -> No
 
 def close_unshipped_alerts(warehouse: Warehouse) -> None:
     """When the feed has ended for good, raise the alerts that are due and only waited for late settlements."""
-    _raise_alerts(warehouse, BatchTable(warehouse, UNSHIPPED_ALERTS, _ALERT), F.col("changed_at"), CLOSING_BATCH)
+    _raise_alerts(warehouse, F.col("changed_at"), CLOSING_BATCH)
 
 
 def _per_order(order_updates: DataFrame, *aggregates: Column) -> DataFrame:
-    """Running aggregates of each order, and the day on which it was `first_seen`.
+    """Running aggregates of each order, and the `days_seen` on which its updates arrived."""
+    days = F.collect_set(utc_date("received_at")).alias("days_seen")
+    return require_keys(order_updates, [ORDERS.key]).groupBy(ORDERS.key).agg(*aggregates, days)
+
+
+def _filed_by_day(changes: DataFrame) -> DataFrame:
+    """File each order under the day on which it was `first_seen`, and delete it under its other days.
 
-    That day never changes, so a table partitioned by it is merged without a search for the old rows.
+    It can have been filed nowhere else, so a table partitioned that way is merged without a search.
     """
-    sighting = F.struct(F.current_timestamp().alias("batch_time"), utc_date("received_at").alias("day"))
-    return (
-        require_keys(order_updates, [ORDERS.key])
-        .withColumn("sighting", sighting)
-        .groupBy(ORDERS.key)
-        .agg(*aggregates, F.min("sighting")["day"].alias("first_seen"))
-    )
+    filed = changes.withColumn("first_seen", F.explode("days_seen"))
+    is_elsewhere = F.col("first_seen") != F.array_min("days_seen")
+    return filed.withColumn("is_deleted", F.col("is_deleted") | is_elsewhere).drop("days_seen")
+
+
+def _alert_tables(warehouse: Warehouse) -> tuple[BatchTable, BatchTable]:
+    """The latest times of each batch, and its alerts."""
+    clock = BatchTable(warehouse, ALERT_CLOCK, "changed_at timestamp, received_at timestamp")
+    return clock, BatchTable(warehouse, UNSHIPPED_ALERTS, _ALERT)
+
+
+def _raise_alerts(warehouse: Warehouse, horizon: Column, batch_id: int) -> None:
+    """Earlier batches have dealt with all that was due before, so past alerts need not be read."""
+    clock, alerts = _alert_tables(warehouse)
+    newly_due = _is_due(warehouse.read(ALERT_CLOCK), horizon) & ~_is_due(clock.before(batch_id), _complete_until())
+    alerts.write(warehouse.read(WAITING_ORDERS).where(newly_due).drop("first_seen"), batch_id)
+
+
+def _is_due(clock: DataFrame, horizon: Column) -> Column:
+    return (F.col("due_at") <= clock.agg(*_latest_times()).select(horizon).scalar()).eqNullSafe(True)
 
 
-def _raise_alerts(warehouse: Warehouse, alerts: BatchTable, horizon: Column, batch_id: int) -> None:
-    now = warehouse.read(ALERT_CLOCK).agg(*_latest_times()).select(horizon).scalar()
-    overdue = warehouse.read(WAITING_ORDERS).where(F.col("due_at") <= now).drop("first_seen")
-    alerts.write(without_parent(overdue, alerts.before(batch_id), ORDERS.key), batch_id)
+def _complete_until() -> Column:
+    """Given the latest times, the instant up to which no change can still arrive on time."""
+    return F.least("changed_at", _shifted("received_at", -ALLOWED_DELAY - timedelta(microseconds=1)))
 
 
 def _latest_times() -> list[Column]:

@@ -35,11 +35,13 @@ class StreamRunner:
 
     Without an `interval`, such as "1 minute", a stream takes what has landed and ends. Its
     `state_partitions` are fixed at its first start and default to the session's shuffle partitions.
+    So are its `lanes`: over how many tasks a join of two streams may spread the rows of one order.
     """
 
     warehouse: Warehouse
     interval: str | None = None
     state_partitions: int | None = None
+    lanes: int = 4
 
     def append_to_table(self, rows: DataFrame, table: str) -> StreamingQuery:
         writer = self._writer(rows, table).format("parquet").option("path", self.warehouse.path(table))
@@ -119,4 +121,4 @@ def compact_batches(warehouse: Warehouse, table: str) -> None:
         raise ValueError(f"{table} does not grow by batches")
     latest = stored.where(batch_id < CLOSING_BATCH).agg(F.max(batch_id)).first()[0]
     merged = F.when(batch_id < latest, COMPACTED_BATCH).otherwise(batch_id)
-    warehouse.rewrite(table, stored.withColumn("batch_id", merged), "batch_id")
+    warehouse.replace(table, stored.withColumn("batch_id", merged), "batch_id")
