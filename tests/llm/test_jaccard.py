@@ -43,7 +43,7 @@ def corpus():
 @pytest.mark.parametrize("size, threshold, group_size", [(4, 0.85, 256), (5, 0.8, 4), (2, 0.3, 16)])
 def test_matches_all_pairs(cluster, size, threshold, group_size):
     rows = corpus()
-    result = jaccard_groups(table(cluster, rows), size, threshold, group_size).drop("text_hash")
+    result = jaccard_groups(table(cluster, rows), size, threshold, group_size).drop("text_hash", "leads")
     assert in_any_order(result.collect()) == brute_force(rows, size, threshold)
 
 
@@ -59,7 +59,8 @@ def test_a_pair_right_at_the_threshold_links(spark):
 
 def test_one_document_of_each_group_stays_with_its_own_columns(spark):
     text = prose(random.Random(3), 300)
-    texts = [(5, text), (5, text), (7, text + " more"), (None, text), (8, None), (9, None), (2, "alone")]
+    texts = [(5, text), (5, text), (5, text + " too"), (7, text + " more"), (None, text)]
+    texts += [(8, None), (9, None), (2, "alone")]
     schema = "doc_id long, text string, document string, component_id string, size string"
     kept = drop_near_duplicates(table(spark, [(*row, "a", "b", "c") for row in texts], schema))
     assert kept.columns == ["doc_id", "text", "document", "component_id", "size"]

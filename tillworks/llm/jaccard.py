@@ -41,9 +41,10 @@ def jaccard_groups(
     shingle is one shingle. A text without words, or null, has none and is linked with nothing.
 
     Returns, for each input row, `doc_id`, `n_shingles`, `component_id` (the least id that links lead
-    to), `n_links` (other rows linked directly) and `text_hash` (`xxhash64` of the text, which tells
-    rows with one id apart). Each row is judged by its own text, so repeated rows are linked copies.
-    A null id takes part, but names a component only if that has no other.
+    to), `n_links` (other rows linked directly), `text_hash` (`xxhash64` of the text, which tells rows
+    with one id apart) and `leads` (whether it has its component's least id, and then least hash). Each
+    row is judged by its own text, so repeated rows are linked copies. A null id takes part, but names
+    a component only if that has no other.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -61,24 +62,27 @@ def jaccard_groups(
     tiles = _open_groups(members, _qualifying_groups(members, ratio), ratio)
 
     has_words = F.col("size") > 0
-    return lookup(rows, link_groups(sets, tiles), _TEXT_KEY).select(
+    place = F.struct(F.isnull("least_id").alias("nameless"), F.col("least_id").alias("doc_id"), "text_hash")
+    first = F.col("component_id")
+    leads = first["doc_id"].eqNullSafe(F.col("doc_id")) & (first["text_hash"] == F.col("text_hash"))
+    return lookup(rows, link_groups(sets.withColumn("least_id", place), tiles), _TEXT_KEY).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(has_words, first["doc_id"]).otherwise(F.col("doc_id")).alias("component_id"),
         F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
         "text_hash",
+        (leads | ~has_words).alias("leads"),
     )
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep, with all its columns, the one row with the least id of each component of `jaccard_groups`.
+    """Keep, with all its columns, the row that leads each component of `jaccard_groups`.
 
     Rows that repeat both id and text count as one. Texts without words all stay.
     """
     groups = jaccard_groups(documents, shingle_words, threshold)
     key = unused_name(documents, "document")
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.struct("doc_id", "text_hash").alias(key))
+    kept = groups.where("leads").select(F.struct("doc_id", "text_hash").alias(key))
     keyed = documents.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
     return keyed.dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
 

@@ -56,7 +56,7 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by sharing 85% of their four-word shingles."""
-    return jaccard_groups(_texts(spark, data_dir), shingle_words=4, threshold=0.85).drop("text_hash")
+    return jaccard_groups(_texts(spark, data_dir), shingle_words=4, threshold=0.85).drop("text_hash", "leads")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,7 +114,7 @@ def remove_repeats(
 
 
 def _per_document(windows: DataFrame, name: str) -> DataFrame:
-    return windows.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias(name))
+    return windows.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias(name))
 
 
 def _suspect_windows(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
