@@ -30,6 +30,7 @@ REDACTIONS = {
     "é😀 from 10.0.0.255, not 10.0.0.256.7": "é😀 from [IP], not 10.0.0.256.7",
     "card 4111 1111 1111 1111 or +1 (017) 555-0142": "card [CARD] or [PHONE]",
     "my card is 4111-1111-1111-1112, I think": "my card is [CARD], I think",
+    "both 4111111111111111 5500005555555559": "both [ACCOUNT_NUMBER] [ACCOUNT_NUMBER]",
     "call (202) 555-0143 today": "call [LOCAL_PHONE] today",
     "SSN: 123-45-6789": "SSN: [SSN]",
     "pay to DE89 3704 0044 0532 0130 00 now": "pay to [IBAN] now",

@@ -31,7 +31,7 @@ _IMPERSONAL = re.compile(
     r"( (number|no|id))?\W{0,4}$",
     re.IGNORECASE,
 )
-_UNIT = re.compile(r" ?(%|€|\$|(kg|km|mb|gb|bytes|usd|eur|dollars|euros)\b)", re.IGNORECASE)
+_UNIT = re.compile(r" ?([%€$](?![%€$])|(kg|km|mb|gb|bytes|usd|eur|dollars|euros)\b)", re.IGNORECASE)
 _GLUED_BEFORE, _GLUED_AFTER = re.compile(r"(\w|\d[.,/-])\Z"), re.compile(r"\w|[.,/-]\d")
 _TITLES = r"Mr\.?|Mrs\.?|Ms\.?|Dr\.|Prof\.|Herr|Frau|Mme|Señora?|[Nn]ame is|[Nn]ame:"
 _CAPITALIZED = "[A-Z][a-zà-ÿ]{1,20}"
@@ -143,6 +143,14 @@ KINDS = (
         layout=r"\(\d{3}\) ?\d{3}-\d{4}|\d{3}([.-])\d{3}\1\d{4}",
         ambiguous=True,
     ),
+    Kind(
+        "account_number",
+        candidates=r"\b[0-9]{12,19}\b",
+        hint="[0-9]{12}",
+        cues="account|acct|konto|compte|cuenta",
+        layout=r"\d{15,16}",
+        ambiguous=True,
+    ),
     Kind(
         "ssn",
         candidates="[0-9]{3}-[0-9]{2}-[0-9]{4}",
