@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files, item, local_path, rows, values, write_feed_file
 from tillworks.feeds import ITEMS, PRODUCTS
+from tillworks.session import run_together
 from tillworks.sources.csv_files import csv_scan, read_feed_files, read_lines, write_csv
 from tillworks.sources.csv_lines import csv_scan_item_files
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.filesystem import OwnFolder
-from tillworks.sources.scratch import materialize, shared_folder, staged
+from tillworks.sources.scratch import materialize, scratch_scope, shared_folder, staged
 from tillworks.sources.warehouse import Warehouse, throwaway_warehouse
 
 ITEM_HEADER = ",".join(ITEMS.columns)
@@ -165,6 +166,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_frees_only_the_tables_made_inside_it_by_any_thread(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope(spark):
+        [inside] = run_together(spark, [lambda: materialize(spark.range(1))])
+        files = [local_path(table.inputFiles()[0]) for table in (outside, inside)]
+    assert [file.exists() for file in files] == [True, False]
+    assert materialize(spark.range(2)).count() == 2
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

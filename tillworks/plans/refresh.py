@@ -19,7 +19,7 @@ from tillworks.plans.gold import GOLD_TABLES, gold_tasks
 from tillworks.plans.silver import SILVER_TABLES, run_silver
 from tillworks.session import run_together
 from tillworks.sources.filesystem import Folder
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, scratch_scope
 from tillworks.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -96,7 +96,9 @@ def refresh(
         gold_tasks(warehouse, run_time),
     )
     for tasks in layers:
-        run_together(warehouse.spark, [partial(run_task, name, task) for name, task in tasks.items() if name in due])
+        actions = [partial(run_task, name, task) for name, task in tasks.items() if name in due]
+        with scratch_scope(warehouse.spark):
+            run_together(warehouse.spark, actions)
     return run_id
 
 

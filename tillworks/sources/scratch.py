@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tillworks.sources.filesystem import OwnFolder
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
@@ -31,8 +34,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path whose content lasts until the application ends."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    """An unused path whose content lasts until the current `scratch_scope` or else the application ends."""
+    return f"{_scope.get() or _application_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables of a block when it ends. Its results must be stored elsewhere by then."""
+    path = scratch_path(spark, "scope")
+    folder, outer = OwnFolder(spark, path), _scope.set(path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
