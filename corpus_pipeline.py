@@ -8,13 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm.frames import checkpointed
 from tillworks.llm.jaccard import drop_near_duplicates
 from tillworks.llm.jobs import SOURCE_WEIGHTS, TOXIC_FROM, corpus_table, toxicity_model
 from tillworks.llm.mixing import cyclic_weights, mix_sources, mixed_documents
 from tillworks.llm.pieces import load_vocabulary, with_pieces
 from tillworks.llm.pii import fit_span_classifier, redact
 from tillworks.llm.toxicity import drop_toxic
+from tillworks.sources.filesystem import OwnFolder
+from tillworks.sources.scratch import scratch_path, scratch_scope
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +55,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Each result is written as Parquet and read again."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's `documents`.
+
+    Each result is written as Parquet to the shared checkpoint folder and read again by the next stage.
+    Once that has written its own, the earlier result and the stage's working tables are freed.
+    """
+    docs, earlier = corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        folder = OwnFolder(spark, path)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{path}/docs")
+        if earlier:
+            earlier.remove()
+        docs, earlier = spark.read.parquet(f"{path}/docs"), folder
     return docs
