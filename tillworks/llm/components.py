@@ -53,7 +53,7 @@ def _labelled(tiles: DataFrame, block_edges: int) -> DataFrame:
     """Each node with its total `links` and a `label` that it shares with exactly its component.
 
     A node with several roots connects them. These edges between roots are dealt into bounded blocks,
-    which are the tiles of the next, smaller round. Roots are renamed at random in each round, so a
+    which are the tiles of the next, smaller pass. Roots are renamed at random in each pass, so a
     chain shrinks by a constant share.
     """
     merged = tiles.groupBy("node").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))

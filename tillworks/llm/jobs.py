@@ -18,6 +18,7 @@ from tillworks.llm.pieces import load_vocabulary, with_decoded, with_pieces
 from tillworks.llm.pii import fit_span_classifier, with_personal_data
 from tillworks.llm.pii_rules import KINDS
 from tillworks.llm.quality import fit_quality, with_quality, with_statistics
+from tillworks.llm.quotations import chat_transcripts, link_replies
 from tillworks.llm.repeats import remove_repeats
 from tillworks.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 
@@ -66,6 +67,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("distance", "score")
 
 
+def conversation_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as a chat transcript, in reply order and without quotes."""
+    return chat_transcripts(link_replies(corpus_table(spark, data_dir, "conversations")))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 bytes seen earlier, with a digest of what is left."""
     return remove_repeats(_texts(spark, data_dir), min_bytes=100).select(
@@ -120,6 +126,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(with_quality(measured, fit_quality(measured.join(labels, "doc_id"))), "quality", GOOD_FROM)
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        sampled_pieces,
+        similar_documents,
+        nearest_embeddings,
+        conversation_transcripts,
+        repeated_passages,
+        personal_data_spans,
+        source_mix,
+        toxicity_scores,
+        duplicate_embeddings,
+        quality_scores,
+    )
+}
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

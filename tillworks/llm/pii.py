@@ -76,7 +76,7 @@ def fit_span_classifier(documents: DataFrame) -> SpanClassifier:
 def expectation_maximization(
     features: np.ndarray, votes: np.ndarray, counts: np.ndarray, iterations: int = 200
 ) -> SpanClassifier:
-    """Fit to patterns of features and votes that occur `counts` times. Traits take one gradient step a round."""
+    """Fit to patterns of features and votes that occur `counts` times. Traits take one gradient step a pass."""
     model = _untrained()
     shares = counts / counts.sum()
     for _ in range(iterations):
