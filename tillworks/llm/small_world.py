@@ -14,6 +14,7 @@ from tillworks.llm.arrays import changes, offsets_of, ranges
 
 _WAVE = 256
 _EXPANSIONS_PER_STEP = 4
+_PAIRS_IN_CACHE = 1024
 
 
 class SmallWorld:
@@ -58,36 +59,41 @@ class SmallWorld:
 
     def _distances(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Squared distances from each point to the nodes in its row; infinite for -1."""
-        rows, columns = np.nonzero(nodes >= 0)
-        differences = self._points.take(nodes[rows, columns], axis=0)
-        differences -= points.take(rows, axis=0)
-        distances = np.full(nodes.shape, np.inf, np.float32)
-        distances[rows, columns] = np.einsum("ij,ij->i", differences, differences)
-        return distances
+        places = np.flatnonzero(nodes >= 0)
+        distances = np.full(nodes.size, np.inf, np.float32)
+        for start in range(0, len(places), _PAIRS_IN_CACHE):
+            some = places[start : start + _PAIRS_IN_CACHE]
+            differences = self._points.take(nodes.take(some), axis=0)
+            differences -= points.take(some // nodes.shape[1], axis=0)
+            distances[some] = np.einsum("ij,ij->i", differences, differences)
+        return distances.reshape(nodes.shape)
+
+    def _entries(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Nodes as numbers that sort by distance: its bits, then the node plus one, then 1 while it is unexpanded."""
+        return self._distances(points, nodes).view(np.int32).astype(np.int64) << 32 | (nodes + 1) << 1 | (nodes >= 0)
 
     def _walk(self, points: np.ndarray, nodes: np.ndarray, layer: int, beam: int) -> np.ndarray:
         """Best-first search on one layer, from the given nodes, until each point's beam is fully expanded."""
         found = np.full((len(points), beam), -1, np.int32)
-        rows = np.arange(len(points))
-        # The extra column stands for -1, which counts as seen.
-        seen = np.zeros((len(points), len(self.vectors) + 1), bool)
-        seen[:, -1] = seen[rows[:, None], nodes] = True
-        distances, waiting = self._distances(points, nodes), nodes >= 0
+        rows, best = np.arange(len(points)), np.sort(self._entries(points, nodes))
+        # Each point has a flag for every node, after one for -1, which counts as seen.
+        seen = np.zeros(len(points) * (len(self.vectors) + 1), bool)
+        flags = rows[:, None] * (len(self.vectors) + 1) + 1
+        seen[flags - 1] = seen[flags + nodes] = True
         while len(rows):
-            own, reached = np.arange(len(rows)), []
+            own, waiting, reached = np.arange(len(rows)), (best & 1).astype(bool), []
             for _ in range(_EXPANSIONS_PER_STEP):
-                best = waiting.argmax(axis=1)
-                waiting[own, best] = False
-                links = self.neighbours[self._places(nodes[own, best], layer)]
-                reached.append(np.where(seen[rows[:, None], links], -1, links))
-                seen[rows[:, None], links] = True
-            reached = np.hstack(reached)
-            distances = np.hstack([distances, self._distances(points[rows], reached)])
-            order = own[:, None], np.argsort(distances, axis=1)[:, :beam]
-            nodes, waiting = np.hstack([nodes, reached])[order], np.hstack([waiting, reached >= 0])[order]
-            found[rows, : nodes.shape[1]] = nodes
-            going = waiting.any(axis=1)
-            rows, nodes, distances, waiting = rows[going], nodes[going], distances[order][going], waiting[going]
+                nearest = own, waiting.argmax(axis=1)
+                waiting[nearest] = False
+                best[nearest] &= ~1
+                links = self.neighbours.take(self._places(_node_of(best[nearest]), layer))
+                marks = flags[rows] + links
+                reached.append((links + 1) * ~seen.take(marks) - 1)
+                seen[marks] = True
+            best = np.sort(np.hstack([best, self._entries(points[rows], np.hstack(reached))]))[:, :beam]
+            going = (best & 1).any(axis=1)
+            found[rows[~going], : best.shape[1]] = _node_of(best[~going])
+            rows, best = rows[going], best[going]
         return found
 
     def _insert(self, wave: np.ndarray, beam: int) -> None:
@@ -139,3 +145,7 @@ class SmallWorld:
         for column in range(candidates.shape[1] - 1):
             passed_over[:, column + 1 :] |= shadows[:, column, column + 1 :] & ~passed_over[:, column, None]
         return candidates[own, np.argsort(passed_over, axis=1, kind="stable")[:, :count]]
+
+
+def _node_of(entries: np.ndarray) -> np.ndarray:
+    return (entries.astype(np.int32) >> 1) - 1
