@@ -4,6 +4,7 @@ In each of several tables, a vector's bucket is the pattern of its sides of some
 Vectors that share a bucket are compared by their exact cosine, so no false link is made. A link is
 counted only in the first table in which its vectors meet, so pairs need never be listed to remove
 repeats. A crowded bucket is compared in tiles of bounded size, and exact copies are hashed once.
+Tables are searched a few at a time, so the shuffle on disk does not grow with their number.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tillworks.llm.components import TILE_LINKS, link_groups, tile_links
 from tillworks.llm.frames import checkpointed, checkpointed_with
 from tillworks.llm.vectors import is_usable, matrix
 from tillworks.operators.joins import lookup
+from tillworks.operators.tables import union_all
 
 _MIN_BITS = 8
 _BUCKET_SIZE = 256
@@ -38,6 +40,7 @@ def embedding_groups(
     within: str | None = None,
     recall: float = 0.999,
     tile_size: int = 512,
+    tables_per_pass: int = 4,
     seed: int = 0,
 ) -> DataFrame:
     """Link the rows whose `embedding`s have a cosine of at least `threshold`, in double precision.
@@ -59,8 +62,13 @@ def embedding_groups(
     distinct = copies.agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
     distinct, count = checkpointed_with(distinct.withColumn("node", F.monotonically_increasing_id()), F.count("*"))
 
-    hashed = _with_signs(distinct.select("node", "copies", "content.*"), *table_shape(count, threshold, recall), seed)
-    linked = link_groups(distinct, _verified(_tiles(checkpointed(hashed), tile_size), threshold))
+    bits, tables = table_shape(count, threshold, recall)
+    hashed = checkpointed(_with_signs(distinct.select("node", "copies", "content.*"), bits, tables, seed))
+    sizes = _entries(hashed, range(tables)).groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
+    crowded = checkpointed(sizes.where(F.col("parts") > 1))
+    passes = [range(first, min(first + tables_per_pass, tables)) for first in range(0, tables, tables_per_pass)]
+    links = [checkpointed(_verified(_tiles(_entries(hashed, some), crowded), threshold)) for some in passes]
+    linked = link_groups(distinct, union_all(links))
 
     found = lookup(rows.dropna(subset="content"), linked, "content").select("vec_id", "n_links", "component_id")
     return found.union(rows.where(F.col("content").isNull()).select("vec_id", F.lit(0), "vec_id"))
@@ -80,22 +88,25 @@ def _with_signs(vectors: DataFrame, bits: int, tables: int, seed: int) -> DataFr
     return with_computed(vectors, "embedding", signs, "signs array<long>", 1 << 16)
 
 
-def _tiles(hashed: DataFrame, tile_size: int) -> DataFrame:
-    """Deal each vector to its bucket in each table. A bucket of several parts has a tile for every two parts."""
-    entries = hashed.select("*", F.posexplode("signs").alias("table", "pattern")).select(
+def _entries(hashed: DataFrame, tables: range) -> DataFrame:
+    """Each vector in its `bucket` of each of the tables, with its signs in all tables before that one."""
+    table = F.col("table")
+    return hashed.withColumn("table", F.explode(F.lit(list(tables)))).select(
         "node",
         "copies",
         "embedding",
-        "scope",
-        F.xxhash64("scope", F.size("embedding"), "table", "pattern").alias("bucket"),
-        F.slice("signs", 1, F.col("table")).alias("earlier_signs"),
+        F.xxhash64("scope", F.size("embedding"), table, F.get("signs", table)).alias("bucket"),
+        F.slice("signs", 1, table).alias("earlier_signs"),
     )
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
-    sized = lookup(entries, checkpointed(sizes.where(F.col("parts") > 1)), "bucket", "left").fillna(1, ["parts"])
+
+
+def _tiles(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """A crowded bucket is hashed into `parts`, and has a tile for every two of them. Any other is one tile."""
+    sized = lookup(entries, crowded, "bucket", "left").fillna(1, ["parts"])
     dealt = sized.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tile = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
-    return dealt.withColumns(tile).drop("scope", "parts", "other")
+    return dealt.withColumns(tile).drop("parts", "other")
 
 
 def _verified(tiles: DataFrame, threshold: float) -> DataFrame:
