@@ -36,10 +36,12 @@ def amount(quantity: Column | str = "quantity", price: Column | str = "unit_pric
     # Decimals hold the price as it was written. Only the rare price that is not in whole cents pays for them.
     counted = from_cents(cents).cast("decimal(16, 2)") + (parts / _PARTS_PER_UNIT).cast("decimal(9, 8)")
     rest = (price.cast("decimal(35, 22)") - counted).cast("double")
-    return (
-        F.when(price >= _COUNTABLE, _amount(0.0, 0.0, units * price))
-        .when(price == from_cents(cents), _amount(units * cents, 0.0, 0.0))
-        .otherwise(_amount(units * cents, units * parts, units * rest))
+    is_huge = price >= _COUNTABLE
+    is_plain = is_huge | (price == from_cents(cents))
+    return _amount(
+        units * F.when(is_huge, 0.0).otherwise(cents),
+        units * F.when(is_plain, 0.0).otherwise(parts),
+        units * F.when(is_huge, price).when(is_plain, 0.0).otherwise(rest),
     )
 
 
@@ -63,8 +65,8 @@ def rounded_total(amounts: Column | str) -> Column:
     return F.coalesce(rounded(total(amounts)), F.lit(0.0))
 
 
-def _amount(*values: Column | float) -> Column:
-    return F.struct(*[F.lit(value).alias(field) for field, value in zip(_FIELDS, values)])
+def _amount(*values: Column) -> Column:
+    return F.struct(*[value.alias(field) for field, value in zip(_FIELDS, values)])
 
 
 def _column(value: Column | str) -> Column:
