@@ -24,8 +24,8 @@ from tillworks.llm.spill import DiskQueue, blocks, spilled
 
 _RANK_BITS = 31
 _BYTE_SYMBOLS = 257
-# Tuples take 32 bytes, and sorting a run takes room for three times as many.
-_BYTES_PER_TUPLE = 96
+# A tuple is two words, bucket with rank and position with value. Sorting a run takes room for three times as many.
+_BYTES_PER_TUPLE = 48
 
 
 class _Placed(NamedTuple):
@@ -60,7 +60,8 @@ def sorted_suffixes(parts: Iterable[np.ndarray], limit: int, memory_bytes: int)
     def seeds() -> _Seeds:
         yield valleys[:1], np.zeros(1, np.int64)
         for _, block in blocks(valleys, max(memory_bytes // (8 * limit), 1), overlap=1):
-            yield block[1:], _compare(prefixes, block[:-1], block[1:])
+            fetched = prefixes[block]
+            yield block[1:], _compare(fetched[:-1], fetched[1:])
 
     for placed in text.induce(seeds(), lambda: _CommonPrefixes(prefixes), values_look_back=True):
         yield placed.positions, placed.values
@@ -73,16 +74,21 @@ class _Text(NamedTuple):
     alphabet: int
     capacity: int
 
+    @property
+    def block(self) -> int:
+        """How many tuples are worked on at once. Each then takes several times its room in a queue."""
+        return max(self.capacity // 4, 1)
+
     def sorted_valleys(self) -> np.ndarray:
         valleys = spilled(self._valleys(), np.int32)
         if len(valleys) == 1:
             return valleys
         named = spilled(self._named_valleys(valleys), np.int32).reshape(-1, 2)
-        if all(np.diff(block[:, 1]).all() for _, block in blocks(named, self.capacity, overlap=1)):
+        if all(np.diff(block[:, 1]).all() for _, block in blocks(named, self.block, overlap=1)):
             return named[::-1, 0]
 
-        by_position = DiskQueue(2, self.capacity, self.capacity)
-        for _, block in blocks(named, self.capacity):
+        by_position = DiskQueue(2, self.capacity, self.block)
+        for _, block in blocks(named, self.block):
             by_position.push(block.astype(np.int64))
         names = spilled((head[:, 1] for head in by_position.drain()), np.int32)
         if len(names) <= self.capacity:
@@ -107,20 +113,19 @@ class _Text(NamedTuple):
         # A value that compares a suffix with the one before it belongs to that one when the order is reversed.
         turned = (
             (block[1:, 0], block[:-1, 1] if values_look_back else block[1:, 1])
-            for _, block in blocks(backwards, self.capacity, overlap=1)
+            for _, block in blocks(backwards, self.block, overlap=1)
         )
         return self._scan(turned, carrier(), descending=True)
 
     def _scan(self, seeds: _Seeds, carrier: _Carrier, descending: bool) -> Iterator[_Placed]:
         def bucket_at(positions: np.ndarray) -> np.ndarray:
-            symbols = self.symbols[positions].astype(np.int64)
+            symbols = self.symbols.take(positions).astype(np.int64)
             return 2 * (self.alphabet - 1 - symbols if descending else symbols)
 
         def tuples(buckets: np.ndarray, ranks: np.ndarray, positions: np.ndarray, values: np.ndarray) -> np.ndarray:
-            longer = np.where(positions > 0, bucket_at(positions - 1), -1)
-            return np.column_stack([buckets << _RANK_BITS | ranks, positions, longer, values])
+            return np.column_stack([buckets << _RANK_BITS | ranks, positions.astype(np.int64) << _RANK_BITS | values])
 
-        queue = DiskQueue(4, self.capacity, 16384 if self.alphabet <= _BYTE_SYMBOLS else 2048)
+        queue = DiskQueue(2, self.capacity, min(self.block, 16384 if self.alphabet <= _BYTE_SYMBOLS else 2048))
         rank = 0
         for positions, values in seeds:
             queue.push(tuples(bucket_at(positions) + 1, rank + np.arange(len(positions)), positions, values))
@@ -128,13 +133,14 @@ class _Text(NamedTuple):
 
         rank = 0
         while len(head := queue.head()):
-            keys, positions, longer, values = head.T
-            buckets = keys >> _RANK_BITS
-            induces = longer >= buckets
+            buckets, positions = head[:, 0] >> _RANK_BITS, head[:, 1] >> _RANK_BITS
+            longer = bucket_at(positions - 1)
+            induces = (longer >= buckets) & (positions > 0)
             # Tuples are final up to the first one that a tuple induced by an earlier one would precede.
             count = np.count_nonzero(buckets <= np.minimum.accumulate(np.where(induces, longer, 2 * self.alphabet)))
             inducing = np.flatnonzero(induces[:count])
-            placed = _Placed(buckets[:count], positions[:count], values[:count], inducing, longer[inducing])
+            values = head[:count, 1] & (1 << _RANK_BITS) - 1
+            placed = _Placed(buckets[:count], positions[:count], values, inducing, longer[inducing])
             final, handed_on = carrier(placed)
             queue.pop(count)
             queue.push(tuples(placed.targets, rank + inducing, positions[inducing] - 1, handed_on))
@@ -142,12 +148,12 @@ class _Text(NamedTuple):
             yield placed._replace(values=final)
 
     def _plain(self, positions: np.ndarray) -> _Seeds:
-        return ((block, np.zeros_like(block)) for _, block in blocks(positions, self.capacity))
+        return ((block, np.zeros_like(block)) for _, block in blocks(positions, self.block))
 
     def _valleys(self) -> Iterator[np.ndarray]:
         """In text order: the starts of the runs of one symbol that lie below both neighbouring runs."""
         runs = np.zeros(1, np.int64)
-        for start, block in blocks(self.symbols, self.capacity, overlap=1):
+        for start, block in blocks(self.symbols, self.block, overlap=1):
             runs = np.concatenate([runs[-2:], start + 1 + np.flatnonzero(block[1:] != block[:-1])])
             heights = self.symbols[runs]
             yield runs[1:-1][(heights[:-2] > heights[1:-1]) & (heights[1:-1] < heights[2:])]
@@ -164,13 +170,15 @@ class _Text(NamedTuple):
 
 def _sorted_in_memory(symbols: np.ndarray) -> np.ndarray:
     """Prefix doubling, which ends the recursion once a text of names fits in memory."""
-    ranks, reach = symbols.astype(np.int64), 1
+    ranks, reach = symbols.astype(np.int32), 1
     while True:
-        pairs = ranks << _RANK_BITS
+        pairs = ranks.astype(np.int64) << _RANK_BITS
         pairs[:-reach] |= ranks[reach:]
-        distinct, ranks = np.unique(pairs, return_inverse=True)
-        if len(distinct) == len(symbols):
-            return np.argsort(ranks)
+        order = np.argsort(pairs)
+        is_new = changes(pairs[order])
+        if is_new.all():
+            return order
+        ranks[order] = np.cumsum(is_new, dtype=np.int32)
         reach *= 2
 
 
@@ -207,7 +215,8 @@ class _CommonPrefixes:
         lengths = np.append(placed.values, self._limit).astype(np.int32)
         firsts = np.flatnonzero(np.diff(placed.buckets, prepend=self._last_bucket))
         before = np.where(firsts > 0, placed.positions[firsts - 1], self._last_position)
-        lengths[firsts] = np.where(before < 0, 0, _compare(self._prefixes, before, placed.positions[firsts]))
+        shared = _compare(self._prefixes[before], self._prefixes[placed.positions[firsts]])
+        lengths[firsts] = np.where(before < 0, 0, shared)
         self._last_bucket, self._last_position = placed.buckets[-1], placed.positions[-1]
 
         order = np.argsort(placed.targets.astype(np.int16), kind="stable")
@@ -225,6 +234,8 @@ class _CommonPrefixes:
         return lengths[:-1], handed_on
 
 
-def _compare(prefixes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    differs = prefixes[left] != prefixes[right]
-    return np.where(differs.any(axis=1), differs.argmax(axis=1), prefixes.shape[1])
+def _compare(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many leading symbols each row of `left` shares with that of `right`."""
+    differs = left != right
+    first = differs.argmax(axis=1)
+    return np.where((first > 0) | differs[:, 0], first, differs.shape[1])
