@@ -12,6 +12,7 @@ from tillworks.operators.cooccurrence import frequent_sets, neighbour_counts, pa
 from tillworks.operators.dedupe import survivors
 from tillworks.operators.joins import lookup
 from tillworks.operators.running import with_preceding
+from tillworks.operators.tables import repeat_rows
 from tillworks.plans.faults import flag_delivery
 from tillworks.plans.silver import clean_ids
 from tillworks.previews.summaries import orders_by_date, orders_by_value
@@ -51,6 +52,15 @@ def test_salt_spreads_exact_copies_and_changes_no_result(cluster, splits, how):
     assert max(Counter(rows(salted, "key", F.spark_partition_id())).values()) < 4_000
 
 
+def test_the_copies_of_one_row_are_made_in_many_tasks(cluster):
+    wanted = {"hot": 100_000, "edge": 1025, None: 2, "once": 1, "never": 0, "unknown": None}
+    repeated = repeat_rows(cluster.createDataFrame(list(wanted.items()), "first string, row long"), "row")
+    placed = rows(repeated, "first", F.spark_partition_id())
+    assert repeated.columns == ["first"]
+    assert Counter(name for name, _ in placed) == {name: count for name, count in wanted.items() if count}
+    assert max(Counter(placed).values()) < 50_000
+
+
 def test_copies_are_reduced_before_the_one_shuffle(skewed):
     plan = final_plan(survivors(skewed, "key"))
     assert plan.count("Exchange") == 1

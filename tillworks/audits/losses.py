@@ -13,7 +13,7 @@ from tillworks.functions.dates import read_date
 from tillworks.functions.text import first_label
 from tillworks.operators.dedupe import count_copies, require_keys, survivors
 from tillworks.operators.joins import lookup, with_parent, without_parent
-from tillworks.operators.tables import union_all, union_labelled
+from tillworks.operators.tables import repeat_rows, union_all, union_labelled
 from tillworks.plans import rules
 from tillworks.plans.faults import faults, with_parent_flags
 from tillworks.plans.gold import distinct_orders, revenue, sold_orders, units_sold
@@ -43,18 +43,26 @@ def dropped_table(feed: Feed) -> str:
     return f"dropped_{feed.name}"
 
 
+def repeated_records(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The different rows of the ids that occur more than once, each with its number of `copies`."""
+    repeated = require_keys(raw, [feed.key]).groupBy(feed.key).count().where("count > 1")
+    return materialize(with_parent(count_copies(raw, feed.key), repeated, feed.key))
+
+
 def dropped_rows(raw: DataFrame, feed: Feed, parents: FeedTables) -> DataFrame:
     """Every raw row that does not reach the clean table, with the first reason as `outcome`.
 
-    Rows are numbered, and the survivors' verdicts are joined back by number. Ranking all rows of an
-    id instead would send every copy of a hot row through one task.
+    Copies of a row travel as one row with a count, and only the dropped ones are written out again.
     """
-    numbered = materialize(raw.withColumn("row_no", F.monotonically_increasing_id()))
-    judged = with_parent_flags(standardized_survivors(numbered, feed), feed, parents)
-    verdicts = judged.select("row_no", first_label(faults(feed), "kept").alias("verdict"))
-    outcome = F.coalesce("verdict", first_label({"null_key": F.isnull(feed.key)}, "duplicate"))
-    outcomes = numbered.join(verdicts, "row_no", "left").select(*raw.columns, outcome.alias("outcome"))
-    return outcomes.where(F.col("outcome") != "kept")
+    variants = repeated_records(raw, feed)
+    less_survivors = variants.unionByName(survivors(variants, feed.key).withColumn("copies", F.lit(-1)))
+    surplus = less_survivors.groupBy(*raw.columns).agg(F.sum("copies").alias("copies"))
+    unread = {"null_key": raw.where(F.isnull(feed.key)), "duplicate": repeat_rows(surplus, "copies")}
+
+    chosen = survivors(raw, feed.key).withColumn("as_delivered", F.struct(*raw.columns))
+    judged = with_parent_flags(rules.standardize(chosen, feed), feed, parents)
+    rejected = judged.select("as_delivered.*", first_label(faults(feed)).alias("outcome")).dropna(subset="outcome")
+    return rejected.unionByName(union_labelled(unread, "outcome"))
 
 
 def account_for_rows(warehouse: Warehouse, raw: FeedTables) -> DataFrame:
@@ -78,9 +86,7 @@ def row_loss_ledger(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 def lost_to_survivor(raw: DataFrame, feed: Feed, parents: FeedTables) -> DataFrame:
     """The ids whose surviving row is rejected although others of their rows would pass."""
-    distinct = count_copies(raw, feed.key)
-    repeated = distinct.groupBy(feed.key).agg(F.sum("copies").alias("rows")).where("rows > 1")
-    variants = materialize(with_parent(distinct, repeated, feed.key))
+    variants = repeated_records(raw, feed)
     rows = union_labelled({"survivor": survivors(variants, feed.key), "any": variants}, "role")
     fault, role = first_label(faults(feed)), F.col("role")
     return (

@@ -1,4 +1,4 @@
-"""Small operations on whole tables: stacking, stamping, counting and sorting."""
+"""Small operations on whole tables: stacking, repeating, stamping, counting and sorting."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+COPIES_AT_ONCE = 1024
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeated rows. A column that a table lacks is null."""
@@ -20,6 +22,20 @@ def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
 
 
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column `copies` says, without that column. Null and less than one give none.
+
+    A row's copies are made in runs that are dealt over all tasks, so one row may have any number of them.
+    """
+    others = [f"`{name}`" for name in rows.columns if name != copies]
+    wanted = rows.select(F.struct(*others).alias("row"), F.col(copies).alias("copies")).where("copies > 0")
+    runs = wanted.withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_AT_ONCE))))
+    # The runs are tiny beside what they become, so adaptive execution must not coalesce them.
+    dealt = runs.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row", "first")
+    last = F.least("copies", F.col("first") + COPIES_AT_ONCE - 1)
+    return dealt.select("row", F.explode(F.sequence("first", last))).select("row.*")
+
+
 def audit_stamp(rows: DataFrame, column: str, run_time: datetime | None = None) -> DataFrame:
     """Add the processing time, the same on every row: `run_time`, or else the time of the query."""
     return rows.withColumn(column, F.current_timestamp() if run_time is None else F.lit(run_time))
