@@ -103,6 +103,15 @@ def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     assert in_any_order(mixed_documents(mix, rows).collect()) == in_any_order(repeated)
 
 
+def test_a_much_repeated_row_is_spread_over_tasks(cluster):
+    rows = table(cluster, [(1, "a", "x y")] * 12_000 + [(2, "b", "z " * 24_000)], SOURCED)
+    mix = mix_sources(rows, named_weights({"a": 1}))
+    tasks = dict(mixed_documents(mix, rows).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(tasks.values()) == 24_000 and max(tasks.values()) < 16_000
+    tokens = Counter(token for block in filled_blocks(mix, rows).collect() for token in block.tokens)
+    assert tokens == {"x": 24_000, "y": 24_000}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a", None)]])
 def test_nothing_to_mix(spark, rows):
     mix = planned(table(spark, rows, SOURCED))

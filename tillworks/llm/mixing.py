@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.frames import checkpointed, checkpointed_with, spread, unused_name
 from tillworks.operators.joins import lookup
 from tillworks.operators.running import with_preceding
+from tillworks.operators.tables import COPIES_AT_ONCE, repeat_rows
 
 TOKEN = r"[^\x20\x09-\x0D]+"
 _SHUFFLE_ROUNDS = 32
@@ -111,7 +112,8 @@ def filled_blocks(mix: Mix, documents: DataFrame) -> DataFrame:
     """The training data itself: `shard`, `slot`, `source` and the block's `tokens`."""
     identities = mix.documents.select("row", "document")
     spans = lookup(mix.blocks.select("shard", "slot", F.inline("spans")), identities, "row")
-    uses = spans.groupBy("document").agg(
+    # Uses are gathered by row: a document has as many as it is long, but may stand in any number of rows.
+    uses = spans.groupBy("row", "document").agg(
         F.collect_list(F.struct("shard", "slot", "position", "start", "length")).alias("uses")
     )
     texts = documents.select(_identity().alias("document"), "source", "text").dropDuplicates(["document"])
@@ -123,7 +125,7 @@ def filled_blocks(mix: Mix, documents: DataFrame) -> DataFrame:
 
     # Binding the tokens as a lambda's argument splits each text once, not once per use.
     cuts = F.transform(F.array(F.regexp_extract_all("text", F.lit(TOKEN), 0)), cut)[0]
-    parts = texts.join(uses, "document").select("source", F.inline(cuts))
+    parts = lookup(uses, texts, "document").select("source", F.inline(cuts))
     in_order = F.sort_array(F.collect_list(F.struct("position", "tokens")))["tokens"]
     return parts.groupBy("shard", "slot", "source").agg(F.flatten(in_order).alias("tokens"))
 
@@ -136,7 +138,7 @@ def mixed_documents(mix: Mix, documents: DataFrame) -> DataFrame:
     """
     taken = checkpointed(tokens_taken(mix).where("taken > 0").withColumn("part", F.col("taken") % F.col("size")))
     cut = taken.where("part > 0")
-    fullest_first = [-F.col("part") / F.col("size"), "document"]
+    fullest_first = [-F.col("part") / F.col("size"), "document", "row"]
     ranked = with_preceding(cut, ["source"], fullest_first, sums={"before": F.col("size")})
     owed = cut.groupBy("source").agg(F.sum("part").alias("owed"))
     completed = lookup(ranked, owed, "source", nulls_match=True).where("2 * before + size <= 2 * owed")
@@ -144,8 +146,12 @@ def mixed_documents(mix: Mix, documents: DataFrame) -> DataFrame:
 
     key, repeats = unused_name(documents, "document"), unused_name(documents, "repeats")
     counts = copies.where("copies > 0").groupBy(F.col("document").alias(key)).agg(F.sum("copies").alias(repeats))
-    counted = documents.withColumn(key, _identity()).dropDuplicates([key]).join(counts, key)
-    return counted.withColumn(repeats, F.explode(F.sequence(F.lit(1), repeats))).drop(key, repeats)
+    counts, most = checkpointed_with(counts, F.max(repeats))
+    counted = documents.withColumn(key, _identity()).dropDuplicates([key]).join(counts, key).drop(key)
+    # Only a much repeated input row has enough copies to be worth a second shuffle of the texts.
+    if most > COPIES_AT_ONCE:
+        return repeat_rows(counted, repeats)
+    return counted.withColumn(repeats, F.explode(F.sequence(F.lit(1), repeats))).drop(repeats)
 
 
 def permuted(index: Column, count: Column, key: Column) -> Column:
