@@ -12,7 +12,7 @@ from tillworks.sources.csv_files import csv_scan, read_feed_files, read_lines, w
 from tillworks.sources.csv_lines import csv_scan_item_files
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.filesystem import OwnFolder
-from tillworks.sources.scratch import materialize, scratch_scope, shared_folder, staged
+from tillworks.sources.scratch import frees_its_passes, materialize, scratch_scope, shared_folder, staged
 from tillworks.sources.warehouse import Warehouse, throwaway_warehouse
 
 ITEM_HEADER = ",".join(ITEMS.columns)
@@ -175,6 +175,21 @@ def test_a_scope_frees_only_the_tables_made_inside_it_by_any_thread(spark):
     assert materialize(spark.range(2)).count() == 2
 
 
+def test_an_iterative_operator_leaves_only_its_input_and_result(spark):
+    passes = []
+
+    @frees_its_passes
+    def doubled(table, times):
+        for _ in range(times):
+            table = materialize(table.union(table))
+            passes.append(local_path(table.inputFiles()[0]))
+        return table
+
+    given = materialize(spark.range(3))
+    assert (doubled(given, times=2).count(), given.count()) == (12, 3)
+    assert [file.exists() for file in passes] == [False, False]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
-from tillworks.sources.scratch import materialize, materialize_counted
+from tillworks.sources.scratch import frees_its_passes, materialize, materialize_counted
 
 
 def links_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
@@ -15,6 +15,7 @@ def links_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
     return lookup(rows, hubs, value).select(F.col(node).alias("a"), "b")
 
 
+@frees_its_passes
 def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add to each node its `component`, the least node that edges `a`, `b` lead to, and `component_size`.
 

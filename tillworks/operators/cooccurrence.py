@@ -13,7 +13,7 @@ from tillworks.operators.combinations import combinations
 from tillworks.operators.dedupe import top_per_key
 from tillworks.operators.joins import lookup
 from tillworks.operators.tables import union_all
-from tillworks.sources.scratch import materialize, materialize_counted
+from tillworks.sources.scratch import frees_its_passes, materialize, materialize_counted
 
 # These four shape the plans only. No result depends on them.
 LARGE_BASKET = 64
@@ -22,6 +22,7 @@ _ITERATIONS_PER_PLAN = 5
 _MAX_DIRECT_LINKS = 8
 
 
+@frees_its_passes
 def frequent_sets(
     members: DataFrame, min_baskets: int, max_size: int | None = None, large_basket: int = LARGE_BASKET
 ) -> DataFrame:
@@ -90,6 +91,7 @@ def neighbour_counts(members: DataFrame, large_basket: int = LARGE_BASKET) -> Da
     return counts.groupBy("item").agg(F.sum("found").alias("neighbours"))
 
 
+@frees_its_passes
 def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The `score` of each `item` that shares a basket, with items linked once per shared basket."""
     sizes = members.groupBy("basket").agg((F.count("*") - 1).alias("others")).where("others > 0")

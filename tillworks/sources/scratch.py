@@ -7,10 +7,10 @@ optimizer its true size.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -61,6 +61,19 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
 
 
+def frees_its_passes(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an iterative operator on a table write down its result and free all other tables that it wrote."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, /, *args, **kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        path = scratch_path(spark, "table")
+        with scratch_scope(spark):
+            return _write_and_read(spark, operator(rows, *args, **kwargs), path)
+
+    return run
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Hold a written copy of the rows, read through `spark`, for the length of the block.
