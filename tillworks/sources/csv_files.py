@@ -25,7 +25,7 @@ def csv_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     """Read CSV files. Without a schema the types are inferred, at the price of a second pass.
 
     Empty fields and values that do not fit their type become null, short lines are filled with
-    nulls and long lines are cut.
+    nulls and long lines are cut. A column without any value to infer from is text.
     """
     return spark.read.options(**CHECKED_CSV_FORMAT).csv(path, schema=schema, inferSchema=schema is None)
 
