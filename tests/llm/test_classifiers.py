@@ -49,6 +49,15 @@ def test_the_end_of_a_long_text_counts_and_other_columns_survive(spark, toxicity
     assert dict(kept.collect()) == dict.fromkeys([1, 3, 4, None], "mine")
 
 
+def test_insults_are_learned_from_five_examples_each(spark):
+    rng = random.Random(15)
+    rows = [(n, f"{prose(rng, 30)} snarf{n % 50} {prose(rng, 30)}", 1) for n in range(300)]
+    rows += [(n, prose(rng, 61), 0) for n in range(300, 3000)]
+    texts, held_out = table(spark, rows, LABELLED), "doc_id BETWEEN 250 AND 799"
+    model = fit_toxicity(texts, texts.where(f"NOT {held_out}"))
+    assert {row.doc_id for row in drop_toxic(texts.where(held_out), model).collect()} == set(range(300, 800))
+
+
 def test_one_ftrl_step_by_hand():
     optimizer = Ftrl(alpha=2, beta=1, l1=0.2, l2=0, epochs=1, toxic_weight=1)
     # The gradients are -0.5, -0.15 and -0.5. L1 takes 0.2 off the first, all of the second, none of the intercept's.

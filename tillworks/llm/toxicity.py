@@ -3,6 +3,9 @@
 A text is the set of its hashed words, bigrams and skip-grams. Every feature has its own learning
 rate, and the L1 term keeps all but the telling ones at exactly zero, so the model is small enough
 to broadcast. Scoring needs no shuffle.
+
+L1 alone would also erase the many insults that are each rare. As in Wang and Manning (2012), a feature's
+value therefore grows with how much commoner it is in toxic texts than in clean ones.
 """
 
 from __future__ import annotations
@@ -27,15 +30,17 @@ _VALUES = np.array([*FEATURE_SHAPES.values(), 1.0])
 _HASH_BITS = 29
 _INTERCEPT = len(FEATURE_SHAPES) << _HASH_BITS
 _SIEVE_MASK = (1 << 20) - 1
+# A feature's counts start from so many neutral texts, and a neutral feature has this emphasis.
+_PRIOR_TEXTS, _LEAST_EMPHASIS = 4, 0.5
 
 
 @dataclass(frozen=True)
 class Ftrl:
     """The optimizer's settings. A feature's learning rate is alpha / (beta + norm of its past gradients)."""
 
-    alpha: float = 3.0
+    alpha: float = 0.15
     beta: float = 1.0
-    l1: float = 10.0
+    l1: float = 6.0
     l2: float = 0.01
     epochs: int = 6
     # Toxic texts are rare and missing one costs more, so each counts as several examples.
@@ -163,7 +168,20 @@ def _learn_shard(shard: pa.RecordBatch, optimizer: Ftrl) -> Columns:
         positions = np.searchsorted(recurring, features)
         examples[row] = np.append(positions[recurring[positions] == features], len(recurring) - 1)
 
+    labels = shard["label"].to_numpy()
     values = _VALUES[recurring >> _HASH_BITS]
-    weights = optimizer.learn(examples, shard["label"].to_numpy(), values) * values
+    values[:-1] *= _emphasis(examples, labels, len(recurring))[:-1]
+    weights = optimizer.learn(examples, labels, values) * values
     kept = (weights != 0) | (recurring == _INTERCEPT)
     return recurring[kept], weights[kept]
+
+
+def _emphasis(examples: list[np.ndarray], labels: np.ndarray, features: int) -> np.ndarray:
+    """A factor for each feature, from the log of its share among toxic texts' features over that among clean ones'."""
+    texts, toxic = np.zeros(features), np.zeros(features)
+    for present, label in zip(examples, labels):
+        texts[present] += 1
+        toxic[present] += label
+    usual = (toxic.sum() + 1) / (texts.sum() + 2)
+    log_ratio = np.log((toxic / usual + _PRIOR_TEXTS) / ((texts - toxic) / (1 - usual) + _PRIOR_TEXTS))
+    return _LEAST_EMPHASIS + np.maximum(log_ratio, 0) ** 2
