@@ -77,6 +77,15 @@ def test_a_sample_depends_on_key_and_seed_alone(spark, vocabulary):
     assert first[0] != pieces_by_id(with_pieces(table(spark, rows), vocabulary, seed=1))[0]
 
 
+def test_a_huge_text_is_sampled_like_its_own_beginning(spark, vocabulary):
+    beginning = prose(random.Random(2), 50_000) * 10
+    rows = table(spark, [(7, beginning + " " + beginning), (8, "short"), (9, None)], partitions=1)
+    whole = with_decoded(with_pieces(rows, vocabulary), vocabulary).collect()
+    assert all(row.decoded == row.text for row in whole)
+    alone = pieces_by_id(with_pieces(table(spark, [(7, beginning)]), vocabulary))[7]
+    assert next(row.piece_ids for row in whole if row.doc_id == 7)[: len(alone)] == alone
+
+
 def test_foreign_ids_decode_without_failing(spark, vocabulary):
     a, broken = (int(vocabulary.byte_pieces[byte]) for byte in b"a\xff")
     rows = table(spark, [([1, a, None, -5, 10**6, broken, 2],)], "piece_ids array<int>")

@@ -27,6 +27,8 @@ from tillworks.llm.frames import unused_name
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Large slices pay, because the lattice of a word is built once per slice.
 _SLICE_BYTES = 1 << 21
+# A text that overflows its slice is sampled in stretches of whole words, which changes no draw.
+_STRETCH_BYTES = _SLICE_BYTES + (1 << 18)
 
 
 class Vocabulary(NamedTuple):
@@ -148,17 +150,31 @@ def _encode(vocabulary: Vocabulary, texts: pa.Array, seeds: np.ndarray, alpha: f
 
     # Every path passes between two bytes that no piece joins, so the lattice falls apart into words.
     cuts = np.ones(len(data) + 1, bool)
-    cuts[1:-1] = ~vocabulary.adjacent.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    cuts[1:-1] = ~vocabulary.adjacent[data[:-1].astype(np.uint16) << 8 | data[1:]]
     cuts[offsets] = True
-    bounds = np.flatnonzero(cuts)
+
+    pieces, pieces_before, start = [np.empty(0, np.int32)], np.zeros(len(offsets), np.int32), 0
+    while start < len(data):
+        end = min(start + _STRETCH_BYTES, len(data))
+        end += cuts[end:].argmax()
+        bounds, text_starts = np.flatnonzero(cuts[start : end + 1]), offsets - start
+        streams = np.repeat(seeds - text_starts[:-1], np.diff(np.searchsorted(bounds[:-1], text_starts)))
+        chosen = _sample_words(vocabulary, data[start:end], bounds, streams, alpha)
+        ends = np.flatnonzero(chosen >= 0)
+        pieces.append(chosen[ends])
+        pieces_before += np.searchsorted(ends, text_starts)
+        start = end
+    return pa.ListArray.from_arrays(pieces_before, np.concatenate(pieces), mask=texts.is_null())
+
+
+def _sample_words(
+    vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray, streams: np.ndarray, alpha: float
+) -> np.ndarray:
+    """Filter each distinct word once, and sample each occurrence on its own."""
     words = binary_column(data, bounds).dictionary_encode()
     distinct, distinct_bounds = text_bytes(words.dictionary)
     lattice = _filter_forward(vocabulary, distinct, distinct_bounds, alpha)
-
-    streams = np.repeat(seeds - offsets[:-1], np.diff(np.searchsorted(bounds, offsets)))
-    chosen = _sample_backward(lattice, bounds, distinct_bounds[words.indices.to_numpy()], streams)
-    ends = np.flatnonzero(chosen >= 0)
-    return pa.ListArray.from_arrays(np.searchsorted(ends, offsets).astype(np.int32), chosen[ends], mask=texts.is_null())
+    return _sample_backward(lattice, bounds, distinct_bounds[words.indices.to_numpy()], streams)
 
 
 def _edges(vocabulary: Vocabulary, data: np.ndarray, depth: np.ndarray) -> list[np.ndarray]:
