@@ -247,7 +247,7 @@ def _slots(counts: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     shuffled = permuted(turn, full_blocks, F.xxhash64(F.lit(seed), "source", epoch))
     left = F.least(size, F.col("quota") - epoch * size) - turn * block_tokens
     interleaved = Window.partitionBy("shard").orderBy(F.xxhash64("index", "source", F.lit(seed)), "source", "index")
-    return drawn.select(
+    return spread(drawn, "shard").select(
         "shard",
         (F.row_number().over(interleaved) - 1).alias("slot"),
         "source",
