@@ -51,7 +51,7 @@ class Ftrl:
         z, squares = np.zeros(len(values)), np.zeros(len(values))
         random = np.random.default_rng(0)
         for row in np.concatenate([random.permutation(len(examples)) for _ in range(self.epochs)]):
-            present, label = examples[row], labels[row]
+            present, label = examples[row].astype(np.intp), labels[row]
             x, own_z, own_squares = values[present], z[present], squares[present]
             weights = self._weights(own_z, own_squares)
             gradient = (sigmoid(weights @ x) - label) * (1 + label * (self.toxic_weight - 1)) * x
@@ -160,13 +160,11 @@ def _learn_shard(shard: pa.RecordBatch, optimizer: Ftrl) -> Columns:
         examples += np.split(features, np.searchsorted(rows, np.arange(1, len(part))))
 
     # A feature of a single text could only memorize that text, and most features are such.
-    seen = np.concatenate(examples)
-    seen.sort()
-    recurring = np.append(np.unique(seen[~changes(seen)]), np.uint32(_INTERCEPT))
-    del seen
+    by_shape = [_recurring(examples, shape) for shape in range(len(FEATURE_SHAPES))]
+    recurring = np.append(np.concatenate(by_shape), np.uint32(_INTERCEPT))
     for row, features in enumerate(examples):
         positions = np.searchsorted(recurring, features)
-        examples[row] = np.append(positions[recurring[positions] == features], len(recurring) - 1)
+        examples[row] = np.append(positions[recurring[positions] == features], len(recurring) - 1).astype(np.int32)
 
     labels = shard["label"].to_numpy()
     values = _VALUES[recurring >> _HASH_BITS]
@@ -176,6 +174,14 @@ def _learn_shard(shard: pa.RecordBatch, optimizer: Ftrl) -> Columns:
     return recurring[kept], weights[kept]
 
 
+def _recurring(examples: list[np.ndarray], shape: int) -> np.ndarray:
+    """The features of one shape that several texts have, ascending."""
+    seen = np.concatenate([features[features >> _HASH_BITS == shape] for features in examples])
+    seen.sort()
+    again = seen[~changes(seen)]
+    return again[changes(again)]
+
+
 def _emphasis(examples: list[np.ndarray], labels: np.ndarray, features: int) -> np.ndarray:
     """A factor for each feature, from the log of its share among toxic texts' features over that among clean ones'."""
     texts, toxic = np.zeros(features), np.zeros(features)
