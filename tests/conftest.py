@@ -20,10 +20,12 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms3g",
             "spark.ui.enabled": "false",
+            "spark.ui.liveUpdate.period": "0ms",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.shuffle.partitions": "2",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
