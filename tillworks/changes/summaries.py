@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.changes.upsert import updated_silver
+from tillworks.changes.upsert import updated_records, updated_silver
 from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, Feed, FeedTables
 from tillworks.operators.diff import compare_versions, only_changes
 from tillworks.operators.joins import without_parent
@@ -33,7 +33,7 @@ from tillworks.plans.refresh import refresh
 from tillworks.plans.silver import Silver, clean_feeds
 from tillworks.session import run_together
 from tillworks.sources.dataset import Dataset
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, scratch_scope
 from tillworks.sources.warehouse import Warehouse, in_partitions, partition_values
 
 # The feeds whose updates restate the daily summary. Customers and products stay as they were delivered.
@@ -91,15 +91,17 @@ def summary_changes(warehouse: Warehouse, table: str, silver: Silver, key: str)
 def update_summaries(warehouse: Warehouse, updates: Mapping[Feed, DataFrame]) -> None:
     """Between two refreshes, bring the daily and customer summaries up to date with all updates since the last."""
     raw = FeedTables(lambda feed: stored_bronze(warehouse).of(feed).select(*feed.columns))
+    current = updated_records(raw, updates)
 
     def daily() -> None:
-        restate_daily_sales(warehouse, updated_silver(raw, {feed: updates[feed] for feed in RESTATED_FEEDS}))
+        restate_daily_sales(warehouse, updated_silver(raw, {feed: updates[feed] for feed in RESTATED_FEEDS}, current))
 
     def customers() -> None:
-        silver = updated_silver(raw, updates)
+        silver = updated_silver(raw, updates, current)
         merge_customer_sales(warehouse, summary_changes(warehouse, CUSTOMER_SALES, silver, CUSTOMERS.key))
 
-    run_together(warehouse.spark, [daily, customers])
+    with scratch_scope(warehouse.spark):
+        run_together(warehouse.spark, [daily, customers])
 
 
 def maintenance_cycle(warehouse: Warehouse, landing_dir: str, updates: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -7,14 +7,16 @@ earliest, and then the latest to arrive. The winner replaces all raw rows of its
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.feeds import ORDERS, Feed, FeedTables
 from tillworks.functions.dates import month_of
-from tillworks.operators.dedupe import dedupe_by_key, require_keys, survivor_order, survivors
+from tillworks.operators.dedupe import dedupe_by_key, require_keys, sifted_survivors, survivor_order
 from tillworks.operators.joins import with_parent, without_parent
+from tillworks.operators.sieve import merge_repeats
 from tillworks.operators.tables import union_all
 from tillworks.plans.rules import clean_value
 from tillworks.plans.silver import Silver, UnstoredSilver
@@ -57,18 +59,30 @@ def current_records(raw: DataFrame, updates: DataFrame, feed: Feed) -> DataFrame
     """The surviving row of each id after the updates. One ranking applies them and deduplicates."""
     # Raw rows have no version, so they come after every update and are then ranked among themselves.
     ranking = [*map(F.desc_nulls_last, _VERSION), *survivor_order(feed.attributes)]
-    chosen = dedupe_by_key(require_keys(union_all([raw, updates]), [feed.key]), [feed.key], ranking)
+    versions = require_keys(union_all([raw, updates]), [feed.key])
+    chosen = merge_repeats(versions, [feed.key], partial(dedupe_by_key, keys=[feed.key], order_by=ranking))
     return chosen.where("is_deleted IS NOT TRUE").select(*feed.columns)
 
 
-def updated_silver(raw: FeedTables, updates: Mapping[Feed, DataFrame]) -> Silver:
-    """The clean tables that a refresh from `next_delivery` would give."""
+def updated_records(raw: FeedTables, updates: Mapping[Feed, DataFrame]) -> FeedTables:
+    """The `current_records` of the feeds that have updates."""
+    return FeedTables(lambda feed: current_records(raw.of(feed), updates[feed], feed))
+
+
+def updated_silver(raw: FeedTables, updates: Mapping[Feed, DataFrame], current: FeedTables | None = None) -> Silver:
+    """The clean tables that a refresh from `next_delivery` would give.
+
+    Calls that apply the same updates to a feed can share its `updated_records` as `current`.
+    """
+    current = current or updated_records(raw, updates)
 
     def records(feed: Feed) -> DataFrame:
-        rows = raw.of(feed)
-        return current_records(rows, updates[feed], feed) if feed in updates else survivors(rows, feed.key)
+        return current.of(feed) if feed in updates else sifted_survivors(raw.of(feed), feed.key)
+
+    def delivered(feed: Feed) -> DataFrame:
+        return union_all([raw.of(feed), updates[feed]]) if feed in updates else raw.of(feed)
 
-    return UnstoredSilver(FeedTables(records))
+    return UnstoredSilver(FeedTables(records), delivered=FeedTables(delivered))
 
 
 def store_order_base(warehouse: Warehouse, raw_orders: DataFrame) -> None:

@@ -6,7 +6,7 @@ orders too. Only the daily summary leaves out undated orders, so its totals are
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillworks.feeds import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Feed
 from tillworks.functions import money
 from tillworks.functions.dates import month_of
+from tillworks.operators.sieve import merge_repeats
 from tillworks.operators.tables import audit_stamp, sort_by_date, sort_by_value
 from tillworks.plans.rules import is_dated
 from tillworks.plans.silver import Silver, store_silver, stored_silver
@@ -51,13 +52,17 @@ def order_date_span() -> list[Column]:
     return [F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")]
 
 
+def sum_items(items: DataFrame, keys: Sequence[str], amount: Column | str = "amount") -> DataFrame:
+    """The `quantity` and unrounded `amount` of each key."""
+    return items.groupBy(*keys).agg(units_sold().alias("quantity"), money.total(amount).alias("amount"))
+
+
 def sold_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The orders that have an item, each with its `quantity` and unrounded `amount`.
 
     Summing the items first makes the join one-to-one and lets the summaries count orders by rows.
     """
-    sums = items.groupBy("order_id").agg(units_sold().alias("quantity"), money.total(money.amount()).alias("amount"))
-    return orders.join(sums, "order_id")
+    return orders.join(sum_items(items, ["order_id"], money.amount()), "order_id")
 
 
 def daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -78,11 +83,17 @@ def sales_by_day(sold: DataFrame) -> DataFrame:
 
 
 def product_sales(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders, units and revenue of each sold product. Names are attached after summing."""
-    sums = items.groupBy("product_id").agg(
-        distinct_orders().alias("total_orders"),
+    """Orders, units and revenue of each sold product. Names are attached after summing.
+
+    The few lines that repeat a product within an order are merged first, so that orders are counted by rows.
+    """
+    pair = ["product_id", "order_id"]
+    lines = items.select(*pair, "quantity", money.amount().alias("amount"))
+    merged = merge_repeats(lines, pair, partial(sum_items, keys=pair))
+    sums = merged.groupBy("product_id").agg(
+        F.count("order_id").alias("total_orders"),
         units_sold().alias("total_quantity_sold"),
-        revenue().alias("total_revenue"),
+        money.rounded_total("amount").alias("total_revenue"),
     )
     return products.select("product_id", "product_name", "category").join(sums, "product_id")
 
