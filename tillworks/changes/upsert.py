@@ -16,7 +16,7 @@ from tillworks.feeds import ORDERS, Feed, FeedTables
 from tillworks.functions.dates import month_of
 from tillworks.operators.dedupe import dedupe_by_key, require_keys, sifted_survivors, survivor_order
 from tillworks.operators.joins import with_parent, without_parent
-from tillworks.operators.sieve import merge_repeats
+from tillworks.operators.sieve import merge_repeats, sift_wanted
 from tillworks.operators.tables import union_all
 from tillworks.plans.rules import clean_value
 from tillworks.plans.silver import Silver, UnstoredSilver
@@ -42,7 +42,9 @@ def winning_updates(updates: DataFrame, feed: Feed) -> DataFrame:
 
 def apply_updates(raw: DataFrame, updates: DataFrame, feed: Feed) -> DataFrame:
     """The feed as its next full delivery would show it. Rows of other ids stay, repeats included."""
-    untouched = without_parent(raw.select(*feed.columns), updates.select(feed.key).distinct(), feed.key, salted=True)
+    updated_ids = updates.select(feed.key).distinct()
+    clear, suspects = sift_wanted(raw.select(*feed.columns), updated_ids, [feed.key])
+    untouched = clear.unionByName(without_parent(suspects, updated_ids, feed.key, salted=True))
     return untouched.unionByName(winning_updates(updates, feed).where("NOT is_deleted").select(*feed.columns))
 
 
