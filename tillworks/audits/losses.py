@@ -13,6 +13,7 @@ from tillworks.functions.dates import read_date
 from tillworks.functions.text import first_label
 from tillworks.operators.dedupe import count_copies, require_keys, survivors
 from tillworks.operators.joins import lookup, with_parent, without_parent
+from tillworks.operators.sieve import sift_repeats
 from tillworks.operators.tables import repeat_rows, union_all, union_labelled
 from tillworks.plans import rules
 from tillworks.plans.faults import faults, with_parent_flags
@@ -54,13 +55,14 @@ def dropped_rows(raw: DataFrame, feed: Feed, parents: FeedTables) -> DataFrame:
 
     Copies of a row travel as one row with a count, and only the dropped ones are written out again.
     """
-    variants = repeated_records(raw, feed)
+    single, suspects = sift_repeats(require_keys(raw, [feed.key]), [feed.key])
+    variants = repeated_records(suspects, feed)
     less_survivors = variants.unionByName(survivors(variants, feed.key).withColumn("copies", F.lit(-1)))
     surplus = less_survivors.groupBy(*raw.columns).agg(F.sum("copies").alias("copies"))
     unread = {"null_key": raw.where(F.isnull(feed.key)), "duplicate": repeat_rows(surplus, "copies")}
 
-    chosen = survivors(raw, feed.key).withColumn("as_delivered", F.struct(*raw.columns))
-    judged = with_parent_flags(rules.standardize(chosen, feed), feed, parents)
+    chosen = survivors(suspects, feed.key).unionByName(single).withColumn("as_delivered", F.struct(*raw.columns))
+    judged = with_parent_flags(rules.standardize(chosen, feed), feed, parents, raw)
     rejected = judged.select("as_delivered.*", first_label(faults(feed)).alias("outcome")).dropna(subset="outcome")
     return rejected.unionByName(union_labelled(unread, "outcome"))
 

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from tillworks.feeds import ITEMS, ORDERS, PRODUCTS, Feed, FeedTables
 from tillworks.operators.joins import POSITION, flag_parent, hot_keys, with_parent, with_position
+from tillworks.operators.sieve import Reference, flag_parents, worth_sifting
 from tillworks.plans import rules
 from tillworks.plans.silver import FOREIGN_KEYS, ITEM_ORDER, ITEM_PRODUCT, ORDER_CUSTOMER, ForeignKey
 
 
-def with_parent_flags(rows: DataFrame, feed: Feed, parents: FeedTables) -> DataFrame:
-    """Add, for each link of the feed, the flag that `faults` reads: whether the parent is clean."""
+def with_parent_flags(rows: DataFrame, feed: Feed, parents: FeedTables, raw: DataFrame | None = None) -> DataFrame:
+    """Add, for each link of the feed, the flag that `faults` reads: whether the parent is clean.
+
+    Given the `raw` table from which the rows are made, only those whose links may be broken are shuffled.
+    """
+    if raw is not None and worth_sifting(raw):
+        return flag_parents(rows, _references(raw, feed, parents))
     for link in FOREIGN_KEYS:
         if link.child == feed:
             rows = flag_parent(rows, parents.of(link.parent), link.parent.key, _flag(link))
@@ -51,5 +57,10 @@ def faults(feed: Feed) -> dict[str, Column]:
     return found
 
 
+def _references(raw: DataFrame, feed: Feed, parents: FeedTables) -> dict[str, Reference]:
+    links = [link for link in FOREIGN_KEYS if link.child == feed]
+    return {_flag(link): Reference(raw, parents.of(link.parent), link.parent.key) for link in links}
+
+
 def _flag(link: ForeignKey) -> str:
     return f"known_{link.parent.key}"
