@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
+from tillworks.operators.sieve import worth_sifting
+from tillworks.sources.scratch import materialize
 
 
 def combinations(rows: DataFrame, group_by: Sequence[str], member: Column, chunk_size: int = 64) -> DataFrame:
@@ -17,6 +19,8 @@ def combinations(rows: DataFrame, group_by: Sequence[str], member: Column, chunk
     spread over all tasks, and none holds more than about two chunks.
     """
     large = rows.groupBy(*group_by).agg(F.ceil(F.count("*") / chunk_size).alias("chunks")).where("chunks > 1")
+    # Spark sees only from a written table that the large groups are few enough to spare the rows a shuffle.
+    large = materialize(large) if worth_sifting(rows) else large
     placed = (
         lookup(rows.select(*group_by, member.alias("member")), large, group_by, "left")
         .fillna({"chunks": 1})

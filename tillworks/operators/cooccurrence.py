@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from tillworks.operators.combinations import combinations
 from tillworks.operators.dedupe import top_per_key
 from tillworks.operators.joins import lookup
+from tillworks.operators.sieve import sift_wanted
 from tillworks.operators.tables import union_all
 from tillworks.sources.scratch import frees_its_passes, materialize, materialize_counted
 
-# These four shape the plans only. No result depends on them.
+# These five shape the plans only. No result depends on them.
 LARGE_BASKET = 64
 _MAX_SAT_OUT = 256
 _ITERATIONS_PER_PLAN = 5
 _MAX_DIRECT_LINKS = 8
+_ROUTES_PER_ROW = 4096
 
 
 @frees_its_passes
@@ -33,7 +35,7 @@ def frequent_sets(
     more baskets than that, so its items still all meet in the smallest. The baskets that were sat out
     are then looked up, but only for the sets that have met and could reach the minimum with them.
     """
-    in_large = materialize(_in_large_baskets(members, large_basket))
+    in_large = _members_of(members, _large_baskets(members, large_basket))
     largest_first = [F.desc("size"), F.col("basket")]
     sat_out = top_per_key(in_large, ["item"], largest_first, min(min_baskets - 1, _MAX_SAT_OUT), "rank")
     skipped = sat_out.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("skipped"))
@@ -63,7 +65,8 @@ def neighbour_counts(members: DataFrame, large_basket: int = LARGE_BASKET) -> Da
     Items that lie in just the same large baskets form a class. Only one `leader` of each class is
     paired there, and it counts for all of it.
     """
-    in_large = materialize(_in_large_baskets(members, large_basket))
+    large = _large_baskets(members, large_basket)
+    in_large = _members_of(members, large)
     signature = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (0, 1)]).alias("signature")
     signed = in_large.groupBy("item").agg(signature)
     classes = signed.groupBy("signature").agg(F.min("item").alias("leader"), F.count("*").alias("class_size"))
@@ -78,15 +81,23 @@ def neighbour_counts(members: DataFrame, large_basket: int = LARGE_BASKET) -> Da
     by_class = lookup(classed, reached.groupBy("leader").agg(F.sum("items").alias("items")), "leader", "left")
     through_large = by_class.selectExpr("item", "class_size - 1 + zeroifnull(items) AS found")
 
-    in_small = lookup(members, in_large.select("basket").distinct(), "basket", "left_anti")
+    in_small = lookup(members, large.select("basket"), "basket", "left_anti")
     pairs = (
         combinations(materialize(lookup(in_small, classed, "item", "left")), ["basket"], F.struct("item", "leader"))
         .where("(low.leader = high.leader) IS NOT TRUE")
-        .selectExpr("array(low.item, high.item) AS items", "sort_array(array(low.leader, high.leader)) AS leaders")
+        .selectExpr(
+            "low.item AS a",
+            "high.item AS b",
+            "least(low.leader, high.leader) AS low",
+            "greatest(low.leader, high.leader) AS high",
+        )
         .distinct()
     )
-    uncounted = lookup(pairs, touching.selectExpr("array(low.leader, high.leader) AS leaders"), "leaders", "left_anti")
-    elsewhere = uncounted.selectExpr("explode(items) AS item", "1 AS found")
+    # Only two items that both have a leader can have met in a large basket already.
+    counted = touching.selectExpr("low.leader AS low", "high.leader AS high")
+    apart = lookup(pairs.where("low < high"), counted, ["low", "high"], "left_anti")
+    uncounted = apart.union(pairs.where("low <=> high"))
+    elsewhere = uncounted.selectExpr("explode(array(a, b)) AS item", "1 AS found")
     counts = union_all([through_large, elsewhere, members.selectExpr("item", "0 AS found")])
     return counts.groupBy("item").agg(F.sum("found").alias("neighbours"))
 
@@ -96,17 +107,20 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The `score` of each `item` that shares a basket, with items linked once per shared basket."""
     sizes = members.groupBy("basket").agg((F.count("*") - 1).alias("others")).where("others > 0")
     baskets = materialize(sizes.withColumn("hub", -1 - F.monotonically_increasing_id()))
-    shared = lookup(members, baskets, "basket")
+    shared = materialize(lookup(members, baskets, "basket").drop("basket"))
     weights = shared.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("baskets"))
-    nodes, node_count = materialize_counted(weights.withColumn("node", F.monotonically_increasing_id()))
-    into_hubs, out_of_hubs = _routes(materialize(lookup(shared, nodes, "item").select("node", "hub", "others")), nodes)
+    numbering = {"node": F.monotonically_increasing_id(), "lists": F.ceil(F.col("weight") / _ROUTES_PER_ROW)}
+    nodes, node_count = materialize_counted(weights.withColumns(numbering))
+    numbered = materialize(lookup(shared, nodes, "item").select("node", "lists", "hub", "others"))
+    into_hubs, out_of_hubs = _routes(numbered, nodes)
 
     even_share = 1 / max(node_count, 1)
-    flow = F.expr("sum(links * score / weight) AS flow")
+    flow = F.expr("sum(links * share) AS flow")
     new_score = ((1 - damping) * even_share + damping * F.sum("flow")).alias("score")
     scores = nodes.select("node", "weight", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
-        flows = lookup(into_hubs, scores, "node").groupBy("hub").agg(flow)
+        shares = lookup(into_hubs, scores.selectExpr("node", "score / weight AS share"), "node")
+        flows = shares.selectExpr("share", "inline(arrays_zip(hub, links))").groupBy("hub").agg(flow)
         scores = lookup(out_of_hubs, flows, "hub").groupBy("node", "weight").agg(new_score)
         # Iterations within one plan reuse the shuffles of the routes.
         if iteration % _ITERATIONS_PER_PLAN == 0:
@@ -120,29 +134,39 @@ def _routes(members: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]
     Every node has a hub of its own, which the few other members of a small basket feed directly. A
     larger basket is itself a hub between all of its members, so it forms no pairs. What a node would
     hand to itself either way is taken back by negative links into its own hub.
+
+    The ways into hubs come as arrays `hub` and `links`, dealt over a node's `lists` rows to bound their
+    length. An iteration then sorts and joins about one row per node instead of one per way.
     """
     is_small = F.col("others") <= _MAX_DIRECT_LINKS
     direct = (
         members.where(is_small)
         .groupBy("hub")
-        .agg(F.collect_list("node").alias("nodes"))
-        .selectExpr("nodes", "explode(nodes) AS node")
-        .selectExpr("node", "explode(nodes) AS hub")
+        .agg(F.collect_list(F.struct("node", "lists")).alias("nodes"))
+        .selectExpr("nodes.node AS hubs", "inline(nodes)")
+        .selectExpr("node", "lists", "explode(hubs) AS hub")
     )
-    through_baskets = members.where(~is_small).select("node", "hub")
-    own = nodes.selectExpr("node", "node AS hub", "weight", "-baskets AS links")
+    through_baskets = members.where(~is_small).select("node", "lists", "hub")
+    own = nodes.selectExpr("node", "lists", "node AS hub", "weight", "-baskets AS links")
     into_hubs = union_all([direct.union(through_baskets).withColumn("links", F.lit(1)), own])
-    out_of_hubs = union_all([lookup(through_baskets, nodes, "node"), own])
-    return (
-        materialize(into_hubs.groupBy("node", "hub").agg(F.sum("links").alias("links"))),
-        materialize(out_of_hubs.select("hub", "node", "weight")),
+    out_of_hubs = union_all([lookup(through_baskets, nodes.select("node", "weight"), "node"), own])
+    listed = (
+        into_hubs.groupBy("node", "hub", F.pmod(F.xxhash64("hub"), F.col("lists")).alias("list"))
+        .agg(F.sum("links").alias("links"))
+        .groupBy("node", "list")
+        .agg(F.collect_list(F.struct("hub", "links")).alias("ways"))
+        .select("node", "ways.hub", "ways.links")
     )
+    return materialize(listed), materialize(out_of_hubs.select("hub", "node", "weight"))
+
+
+def _large_baskets(members: DataFrame, large_basket: int) -> DataFrame:
+    """The baskets with more than so many items, and their `size`. They are written, so Spark knows how few they are."""
+    return materialize(members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > large_basket))
 
 
-def _in_large_baskets(members: DataFrame, large_basket: int) -> DataFrame:
-    """The members of the baskets with more than so many items, with their basket's `size`."""
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    return lookup(members, sizes.where(F.col("size") > large_basket), "basket")
+def _members_of(members: DataFrame, baskets: DataFrame) -> DataFrame:
+    return materialize(lookup(sift_wanted(members, baskets, ["basket"]).suspects, baskets, "basket"))
 
 
 def _frequent_among(grown: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
