@@ -35,3 +35,13 @@ def test_a_rank_iteration_joins_short_lists_instead_of_every_link(spark, inputs_
     assert scores[0] == pytest.approx((0.15 + 0.85 * 10_000) / 10_001)
     assert scores[1] == pytest.approx((0.15 + 0.85 / 10_000) / 10_001)
     assert [dict(table.dtypes)["links"] for table in joined if "links" in table.columns] == ["array<bigint>"]
+
+
+def test_votes_are_summed_and_ranked_after_one_shuffle(spark):
+    owned = spark.range(4000).selectExpr("if(id < 3000, 'guest', string(id)) AS customer_id", "id AS product_id")
+    model = spark.range(4000).selectExpr("id AS product_id", "explode(array(id + 1, -1 - id)) AS related")
+    candidates = recommendations.related_candidates(owned, model.withColumn("affinity", F.lit(0.5)), 50, tasks=4)
+    assert candidates._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    of_guest = rows(candidates.where("customer_id = 'guest'"), "product_id", F.spark_partition_id())
+    assert sorted(product for product, _ in of_guest) == [*range(-3000, 0), 3000]
+    assert len({task for _, task in of_guest}) == 4

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.models import HOLDOUT_START
-from tillworks.operators.dedupe import top_per_key
-from tillworks.operators.joins import lookup
+from tillworks.operators.dedupe import per_key, top_per_key
+from tillworks.operators.joins import hot_keys, lookup
 from tillworks.operators.running import with_preceding
+from tillworks.operators.sieve import sieve_of, sift, worth_sifting
+from tillworks.operators.tables import union_all
 from tillworks.plans.lines import load_lines
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, materialize_counted
 
 _PURCHASE = ["customer_id", "product_id"]
 _RANKS_PER_ROW = 1024
+_PURCHASES_PER_TASK = 100_000
+_LANES = 1024
 
 
 def learn_related_products(history: DataFrame, min_affinity: float = 0.02) -> DataFrame:
@@ -28,14 +32,18 @@ def learn_related_products(history: DataFrame, min_affinity: float = 0.02) -> Da
     # The lines of one order are taken in an arbitrary but repeatable order.
     sequence = ["order_date", "order_id", "place"]
     placed = history.withColumn("place", F.xxhash64("order_item_id")).drop("order_item_id")
-    steps = with_preceding(placed, ["customer_id"], sequence, maxima={"previous": F.struct(*sequence, "product_id")})
-    counts = materialize(
-        steps.selectExpr("previous.product_id AS a", "product_id AS b")
+    is_busy = _is_busy(history)
+    before = F.lag("product_id").over(per_key(["customer_id"]).orderBy(*sequence))
+    steps = placed.where(~is_busy).repartition("customer_id").select(before.alias("a"), F.col("product_id").alias("b"))
+    previous = {"previous": F.struct(*sequence, "product_id")}
+    sliced = with_preceding(placed.where(is_busy), ["customer_id"], sequence, maxima=previous)
+    pairs = materialize(
+        steps.union(sliced.select("previous.product_id", "product_id"))
         .where("a != b")
-        .selectExpr("stack(2, a, b, b, a) AS (product_id, related)")
-        .groupBy("product_id", "related")
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .count()
     )
+    counts = pairs.selectExpr("stack(2, a, b, b, a) AS (product_id, related)", "count")
     totals = counts.groupBy("product_id").agg(F.sum("count").alias("total"))
     affinities = lookup(counts, totals, "product_id").selectExpr("product_id", "related", "count / total AS affinity")
     return affinities.where(F.col("affinity") >= min_affinity)
@@ -50,6 +58,26 @@ def popular_products(owned: DataFrame, reach: DataFrame) -> DataFrame:
     return lookup(ranks, ranking, "rank").selectExpr(*_PURCHASE, "double(-1 - rank) AS score")
 
 
+def related_candidates(owned: DataFrame, model: DataFrame, count: int, tasks: int) -> DataFrame:
+    """Products that a customer lacks, with their summed affinity as `score`. The best `count` are among them.
+
+    The votes of a customer's products are the largest table of the job, so they are shuffled once, and
+    summed and ranked where they land. Those of a busy account are dealt over lanes, by product.
+    """
+    votes = lookup(owned, model, "product_id").selectExpr("customer_id", "related AS product_id", "affinity")
+    lane = F.when(_is_busy(owned), F.pmod(F.hash("product_id"), F.lit(_LANES))).otherwise(0)
+    # A row without an affinity marks a product that the customer has.
+    scored = (
+        union_all([votes, owned])
+        .withColumn("lane", lane)
+        .repartition(tasks, "customer_id", "lane")
+        .groupBy(*_PURCHASE, "lane")
+        .agg(F.round(F.sum("affinity"), 9).alias("score"), F.bool_or(F.isnull("affinity")).alias("is_owned"))
+        .where("NOT is_owned")
+    )
+    return top_per_key(scored, ["customer_id", "lane"], _best_first(), count, "rank").select(*_PURCHASE, "score")
+
+
 def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     """For every customer, `count` products that they have not bought, or all of them if there are fewer.
 
@@ -57,21 +85,19 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     filled by popularity: of the top `count` + h products, a customer with h products lacks `count`.
     """
     history = materialize(lines.select(*_PURCHASE, "order_date", "order_id", "order_item_id"))
-    owned = materialize(history.select(*_PURCHASE).distinct())
+    owned, purchases = materialize_counted(history.select(*_PURCHASE).distinct())
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, purchases // _PURCHASES_PER_TASK)
 
     def best(scored: DataFrame) -> DataFrame:
-        return top_per_key(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], count, "rec_rank")
+        return top_per_key(scored, ["customer_id"], _best_first(), count, "rec_rank")
 
-    related = (
-        lookup(owned, learn_related_products(history), "product_id")
-        .groupBy("customer_id", F.col("related").alias("product_id"))
-        .agg(F.round(F.sum("affinity"), 9).alias("score"))
-    )
-    personal = materialize(best(related.join(owned, _PURCHASE, "left_anti")))
+    personal = materialize(best(related_candidates(owned, learn_related_products(history), count, tasks)))
 
     reach = owned.groupBy("customer_id").agg((F.count("*") + count).alias("reach"))
-    short_lists = reach.join(personal.where(F.col("rec_rank") == count), "customer_id", "left_anti")
+    short_lists = materialize(reach.join(personal.where(F.col("rec_rank") == count), "customer_id", "left_anti"))
     taken = owned.unionByName(personal.select(*_PURCHASE))
+    if worth_sifting(taken):
+        taken = sift(taken, sieve_of(short_lists, ["customer_id"])).suspects
     fillers = popular_products(owned, short_lists).join(taken, _PURCHASE, "left_anti")
     return best(personal.drop("rec_rank").unionByName(fillers)).select("customer_id", "rec_rank", "product_id")
 
@@ -79,3 +105,12 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """Ten products for each customer that they have not bought yet, learned from purchase history."""
     return recommend(load_lines(spark, data_dir).where(F.col("order_date") < holdout_start))
+
+
+def _is_busy(rows: DataFrame) -> Column:
+    """Whether the customer, such as a guest account, has too many of these rows for one task."""
+    return F.xxhash64("customer_id").isin(hot_keys(rows, ["customer_id"]))
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.asc("product_id")]
