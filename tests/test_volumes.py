@@ -12,6 +12,7 @@ from tillworks.jobs import JOBS
 SIFTING_JOBS = [
     "row_loss_ledger",
     "next_delivery_impact",
+    "dedupe_casualties",
 ]
 
 

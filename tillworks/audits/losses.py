@@ -88,7 +88,7 @@ def row_loss_ledger(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 def lost_to_survivor(raw: DataFrame, feed: Feed, parents: FeedTables) -> DataFrame:
     """The ids whose surviving row is rejected although others of their rows would pass."""
-    variants = repeated_records(raw, feed)
+    variants = repeated_records(sift_repeats(require_keys(raw, [feed.key]), [feed.key]).suspects, feed)
     rows = union_labelled({"survivor": survivors(variants, feed.key), "any": variants}, "role")
     fault, role = first_label(faults(feed)), F.col("role")
     return (
