@@ -13,6 +13,7 @@ SIFTING_JOBS = [
     "row_loss_ledger",
     "next_delivery_impact",
     "dedupe_casualties",
+    "sales_star_schema",
 ]
 
 
