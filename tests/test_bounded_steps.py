@@ -45,3 +45,10 @@ def test_votes_are_summed_and_ranked_after_one_shuffle(spark):
     of_guest = rows(candidates.where("customer_id = 'guest'"), "product_id", F.spark_partition_id())
     assert sorted(product for product, _ in of_guest) == [*range(-3000, 0), 3000]
     assert len({task for _, task in of_guest}) == 4
+
+
+def test_the_baskets_that_an_item_sits_out_do_not_travel_with_its_pairs(spark, inputs_of):
+    paired = inputs_of(cooccurrence, "combinations")
+    members = spark.range(400).selectExpr("id AS basket", "explode(array(-2L, -1L, id)) AS item")
+    assert rows(cooccurrence.frequent_sets(members, 300, large_basket=2)) == [([-2, -1], 400)]
+    assert {name for table in paired for name, kind in table.dtypes if kind.startswith("array")} == {"prefix"}

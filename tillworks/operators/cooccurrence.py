@@ -34,29 +34,32 @@ def frequent_sets(
     combined. Each item sits out up to `min_baskets` - 1 of its own largest baskets. A frequent set has
     more baskets than that, so its items still all meet in the smallest. The baskets that were sat out
     are then looked up, but only for the sets that have met and could reach the minimum with them.
+    Until then a set's rows carry only the number of those baskets, so their width is fixed.
     """
     in_large = _members_of(members, _large_baskets(members, large_basket))
     largest_first = [F.desc("size"), F.col("basket")]
     sat_out = top_per_key(in_large, ["item"], largest_first, min(min_baskets - 1, _MAX_SAT_OUT), "rank")
     skipped = sat_out.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("skipped"))
     singles = members.groupBy("item").count().where(F.col("count") >= min_baskets).join(skipped, "item", "left")
+    level = materialize(singles.select(F.slice(F.array("item"), 1, 0).alias("prefix"), "item", _or_empty("skipped")))
+    absences = F.size("skipped").alias("absences")
     occurrences = (
-        lookup(members, singles, "item")
-        .select("basket", F.slice(F.array("item"), 1, 0).alias("prefix"), "item", _or_empty("skipped"))
+        lookup(members, level, "item")
         .where(~F.array_contains("skipped", F.col("basket")))
+        .select("basket", "prefix", "item", absences)
     )
     levels = []
     while True:
         size = len(levels) + 2
-        grown = combinations(materialize(occurrences), ["basket", "prefix"], F.struct("item", "skipped"))
+        grown = combinations(materialize(occurrences), ["basket", "prefix"], F.struct("item", "absences"))
         grown = grown if size == max_size else materialize(grown)
-        level, sets = materialize_counted(_frequent_among(grown, in_large, min_baskets))
+        level, sets = materialize_counted(_frequent_among(grown, level, in_large, min_baskets))
         levels.append(level)
         # A larger frequent set would have size + 1 frequent subsets.
         if sets <= size or size == max_size:
             return union_all(levels).select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
         extended = grown.select("basket", F.array_append("prefix", F.col("low.item")).alias("prefix"), "high.item")
-        occurrences = lookup(extended, level.drop("baskets"), ["prefix", "item"])
+        occurrences = lookup(extended, level.select("prefix", "item", absences), ["prefix", "item"])
 
 
 def neighbour_counts(members: DataFrame, large_basket: int = LARGE_BASKET) -> DataFrame:
@@ -169,19 +172,29 @@ def _members_of(members: DataFrame, baskets: DataFrame) -> DataFrame:
     return materialize(lookup(sift_wanted(members, baskets, ["basket"]).suspects, baskets, "basket"))
 
 
-def _frequent_among(grown: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
+def _frequent_among(grown: DataFrame, smaller: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
     """The frequent unions of a `low` and a `high` set, with their `baskets` and which of these they `skipped`.
 
-    A basket that one of the two sets skipped holds the union if it has the other's last item.
+    A basket that one of the two `smaller` sets skipped holds the union if it has the other's last item.
     """
-    union = ["prefix", "low", "high", "met"]
-    met = grown.groupBy("prefix", "low", "high").agg(F.count("*").alias("met"))
-    possible = materialize(met.where(f"met + size(array_union(low.skipped, high.skipped)) >= {min_baskets}"))
-    questions = possible.selectExpr(*union, "stack(2, low.skipped, high.item, high.skipped, low.item) AS (asked, item)")
-    confirmed = lookup(questions.withColumn("basket", F.explode("asked")), in_large, ["basket", "item"], "left_semi")
+    pairs = grown.selectExpr("prefix", "low.item AS low", "high.item AS high", "low.absences + high.absences AS unseen")
+    met = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("met"))
+    possible = materialize(met.where(f"met + unseen >= {min_baskets}"))
+    sides = possible.where("unseen > 0").selectExpr("prefix", "met", "stack(2, low, high, high, low) AS (item, other)")
+    absent = smaller.where("size(skipped) > 0").select("prefix", "item", "skipped")
+    questions = lookup(sides, absent, ["prefix", "item"]).selectExpr(
+        "prefix",
+        "least(item, other) AS low",
+        "greatest(item, other) AS high",
+        "met",
+        "other AS item",
+        "explode(skipped) AS basket",
+    )
+    member = ["basket", "item"]
+    confirmed = lookup(sift_wanted(questions, in_large, member).suspects, in_large, member, "left_semi")
     return (
-        union_all([possible, confirmed])
-        .groupBy(F.array_append("prefix", F.col("low.item")).alias("prefix"), F.col("high.item").alias("item"), "met")
+        union_all([possible.where(F.col("met") >= min_baskets), confirmed])
+        .groupBy(F.array_append("prefix", F.col("low")).alias("prefix"), F.col("high").alias("item"), "met")
         .agg(F.sort_array(F.collect_set("basket")).alias("skipped"))
         .select("prefix", "item", "skipped", (F.col("met") + F.size("skipped")).alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
