@@ -52,3 +52,9 @@ def test_the_baskets_that_an_item_sits_out_do_not_travel_with_its_pairs(spark, i
     members = spark.range(400).selectExpr("id AS basket", "explode(array(-2L, -1L, id)) AS item")
     assert rows(cooccurrence.frequent_sets(members, 300, large_basket=2)) == [([-2, -1], 400)]
     assert {name for table in paired for name, kind in table.dtypes if kind.startswith("array")} == {"prefix"}
+
+
+def test_state_partitions_grow_with_the_rows_to_remember(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert runner.state_partitions_for(spark, 0) == cores
+    assert runner.state_partitions_for(spark, cores * 50_000_000) == cores * 50
