@@ -14,6 +14,7 @@ SIFTING_JOBS = [
     "next_delivery_impact",
     "dedupe_casualties",
     "sales_star_schema",
+    "product_pair_affinity",
 ]
 
 

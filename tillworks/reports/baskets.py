@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.cooccurrence import frequent_sets, neighbour_counts, page_rank
 from tillworks.operators.joins import lookup
+from tillworks.operators.sieve import merge_repeats
 from tillworks.plans.silver import load_silver
 from tillworks.session import run_together
 from tillworks.sources.scratch import materialize
 
 
 def basket_members(items: DataFrame) -> DataFrame:
-    return materialize(items.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")).distinct())
+    lines = materialize(items.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")))
+    return materialize(merge_repeats(lines, lines.columns, lambda suspects: suspects.distinct()))
 
 
 def count_baskets(members: DataFrame) -> int:
