@@ -15,6 +15,7 @@ SIFTING_JOBS = [
     "dedupe_casualties",
     "sales_star_schema",
     "product_pair_affinity",
+    "double_submitted_orders",
 ]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions import money
 from tillworks.operators.joins import lookup
+from tillworks.operators.sieve import sieve_of, sift, sift_repeats, worth_sifting
 from tillworks.plans.lines import load_lines
 from tillworks.plans.rules import is_dated
 from tillworks.sources.scratch import materialize
@@ -32,10 +33,14 @@ def twin_orders(lines: DataFrame) -> DataFrame:
         )
     )
     likeness = ["customer_id", "order_date", "products", "hash_1", "hash_2"]
-    originals = orders.groupBy(*likeness).agg(F.min("order_id").alias("original_order_id"), F.count("*").alias("twins"))
-    suspects = lookup(orders, originals.where("twins > 1"), likeness).where("order_id != original_order_id")
+    alike = sift_repeats(orders, likeness).suspects
+    originals = alike.groupBy(*likeness).agg(F.min("order_id").alias("original_order_id"), F.count("*").alias("twins"))
+    suspects = materialize(lookup(alike, originals.where("twins > 1"), likeness).where("order_id != original_order_id"))
 
+    compared = suspects.selectExpr("explode(array(order_id, original_order_id)) AS order_id")
     contents = baskets.select("order_id", "product_id", "quantity")
+    if worth_sifting(contents):
+        contents = sift(contents, sieve_of(compared, ["order_id"])).suspects
     original_contents = contents.withColumnRenamed("order_id", "original_order_id")
     result = ["order_id", "original_order_id", "customer_id", "order_date", "revenue"]
     return (
