@@ -58,3 +58,14 @@ def test_state_partitions_grow_with_the_rows_to_remember(spark):
     cores = spark.sparkContext.defaultParallelism
     assert runner.state_partitions_for(spark, 0) == cores
     assert runner.state_partitions_for(spark, cores * 50_000_000) == cores * 50
+
+
+def test_only_runs_of_ids_are_put_in_order(cluster, inputs_of):
+    ordered = inputs_of(deliveries, "with_preceding")
+    ids = cluster.range(64_000).where("id NOT BETWEEN 60 AND 200 AND id != 255")
+    table = ids.selectExpr(*[f"'X' || id AS {key}" for key in ("customer_id", "product_id", "order_id")])
+    items = table.withColumn("order_item_id", F.col("order_id")).union(cluster.sql("VALUES ('', 'X1', 'X127', '')"))
+    gaps = deliveries.missing_id_ranges(FeedTables(lambda feed: items if feed.key == "order_item_id" else table))
+    found = rows(gaps.where("table_name = 'raw_orders'"), "first_missing", "last_missing", "raw_references")
+    assert sorted(found) == [(60, 200, 1), (255, 255, 0)]
+    assert ordered[0].count() < 5_000

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.changes.upsert import updated_silver
 from tillworks.feeds import FEEDS, Feed, FeedTables
 from tillworks.operators.diff import compare_versions
+from tillworks.operators.joins import lookup
 from tillworks.operators.running import with_preceding
+from tillworks.operators.sieve import sift_wanted
 from tillworks.operators.tables import union_all, union_labelled
 from tillworks.plans.rules import RULES, clean_value
 from tillworks.plans.silver import FOREIGN_KEYS, load_silver
 from tillworks.sources.dataset import Dataset
+from tillworks.sources.scratch import materialize
 
 _NUMBERED_ID = r"\A([A-Z]*+)(\d{1,18})\z"
 
@@ -58,6 +61,9 @@ def missing_id_ranges(raw: FeedTables) -> DataFrame:
 
     `raw_references` counts the rows of other feeds that name an id in the run. Any such row shows that
     the record was lost on the way rather than never issued.
+
+    Numbers are gathered as bits, 64 to a word, so that no step holds a row for every id. Only the runs
+    of delivered numbers and the lost numbers are put in order.
     """
 
     def mentions(table: DataFrame, feed: Feed, delivered: bool) -> DataFrame:
@@ -72,24 +78,38 @@ def missing_id_ranges(raw: FeedTables) -> DataFrame:
     own = [mentions(raw.of(feed), feed, True) for feed in FEEDS]
     named = [mentions(raw.of(link.child), link.parent, False) for link in FOREIGN_KEYS]
     series = ["table_name", "prefix"]
-    numbers = (
+    bit, numbered = F.expr("shiftleft(1L, int(number % 64))"), [*series, "number"]
+    words = materialize(
         union_all(own + named)
-        .groupBy(*series, "number")
-        .agg(F.bool_or("delivered").alias("delivered"), F.count("*").alias("mentions"))
+        .groupBy(*series, F.expr("number - number % 64 AS base"))
+        .agg(F.bit_or(F.when(F.col("delivered"), bit).otherwise(0)).alias("own"), F.bit_or(bit).alias("mentioned"))
     )
-    delivered_number = F.when(F.col("delivered"), F.col("number"))
+    runs = words.select(
+        *series,
+        _numbers_of("own & ~shiftleft(own, 1)").alias("number"),
+        _numbers_of("own & ~shiftrightunsigned(own, 1)").alias("run_end"),
+    ).selectExpr(*series, "inline(arrays_zip(number, run_end))", "true AS delivered", "0L AS mentions")
+    lost = materialize(words.select(*series, F.explode(_numbers_of("mentioned & ~own")).alias("number")))
+    suspects = sift_wanted(union_all(named), lost, numbered).suspects
+    counted = suspects.groupBy(*numbered, "delivered").agg(F.count("*").alias("mentions"))
+    numbers = materialize(union_all([runs, lookup(counted, lost, numbered, "left_semi", nulls_match=True)]))
     return (
-        with_preceding(numbers, series, ["number"], maxima={"last_delivered": delivered_number})
+        with_preceding(numbers, series, ["number"], maxima={"last_delivered": F.col("run_end")})
         .where("number > last_delivered + int(delivered)")
         .groupBy(*series, (F.col("last_delivered") + 1).alias("first_missing"))
         .agg(
-            (F.max(delivered_number) - 1).alias("last_missing"),
-            F.sum(F.when(F.col("delivered"), 0).otherwise(F.col("mentions"))).alias("raw_references"),
+            (F.max(F.when(F.col("delivered"), F.col("number"))) - 1).alias("last_missing"),
+            F.sum("mentions").alias("raw_references"),
         )
         .where(F.isnotnull("last_missing"))
     )
 
 
+def _numbers_of(bits: str) -> Column:
+    """The numbers, ascending, for which the bits of a word stand. Its lowest bit is number `base`."""
+    return F.expr(f"filter(sequence(base, base + 63), number -> getbit({bits}, int(number - base)) = 1)")
+
+
 def id_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps in the feeds' running ids, which reveal rows that a delivery has lost."""
     return missing_id_ranges(Dataset(spark, data_dir).feeds())
