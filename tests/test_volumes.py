@@ -16,6 +16,7 @@ SIFTING_JOBS = [
     "sales_star_schema",
     "product_pair_affinity",
     "double_submitted_orders",
+    "gold_reconciliation",
 ]
 
 

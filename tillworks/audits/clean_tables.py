@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from tillworks.operators.joins import lookup
 from tillworks.operators.running import exact_quantiles
 from tillworks.operators.tables import union_all, union_labelled
 from tillworks.plans import rules
-from tillworks.plans.gold import CUSTOMER_SALES, DAILY_SALES, GOLD_TABLES, PRODUCT_SALES, run_gold, sold_orders
+from tillworks.plans.gold import CUSTOMER_SALES, DAILY_SALES, GOLD_TABLES, PRODUCT_SALES, gold_tasks, sold_orders
 from tillworks.plans.silver import Silver, load_silver, store_silver, stored_silver
 from tillworks.session import run_together
 from tillworks.sources.dataset import Dataset
@@ -73,7 +72,7 @@ def gold_reconciliation(spark: SparkSession, data_dir: str, warehouse: Warehouse
     clean_tables = [feed.silver_table for feed in FEEDS]
     if not all(map(warehouse.holds, clean_tables)):
         store_silver(warehouse, Dataset(spark, data_dir).feeds(), clean_tables)
-    run_together(spark, [partial(run_gold, warehouse, table) for table in GOLD_TABLES if not warehouse.holds(table)])
+    run_together(spark, [task for table, task in gold_tasks(warehouse).items() if not warehouse.holds(table)])
     return reconcile(warehouse)
 
 
