@@ -29,8 +29,11 @@ def flag_delivery(delivery: DataFrame, feed: Feed, parents: FeedTables) -> DataF
     """Like `with_parent_flags`, for raw rows that are few beside their parents and may be mostly copies.
 
     The parents are first narrowed to the delivery's distinct keys, and the rows meet only those.
+    Of a large delivery, only the rows whose links may be broken are shuffled.
     """
     rows = with_position(delivery)
+    if worth_sifting(delivery):
+        return flag_parents(rows, _references(delivery, feed, parents), salted=True).drop(POSITION)
     for link in FOREIGN_KEYS:
         if link.child == feed:
             key = link.parent.key
