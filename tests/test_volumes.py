@@ -17,6 +17,7 @@ SIFTING_JOBS = [
     "product_pair_affinity",
     "double_submitted_orders",
     "gold_reconciliation",
+    "order_lines",
 ]
 
 
