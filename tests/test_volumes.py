@@ -18,6 +18,7 @@ SIFTING_JOBS = [
     "double_submitted_orders",
     "gold_reconciliation",
     "order_lines",
+    "customer_sales_merge",
 ]
 
 
