@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +13,11 @@ from tillworks.feeds import FEEDS, Feed, FeedTables
 from tillworks.operators.diff import compare_versions
 from tillworks.operators.joins import lookup
 from tillworks.operators.running import with_preceding
-from tillworks.operators.sieve import sift_wanted
+from tillworks.operators.sieve import sieve_of, sift, sift_wanted, worth_sifting
 from tillworks.operators.tables import union_all, union_labelled
 from tillworks.plans.rules import RULES, clean_value
-from tillworks.plans.silver import FOREIGN_KEYS, load_silver
+from tillworks.plans.silver import FOREIGN_KEYS, UnstoredSilver, load_silver
+from tillworks.session import run_together
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.scratch import materialize
 
@@ -115,19 +119,38 @@ def id_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_id_ranges(Dataset(spark, data_dir).feeds())
 
 
-def compare_clean_tables(old: FeedTables, new: FeedTables) -> DataFrame:
-    """Per clean table, how many records are added, removed, unchanged, or changed in which columns."""
-    changes = {
-        feed.silver_table: compare_versions(old.of(feed), new.of(feed), feed.key)
-        .groupBy("change_type", "changed_columns")
-        .agg(F.count("*").alias("records"))
-        for feed in FEEDS
-    }
+def compare_clean_tables(
+    old: FeedTables, new: FeedTables, updates: Mapping[Feed, DataFrame] | None = None
+) -> DataFrame:
+    """Per clean table, how many records are added, removed, unchanged, or changed in which columns.
+
+    If `updates` are all that lies between the versions, a record can differ only if it was updated or if
+    a parent of it came or went. All other records are then counted as unchanged where they are read.
+    """
+    outcome, compared, changes = ["change_type", "changed_columns"], {}, {}
+    for feed in FEEDS:
+        if updates is None:
+            records = compare_versions(old.of(feed), new.of(feed), feed.key)
+        else:
+            causes = {feed.key: updates[feed]}
+            for parent in (link.parent for link in FOREIGN_KEYS if link.child == feed):
+                causes[parent.key] = compared[parent].where("change_type IN ('added', 'removed')")
+            steps = [partial(tables.of, feed) for tables in (old, new)]
+            steps += [partial(sieve_of, ids, [key]) for key, ids in causes.items()]
+            old_rows, new_rows, *sieves = run_together(updates[feed].sparkSession, steps)
+            before, after = sift(old_rows, *sieves), sift(new_rows, *sieves)
+            suspects = compare_versions(before.suspects, after.suspects, feed.key).select(feed.key, *outcome)
+            compared[feed] = materialize(suspects) if any(link.parent == feed for link in FOREIGN_KEYS) else suspects
+            records = union_all([compared[feed], before.clear.select(F.lit("unchanged").alias("change_type"))])
+        changes[feed.silver_table] = records.groupBy(*outcome).agg(F.count("*").alias("records"))
     return union_labelled(changes, "table_name")
 
 
 def next_delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: what the later deliveries would do to the clean tables, cascades included."""
     dataset = Dataset(spark, data_dir)
-    updated = updated_silver(dataset.feeds(), {feed: dataset.updates(feed) for feed in FEEDS})
-    return compare_clean_tables(load_silver(spark, data_dir), updated)
+    raw, updates = dataset.feeds(), {feed: dataset.updates(feed) for feed in FEEDS}
+    old, new = load_silver(spark, data_dir), updated_silver(raw, updates)
+    # Stored clean tables may be older than the feeds, so any of their records can differ.
+    traced = isinstance(old, UnstoredSilver) and any(worth_sifting(raw.of(feed)) for feed in FEEDS)
+    return compare_clean_tables(old, new, updates if traced else None)
