@@ -47,3 +47,7 @@ def moves_of_job(spark, job, data_dir):
 
 def test_a_dry_run_moves_no_record_that_the_updates_cannot_reach(cluster, wide_items):
     assert moves_of_job(cluster, "next_delivery_impact", wide_items) == 0
+
+
+def test_facts_move_once_in_each_load_and_not_to_be_described(cluster, wide_items):
+    assert moves_of_job(cluster, "sales_star_schema", wide_items) == 2

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tillworks.changes.upsert import updated_silver
 from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PRODUCTS, Feed
-from tillworks.operators.joins import lookup, without_parent
+from tillworks.operators.broadcasts import lookup_label, lookup_popular_first
+from tillworks.operators.joins import lookup, with_parent
 from tillworks.operators.running import with_preceding
+from tillworks.operators.sieve import sift_wanted
 from tillworks.operators.tables import union_all
 from tillworks.plans.silver import Silver, clean_feeds
 from tillworks.session import run_together
@@ -29,7 +31,8 @@ def load_dimension(warehouse: Warehouse, feed: Feed, records: DataFrame) -> Data
     """Bring a dimension up to date with a feed's clean records, and return those records' ids with their keys.
 
     A known id keeps its key and takes the new attributes. An id that has vanished stays as it was, so
-    no key is ever given twice. New ids are numbered in their own order after the greatest key.
+    no key is ever given twice. New ids are numbered in their own order after the greatest key. The keys
+    are worked out from the ids alone, so the attributes are shuffled only once.
     """
     table, key = DIMENSIONS[feed]
     columns = [key, *records.columns]
@@ -37,11 +40,18 @@ def load_dimension(warehouse: Warehouse, feed: Feed, records: DataFrame) -> Data
     stored = warehouse.read(table) if warehouse.holds(table) else nothing
     greatest = stored.agg(F.max(key)).first()[0] or 0
 
-    matched = materialize(lookup(records, stored.select(feed.key, key), feed.key, "left"))
-    new = with_preceding(matched.where(F.isnull(key)).drop(key), [], [feed.key], sums={key: F.lit(1)})
-    current = matched.where(F.isnotnull(key)).unionByName(new.withColumn(key, F.col(key) + greatest + 1))
-    warehouse.replace(table, union_all([current, without_parent(stored, matched, feed.key)]).select(*columns))
-    return current.select(feed.key, key)
+    delivered = records.select(feed.key, F.lit(True).alias("delivered"))
+    matched = materialize(delivered.join(stored.select(feed.key, key), feed.key, "full"))
+    known = matched.where(F.col("delivered") & F.isnotnull(key)).select(feed.key, key)
+    new = with_preceding(matched.where(F.isnull(key)).select(feed.key), [], [feed.key], sums={key: F.lit(1)})
+    keys = materialize(known.unionByName(new.withColumn(key, F.col(key) + greatest + 1)))
+
+    rows = [lookup(records, keys, feed.key)]
+    if stored is not nothing:
+        vanished = matched.where("delivered IS NULL").select(feed.key)
+        rows.append(with_parent(sift_wanted(stored, vanished, [feed.key]).suspects, vanished, feed.key))
+    warehouse.replace(table, union_all(rows).select(*columns))
+    return keys
 
 
 def load_star(warehouse: Warehouse, silver: Silver) -> None:
@@ -60,7 +70,8 @@ def load_star(warehouse: Warehouse, silver: Silver) -> None:
     calendar = {"year": F.year(day), "quarter": F.quarter(day), "month": F.month(day), "weekday": F.dayname(day)}
     warehouse.replace(DATE_DIMENSION, union_all(days).distinct().select(date_key, day).withColumns(calendar))
 
-    items = lookup(silver.for_join(ITEMS, ORDERS, PRODUCTS), product_keys, PRODUCTS.key)
+    items = silver.for_join(ITEMS, ORDERS, PRODUCTS)
+    items = lookup_popular_first(items, product_keys, PRODUCTS.key, silver.links(ITEMS))
     revenue = (F.col("quantity") * F.col("unit_price")).alias("line_revenue")
     facts = lookup(items, orders, ORDERS.key).select(
         ITEMS.key, ORDERS.key, "customer_key", "product_key", "date_key", "quantity", revenue
@@ -79,5 +90,5 @@ def sales_star_schema(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     facts = warehouse.read(SALES_FACTS)
     keys = facts.drop("quantity", "line_revenue").columns
     for (table, key), attribute in zip(DIMENSIONS.values(), ("country", "category")):
-        facts = lookup(facts, warehouse.read(table).select(key, attribute), key)
+        facts = lookup_label(facts, warehouse.read(table), key, attribute)
     return facts.select(*keys, "country", "category", "quantity", "line_revenue")
