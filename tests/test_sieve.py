@@ -8,7 +8,7 @@ from tests.support import rows
 from tillworks.operators import sieve
 from tillworks.operators.dedupe import sifted_survivors, survivors
 from tillworks.operators.joins import flag_parent, with_parent
-from tillworks.operators.sieve import Reference, flag_parents, sift_repeats, with_parents
+from tillworks.operators.sieve import Reference, flag_parents, sieve_of, sift, sift_repeats, with_parents
 
 
 @pytest.fixture
@@ -37,3 +37,9 @@ def test_not_even_an_overfull_sieve_changes_a_result(cluster, children, monkeypa
         (flag_parents(children, {"known": reference}), flag_parent(children, parents, "parent", "known")),
     ):
         assert sifted.dtypes == plain.dtypes and Counter(rows(sifted)) == Counter(rows(plain))
+
+
+def test_a_sieve_of_millions_of_keys_still_lets_nearly_all_others_pass(spark):
+    millions = sieve_of(spark.range(6_000_000, numPartitions=2), ["id"])
+    assert sift(spark.range(0, 6_000_000, 60), millions).clear.count() == 0
+    assert sift(spark.range(-100_000, 0), millions).suspects.count() < 1000
