@@ -9,9 +9,12 @@ import pytest
 
 from tests.bulky_shop import run_metered
 from tests.messy_shop import messy_tables
-from tests.support import assert_same_table, customer, item, order, product, run_sql
+from tests.support import assert_same_table, customer, item, order, product, rows, run_sql
 from tillworks.definitions import definition
 from tillworks.jobs import JOBS
+from tillworks.sources.csv_lines import scan_by_name
+from tillworks.sources.dataset import ITEM_LINES_SCHEMA
+from tillworks.sources.scratch import materialize
 
 ROWS = 100
 WIDTH = 40_000
@@ -51,3 +54,12 @@ def test_a_dry_run_moves_no_record_that_the_updates_cannot_reach(cluster, wide_i
 
 def test_facts_move_once_in_each_load_and_not_to_be_described(cluster, wide_items):
     assert moves_of_job(cluster, "sales_star_schema", wide_items) == 2
+
+
+def test_branch_lines_do_not_move_to_their_header(cluster):
+    texts = ["order_item_id,quantity", *[f"{text},2" for text in wide_texts()]]
+    numbered = [("a.csv", number, text) for number, text in enumerate(texts, 1)]
+    lines = materialize(cluster.createDataFrame(numbered, ITEM_LINES_SCHEMA).coalesce(1))
+    scanned, moves = with_moves(cluster, lambda: rows(scan_by_name(lines, ["quantity", "order_item_id"])))
+    assert sorted(scanned) == sorted(("a.csv", "2", text) for text in wide_texts())
+    assert moves == 0

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tillworks.feeds import ITEMS
 from tillworks.functions.csv_fields import split_fields
+from tillworks.operators.broadcasts import lookup_popular_first
 from tillworks.operators.dedupe import dedupe_by_key
-from tillworks.operators.joins import lookup
 from tillworks.sources.dataset import Dataset
 
 
@@ -34,8 +34,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines below each header that are not blank, with their `fields` and the columns of `headers`."""
-    below = lookup(lines.where(~is_blank()), headers, "file_name").where(F.col("line_no") > F.col("header_no"))
+    """The lines below each header that are not blank, with their `fields` and the columns of `headers`.
+
+    The headers of the longest files go to their lines, which then need no shuffle.
+    """
+    headed = lookup_popular_first(lines.where(~is_blank()), headers, "file_name", lines)
+    below = headed.where(F.col("line_no") > F.col("header_no"))
     return below.withColumn("fields", split_fields(F.col("line_text")))
 
 
