@@ -12,6 +12,7 @@ from tests.messy_shop import messy_tables
 from tests.support import assert_same_table, customer, item, order, product, rows, run_sql
 from tillworks.definitions import definition
 from tillworks.jobs import JOBS
+from tillworks.operators.sieve import Reference
 from tillworks.sources.csv_lines import scan_by_name
 from tillworks.sources.dataset import ITEM_LINES_SCHEMA
 from tillworks.sources.scratch import materialize
@@ -63,3 +64,11 @@ def test_branch_lines_do_not_move_to_their_header(cluster):
     scanned, moves = with_moves(cluster, lambda: rows(scan_by_name(lines, ["quantity", "order_item_id"])))
     assert sorted(scanned) == sorted(("a.csv", "2", text) for text in wide_texts())
     assert moves == 0
+
+
+def test_links_and_parent_ids_move_once_each_to_find_the_broken_links(cluster):
+    known = [(text,) for text in wide_texts()] + [(None,)]
+    parents, links = (materialize(cluster.createDataFrame(ids, "key string")) for ids in (known, [*known, ("lost",)]))
+    broken, moves = with_moves(cluster, Reference(links, parents, "key").broken)
+    assert rows(broken.orderBy("key")) == [(None,), ("lost",)]
+    assert moves == 2
