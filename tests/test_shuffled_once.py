@@ -72,3 +72,7 @@ def test_links_and_parent_ids_move_once_each_to_find_the_broken_links(cluster):
     broken, moves = with_moves(cluster, Reference(links, parents, "key").broken)
     assert rows(broken.orderBy("key")) == [(None,), ("lost",)]
     assert moves == 2
+
+
+def test_sales_lines_move_only_to_meet_their_order(cluster, wide_items):
+    assert moves_of_job(cluster, "order_lines", wide_items) == 1

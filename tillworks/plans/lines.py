@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tillworks.feeds import CUSTOMERS, ITEMS, ORDERS, PRODUCTS
 from tillworks.functions.dates import month_of
+from tillworks.operators.broadcasts import lookup_popular_first
 from tillworks.operators.joins import lookup
+from tillworks.operators.sieve import worth_sifting
 from tillworks.plans.gold import revenue, units_sold
 from tillworks.plans.silver import Silver, load_silver
 from tillworks.sources.warehouse import Warehouse, in_partitions
@@ -39,8 +41,12 @@ def with_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(orders, customers.select("customer_id", "country"), "customer_id")
 
 
-def with_catalog(items: DataFrame, products: DataFrame) -> DataFrame:
-    return lookup(items, products.select("product_id", "category", F.col("price").alias("catalog_price")), "product_id")
+def with_catalog(items: DataFrame, products: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """Given the `links` that the items were made from, the items of the best sellers are not shuffled."""
+    catalog = products.select("product_id", "category", F.col("price").alias("catalog_price"))
+    if links is None:
+        return lookup(items, catalog, "product_id")
+    return lookup_popular_first(items, catalog, "product_id", links)
 
 
 def located_orders(silver: Silver) -> DataFrame:
@@ -61,7 +67,7 @@ def sales_lines(silver: Silver, country: bool = False) -> DataFrame:
 
     The customer's country needs the whole customer feed, not just its ids, so it is added only on request.
     """
-    items = with_catalog(silver.for_join(ITEMS, ORDERS, PRODUCTS), silver.products)
+    items = with_catalog(silver.for_join(ITEMS, ORDERS, PRODUCTS), silver.products, silver.links(ITEMS))
     lines = lookup(items, with_month(located_orders(silver) if country else silver.orders), "order_id")
     return lines.withColumn("line_revenue", F.col("quantity") * F.col("unit_price"))
 
@@ -71,10 +77,13 @@ def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_lines(warehouse: Warehouse, silver: Silver, months: Collection[date | None] | None = None) -> None:
-    """Store the wide sales table by month: all of it, or only `months`, where None means undated."""
+    """Store the wide sales table by month: all of it, or only `months`, where None means undated.
+
+    A large table is written whole by the tasks that join it, each of which adds one file to each month.
+    """
     lines = sales_lines(silver, country=True).select(*LINE_COLUMNS)
     if months is None:
-        warehouse.replace(ORDER_LINES, lines, partition_by="order_month")
+        warehouse.replace(ORDER_LINES, lines, partition_by="order_month", gather=not worth_sifting(silver.links(ITEMS)))
     else:
         chosen = lines.where(in_partitions("order_month", months))
         warehouse.replace_partitions(ORDER_LINES, chosen, "order_month", months)

@@ -38,7 +38,8 @@ def cube_sales(silver: Silver) -> DataFrame:
     def with_and_without(rows: DataFrame, dimension: str, *fixed: str) -> GroupedData:
         return rows.groupingSets([[*fixed, dimension], fixed], *fixed, dimension)
 
-    items = with_catalog(silver.for_join(ITEMS, ORDERS, PRODUCTS), silver.products).withColumn("amount", money.amount())
+    items = with_catalog(silver.for_join(ITEMS, ORDERS, PRODUCTS), silver.products, silver.links(ITEMS))
+    items = items.withColumn("amount", money.amount())
     per_order = with_and_without(items, "category", "order_id").agg(*sums)
     placed = lookup(per_order, with_month(located_orders(silver)), "order_id")
     per_customer = with_and_without(placed, "order_month", "customer_id", "country", "category").agg(
@@ -151,7 +152,7 @@ def daily_demand(silver: Silver) -> DataFrame:
 
     Items shrink to one row per order and category before they meet their order.
     """
-    items = with_catalog(silver.for_join(ITEMS, ORDERS, PRODUCTS), silver.products)
+    items = with_catalog(silver.for_join(ITEMS, ORDERS, PRODUCTS), silver.products, silver.links(ITEMS))
     placed = lookup(items.select("order_id", "category").distinct(), silver.orders, "order_id")
     return placed.groupBy("category", "order_date").agg(F.count("*").alias("orders")).where(is_dated())
 
