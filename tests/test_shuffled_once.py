@@ -11,7 +11,9 @@ from tests.bulky_shop import run_metered
 from tests.messy_shop import messy_tables
 from tests.support import assert_same_table, customer, item, order, product, rows, run_sql
 from tillworks.definitions import definition
+from tillworks.feeds import FEEDS
 from tillworks.jobs import JOBS
+from tillworks.operators import sieve
 from tillworks.operators.sieve import Reference
 from tillworks.sources.csv_lines import scan_by_name
 from tillworks.sources.dataset import ITEM_LINES_SCHEMA
@@ -76,3 +78,17 @@ def test_links_and_parent_ids_move_once_each_to_find_the_broken_links(cluster):
 
 def test_sales_lines_move_only_to_meet_their_order(cluster, wide_items):
     assert moves_of_job(cluster, "order_lines", wide_items) == 1
+
+
+def test_a_merge_searches_each_feed_for_repeated_ids_once(cluster, wide_items, monkeypatch):
+    searched, build = [], sieve._sieve
+
+    def recording_build(fingerprints, keys):
+        if any("/raw_" in path for path in fingerprints.inputFiles()):
+            searched.extend(keys)
+        return build(fingerprints, keys)
+
+    monkeypatch.setattr(sieve, "_MIN_SIFTED_BYTES", 0)
+    monkeypatch.setattr(sieve, "_sieve", recording_build)
+    assert moves_of_job(cluster, "customer_sales_merge", wide_items) == 0
+    assert sorted(searched) == sorted(feed.key for feed in FEEDS)

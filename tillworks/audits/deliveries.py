@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.changes.upsert import updated_silver
+from tillworks.changes.upsert import updated_records, updated_silver
 from tillworks.feeds import FEEDS, Feed, FeedTables
 from tillworks.operators.diff import compare_versions
 from tillworks.operators.joins import lookup
@@ -16,7 +16,7 @@ from tillworks.operators.running import with_preceding
 from tillworks.operators.sieve import sieve_of, sift, sift_wanted, worth_sifting
 from tillworks.operators.tables import union_all, union_labelled
 from tillworks.plans.rules import RULES, clean_value
-from tillworks.plans.silver import FOREIGN_KEYS, UnstoredSilver, load_silver
+from tillworks.plans.silver import FOREIGN_KEYS, UnstoredSilver, load_silver, repeated_ids
 from tillworks.session import run_together
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.scratch import materialize
@@ -150,7 +150,9 @@ def next_delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: what the later deliveries would do to the clean tables, cascades included."""
     dataset = Dataset(spark, data_dir)
     raw, updates = dataset.feeds(), {feed: dataset.updates(feed) for feed in FEEDS}
-    old, new = load_silver(spark, data_dir), updated_silver(raw, updates)
+    repeats = repeated_ids(raw)
+    old = load_silver(spark, data_dir, repeats)
+    new = updated_silver(raw, updates, updated_records(raw, updates, repeats))
     # Stored clean tables may be older than the feeds, so any of their records can differ.
     traced = isinstance(old, UnstoredSilver) and any(worth_sifting(raw.of(feed)) for feed in FEEDS)
     return compare_clean_tables(old, new, updates if traced else None)

@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.changes.upsert import updated_silver
+from tillworks.changes.upsert import updated_records, updated_silver
 from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PRODUCTS, Feed
 from tillworks.operators.broadcasts import lookup_label, lookup_popular_first
 from tillworks.operators.joins import lookup, with_parent
 from tillworks.operators.running import with_preceding
 from tillworks.operators.sieve import sift_wanted
 from tillworks.operators.tables import union_all
-from tillworks.plans.silver import Silver, clean_feeds
+from tillworks.plans.silver import Silver, clean_feeds, repeated_ids
 from tillworks.session import run_together
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.scratch import materialize
@@ -83,9 +83,10 @@ def sales_star_schema(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """Load facts and dimensions from the feeds, again after their updates, and return the described facts."""
     warehouse = warehouse or Warehouse.scratch(spark)
     dataset = Dataset(spark, data_dir)
-    raw = dataset.feeds()
-    load_star(warehouse, clean_feeds(raw))
-    load_star(warehouse, updated_silver(raw, {feed: dataset.updates(feed) for feed in FEEDS}))
+    raw, updates = dataset.feeds(), {feed: dataset.updates(feed) for feed in FEEDS}
+    repeats = repeated_ids(raw)
+    load_star(warehouse, clean_feeds(raw, repeats))
+    load_star(warehouse, updated_silver(raw, updates, updated_records(raw, updates, repeats)))
 
     facts = warehouse.read(SALES_FACTS)
     keys = facts.drop("quantity", "line_revenue").columns

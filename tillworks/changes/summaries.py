@@ -17,6 +17,7 @@ from tillworks.changes.upsert import updated_records, updated_silver
 from tillworks.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, Feed, FeedTables
 from tillworks.operators.diff import compare_versions, only_changes
 from tillworks.operators.joins import without_parent
+from tillworks.operators.sieve import Repeats
 from tillworks.operators.tables import audit_stamp, column_fill
 from tillworks.plans.bronze import stored_bronze
 from tillworks.plans.gold import (
@@ -30,7 +31,7 @@ from tillworks.plans.gold import (
     write_gold,
 )
 from tillworks.plans.refresh import refresh
-from tillworks.plans.silver import Silver, clean_feeds
+from tillworks.plans.silver import Silver, clean_feeds, repeated_ids
 from tillworks.session import run_together
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.scratch import materialize, scratch_scope
@@ -60,8 +61,9 @@ def daily_sales_restatement(spark: SparkSession, data_dir: str, warehouse: Wareh
     warehouse = warehouse or Warehouse.scratch(spark)
     dataset = Dataset(spark, data_dir)
     raw, updates = dataset.feeds(), {feed: dataset.updates(feed) for feed in RESTATED_FEEDS}
-    _store_if_missing(warehouse, DAILY_SALES, raw)
-    changes = restate_daily_sales(warehouse, updated_silver(raw, updates))
+    repeats = repeated_ids(raw)
+    _store_if_missing(warehouse, DAILY_SALES, raw, repeats)
+    changes = restate_daily_sales(warehouse, updated_silver(raw, updates, updated_records(raw, updates, repeats)))
     others = without_parent(warehouse.read(DAILY_SALES).drop(GOLD_STAMP), changes, "order_date")
     return others.withColumn("change_type", F.lit("unchanged")).unionByName(changes)
 
@@ -76,8 +78,10 @@ def customer_sales_merge(spark: SparkSession, data_dir: str, warehouse: Warehous
     warehouse = warehouse or Warehouse.scratch(spark)
     dataset = Dataset(spark, data_dir)
     raw, updates = dataset.feeds(), {feed: dataset.updates(feed) for feed in FEEDS}
-    _store_if_missing(warehouse, CUSTOMER_SALES, raw)
-    changes = summary_changes(warehouse, CUSTOMER_SALES, updated_silver(raw, updates), CUSTOMERS.key)
+    repeats = repeated_ids(raw)
+    _store_if_missing(warehouse, CUSTOMER_SALES, raw, repeats)
+    silver = updated_silver(raw, updates, updated_records(raw, updates, repeats))
+    changes = summary_changes(warehouse, CUSTOMER_SALES, silver, CUSTOMERS.key)
     merge_customer_sales(warehouse, changes)
     return changes
 
@@ -119,9 +123,9 @@ def maintenance_cycle(warehouse: Warehouse, landing_dir: str, updates: Mapping[F
     return refreshed.union(updated).union(seen_at(3))
 
 
-def _store_if_missing(warehouse: Warehouse, table: str, raw: FeedTables) -> None:
+def _store_if_missing(warehouse: Warehouse, table: str, raw: FeedTables, repeats: Mapping[Feed, Repeats]) -> None:
     if not warehouse.holds(table):
-        write_gold(warehouse, table, summarize(table, clean_feeds(raw)))
+        write_gold(warehouse, table, summarize(table, clean_feeds(raw, repeats)))
 
 
 def _for_merge(changes: DataFrame) -> DataFrame:

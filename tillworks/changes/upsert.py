@@ -16,7 +16,7 @@ from tillworks.feeds import ORDERS, Feed, FeedTables
 from tillworks.functions.dates import month_of
 from tillworks.operators.dedupe import dedupe_by_key, require_keys, sifted_survivors, survivor_order
 from tillworks.operators.joins import with_parent, without_parent
-from tillworks.operators.sieve import merge_repeats, sift_wanted
+from tillworks.operators.sieve import Repeats, merge_repeats, sieve_of, sift_wanted
 from tillworks.operators.tables import union_all
 from tillworks.plans.rules import clean_value
 from tillworks.plans.silver import Silver, UnstoredSilver
@@ -57,18 +57,24 @@ def next_delivery(raw: FeedTables, updates: Mapping[Feed, DataFrame]) -> FeedTab
     return FeedTables(delivered)
 
 
-def current_records(raw: DataFrame, updates: DataFrame, feed: Feed) -> DataFrame:
-    """The surviving row of each id after the updates. One ranking applies them and deduplicates."""
+def current_records(raw: DataFrame, updates: DataFrame, feed: Feed, repeats: Repeats | None = None) -> DataFrame:
+    """The surviving row of each id after the updates. One ranking applies them and deduplicates.
+
+    Given the `repeats` of the raw feed, it is not searched again: only an updated id can have gained a version.
+    """
     # Raw rows have no version, so they come after every update and are then ranked among themselves.
     ranking = [*map(F.desc_nulls_last, _VERSION), *survivor_order(feed.attributes)]
     versions = require_keys(union_all([raw, updates]), [feed.key])
-    chosen = merge_repeats(versions, [feed.key], partial(dedupe_by_key, keys=[feed.key], order_by=ranking))
+    contested = repeats and (lambda: [*repeats(), sieve_of(updates, [feed.key])])
+    chosen = merge_repeats(versions, [feed.key], partial(dedupe_by_key, keys=[feed.key], order_by=ranking), contested)
     return chosen.where("is_deleted IS NOT TRUE").select(*feed.columns)
 
 
-def updated_records(raw: FeedTables, updates: Mapping[Feed, DataFrame]) -> FeedTables:
+def updated_records(
+    raw: FeedTables, updates: Mapping[Feed, DataFrame], repeats: Mapping[Feed, Repeats] | None = None
+) -> FeedTables:
     """The `current_records` of the feeds that have updates."""
-    return FeedTables(lambda feed: current_records(raw.of(feed), updates[feed], feed))
+    return FeedTables(lambda feed: current_records(raw.of(feed), updates[feed], feed, (repeats or {}).get(feed)))
 
 
 def updated_silver(raw: FeedTables, updates: Mapping[Feed, DataFrame], current: FeedTables | None = None) -> Silver:
