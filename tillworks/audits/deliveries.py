@@ -124,8 +124,8 @@ def compare_clean_tables(
 ) -> DataFrame:
     """Per clean table, how many records are added, removed, unchanged, or changed in which columns.
 
-    If `updates` are all that lies between the versions, a record can differ only if it was updated or if
-    a parent of it came or went. All other records are then counted as unchanged where they are read.
+    If both are `UnstoredSilver` and `updates` are all that lies between them, a record can differ only if it
+    was updated or if a parent of it came or went. All others are counted as unchanged where they are read.
     """
     outcome, compared, changes = ["change_type", "changed_columns"], {}, {}
     for feed in FEEDS:
@@ -135,13 +135,13 @@ def compare_clean_tables(
             causes = {feed.key: updates[feed]}
             for parent in (link.parent for link in FOREIGN_KEYS if link.child == feed):
                 causes[parent.key] = compared[parent].where("change_type IN ('added', 'removed')")
-            steps = [partial(tables.of, feed) for tables in (old, new)]
-            steps += [partial(sieve_of, ids, [key]) for key, ids in causes.items()]
-            old_rows, new_rows, *sieves = run_together(updates[feed].sparkSession, steps)
-            before, after = sift(old_rows, *sieves), sift(new_rows, *sieves)
-            suspects = compare_versions(before.suspects, after.suspects, feed.key).select(feed.key, *outcome)
+            steps = [partial(old.of, feed), *[partial(sieve_of, ids, [key]) for key, ids in causes.items()]]
+            old_rows, *sieves = run_together(updates[feed].sparkSession, steps)
+            untouched = sift(old_rows, *sieves).clear.select(F.lit("unchanged").alias("change_type"))
+            before, after = old.held_back(feed, *sieves), new.held_back(feed, *sieves)
+            suspects = compare_versions(before, after, feed.key).select(feed.key, *outcome)
             compared[feed] = materialize(suspects) if any(link.parent == feed for link in FOREIGN_KEYS) else suspects
-            records = union_all([compared[feed], before.clear.select(F.lit("unchanged").alias("change_type"))])
+            records = union_all([compared[feed], untouched])
         changes[feed.silver_table] = records.groupBy(*outcome).agg(F.count("*").alias("records"))
     return union_labelled(changes, "table_name")
 
